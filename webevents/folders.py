@@ -24,6 +24,10 @@ class Folders:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes stored under ``path``; zero if it is missing."""
+        return self._system.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
     def make(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -23,6 +23,11 @@ def on_product_page() -> Column:
     return F.col("page").startswith(PRODUCT_PREFIX)
 
 
+def hashed_user() -> Column:
+    """``user_id`` as a 64-bit hash, for sketches, which would ignore the empty string. Null stays null."""
+    return F.when(F.isnotnull("user_id"), F.xxhash64("user_id"))
+
+
 def event_count() -> Column:
     """All rows of the group, whatever their type."""
     return F.count(F.lit(1))

@@ -1,11 +1,16 @@
 """The three core results. Each takes normalised events, as a table or as a watermarked stream."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from webevents.functions.measures import distinct_count, event_count, purchase_count, revenue_sum
 from webevents.operators.ingest import identified_events
 from webevents.operators.sessions import SESSION_GAP
 from webevents.operators.windows import session_windows, tumbling_windows
+from webevents.schemas import GEO_METRICS, PAGE_METRICS, SESSIONS
 
 PAGE_WINDOW = "20 seconds"
 GEO_WINDOW = "30 seconds"
@@ -43,3 +48,22 @@ def user_sessions(events: DataFrame, gap: str = SESSION_GAP, exact: bool = False
         revenue_sum().alias("session_revenue"),
     ]
     return session_windows(identified_events(events), "event_ts", gap, ["user_id"], measures)
+
+
+@dataclass(frozen=True)
+class Result:
+    """How a result is computed, and which of its columns hold its time span, its event count and its revenue."""
+
+    compute: Callable[[DataFrame, str], DataFrame]
+    schema: StructType
+    start: str
+    end: str
+    events: str
+    revenue: str | None
+
+
+RESULTS = {
+    "page_metrics": Result(page_metrics, PAGE_METRICS, "window_start", "window_end", "pageviews", "revenue"),
+    "geo_metrics": Result(geo_metrics, GEO_METRICS, "window_start", "window_end", "events", None),
+    "sessions": Result(user_sessions, SESSIONS, "session_start", "session_end", "events_in_session", "session_revenue"),
+}

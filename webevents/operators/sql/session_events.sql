@@ -1,9 +1,3 @@
 -- Each archived event of a user, with the start of its session.
-SELECT * EXCLUDE (previous_ts),
-       max(CASE WHEN previous_ts IS NULL OR event_ts > previous_ts + INTERVAL 30 MINUTE THEN event_ts END)
-           OVER (PARTITION BY user_id ORDER BY event_ts) AS session_start
-FROM (
-    SELECT *, lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) AS previous_ts
-    FROM ${archived_events}
-    WHERE user_id IS NOT NULL
-)
+WITH visit AS (SELECT * FROM ${archived_events} WHERE user_id IS NOT NULL)
+SELECT * FROM ${visits_with_session}

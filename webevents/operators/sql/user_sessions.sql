@@ -1,4 +1,2 @@
-SELECT user_id, session_start, max(event_ts) + INTERVAL 30 MINUTE AS session_end, count(*) AS events_in_session,
-       count(DISTINCT page) AS distinct_pages, sum(coalesce(revenue, 0)) AS session_revenue
-FROM ${session_events}
-GROUP BY user_id, session_start
+WITH visit AS (SELECT * FROM ${archived_events} WHERE user_id IS NOT NULL)
+SELECT * FROM ${sessions_of_visits}

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from webevents.functions.times import micros
 from webevents.operators.sessions import time_sliced, with_session
 
+WATERMARK_DELAY = "10 seconds"
+
 
 def watermark_events(events: DataFrame, delay: str) -> DataFrame:
     """Let a stream close windows and release their state ``delay`` after the latest ``event_ts`` has passed them."""

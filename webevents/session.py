@@ -1,8 +1,10 @@
 """Spark session set-up."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,3 +43,10 @@ def configured(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, job: Callable[[str], None], names: Collection[str]) -> None:
+    """Run ``job`` for all ``names`` at once, so that one job's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(names)) as pool:
+        for started in [pool.submit(inheritable_thread_target(spark)(job), name) for name in names]:
+            started.result()
