@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from webevents.analytics.visits import earliest_of_type
 from webevents.folders import materialize
-from webevents.functions.measures import event_count, has_type, on_product_page
+from webevents.functions.measures import earliest_of_type, event_count, has_type, on_product_page
 from webevents.operators import graphs
 from webevents.operators.cooccurrence import top_companions
 from webevents.operators.ordering import top_per_group, with_next

@@ -2,10 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from webevents.functions.measures import event_count, has_type, purchase_count, sums, total, traffic_totals
+from webevents.functions.measures import (
+    earliest_of_type,
+    event_count,
+    has_type,
+    purchase_count,
+    sums,
+    total,
+    traffic_totals,
+)
 from webevents.functions.times import DAY, MINUTE, SECOND, floor_to, micros, utc_date
 from webevents.operators.sessions import (
     SESSION_GAP,
@@ -19,11 +27,6 @@ from webevents.operators.sessions import (
 from webevents.schemas import ADD_TO_CART, PAGE_VIEW, PURCHASE
 
 
-def earliest_of_type(event_type: str) -> Column:
-    """The least ``time_us`` among a group's events of one type."""
-    return F.min(F.when(has_type(event_type), F.col("time_us")))
-
-
 def session_gap_sweep(events: DataFrame, gaps_seconds: Sequence[int] = (30, 300, 1800, 3600)) -> DataFrame:
     """The number and size of the sessions that each inactivity gap gives, from one pass over the events."""
     spans = slice_spans(user_events(events, f"{min(gaps_seconds)} seconds"), event_count().alias("events"))

@@ -23,6 +23,11 @@ def on_product_page() -> Column:
     return F.col("page").startswith(PRODUCT_PREFIX)
 
 
+def site_section() -> Column:
+    """The first part of the page's path in lower case, such as ``/product``."""
+    return F.lower(F.regexp_extract("page", r"/[\w-]*", 0))
+
+
 def hashed_user() -> Column:
     """``user_id`` as a 64-bit hash, for sketches, which would ignore the empty string. Null stays null."""
     return F.when(F.isnotnull("user_id"), F.xxhash64("user_id"))
@@ -38,6 +43,11 @@ def purchase_count() -> Column:
     return F.count_if(has_type(PURCHASE))
 
 
+def earliest_of_type(event_type: str, time_column: str = "time_us") -> Column:
+    """The least time among the group's events of one type."""
+    return F.min(F.when(has_type(event_type), F.col(time_column)))
+
+
 def revenue_sum(amount: Column | str = "revenue") -> Column:
     """The sum over all event types with null as zero, so that a group without revenue gives 0.0."""
     return F.sum(F.coalesce(amount, F.lit(0.0)))

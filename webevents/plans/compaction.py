@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from webevents.folders import unique_label
-from webevents.sinks.files import PARQUET_ONLY, FileLayout
+from webevents.functions.measures import event_count, sums
+from webevents.sinks.files import PARQUET_ONLY, FileLayout, with_file_details
 from webevents.sinks.results import ResultStore
 from webevents.sinks.versions import DatedTable
 
@@ -17,7 +18,9 @@ FILES_PER_WRITER = 8
 class Compaction:
     """A compacted copy, at ``target``, of the older dates of one result. The source files are only ever read."""
 
-    def __init__(self, source: ResultStore, name: str, schema: StructType, target: str, layout: FileLayout = PARQUET_ONLY):
+    def __init__(
+        self, source: ResultStore, name: str, schema: StructType, target: str, layout: FileLayout = PARQUET_ONLY
+    ):
         self.source, self.name, self.schema = source, name, schema
         self.compacted = DatedTable(source.spark, target, schema, layout)
 
@@ -48,6 +51,22 @@ class Compaction:
         """The whole result as of the last run, from large files wherever there are some."""
         return self.compacted.read().unionByName(self.uncompacted())
 
+    def report(self, *totals: str) -> DataFrame:
+        """Per date: whether it is compacted, its rows, the sums of the ``totals`` columns, and its files."""
+
+        def files(rows: DataFrame, compacted: bool) -> DataFrame:
+            each = with_file_details(rows).groupBy("dt", F.lit(compacted).alias("compacted"), "file")
+            return each.agg(event_count().alias("row_count"), *sums(*totals))
+
+        before = files(self._stored(self.source.dates(self.name)), False)
+        after = files(self.compacted.read(), True).union(files(self.uncompacted(), False))
+        return (
+            after.groupBy("dt", "compacted")
+            .agg(*sums("row_count", *totals), event_count().alias("files_after"))
+            .join(before.groupBy("dt").agg(event_count().alias("files_before")), "dt", "left")
+            .select("dt", "compacted", "row_count", *totals, "files_before", "files_after")
+        )
+
     def _stored(self, dates: list[date]) -> DataFrame:
         return self.source.read_dates(self.name, self.schema, dates)
 

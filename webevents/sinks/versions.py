@@ -60,6 +60,10 @@ class DatedTable(Versions):
         super().__init__(spark, root)
         self.schema, self.layout = dated(schema), layout
 
+    def dates(self) -> list[date]:
+        """All dates that any version has written."""
+        return sorted(dict(self._date_folders()))
+
     def dates_of(self, version: str) -> list[date]:
         """The dates that one version replaced."""
         return [folder_date(name) for name in self._folders.names(f"{self.root}/{version}", DATE_FOLDER)]

@@ -27,7 +27,7 @@ from webevents.streaming.app import PARSED_TAP_ROWS, RAW_TAP_ROWS, run_streams,
 from webevents.streaming.backlog import backlog_settings, drain, keep_current, run_result
 from webevents.streaming.outputs import Outputs, await_streams
 from webevents.streaming.producer import produce_events
-from webevents.streaming.settings import ARCHIVE, StreamSettings
+from webevents.streaming.settings import ARCHIVE, NO_PAUSE, StreamSettings
 
 
 def run_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def generate_event_stream(spark: SparkSession, data_dir: str, ticks: int = 4) ->
     root = work_folder(spark, "load")
     topic = MessageFolder(f"{root}/topic")
     Folders(spark, root).make(topic.path)
-    produce_events(spark, topic, f"{root}/checkpoint", rate, tick="0 seconds", count=count)
+    produce_events(spark, topic, f"{root}/checkpoint", rate, tick=NO_PAUSE, count=count)
     tick = F.regexp_extract("_metadata.file_path", r"/batch-(\d+)-\w+/[^/]+$", 1).cast("long")
     published = ingest.parse_events(topic.read(spark).withColumn("tick", tick))
     return published.select(F.col("message_id").alias("event_no"), "tick", *PAYLOAD.names)

@@ -13,6 +13,9 @@ from webevents.sources.topics import EARLIEST, LATEST, StartPosition, Topic
 ARCHIVE = "events_raw"
 OUTPUTS = (ARCHIVE, *RESULTS)
 
+# The trigger interval that starts each batch as soon as there is data for it.
+NO_PAUSE = "0 seconds"
+
 
 @dataclass(frozen=True)
 class StreamSettings:
