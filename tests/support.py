@@ -107,6 +107,20 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
+def assert_close_estimates(actual: DataFrame, truth: pa.Table, key: list[str], estimates: list[str]) -> None:
+    """Other columns match exactly. Estimates are zero where the truth is, and within max(2, 20%) in 99% of rows."""
+    actual = actual.toArrow()
+    assert_same_table(actual.drop_columns(estimates), truth.drop_columns(estimates))
+    for name in estimates:
+        pairs = [(got[-1], true[-1]) for got, true in zip(tuples(actual, *key, name), tuples(truth, *key, name))]
+        assert all(got == 0 for got, true in pairs if true == 0)
+        assert sum(abs(got - true) <= max(2, 0.2 * true) for got, true in pairs) >= 0.99 * len(pairs)
+
+
+def table_rows(folder: str, name: str) -> list[dict]:
+    return pq.read_table(table_path(folder, name)).to_pylist()
+
+
 def data_files(folder: Path | str) -> dict[Path, int]:
     """The data files under ``folder`` with their modification times."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

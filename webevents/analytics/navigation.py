@@ -108,11 +108,12 @@ def pages_seen_together(events: DataFrame, gap: str = SESSION_GAP, count: int =
     slices = materialize(session_slices(rows, gap).select(*USER_SLICE, "start_us", opens))
     products = rows.where(on_product_page()).select(*USER_SLICE, F.col("page").alias("item"))
     held = materialize(products.join(slices, USER_SLICE).select(*USER_SESSION, "item").distinct())
-    sessions = slices.where("opens_session").count()
-    return top_companions(held, USER_SESSION, count).select(
-        F.col("item").alias("page"),
-        "place",
-        F.col("other_item").alias("other_page"),
-        F.col("shared").alias("shared_sessions"),
-        (F.col("shared") / F.col("groups") * sessions / F.col("other_groups")).alias("lift"),
+    all_sessions, reach = slices.where("opens_session").count(), held.groupBy("item").count()
+    lift = F.col("shared_sessions") / F.col("sessions") * all_sessions / F.col("other_sessions")
+    return (
+        top_companions(held, USER_SESSION, count)
+        .toDF("page", "other_page", "shared_sessions", "place")
+        .join(reach.toDF("page", "sessions"), "page")
+        .join(reach.toDF("other_page", "other_sessions"), "other_page")
+        .select("page", "place", "other_page", "shared_sessions", lift.alias("lift"))
     )

@@ -34,7 +34,8 @@ def user_lifetime_value(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
         )
     )
     amounts = users.groupBy("revenue_cents").agg(event_count().alias("equals"))
-    ranks = with_running(amounts, [], "revenue_cents", CENTS_PER_RANK_SLICE, as_good=Running.sum("equals", Reach.ONWARD))
+    as_good = Running.sum("equals", Reach.ONWARD)
+    ranks = with_running(amounts, [], "revenue_cents", CENTS_PER_RANK_SLICE, as_good=as_good)
     devices = (
         identified_events(events)
         .where(F.isnotnull("device"))
@@ -44,7 +45,8 @@ def user_lifetime_value(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
         .agg(F.min(F.struct(-F.col("uses"), "device"))["device"].alias("main_device"))
     )
     rank = (F.col("as_good") - F.col("equals") + 1).alias("revenue_rank")
-    return users.join(devices, "user_id", "left").join(ranks, "revenue_cents").select(*users.columns, rank, "main_device")
+    profiles = users.join(devices, "user_id", "left").join(ranks, "revenue_cents")
+    return profiles.select(*users.columns, rank, "main_device")
 
 
 def peak_rates(events: DataFrame) -> DataFrame:

@@ -26,8 +26,9 @@ def recommend_products(events: DataFrame, count: int = 10) -> DataFrame:
     """
     visits = identified_events(events).where(on_product_page())
     met = materialize(visits.select("user_id", F.col("page").alias("item")).distinct())
-    vote = (F.col("shared") / (F.col("groups") + SHRINKAGE) * VOTE_SCALE).cast("long").alias("vote")
-    neighbours = top_companions(met, ["user_id"], NEIGHBOURS).select("item", "other_item", vote)
+    visitors = met.groupBy("item").agg(event_count().alias("visitors"))
+    vote = (F.col("shared") / (F.col("visitors") + SHRINKAGE) * VOTE_SCALE).cast("long").alias("vote")
+    neighbours = top_companions(met, ["user_id"], NEIGHBOURS).join(visitors, "item").select("item", "other_item", vote)
     candidates = (
         met.join(neighbours, "item")
         .select("user_id", F.col("other_item").alias("item"), "vote")

@@ -1,29 +1,31 @@
 """Each item's most frequent companions across groups, exactly, however large a group is.
 
-Listing the pairs of a group is quadratic, so only small groups are counted that way. For the others the item-by-item
-matrix is cut into tiles. A large group reaches each tile as two lists of item numbers, a task adds the groups up with
-a matrix product in bounded memory, and only the best few cells of each row leave the task.
+Listing the pairs of a group is quadratic, so only small groups are counted that way. For the large ones the
+item-by-item matrix is cut into a grid of tiles, and each tile gets just the memberships of its rows and its columns.
+Items that are in the same large groups have the same row, which is added up once; only its best few cells, and those
+that small groups have counted too, leave the task. No other cell can be among an item's best.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webevents.folders import materialize
-from webevents.functions.measures import event_count
+from webevents.functions.measures import event_count, total
 from webevents.operators.ordering import top_per_group
 
 LARGEST_SMALL_GROUP = 32
-ITEMS_PER_BLOCK = 1024
-TASKS_PER_LARGE_GROUP = 16
 
-TILE = ["block", "other_block"]
-CELL = [*TILE, "index", "other_index"]
-CELL_SCHEMA = "block int, other_block int, index int, other_index int, shared long"
+# The grid is made fine enough for a tile to hold about this many input rows and to add up about this many cells.
+ROWS_PER_TILE = 500_000
+CELLS_PER_TILE = 100_000_000
+
+TILE = ["row_block", "column_block"]
 
 
 def top_companions(
@@ -31,80 +33,82 @@ def top_companions(
     group: Sequence[str],
     count: int,
     small_group: int = LARGEST_SMALL_GROUP,
-    block_items: int = ITEMS_PER_BLOCK,
+    tile_rows: int = ROWS_PER_TILE,
 ) -> DataFrame:
     """For each ``item``, the ``count`` items that share the most groups with it; ties go to the least item.
 
-    ``members`` holds distinct rows of the ``group`` columns and a non-null ``item``, and is read several times.
-    Returns ``item``, ``place``, ``other_item`` and ``shared``, with each item's own number of groups in ``groups``
-    and ``other_groups``.
+    ``members`` holds distinct rows of the ``group`` columns and the text ``item``, none of them null, and is read
+    several times. Returns ``item``, ``other_item``, ``shared`` and ``place``.
     """
-    items = materialize(members.groupBy("item").agg(event_count().alias("groups")))
-    blocks = max(math.ceil(items.count() / block_items), 1)
-    items = items.withColumn("block", F.pmod(F.hash("item"), F.lit(blocks)))
-    items = materialize(items.withColumn("index", F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1))
-
+    group, size = list(group), F.col("size").cast("double")
     sizes = members.groupBy(*group).agg(event_count().alias("size"))
-    large = materialize(sizes.where(F.col("size") > small_group))
-    numbered = members.join(items, "item").select(*group, "block", "index")
-    pairs = materialize(_count_pairs(numbered.join(large, list(group), "left_anti"), group))
-    rectangles = _rectangles(numbered.join(large, list(group), "left_semi"), group, min(blocks, TASKS_PER_LARGE_GROUP))
-
-    busy_tiles = rectangles.select(*TILE).distinct()
-    single_cells = pairs.join(busy_tiles, TILE, "left_semi").select(
-        *TILE, F.array("index").alias("rows"), F.array("other_index").alias("columns"), "shared"
-    )
-    tiled = rectangles.unionByName(single_cells, allowMissingColumns=True).groupBy(*TILE)
-    cells = tiled.applyInArrow(_best_of_tile(count), CELL_SCHEMA).unionByName(pairs.join(busy_tiles, TILE, "left_anti"))
-
-    others = items.toDF(*(f"other_{name}" for name in items.columns))
-    named = cells.join(items, ["block", "index"]).join(others, ["other_block", "other_index"])
-    best = top_per_group(named, ["item"], [F.desc("shared"), "other_item"], count)
-    return best.select("item", "place", "other_item", "shared", "groups", "other_groups")
-
-
-def _count_pairs(small: DataFrame, group: Sequence[str]) -> DataFrame:
-    lists = small.groupBy(*group).agg(F.collect_list(F.struct("block", "index")).alias("items"))
-    pairs = lists.select(F.inline("items"), "items").select("*", F.inline("items").alias("other_block", "other_index"))
-    different = (F.col("block") != F.col("other_block")) | (F.col("index") != F.col("other_index"))
-    return pairs.where(different).groupBy(*CELL).agg(event_count().alias("shared"))
-
-
-def _rectangles(large: DataFrame, group: Sequence[str], salts: int) -> DataFrame:
-    """For each large group and tile, the tile's ``rows`` and ``columns`` that the group holds."""
-    lists = large.groupBy(*group, "block").agg(F.collect_list("index").alias("rows"))
-    left = lists.withColumn("salt", F.pmod("block", F.lit(salts)))
-    right = lists.toDF(*group, "other_block", "columns").withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    return left.join(right, [*group, "salt"]).select(*TILE, "rows", "columns")
-
-
-def _best_of_tile(count: int) -> Callable:
-    def incidence(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        present, positions = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        matrix = np.zeros((len(lists), len(present)), np.float32)
-        matrix[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), positions] = 1
-        return present, matrix
-
-    def best(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = np.zeros((0, 0), np.int64)
-        for batch in batches:
-            side = 1 + max(batch[name].flatten().to_numpy().max() for name in ("rows", "columns"))
-            if side > len(shared):
-                shared = np.pad(shared, (0, side - len(shared)))
-            counted, groups = batch.filter(batch["shared"].is_valid()), batch.filter(batch["shared"].is_null())
-            cells = counted["rows"].flatten().to_numpy(), counted["columns"].flatten().to_numpy()
-            shared[cells] += counted["shared"].to_numpy()
-            (rows, in_rows), (columns, in_columns) = incidence(groups["rows"]), incidence(groups["columns"])
-            shared[np.ix_(rows, columns)] += (in_rows.T @ in_columns).astype(np.int64)
-        if tile[0] == tile[1]:
-            np.fill_diagonal(shared, 0)
-
-        # Items are numbered in their own order, so the lower column wins a tie.
-        merit = shared * len(shared) - np.arange(len(shared))
-        kept = min(count, len(shared))
-        columns = np.argpartition(-merit, kept - 1, axis=1)[:, :kept].ravel().astype(np.int32)
-        rows = np.repeat(np.arange(len(shared), dtype=np.int32), kept)
-        values = [pa.repeat(tile[0], len(rows)), pa.repeat(tile[1], len(rows)), rows, columns, shared[rows, columns]]
-        yield pa.record_batch(values, names=[*CELL, "shared"]).filter(values[-1] > 0)
-
-    return best
+    sizes = materialize(sizes.withColumn("group_no", F.monotonically_increasing_id()))
+    is_large = size > small_group
+    small_cells, large_cells, large_members = sizes.agg(
+        total(F.when(~is_large, size * size)), total(F.when(is_large, size * size)), total(F.when(is_large, size))
+    ).first()
+
+    large = sizes.where(is_large)
+    cells = _count_pairs(members.join(large, group, "left_anti"), group)
+    if large_members:
+        tiles = max(small_cells / tile_rows, large_cells / CELLS_PER_TILE)
+        blocks = math.ceil(max(math.sqrt(tiles), 2 * large_members / tile_rows))
+        cells = _add_large_groups(cells, members.join(large, group).select("group_no", "item"), blocks, count)
+    return top_per_group(cells, ["item"], [F.desc("shared"), "other_item"], count)
+
+
+def _count_pairs(small: DataFrame, group: list[str]) -> DataFrame:
+    lists = small.groupBy(*group).agg(F.collect_list("item").alias("items"))
+    pairs = lists.withColumn("item", F.explode("items")).select("item", F.explode("items").alias("other_item"))
+    return pairs.where(F.col("item") != F.col("other_item")).groupBy(*pairs.columns).agg(event_count().alias("shared"))
+
+
+def _add_large_groups(counted: DataFrame, members: DataFrame, blocks: int, count: int) -> DataFrame:
+    def block(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(blocks))
+
+    copies = members.withColumn("across", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    copies = copies.withColumn("is_row", F.explode(F.lit([True, False])))
+    own, across = block("item"), F.col("across")
+    places = F.when(F.col("is_row"), own).otherwise(across), F.when(F.col("is_row"), across).otherwise(own)
+    tiled_members = copies.withColumns(dict(zip(TILE, places))).drop("across").groupBy(*TILE)
+    tiled_counts = counted.withColumns(dict(zip(TILE, (own, block("other_item"))))).groupBy(*TILE)
+    return tiled_members.cogroup(tiled_counts).applyInPandas(_tile_candidates(count), counted.schema)
+
+
+def _tile_candidates(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def candidates(members: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
+        names = pd.Index(sorted(set(members["item"])), dtype=object)
+        members = members.assign(number=names.get_indexer(members["item"]).astype(np.int32)).sort_values("group_no")
+        rows, columns = members[members["is_row"]], members[~members["is_row"]]
+        columns_of = {group: held.to_numpy() for group, held in columns.groupby("group_no")["number"]}
+        groups_of, rows_alike = defaultdict(list), defaultdict(list)
+        for row, group in zip(rows["number"].tolist(), rows["group_no"].tolist()):
+            if group in columns_of:
+                groups_of[row].append(group)
+        for row, groups in groups_of.items():
+            rows_alike[tuple(groups)].append(row)
+
+        counted_in_row = counted.groupby(names.get_indexer(counted["item"])).indices
+        counted_column, shared = names.get_indexer(counted["other_item"]), counted["shared"].to_numpy(copy=True)
+        added = []
+        for groups, alike in rows_alike.items():
+            partners, overlaps = np.unique(np.concatenate([columns_of[group] for group in groups]), return_counts=True)
+            # One more than wanted, because an item is among its own partners.
+            cutoff = np.sort(overlaps)[-min(count + 1, len(overlaps))]
+            best = np.concatenate([np.flatnonzero(overlaps > cutoff), np.flatnonzero(overlaps == cutoff)])[: count + 1]
+            leaders = list(zip(partners[best].tolist(), overlaps[best].tolist()))
+            for row in alike:
+                taken = {row}
+                if row in counted_in_row:
+                    cells = counted_in_row[row]
+                    found = np.minimum(partners.searchsorted(counted_column[cells]), len(partners) - 1)
+                    shared[cells] += overlaps[found] * (partners[found] == counted_column[cells])
+                    taken.update(counted_column[cells].tolist())
+                added += [(row, column, overlap) for column, overlap in leaders if column not in taken]
+
+        row, column, overlap = np.array(added, np.int64).reshape(-1, 3).T
+        new = pd.DataFrame({"item": names[row], "other_item": names[column], "shared": overlap})
+        return pd.concat([counted[["item", "other_item"]].assign(shared=shared), new])
+
+    return candidates

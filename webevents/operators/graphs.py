@@ -32,7 +32,8 @@ def propagate(edges: DataFrame, values: DataFrame, steps: int) -> DataFrame:
         if step and step % STEPS_PER_JOB == 0:
             values = materialize(values)
         flows = values.join(edges, F.col("node").eqNullSafe(F.col("source")))
-        values = flows.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("value") * F.col("weight")).alias("value"))
+        inflow = F.sum(F.col("value") * F.col("weight"))
+        values = flows.groupBy(F.col("target").alias("node")).agg(inflow.alias("value"))
     return values
 
 
@@ -109,7 +110,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_simple(edges))
     for seed in count():
         ends = edges.select(F.explode(F.array("source", "target")).alias("node"), "source", "target")
-        favourite = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in edges.columns))
+        hashed = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("source", "target")]
+        favourite = F.least(*hashed)
         merge = materialize(ends.groupBy("node").agg(F.min(favourite)["name"].alias("component")))
         merges.append(merge)
         for end in ("source", "target"):

@@ -39,7 +39,11 @@ def backfill(
     }
     with Versions(spark, root).adding(unique_label()) as folder:
         store = ResultStore(spark, folder, layout)
-        run_together(spark, lambda name: store.append_by_date(name, results[name], metrics.RESULTS[name].start), results)
+
+        def write(name: str) -> None:
+            store.append_by_date(name, results[name], metrics.RESULTS[name].start)
+
+        run_together(spark, write, results)
         reconcile(store)
     return latest_backfill(spark, root, layout)
 
@@ -63,7 +67,8 @@ def daily_totals(store: ResultStore) -> DataFrame:
     """Rows, events and revenue of each result per date, measured on the files."""
 
     def read(name: str, **columns: str) -> DataFrame:
-        rows = store.read(name, dated(metrics.RESULTS[name].schema), store.layout.formats[0]).withColumn("one", F.lit(1))
+        stored = store.read(name, dated(metrics.RESULTS[name].schema), store.layout.formats[0])
+        rows = stored.withColumn("one", F.lit(1))
         return rows.select("dt", *(F.col(column).alias(alias) for alias, column in columns.items()))
 
     parts = [
@@ -73,4 +78,5 @@ def daily_totals(store: ResultStore) -> DataFrame:
     ]
     counts = "page_rows", "geo_rows", "session_rows", "pageviews", "geo_events", "session_events"
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.groupBy("dt").agg(*(total(name).alias(name) for name in (*counts, "page_revenue", "session_revenue")))
+    amounts = "page_revenue", "session_revenue"
+    return stacked.groupBy("dt").agg(*(total(name).alias(name) for name in counts + amounts))

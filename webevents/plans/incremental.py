@@ -91,6 +91,7 @@ class SessionTable:
         self._derive_sessions()
         if self.pages.find(delivery):
             return
+        events = materialize(events.select("user_id", "event_ts", "page", "revenue"))
         delivered = materialize(self._session_pages(events).withColumn("new_events", F.col("events_in_session")))
         moves = materialize(self._moves(delivered))
         dates = _dates(moves.select(utc_date("session_start")))

@@ -18,12 +18,14 @@ def watermark_progress(events: DataFrame, window: str = GEO_WINDOW, delay: str =
 
     Spark drops an event when its window had closed two batches earlier, so ``dropped`` is a part of ``behind``.
     """
-    arrivals = materialize(events.select(floor_time("kafka_timestamp", HOUR).alias("batch_hour"), "event_ts", "revenue"))
+    batch_hour = floor_time("kafka_timestamp", HOUR).alias("batch_hour")
+    arrivals = materialize(events.select(batch_hour, "event_ts", "revenue"))
     in_order = Window.orderBy("batch_hour")
     batches = (
         arrivals.groupBy("batch_hour")
         .agg(F.max("event_ts").alias("max_event_ts"))
-        .withColumn("watermark", shift_time(floor_time(F.max("max_event_ts").over(in_order), MILLISECOND), -micros(delay)))
+        .withColumn("front", floor_time(F.max("max_event_ts").over(in_order), MILLISECOND))
+        .withColumn("watermark", shift_time("front", -micros(delay)))
         .withColumns({"one_back": F.lag("watermark").over(in_order), "two_back": F.lag("watermark", 2).over(in_order)})
     )
     dropped = shift_time(floor_time("event_ts", micros(window)), micros(window)) <= F.col("two_back")

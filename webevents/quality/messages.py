@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from webevents.functions.measures import event_count, has_type
 from webevents.operators.ingest import normalize_events, payload_text
 from webevents.operators.ordering import sliced, with_next
-from webevents.schemas import EVENT, EVENT_TYPES, LONG, MESSAGE, PAYLOAD, PURCHASE, TEXT, schema
-from webevents.sinks.results import ResultStore
+from webevents.schemas import EVENT, EVENT_TYPES, MESSAGE, PAYLOAD, PURCHASE
+from webevents.sinks.files import store_with_quarantine
 
 OK = "ok"
-ACCEPTED, ACCEPTED_SCHEMA = "accepted_events", schema(schema(message_id=LONG), EVENT)
-QUARANTINED, QUARANTINED_SCHEMA = "quarantined_messages", schema(MESSAGE, verdict=TEXT)
 
-OFFSETS_PER_SLICE = 1 << 18
+OFFSETS_PER_SLICE = 1 << 16
 
 # The JSON type behind each kind of variant value; all others are numbers.
 JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
@@ -36,16 +34,14 @@ def verdict() -> Column:
     )
 
 
-def validate_messages(messages: DataFrame, store: ResultStore) -> None:
-    """Store sound messages as typed events, and quarantine the others with their bytes, position and verdict."""
-    accepted = F.col("verdict") == OK
-    judged = normalize_events(messages).withColumn("verdict", verdict())
-    judged = judged.withColumn("payload", F.when(~accepted, F.col("payload"))).persist()
-    try:
-        store.append(ACCEPTED, judged.where(accepted).select(*ACCEPTED_SCHEMA.names))
-        store.append(QUARANTINED, judged.where(~accepted).select(*QUARANTINED_SCHEMA.names))
-    finally:
-        judged.unpersist()
+def validate_messages(messages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store sound messages as typed events and quarantine the others with their bytes, position and verdict.
+
+    Returns the two tables, which lie under the new folder ``path``.
+    """
+    checked = normalize_events(messages).withColumn("verdict", verdict())
+    accepted, quarantined = ["message_id", *EVENT.names], [*MESSAGE.names, "verdict"]
+    return store_with_quarantine(checked, path, F.col("verdict") == OK, accepted, quarantined)
 
 
 def payload_schema_drift(messages: DataFrame) -> DataFrame:

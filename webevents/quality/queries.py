@@ -6,17 +6,13 @@ from pyspark.sql import functions as F
 from webevents.folders import work_folder
 from webevents.operators.ingest import normalize_events
 from webevents.quality import lateness, messages
-from webevents.sinks.files import PARQUET_ONLY
-from webevents.sinks.results import ResultStore
 from webevents.sources.tables import read_messages
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the topic into accepted events and a quarantine, and return each message's verdict from those tables."""
-    store = ResultStore(spark, work_folder(spark, "validated"), PARQUET_ONLY)
-    messages.validate_messages(read_messages(spark, data_dir), store)
-    accepted = store.read(messages.ACCEPTED, messages.ACCEPTED_SCHEMA).select("message_id", F.lit(messages.OK))
-    return store.read(messages.QUARANTINED, messages.QUARANTINED_SCHEMA).select("message_id", "verdict").union(accepted)
+    accepted, quarantined = messages.validate_messages(read_messages(spark, data_dir), work_folder(spark, "validated"))
+    return quarantined.select("message_id", "verdict").union(accepted.select("message_id", F.lit(messages.OK)))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +22,12 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of each message that sender retries have repeated, and every other message."""
-    return messages.drop_repeated_messages(read_messages(spark, data_dir))
+    return messages.drop_repeated_messages(read_messages(spark, data_dir, spread=False))
 
 
 def find_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges that the stream reader skips without failing."""
-    return messages.find_lost_offsets(read_messages(spark, data_dir))
+    return messages.find_lost_offsets(read_messages(spark, data_dir, spread=False))
 
 
 def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:

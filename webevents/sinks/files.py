@@ -3,18 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from webevents.folders import unique_label
+from webevents.session import configured
 
 PARQUET, CSV = FORMATS = ("parquet", "csv")
 
-# RFC 4180 quoting. Naming the line separator keeps Spark from rewriting line breaks inside values.
+# RFC 4180 quoting. Left to its defaults, Spark would rewrite line breaks and drop NUL characters inside values.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -79,6 +81,29 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     return read_files(rows.sparkSession, path, PARQUET, rows.schema)
 
 
+def store_with_quarantine(
+    rows: DataFrame, path: str, sound: Column, accepted: Sequence[str], quarantined: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into two new Parquet tables in one pass, and return them.
+
+    Rows that are ``sound`` go to ``<path>/table=accepted`` with the ``accepted`` columns, and all others to
+    ``<path>/table=quarantined`` with the ``quarantined`` ones. The other table's columns are stored as nulls.
+    """
+    tables = {"accepted": accepted, "quarantined": quarantined}
+    table = F.when(sound, "accepted").otherwise("quarantined")
+    values = [
+        F.when(table.isin([name for name in tables if column in tables[name]]), F.col(column)).alias(column)
+        for column in dict.fromkeys([*accepted, *quarantined])
+    ]
+    # With both files open at once, a task need not sort its rows by table first.
+    with configured(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": len(tables) + 1}):
+        split = rows.select(*values, table.alias("table"))
+        split.write.partitionBy("table").parquet(path)
+    stored = read_files(rows.sparkSession, path, PARQUET, split.schema)
+    first, second = (stored.where(F.col("table") == name).select(*columns) for name, columns in tables.items())
+    return first, second
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

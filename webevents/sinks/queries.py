@@ -19,7 +19,7 @@ from webevents.sources.topics import MessageFolder
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox to a message folder and return each message's text, number of keys and decoded values."""
     topic = MessageFolder(work_folder(spark, "topic"))
-    publish.publish_events(read_table(spark, data_dir, "outbox_events"), topic)
+    publish.publish_events(read_table(spark, data_dir, "outbox_events", spread=True), topic)
     return parse_events(topic.read(spark)).select(
         payload_text().alias("payload_text"),
         F.array_size(F.json_object_keys(payload_text())).alias("key_count"),
@@ -65,7 +65,8 @@ def write_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_compressed_csv(spark: SparkSession, data_dir: str, compression: str = "gzip") -> DataFrame:
     """Export the archive as compressed CSV and return it read back, which loses nothing."""
     path = work_folder(spark, "csv-export")
-    write_files(read_archive(spark, data_dir), path, CSV, FileLayout(csv_compression=compression))
+    events = read_table(spark, data_dir, "event_archive", spread=True)
+    write_files(events, path, CSV, FileLayout(csv_compression=compression))
     return read_files(spark, path, CSV, EVENT)
 
 

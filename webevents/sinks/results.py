@@ -57,9 +57,10 @@ class ResultStore:
         """Add ``rows`` in one format and return the subfolders that hold the batch."""
         date_level = ["dt"] if "dt" in rows.columns else []
         with self._folders.staging(f"{self.root}/{name}") as staged:
-            write_files(rows.withColumn("batch", F.lit(batch)), staged, file_format, self.layout, [*date_level, "batch"])
+            labelled = rows.withColumn("batch", F.lit(batch))
+            write_files(labelled, staged, file_format, self.layout, [*date_level, "batch"])
             parents = [f"{day}/" for day in self._folders.names(staged, DATE_FOLDER)] if date_level else [""]
-            parts = [parent + part for parent in parents for part in self._folders.names(f"{staged}/{parent}", "batch=")]
+            parts = [day + part for day in parents for part in self._folders.names(f"{staged}/{day}", "batch=")]
             for part in parts:
                 self._folders.publish(f"{staged}/{part}", f"{self.path(name, file_format)}/{part}")
         return parts
@@ -88,7 +89,9 @@ class ResultStore:
         only = [f"{DATE_FOLDER}{day}" for day in dates]
         return read_files(self.spark, self.path(name, file_format), file_format, dated(schema), only)
 
-    def read_range(self, name: str, schema: StructType, first: date, last: date, file_format: str = PARQUET) -> DataFrame:
+    def read_range(
+        self, name: str, schema: StructType, first: date, last: date, file_format: str = PARQUET
+    ) -> DataFrame:
         """The rows from date ``first`` to ``last``, both included."""
         dates = [day for day in self.dates(name, file_format) if first <= day <= last]
         return self.read_dates(name, schema, dates, file_format)

@@ -75,7 +75,7 @@ class DatedTable(Versions):
         return read_files(self.spark, self.root, PARQUET, self.schema, only)
 
     def replace_dates(self, rows: DataFrame, label: str, cleared: Collection[date] = ()) -> None:
-        """Make ``rows`` the whole content of their dates. Dates in ``cleared`` are replaced even if they get no rows."""
+        """Make ``rows`` the whole content of their dates. Dates in ``cleared`` that get no rows become empty."""
         with self.adding(label) as folder:
             write_files(rows.select(*self.schema.names), folder, PARQUET, self.layout, ["dt"])
             for day in cleared:

@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webevents.schemas import DOUBLE, LONG, PAGE_METRICS, TEXT, TIME
-from webevents.sinks.files import UNUSED_NULL_MARKER
-from webevents.sinks.results import ResultStore
+from webevents.sinks.files import UNUSED_NULL_MARKER, store_with_quarantine
 
-IMPORTED, QUARANTINED = "page_metrics", "bad_lines"
 HEADER = ",".join(PAGE_METRICS.names)
 
 # The text of a sound field of each type. Spark's CSV parser alone would repair stray quotes and accept empty numbers.
@@ -47,11 +45,10 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def import_exports(lines: DataFrame, store: ResultStore) -> None:
-    """Store the sound lines as typed page metrics and quarantine the others, both with their ``file_id``."""
-    parsed = parse_export_lines(lines).persist()
-    try:
-        store.append(IMPORTED, parsed.where(F.isnull("bad_line")).drop("bad_line"))
-        store.append(QUARANTINED, parsed.where(F.isnotnull("bad_line")).select("file_id", "bad_line"))
-    finally:
-        parsed.unpersist()
+def import_exports(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store the sound lines as typed page metrics and quarantine the others, both with their ``file_id``.
+
+    Returns the two tables, which lie under the new folder ``path``.
+    """
+    accepted, quarantined = ["file_id", *PAGE_METRICS.names], ["file_id", "bad_line"]
+    return store_with_quarantine(parse_export_lines(lines), path, F.isnull("bad_line"), accepted, quarantined)

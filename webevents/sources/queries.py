@@ -3,22 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from webevents.folders import work_folder
-from webevents.schemas import LONG, PAGE_METRICS, TEXT, schema
-from webevents.sinks.files import PARQUET_ONLY
-from webevents.sinks.results import ResultStore
 from webevents.sources import csv_exports, generator
 from webevents.sources.tables import read_messages, read_table
 
 
 def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable synthetic load with as many events as the recorded topic has messages."""
-    return generator.generate_events(spark, read_messages(spark, data_dir).count())
+    return generator.generate_events(spark, read_messages(spark, data_dir, spread=False).count())
 
 
 def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the exported CSV lines and return the typed table together with the quarantined lines."""
-    store = ResultStore(spark, work_folder(spark, "imported-exports"), PARQUET_ONLY)
-    csv_exports.import_exports(read_table(spark, data_dir, "export_lines"), store)
-    imported = store.read(csv_exports.IMPORTED, schema(schema(file_id=LONG), PAGE_METRICS))
-    quarantined = store.read(csv_exports.QUARANTINED, schema(file_id=LONG, bad_line=TEXT))
+    lines = read_table(spark, data_dir, "export_lines", spread=True)
+    imported, quarantined = csv_exports.import_exports(lines, work_folder(spark, "imported-exports"))
     return imported.unionByName(quarantined, allowMissingColumns=True)

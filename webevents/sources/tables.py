@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from webevents.folders import Folders
 from webevents.schemas import DOUBLE, EVENT, LONG, MESSAGE, OUTBOX_EVENT, PAGE_METRICS, SESSIONS, TEXT, TIME, schema
 
 WRITTEN_BY = schema(run_id=LONG, batch_id=LONG)
@@ -16,19 +17,36 @@ TABLES = {
     "events": schema(event_id=LONG, ts=TIME, user_id=LONG, event_type=TEXT, value=DOUBLE, props=TEXT),
 }
 
+# Spark gives a scan task at least four megabytes, which is seconds of work where every row is parsed or encoded.
+SMALLEST_SCAN_TASK = 4 << 20
+SMALLEST_SPREAD_TASK = 64 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema. Times stored without a zone are read as UTC."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def spread_width(spark: SparkSession, path: str) -> int | None:
+    """The tasks to shuffle a small input over, or None if scanning it keeps half of the cores busy anyway."""
+    size, cores = Folders(spark, path).size(path), spark.sparkContext.defaultParallelism
+    width = min(cores, size // SMALLEST_SPREAD_TASK)
+    return width if width > 1 and size < SMALLEST_SCAN_TASK * cores / 2 else None
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A table with its declared schema. Times stored without a zone are read as UTC.
+
+    Jobs that do much work per row ask to ``spread`` it, which shuffles only a table too small to occupy the cores.
+    """
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    width = spread and spread_width(spark, path)
+    return rows.repartition(width) if width else rows
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_messages(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """The recorded topic: raw messages with their positions."""
-    return read_table(spark, data_dir, "topic_messages")
+    return read_table(spark, data_dir, "topic_messages", spread)
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,10 @@ class MessageFolder:
             messages = messages.where(F.col("kafka_timestamp") >= (datetime.now(UTC) if start == LATEST else start))
         return messages.repartition(self.spread_over) if self.spread_over else messages
 
+    def size(self, spark: SparkSession) -> int:
+        """The bytes that the messages take."""
+        return Folders(spark, self.path).size(self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages as a table."""
         return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)

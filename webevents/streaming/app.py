@@ -12,6 +12,7 @@ from webevents.functions.times import utc_date
 from webevents.operators import ingest, metrics
 from webevents.operators.windows import watermark_events
 from webevents.schemas import EVENT
+from webevents.sinks.files import PARQUET
 from webevents.sinks.results import ResultStore
 from webevents.sources.topics import EARLIEST, LATEST, StartPosition
 from webevents.streaming.outputs import Outputs, await_streams
@@ -31,7 +32,7 @@ def run_streams(spark: SparkSession, settings: StreamSettings) -> ResultStore:
 
 
 def start_streams(spark: SparkSession, settings: StreamSettings) -> list[StreamingQuery]:
-    """Start one query per output and return at once. If one cannot start, none is left running."""
+    """Start one query per output and return them. If one cannot start, none is left running."""
     started = []
     with ExitStack() as on_failure:
         for query in _start_each(spark, settings):
@@ -59,10 +60,16 @@ def _start_each(spark: SparkSession, settings: StreamSettings) -> Iterator[Strea
     if settings.taps:
         yield outputs.tap("raw_tap", ingest.decode_messages(messages), RAW_TAP_ROWS)
         yield outputs.tap("parsed_tap", ingest.preview_events(events), PARSED_TAP_ROWS)
+    if ARCHIVE in settings.outputs:
+        archive = outputs.archive(ARCHIVE, events)
+        yield archive
+        if settings.parse_once:
+            if not settings.trigger_interval:
+                # A bounded query takes only what is there when it starts.
+                archive.awaitTermination()
+            events = spark.readStream.schema(EVENT).parquet(outputs.store.path(ARCHIVE, PARQUET))
     for name in settings.outputs:
-        if name == ARCHIVE:
-            yield outputs.archive(name, events)
-        else:
+        if name in metrics.RESULTS:
             yield outputs.append(name, result_stream(events, name, settings))
 
 

@@ -7,12 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from webevents.folders import Folders, work_folder
+from webevents.folders import work_folder
 from webevents.operators.ingest import normalize_events
 from webevents.operators.metrics import RESULTS
 from webevents.sinks.files import PARQUET_ONLY, no_rows
 from webevents.sinks.versions import KeyedTable
-from webevents.sources.tables import read_messages, table_path
+from webevents.sources.tables import spread_width, table_path
 from webevents.sources.topics import MessageFolder
 from webevents.streaming.app import run_streams
 from webevents.streaming.outputs import BatchStep, Outputs, await_streams
@@ -24,9 +24,14 @@ BACKLOG_BYTES_PER_STATE_PARTITION = 1 << 20
 
 
 def backlog_settings(spark: SparkSession, data_dir: str, **changes) -> StreamSettings:
-    """Default settings for one bounded run over the recorded topic into a fresh work folder, with ``changes``."""
-    source = changes.pop("source", None) or MessageFolder(table_path(data_dir, "topic_messages"))
-    useful = math.ceil(Folders(spark, source.path).size(source.path) / BACKLOG_BYTES_PER_STATE_PARTITION)
+    """``folder_settings`` for the recorded topic in a folder of tables."""
+    return folder_settings(spark, table_path(data_dir, "topic_messages"), **changes)
+
+
+def folder_settings(spark: SparkSession, path: str, **changes) -> StreamSettings:
+    """Default settings for one bounded run over the files at ``path`` into a fresh work folder, with ``changes``."""
+    source = MessageFolder(path, spread_over=spread_width(spark, path))
+    useful = math.ceil(source.size(spark) / BACKLOG_BYTES_PER_STATE_PARTITION)
     partitions = max(1, min(useful, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     settings = StreamSettings(source, work_folder(spark, "streams"), state_partitions=partitions)
     return replace(settings.bounded(), **changes)
@@ -56,11 +61,12 @@ def keep_current(
     batches: int = 3,
 ) -> DataFrame:
     """Replay the recorded topic in several batches, upsert the ``totals`` of its events, and read the table back."""
-    settings, messages = backlog_settings(spark, data_dir), read_messages(spark, data_dir)
-    table = KeyedTable(spark, f"{settings.output_folder}/{name}", totals(normalize_events(messages)).schema, keys)
+    settings = backlog_settings(spark, data_dir)
+    schema = totals(normalize_events(settings.source.read(spark))).schema
+    table = KeyedTable(spark, f"{settings.output_folder}/{name}", schema, keys)
 
     def start(replayed: StreamSettings) -> list[StreamingQuery]:
         return [Outputs(spark, replayed).upsert(name, totals(normalize_events(replayed.source.stream(spark))), table)]
 
-    replay(by_record_time(messages, batches), settings, start, close_windows=False)
+    replay(spark, settings, lambda messages: by_record_time(messages, batches), start, close_windows=False)
     return table.read()

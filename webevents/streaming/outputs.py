@@ -32,7 +32,8 @@ class Outputs:
         """Append every row to Parquet through Spark's file sink, whose log shows readers only whole batches."""
         files = self.settings.files
         writer = self._for_writers(rows).writeStream.format(PARQUET)
-        return self._start(name, writer.options(path=self.store.path(name, PARQUET), compression=files.parquet_compression))
+        target = {"path": self.store.path(name, PARQUET), "compression": files.parquet_compression}
+        return self._start(name, writer.options(**target))
 
     def append(
         self,

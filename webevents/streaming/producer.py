@@ -5,6 +5,7 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webevents.folders import Folders
 from webevents.sinks.publish import publish_events
 from webevents.sources.generator import DEFAULT_RATE, DEFAULT_SEED, generate_stream
 from webevents.sources.topics import Topic
@@ -21,11 +22,15 @@ def produce_events(
     seed: int = DEFAULT_SEED,
     wall_clock: bool = False,
 ) -> None:
-    """Publish ``rate`` events every ``tick`` until ``count`` are out, or for ever. A restart carries on counting.
+    """Publish ``rate`` events every ``tick`` until ``count`` are out, or for ever.
 
-    A message folder keeps each event's number as the message id.
+    A restart with the same checkpoint, rate and count carries on where it stopped. A message folder keeps each event's
+    number as the message id.
     """
     rate = max(rate, 1)
+    load = f"{rate}-per-tick-up-to-{count}"
+    if (first_load := Folders(spark, checkpoint).remember(checkpoint, "load", load)) != load:
+        raise ValueError(f"{checkpoint} was started with another load, {first_load}; resuming would skip events")
     events = generate_stream(spark, rate, seed, wall_clock).withColumnRenamed("event_no", "message_id")
     if count is not None:
         events = events.where(F.col("message_id") < count)

@@ -24,7 +24,7 @@ from webevents.sources.tables import read_archive, read_messages, read_table, ta
 from webevents.sources.topics import EARLIEST, MessageFolder, StartPosition, Topic, stream_parquet
 from webevents.streaming import carts, live, replay, reports
 from webevents.streaming.app import PARSED_TAP_ROWS, RAW_TAP_ROWS, run_streams, start_streams
-from webevents.streaming.backlog import backlog_settings, drain, keep_current, run_result
+from webevents.streaming.backlog import backlog_settings, drain, folder_settings, keep_current, run_result
 from webevents.streaming.outputs import Outputs, await_streams
 from webevents.streaming.producer import produce_events
 from webevents.streaming.settings import ARCHIVE, NO_PAUSE, StreamSettings
@@ -32,15 +32,15 @@ from webevents.streaming.settings import ARCHIVE, NO_PAUSE, StreamSettings
 
 def run_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole application and return one row of totals for each output and file format."""
-    return reports.output_totals(run_streams(spark, backlog_settings(spark, data_dir)))
+    return reports.output_totals(run_streams(spark, backlog_settings(spark, data_dir, parse_once=True)))
 
 
 def run_production_settings(
     spark: SparkSession, data_dir: str, first_start: datetime = datetime(2025, 3, 10, 22, tzinfo=UTC)
 ) -> DataFrame:
     """Run the application with production settings as if first started at ``first_start``; return totals per date."""
-    settings = replace(backlog_settings(spark, data_dir).for_production().bounded(), start_position=first_start)
-    return reports.daily_output_totals(run_streams(spark, settings))
+    settings = backlog_settings(spark, data_dir, parse_once=True).for_production().bounded()
+    return reports.daily_output_totals(run_streams(spark, replace(settings, start_position=first_start)))
 
 
 def stream_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,8 @@ def publish_then_aggregate(
 ) -> DataFrame:
     """From sender to report: publish the outbox, consume those messages, and return the exact page metrics."""
     topic = MessageFolder(work_folder(spark, "topic"))
-    publish_events(read_table(spark, data_dir, "outbox_events"), topic, record_time)
-    written = run_result(spark, backlog_settings(spark, data_dir, source=topic), "page_metrics")
+    publish_events(read_table(spark, data_dir, "outbox_events", spread=True), topic, record_time)
+    written = run_result(spark, folder_settings(spark, topic.path, source=topic), "page_metrics")
     return written.drop("unique_users", "unique_sessions")
 
 
@@ -90,21 +90,20 @@ def throttled_ingest(spark: SparkSession, data_dir: str, cap: int | None = None)
 
     The default ``cap`` on messages per batch is the application's, raised where it would need over eight batches.
     """
-    messages = read_messages(spark, data_dir)
-    cap = cap or max(StreamSettings.batch_cap, math.ceil(messages.count() / 8))
     settings = backlog_settings(spark, data_dir, files=PARQUET_ONLY)
+    cap = cap or max(StreamSettings.batch_cap, math.ceil(settings.source.read(spark).count() / 8))
 
     def start(settings: StreamSettings) -> list[StreamingQuery]:
         return [Outputs(spark, settings).append("messages", settings.source.stream(spark), number_column="batch_no")]
 
-    replay.replay(replay.by_offset(messages, cap), settings, start, close_windows=False)
+    replay.replay(spark, settings, lambda messages: replay.by_offset(messages, cap), start, close_windows=False)
     positions = schema(message_id=LONG, topic_partition=LONG, topic_offset=LONG, batch_no=LONG)
     return Outputs(spark, settings).store.read("messages", positions)
 
 
 def generate_event_stream(spark: SparkSession, data_dir: str, ticks: int = 4) -> DataFrame:
     """Publish as many synthetic events as the recorded topic has messages, in ``ticks`` batches; read them back."""
-    count = read_messages(spark, data_dir).count()
+    count = read_messages(spark, data_dir, spread=False).count()
     rate = max(math.ceil(count / ticks), 1)
     root = work_folder(spark, "load")
     topic = MessageFolder(f"{root}/topic")
@@ -136,7 +135,7 @@ def timed_trigger_freshness(spark: SparkSession, data_dir: str, interval: str =
     the newest ones that of the watermark and the trigger. Takes up to one ``interval`` more than the work itself.
     """
     settings = backlog_settings(spark, data_dir, trigger_interval=interval, outputs=tuple(RESULTS))
-    recording_end = read_messages(spark, data_dir).agg(F.max(F.unix_micros("kafka_timestamp"))).first()[0]
+    recording_end = settings.source.read(spark).agg(F.max(F.unix_micros("kafka_timestamp"))).first()[0]
     clock_offset = timedelta(seconds=datetime.now(UTC).timestamp()) - timedelta(microseconds=recording_end or 0)
     queries = start_streams(spark, settings)
     await_streams(*queries, until=lambda: all(map(_ran_without_input, queries)))
@@ -146,21 +145,22 @@ def timed_trigger_freshness(spark: SparkSession, data_dir: str, interval: str =
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geo metrics from hourly batches: late events count while their window is open, and the archive keeps them all."""
     settings = backlog_settings(spark, data_dir, outputs=(ARCHIVE, "geo_metrics"), files=PARQUET_ONLY)
-    _replay_hourly(spark, data_dir, settings)
+    _replay_hourly(spark, settings)
     return Outputs(spark, settings).store.read("geo_metrics", GEO_METRICS)
 
 
 def stream_late_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions from hourly batches: late events extend or bridge open sessions, but never change written ones."""
-    settings = backlog_settings(spark, data_dir, outputs=("sessions",), files=PARQUET_ONLY, strict_session_lateness=True)
-    _replay_hourly(spark, data_dir, settings)
+    settings = backlog_settings(spark, data_dir, outputs=("sessions",), files=PARQUET_ONLY)
+    _replay_hourly(spark, replace(settings, strict_session_lateness=True))
     return Outputs(spark, settings).store.read("sessions", SESSIONS).drop("distinct_pages")
 
 
 def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geo metrics streamed from the archive, with clocks that run ahead kept from moving the watermark."""
-    events = stream_parquet(spark, table_path(data_dir, "event_archive"), EVENT)
-    return drain(backlog_settings(spark, data_dir), "guarded_geo_metrics", live.guarded_geo_metrics(events))
+    archive = table_path(data_dir, "event_archive")
+    guarded = live.guarded_geo_metrics(stream_parquet(spark, archive, EVENT))
+    return drain(folder_settings(spark, archive), "guarded_geo_metrics", guarded)
 
 
 def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,9 +215,8 @@ def _tapped(settings: StreamSettings, name: str, rows: DataFrame, shown: int) ->
     return outputs.store.read(name, rows.schema)
 
 
-def _replay_hourly(spark: SparkSession, data_dir: str, settings: StreamSettings) -> None:
-    deliveries = replay.by_record_hour(read_messages(spark, data_dir))
-    replay.replay(deliveries, settings, lambda replayed: start_streams(spark, replayed))
+def _replay_hourly(spark: SparkSession, settings: StreamSettings) -> None:
+    replay.replay(spark, settings, replay.by_record_hour, lambda replayed: start_streams(spark, replayed))
 
 
 def _ran_without_input(query: StreamingQuery) -> bool:

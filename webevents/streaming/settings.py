@@ -30,6 +30,9 @@ class StreamSettings:
         trigger_interval: The time between batches. None works off what is waiting and then stops.
         batch_cap: The most messages in one batch; None takes all that are waiting.
         outputs: Which of the archive and the three results to write.
+        parse_once: Let the results stream from the archive, so that the topic is read and parsed once and not once
+            per output. They then trail it by one trigger. Fixed by the first start.
+        files: Formats, sizes and compression of the files.
         by_date: Write results to one folder per date.
         taps: Print some raw messages and parsed events of every batch.
         clock_tolerance: If set, results use the record time of events whose clock is further ahead than this.
@@ -53,6 +56,7 @@ class StreamSettings:
     trigger_interval: str | None = "30 seconds"
     batch_cap: int | None = 3000
     outputs: tuple[str, ...] = OUTPUTS
+    parse_once: bool = False
     files: FileLayout = DEFAULT_LAYOUT
     by_date: bool = False
     taps: bool = False
@@ -63,6 +67,8 @@ class StreamSettings:
     def __post_init__(self) -> None:
         if not self.outputs or not set(self.outputs) <= set(OUTPUTS):
             raise ValueError(f"outputs must be taken from {OUTPUTS}")
+        if self.parse_once and ARCHIVE not in self.outputs:
+            raise ValueError(f"parse_once needs the output {ARCHIVE!r}")
         start = self.start_position
         if start not in (EARLIEST, LATEST) and not (isinstance(start, datetime) and start.tzinfo):
             raise ValueError(f"start_position must be {EARLIEST!r}, {LATEST!r} or a time with a zone")
