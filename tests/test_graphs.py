@@ -60,9 +60,9 @@ def test_click_depth(spark, folder):
 
 @pytest.mark.parametrize("origin", ["n0", "absent"])
 def test_search_follows_long_chains_and_leaves_islands_alone(spark, origin):
-    chain = [f"n{n}" for n in range(30)]
+    chain = [f"n{n}" for n in range(300)]
     detours, island = [("n29", "n0"), ("n20", "n3"), ("n3", "b"), ("b", "n5")], [("x", "y"), ("y", "x"), ("y", "b")]
-    edges = [*pairwise(chain), *detours, *island]
+    edges = [*pairwise(chain), *pairwise(chain[250:100:-1]), ("n120", "n180"), *detours, *island]
     found = graphs.hop_counts(spark.createDataFrame(edges, "source string, target string"), origin)
     assert_same_rows(tuples(found), breadth_first(edges, origin))
 

@@ -10,6 +10,9 @@ import pytest
 
 from tests.support import assert_same_rows, data_dir, table_rows, tuples
 from webevents.analytics import queries
+from webevents.operators.metrics import page_metrics
+from webevents.quality.queries import visitor_estimate_error
+from webevents.sources.tables import read_archive
 
 
 @pytest.fixture(scope="module", params=["awkward", "shop"])
@@ -35,6 +38,18 @@ def test_unique_users_roll_up_without_double_counting(spark, folder, archive):
         assert abs(estimate - truth) <= 0.1 * truth
 
 
+def test_the_reported_estimate_error_is_that_of_the_page_metrics(spark, folder, archive):
+    visitors, errors = defaultdict(set), defaultdict(list)
+    for row in archive:
+        visitors[row["event_ts"].date(), row["page"]].add(row["user_id"])
+    estimated = page_metrics(read_archive(spark, folder), "1 day")
+    for start, page, estimate in tuples(estimated, "window_start", "page", "unique_users"):
+        if truth := len(visitors[start.date(), page] - {None}):
+            errors[10 ** (len(str(truth)) - 1)].append(abs(estimate - truth) / truth)
+    expected = [(size, len(each), each.count(0), sum(each) / len(each), max(each)) for size, each in errors.items()]
+    assert_same_rows(tuples(visitor_estimate_error(spark, folder)), expected)
+
+
 def test_latency_estimates_are_values_near_the_wanted_position(spark, folder, archive):
     samples = defaultdict(list)
     for row in archive:

@@ -56,6 +56,15 @@ def test_a_late_event_bridges_open_sessions(spark, tmp_path, strict):
     assert tuples(store.read("sessions", SESSIONS), *SESSIONS.names[:4]) == expected
 
 
+@pytest.mark.parametrize(("strict", "start", "count"), [(False, 60, 4), (True, 60.000001, 3)])
+def test_strict_lateness_drops_a_late_event_among_timely_ones(spark, tmp_path, strict, start, count):
+    settings = settings_in(tmp_path, outputs=("sessions",), session_gap="30 seconds", strict_session_lateness=strict)
+    mixed = [payload(60), payload(60.000001), payload(85), payload(85)]
+    store = play_app(spark, settings, [payload(100, "z")], [payload(100, "z")], mixed, [payload(500, "z")])
+    found = store.read("sessions", SESSIONS).where("user_id = 'a'")
+    assert tuples(found, "session_start", "session_end", "events_in_session") == [(at(start), at(115), count)]
+
+
 def test_hourly_sessions_match_a_plain_python_walk(spark, awkward_dir):
     gap = timedelta(minutes=30)
     batches, open_sessions, closed, watermarks = defaultdict(list), [], [], [datetime.min] * 2

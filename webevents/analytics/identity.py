@@ -7,6 +7,7 @@ from webevents.folders import materialize
 from webevents.functions.measures import event_count
 from webevents.functions.times import micros
 from webevents.operators.graphs import connected_components
+from webevents.operators.joins import join_summary
 from webevents.operators.ordering import Reach, Running, with_running
 from webevents.operators.sessions import WIDEST_SLICE
 
@@ -48,13 +49,13 @@ def link_identities(events: DataFrame) -> DataFrame:
     uses = materialize(events.where(F.col("user_id") != "").select("user_id", cookie).distinct())
     # Linking each user of a cookie to its least user connects them all without listing their pairs.
     shared = uses.groupBy("cookie").agg(F.min("user_id").alias("target"), event_count().alias("users"))
-    links = uses.join(shared.where(F.col("users") > 1), "cookie").select(F.col("user_id").alias("source"), "target")
+    links = join_summary(uses, shared.where(F.col("users") > 1), "cookie").withColumnRenamed("user_id", "source")
     members = materialize(connected_components(links).toDF("user_id", "component"))
     groups = members.groupBy("component").agg(F.min("user_id").alias("group_id"), event_count().alias("group_size"))
     return (
         uses.select("user_id")
         .distinct()
-        .join(members.join(groups, "component"), "user_id", "left")
+        .join(join_summary(members, groups, "component"), "user_id", "left")
         .select(
             "user_id",
             F.coalesce("group_id", "user_id").alias("group_id"),

@@ -7,6 +7,7 @@ from webevents.folders import materialize
 from webevents.functions.measures import earliest_of_type, event_count, has_type, on_product_page
 from webevents.operators import graphs
 from webevents.operators.cooccurrence import top_companions
+from webevents.operators.joins import join_summary
 from webevents.operators.ordering import top_per_group, with_next
 from webevents.operators.sessions import SESSION_GAP, USER_SESSION, USER_SLICE, session_slices, user_events
 from webevents.schemas import PAGE_VIEW, PURCHASE
@@ -39,7 +40,8 @@ def page_transitions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """The navigation graph: ``page_moves`` with each move's ``share`` of those that leave its page."""
     moves = page_moves(events, gap)
     leaving = moves.groupBy("from_page").agg(F.sum("moves").alias("leaving"))
-    return moves.join(leaving, "from_page").select(*moves.columns, (F.col("moves") / F.col("leaving")).alias("share"))
+    share = F.col("moves") / F.col("leaving")
+    return join_summary(moves, leaving, "from_page").select(*moves.columns, share.alias("share"))
 
 
 def rank_pages(transitions: DataFrame, steps: int = 20) -> DataFrame:
@@ -87,8 +89,7 @@ def purchase_chance_by_page(events: DataFrame, gap: str = SESSION_GAP, steps: in
     # Worth flows backwards along the trails, from the null node, which stands for the purchase and keeps its value.
     bought = events.sparkSession.range(1).select(F.lit(None).cast("string").alias("node"), F.lit(1.0).alias("value"))
     edges = (
-        successors.drop("views", "repeats")
-        .join(pages, "page")
+        join_summary(successors.drop("views", "repeats"), pages, "page")
         .select("next_page", "page", F.col("continued") / F.col("views"))
         .union(pages.select("page", "page", F.col("repeats") / F.col("views")))
         .union(bought.select("node", "node", "value"))
@@ -110,10 +111,7 @@ def pages_seen_together(events: DataFrame, gap: str = SESSION_GAP, count: int =
     held = materialize(products.join(slices, USER_SLICE).select(*USER_SESSION, "item").distinct())
     all_sessions, reach = slices.where("opens_session").count(), held.groupBy("item").count()
     lift = F.col("shared_sessions") / F.col("sessions") * all_sessions / F.col("other_sessions")
-    return (
-        top_companions(held, USER_SESSION, count)
-        .toDF("page", "other_page", "shared_sessions", "place")
-        .join(reach.toDF("page", "sessions"), "page")
-        .join(reach.toDF("other_page", "other_sessions"), "other_page")
-        .select("page", "place", "other_page", "shared_sessions", lift.alias("lift"))
-    )
+    best = top_companions(held, USER_SESSION, count).toDF("page", "other_page", "shared_sessions", "place")
+    best = best.join(reach.toDF("page", "sessions"), "page")
+    best = join_summary(best, reach.toDF("other_page", "other_sessions"), "other_page")
+    return best.select("page", "place", "other_page", "shared_sessions", lift.alias("lift"))

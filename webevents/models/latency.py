@@ -26,6 +26,6 @@ def train(timed: DataFrame, cut: datetime, model_path: str) -> None:
 
 
 def score(events: DataFrame, model_path: str) -> DataFrame:
-    """Add ``expected_ms``. A page that the model has not seen is judged by its section of the site."""
+    """Add ``expected_ms``. A page that the model has not seen takes after its section of the site."""
     scored = linear.with_mean(events.withColumn("section", site_section()), model_path)
     return scored.select(*events.columns, F.exp("prediction").alias("expected_ms"))

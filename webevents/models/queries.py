@@ -15,7 +15,7 @@ CUT = datetime(2025, 3, 3, tzinfo=UTC)
 
 
 def predict_session_purchase(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
-    """The chance of a purchase in each session from ``cut`` on, as judged at its first event."""
+    """The chance of a purchase in each session from ``cut`` on, as seen at its first event."""
     openings = materialize(purchases.session_openings(read_archive(spark, data_dir)))
     model_path = work_folder(spark, "purchase-model")
     purchases.train(openings, cut, model_path)

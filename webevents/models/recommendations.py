@@ -7,6 +7,7 @@ from webevents.folders import materialize
 from webevents.functions.measures import event_count, on_product_page
 from webevents.operators.cooccurrence import top_companions
 from webevents.operators.ingest import identified_events
+from webevents.operators.joins import join_summary
 from webevents.operators.ordering import Reach, Running, top_per_group, with_running
 
 NEIGHBOURS = 20
@@ -30,7 +31,7 @@ def recommend_products(events: DataFrame, count: int = 10) -> DataFrame:
     vote = (F.col("shared") / (F.col("visitors") + SHRINKAGE) * VOTE_SCALE).cast("long").alias("vote")
     neighbours = top_companions(met, ["user_id"], NEIGHBOURS).join(visitors, "item").select("item", "other_item", vote)
     candidates = (
-        met.join(neighbours, "item")
+        join_summary(met, neighbours, "item")
         .select("user_id", F.col("other_item").alias("item"), "vote")
         .unionByName(_popular_candidates(met, count), allowMissingColumns=True)
         .groupBy("user_id", "item")

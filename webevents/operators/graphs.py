@@ -11,15 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webevents.folders import materialize
+from webevents.functions.measures import total
 
-STEPS_PER_JOB = 10
-FIRST_HOPS_PER_JOB = 4
+STEPS_PER_JOB = 5
+
+# A search that is still going at this depth adds shortcuts, as long as that takes no more than this many rows.
+SHORTCUTS_FROM_DEPTH = 10
+MOST_SHORTCUT_ROWS = 2_000_000
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the graph, with ``leads_on`` telling whether any edge leaves it."""
+    """Each ``node`` of the graph with its numbers of ``edges_out`` and ``edges_in``."""
     ends = edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
-    return ends.groupBy("node").agg(F.bool_or(F.col("end") == 0).alias("leads_on"))
+    leaves = F.col("end") == 0
+    return ends.groupBy("node").agg(F.count_if(leaves).alias("edges_out"), F.count_if(~leaves).alias("edges_in"))
 
 
 def propagate(edges: DataFrame, values: DataFrame, steps: int) -> DataFrame:
@@ -47,7 +52,7 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     nodes = materialize(nodes_of(edges))
     even_share = F.lit(1 / max(nodes.count(), 1))
     jumper = F.lit(None).cast(nodes.schema["node"].dataType)
-    jump_rate = F.when(F.col("leads_on"), 1 - damping).otherwise(1.0)
+    jump_rate = F.when(F.col("edges_out") > 0, 1 - damping).otherwise(1.0)
 
     into_nodes = edges.select("source", "target", (F.col("weight") * damping).alias("weight")).union(
         nodes.select(jumper, "node", even_share)
@@ -64,19 +69,23 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
 def hop_counts(edges: DataFrame, origin: str) -> DataFrame:
     """Breadth-first search: each ``node`` with its ``depth`` from ``origin`` and ``via``, its least predecessor there.
 
-    Both are null for a node that cannot be reached. Edges into reached nodes are dropped as the search goes on.
+    Both are null for a node that cannot be reached. Edges into reached nodes are dropped as the search goes on. Where
+    a thin remainder is left, such as a long chain, shortcuts double the distance that one step covers.
     """
-    edges = unexplored = materialize(edges.select("source", "target"))
+    edges = materialize(edges.select("source", "target"))
+    unexplored = edges.withColumn("length", F.lit(1))
     frontier = edges.sparkSession.range(1).select(F.lit(origin).alias("node"), F.lit(0).alias("depth"))
-    layers, depth, hops = [], 0, FIRST_HOPS_PER_JOB
+    layers, depth, stride = [], 0, 1
     while True:
-        reached = materialize(_walk(frontier, unexplored, depth, hops))
-        depth, hops = depth + hops, STEPS_PER_JOB
+        levels = range(depth, depth + STEPS_PER_JOB * stride, stride)
+        reached, depth = materialize(_walk(frontier, unexplored, levels)), levels.stop
         layers.append(reached.where(F.col("depth") < depth))
         frontier = reached.where(F.col("depth") == depth)
         if frontier.isEmpty():
             break
         unexplored = materialize(unexplored.join(reached, F.col("target") == F.col("node"), "left_anti"))
+        if depth >= SHORTCUTS_FROM_DEPTH and _two_edge_paths(unexplored) <= MOST_SHORTCUT_ROWS:
+            unexplored, stride = materialize(_with_shortcuts(unexplored)), 2 * stride
 
     depths = reduce(DataFrame.union, layers)
     predecessors = (
@@ -88,18 +97,28 @@ def hop_counts(edges: DataFrame, origin: str) -> DataFrame:
     return found.select("node", "depth", "via")
 
 
-def _walk(frontier: DataFrame, edges: DataFrame, depth: int, hops: int) -> DataFrame:
-    """The nodes within ``hops`` of a frontier that lies at ``depth``, the frontier included."""
+def _walk(frontier: DataFrame, edges: DataFrame, levels: range) -> DataFrame:
+    """The frontier and what is reached by stepping on from the nodes at each of the depths in ``levels``."""
     stay = F.struct("node", "depth")
-    move = F.struct(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
+    move = F.struct(F.col("target").alias("node"), (F.col("depth") + F.col("length")).alias("depth"))
     reached = frontier
-    for level in range(depth, depth + hops):
+    for level in levels:
         onward = reached.join(edges, (F.col("node") == F.col("source")) & (F.col("depth") == level), "left")
         arrivals = onward.select(F.inline(F.array(stay, move))).where(F.isnotnull("node"))
         reached = arrivals.groupBy("node").agg(F.min("depth").alias("depth"))
     return reached
 
 
+def _two_edge_paths(edges: DataFrame) -> float:
+    return nodes_of(edges).agg(total(F.col("edges_in").cast("double") * F.col("edges_out"))).first()[0]
+
+
+def _with_shortcuts(edges: DataFrame) -> DataFrame:
+    paths = edges.toDF("source", "middle", "first").join(edges.toDF("middle", "target", "second"), "middle")
+    joined = edges.union(paths.select("source", "target", F.col("first") + F.col("second")))
+    return joined.groupBy("source", "target").agg(F.min("length").alias("length"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph with its ``component``, which is the name of some member.
 

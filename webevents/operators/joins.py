@@ -1,0 +1,12 @@
+"""Joins that stay parallel when one key holds a large part of the rows."""
+
+from pyspark.sql import DataFrame
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with a ``summary`` that was just aggregated by ``key``.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a fresh aggregate does
+    not. Rebalancing it first also reveals its true size, so a small one is broadcast.
+    """
+    return rows.join(summary.hint("rebalance"), key)

@@ -1,6 +1,5 @@
 """The three core results. Each takes normalised events, as a table or as a watermarked stream."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,24 +36,25 @@ def geo_metrics(events: DataFrame, window: str = GEO_WINDOW) -> DataFrame:
     return tumbling_windows(events, "event_ts", window, ["country", "browser"], [event_count().alias("events")])
 
 
-def user_sessions(events: DataFrame, gap: str = SESSION_GAP, exact: bool = False) -> DataFrame:
+def user_sessions(
+    events: DataFrame, gap: str = SESSION_GAP, exact: bool = False, strict_lateness: bool = False
+) -> DataFrame:
     """Events, distinct pages and revenue per visit of an identified user.
 
-    Pages are estimated unless ``exact``, which needs a table.
+    Pages are estimated unless ``exact``, which needs a table. For ``strict_lateness`` see ``session_windows``.
     """
     measures = [
         event_count().alias("events_in_session"),
         distinct_count("page", exact).alias("distinct_pages"),
         revenue_sum().alias("session_revenue"),
     ]
-    return session_windows(identified_events(events), "event_ts", gap, ["user_id"], measures)
+    return session_windows(identified_events(events), "event_ts", gap, ["user_id"], measures, strict_lateness)
 
 
 @dataclass(frozen=True)
 class Result:
-    """How a result is computed, and which of its columns hold its time span, its event count and its revenue."""
+    """A result's columns, and which of them hold its time span, its event count and its revenue."""
 
-    compute: Callable[[DataFrame, str], DataFrame]
     schema: StructType
     start: str
     end: str
@@ -63,7 +63,7 @@ class Result:
 
 
 RESULTS = {
-    "page_metrics": Result(page_metrics, PAGE_METRICS, "window_start", "window_end", "pageviews", "revenue"),
-    "geo_metrics": Result(geo_metrics, GEO_METRICS, "window_start", "window_end", "events", None),
-    "sessions": Result(user_sessions, SESSIONS, "session_start", "session_end", "events_in_session", "session_revenue"),
+    "page_metrics": Result(PAGE_METRICS, "window_start", "window_end", "pageviews", "revenue"),
+    "geo_metrics": Result(GEO_METRICS, "window_start", "window_end", "events", None),
+    "sessions": Result(SESSIONS, "session_start", "session_end", "events_in_session", "session_revenue"),
 }

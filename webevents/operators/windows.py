@@ -27,19 +27,31 @@ def sliding_windows(
     rows: DataFrame, time_column: str, size: str, step: str, keys: Sequence[str], measures: Sequence[Column]
 ) -> DataFrame:
     """Like ``tumbling_windows``, but a window starts every ``step``, so that a row may count in several."""
-    return _aggregate_spans(rows, F.window(time_column, size, step), "window", keys, measures)
+    return _aggregate_spans(rows, F.window(time_column, size, step).alias("span"), "window", keys, measures)
 
 
 def session_windows(
-    rows: DataFrame, time_column: str, gap: str, keys: Sequence[str], measures: Sequence[Column]
+    rows: DataFrame,
+    time_column: str,
+    gap: str,
+    keys: Sequence[str],
+    measures: Sequence[Column],
+    strict_lateness: bool = False,
 ) -> DataFrame:
     """Aggregate each run of a key's rows that follow one another within ``gap``, the gap itself included.
 
     ``session_start`` is the first time and ``session_end`` the last time plus the gap. Null is a key like any other;
     rows without a time are left out.
+
+    The library's streams merge rows into session pieces inside each task, so that a busy key is not shuffled to one
+    place. A late row then survives if its piece holds a timely one. ``strict_lateness`` drops late rows before that,
+    which makes the result independent of the partitioning but keeps a small entry per row for the length of the gap.
     """
     if rows.isStreaming:
-        found = _aggregate_spans(rows, F.session_window(time_column, gap), "session", keys, measures)
+        spans = rows.withColumn("span", F.session_window(time_column, gap))
+        if strict_lateness:
+            spans = _without_late_spans(spans, time_column)
+        found = _aggregate_spans(spans, F.col("span"), "session", keys, measures)
         return found.select(*keys, *found.drop(*keys).columns)
     keyed = time_sliced(rows, time_column, gap).withColumn("session_key", F.struct(*keys))
     return (
@@ -49,9 +61,18 @@ def session_windows(
     )
 
 
+def _without_late_spans(spans: DataFrame, time_column: str) -> DataFrame:
+    """Only a stateful operator can see the watermark. One on a unique key removes nothing but the late rows.
+
+    A lost task draws the same keys again as long as its rows come in the same order, so no shuffle may precede this.
+    """
+    only_span_watermarked = spans.withMetadata(time_column, {})
+    return only_span_watermarked.withColumn("row_key", F.uuid()).dropDuplicates(["span", "row_key"])
+
+
 def _aggregate_spans(
     rows: DataFrame, span: Column, prefix: str, keys: Sequence[str], measures: Sequence[Column]
 ) -> DataFrame:
-    grouped = rows.groupBy(span.alias("span"), *keys).agg(*measures)
+    grouped = rows.groupBy(span, *keys).agg(*measures)
     bounds = [F.col(f"span.{bound}").alias(f"{prefix}_{bound}") for bound in ("start", "end")]
     return grouped.select(*bounds, "*").drop("span")

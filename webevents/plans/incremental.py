@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from webevents.folders import materialize
 from webevents.functions.measures import event_count, revenue_sum, sums, traffic_totals
-from webevents.functions.times import micros, utc_date
+from webevents.functions.times import micros, shift_time, utc_date
+from webevents.operators.ordering import SLICE
 from webevents.operators.sessions import (
     SESSION_GAP,
     USER_SESSION,
@@ -72,6 +73,7 @@ class SessionTable:
     """
 
     SESSION = ["user_id", "session_start"]
+    PIECE = ["user_id", "piece"]
     TOTALS = ["events_in_session", "session_revenue", "new_events"]
     PAGES_SCHEMA = schema(SESSIONS[:3], page=TEXT, events_in_session=LONG, session_revenue=DOUBLE, new_events=LONG)
 
@@ -91,13 +93,13 @@ class SessionTable:
         self._derive_sessions()
         if self.pages.find(delivery):
             return
-        events = materialize(events.select("user_id", "event_ts", "page", "revenue"))
-        delivered = materialize(self._session_pages(events).withColumn("new_events", F.col("events_in_session")))
+        delivered = materialize(self._slice_pages(events))
         moves = materialize(self._moves(delivered))
-        dates = _dates(moves.select(utc_date("session_start")))
+        dates = _dates(moves.select(F.explode(F.array(utc_date("piece"), utc_date("merged_start")))))
+        stored = self.pages.read(dates).drop("dt").withColumn("piece", F.col("session_start"))
         merged = (
-            delivered.unionByName(self.pages.read(dates).drop("dt"))
-            .join(moves, self.SESSION, "left")
+            delivered.unionByName(stored)
+            .join(moves, self.PIECE, "left")
             .groupBy(
                 "user_id",
                 F.coalesce("merged_start", "session_start").alias("session_start"),
@@ -123,20 +125,36 @@ class SessionTable:
             .agg(event_count().alias("events_in_session"), revenue_sum().alias("session_revenue"))
         )
 
+    def _slice_pages(self, events: DataFrame) -> DataFrame:
+        """A delivery's totals per user, time slice and page. The start of a slice names its ``piece``."""
+        pieces = user_events(events, self.gap).withColumn("piece", F.timestamp_micros(SLICE))
+        return pieces.groupBy(*self.PIECE, "page").agg(
+            F.min("event_ts").alias("session_start"),
+            shift_time(F.max("event_ts"), micros(self.gap)).alias("session_end"),
+            event_count().alias("events_in_session"),
+            revenue_sum().alias("session_revenue"),
+            event_count().alias("new_events"),
+        )
+
     def _moves(self, delivered: DataFrame) -> DataFrame:
-        """The merged bounds of each delivered session and of each stored one that it reaches.
+        """The merged bounds of each delivered slice and of each stored session that the delivery reaches.
 
-        A user's sessions do not overlap within either input, so the calendar bounds the rows of a user's window.
+        Neither slices nor stored sessions overlap among themselves, so the calendar bounds the rows of a user.
         """
-        new = delivered.select(*self.SESSION, "session_end").distinct()
-        stored = self.read().select(*new.columns).join(new.select("user_id").distinct(), "user_id", "left_semi")
-        pieces = new.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        bounds = F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
+        new = delivered.groupBy(*self.PIECE).agg(*bounds, F.lit(True).alias("is_new"))
+        stored = (
+            self.read()
+            .join(delivered.select("user_id").distinct(), "user_id", "left_semi")
+            .withColumns({"piece": F.col("session_start"), "is_new": F.lit(False)})
+        )
         run = Window.partitionBy("user_id", "merged_start")
         return (
-            pieces.withColumn("merged_start", merged_start(["user_id"]))
+            new.union(stored.select(*new.columns))
+            .withColumn("merged_start", merged_start(["user_id"]))
             .withColumns({"merged_end": F.max("session_end").over(run), "changes": F.bool_or("is_new").over(run)})
             .where("changes")
-            .select(*self.SESSION, "merged_start", "merged_end")
+            .select(*self.PIECE, "merged_start", "merged_end")
             .distinct()
         )
 

@@ -1 +1 @@
-"""Checks on the raw topic: bad, repeated and lost messages, and how late events arrive."""
+"""Checks on the topic and the results: bad, repeated, lost and late messages, and estimate errors."""

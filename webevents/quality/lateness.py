@@ -29,8 +29,9 @@ def watermark_progress(events: DataFrame, window: str = GEO_WINDOW, delay: str =
         .withColumns({"one_back": F.lag("watermark").over(in_order), "two_back": F.lag("watermark", 2).over(in_order)})
     )
     dropped = shift_time(floor_time("event_ts", micros(window)), micros(window)) <= F.col("two_back")
+    # There is one batch per hour of the broker's clock, so the calendar bounds what is broadcast.
     return (
-        arrivals.join(batches, "batch_hour")
+        arrivals.join(F.broadcast(batches), "batch_hour")
         .groupBy("batch_hour")
         .agg(
             event_count().alias("messages"),

@@ -46,9 +46,8 @@ def validate_messages(messages: DataFrame, path: str) -> tuple[DataFrame, DataFr
 
 def payload_schema_drift(messages: DataFrame) -> DataFrame:
     """Each top-level key and JSON type that senders use, with how often and when, and whether the schema knows it."""
-    spark = messages.sparkSession
-    documents = messages.select("kafka_timestamp", F.try_parse_json(payload_text()).alias("document"))
-    entries = documents.lateralJoin(spark.tvf.variant_explode(F.col("document").outer())).where(F.isnotnull("key"))
+    document = F.try_parse_json(payload_text()).try_cast("map<string, variant>")
+    entries = messages.select("kafka_timestamp", F.explode(document))
     seen = entries.groupBy(F.col("key").alias("field_name"), F.schema_of_variant("value").alias("kind")).agg(
         event_count().alias("messages"),
         F.min("kafka_timestamp").alias("first_seen"),

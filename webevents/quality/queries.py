@@ -1,12 +1,15 @@
-"""The checks applied to the recorded topic in a folder of tables."""
+"""The checks applied to a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webevents.folders import work_folder
 from webevents.operators.ingest import normalize_events
-from webevents.quality import lateness, messages
-from webevents.sources.tables import read_messages
+from webevents.quality import lateness, messages, results
+from webevents.schemas import EVENT, GEO_METRICS
+from webevents.sources.tables import read_archive, read_messages
+from webevents.streaming.backlog import replay_hourly
+from webevents.streaming.settings import ARCHIVE
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +41,14 @@ def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events, purchases and revenue that delays from ten seconds to an hour could lose at worst."""
     return lateness.watermark_delay_sweep(normalize_events(read_messages(spark, data_dir)))
+
+
+def reconcile_late_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic in hourly batches, then list the windows whose written counts fall short of the archive."""
+    store = replay_hourly(spark, data_dir, outputs=(ARCHIVE, "geo_metrics"))
+    return results.missed_events(store.read("geo_metrics", GEO_METRICS), store.read(ARCHIVE, EVENT))
+
+
+def visitor_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of estimated against exact daily visitors per page, for deciding where estimates will do."""
+    return results.visitor_estimate_error(read_archive(spark, data_dir), "1 day")

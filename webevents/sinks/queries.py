@@ -12,7 +12,7 @@ from webevents.schemas import EVENT, PAYLOAD, SESSIONS
 from webevents.sinks import publish
 from webevents.sinks.files import CSV, PARQUET, PARQUET_ONLY, FileLayout, read_files, with_file_details, write_files
 from webevents.sinks.results import ResultStore, dated
-from webevents.sources.tables import read_archive, read_table
+from webevents.sources.tables import read_table
 from webevents.sources.topics import MessageFolder
 
 
@@ -31,7 +31,7 @@ def write_sized_files(spark: SparkSession, data_dir: str, writers: int | None =
     """Copy the archive with a limited number of writers, by default one per core, and describe the files in one row."""
     layout = FileLayout(writers=writers or spark.sparkContext.defaultParallelism)
     path = work_folder(spark, "sized-files")
-    write_files(read_archive(spark, data_dir), path, PARQUET, layout)
+    write_files(read_table(spark, data_dir, "event_archive", spread=True), path, PARQUET, layout)
     files = with_file_details(read_files(spark, path, PARQUET, EVENT)).groupBy("file").agg(*traffic_totals("rows"))
     return files.select(
         total("rows").alias("row_count"),

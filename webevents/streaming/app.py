@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from webevents.operators.windows import watermark_events
 from webevents.schemas import EVENT
 from webevents.sinks.files import PARQUET
 from webevents.sinks.results import ResultStore
-from webevents.sources.topics import EARLIEST, LATEST, StartPosition
+from webevents.sources.topics import EARLIEST, LATEST, MessageFolder, StartPosition
 from webevents.streaming.outputs import Outputs, await_streams
 from webevents.streaming.settings import ARCHIVE, StreamSettings
 
@@ -47,15 +48,20 @@ def result_stream(events: DataFrame, name: str, settings: StreamSettings) -> Dat
     if settings.clock_tolerance:
         events = ingest.guard_clocks(events, settings.clock_tolerance)
     events = watermark_events(events, settings.watermark_delay)
-    span = {"page_metrics": settings.page_window, "geo_metrics": settings.geo_window, "sessions": settings.session_gap}
-    result = metrics.RESULTS[name]
-    rows = result.compute(events, span[name])
-    return rows.withColumn("dt", utc_date(result.start)) if settings.by_date else rows
+    if name == "sessions":
+        rows = metrics.user_sessions(events, settings.session_gap, strict_lateness=settings.strict_session_lateness)
+    elif name == "page_metrics":
+        rows = metrics.page_metrics(events, settings.page_window)
+    else:
+        rows = metrics.geo_metrics(events, settings.geo_window)
+    return rows.withColumn("dt", utc_date(metrics.RESULTS[name].start)) if settings.by_date else rows
 
 
 def _start_each(spark: SparkSession, settings: StreamSettings) -> Iterator[StreamingQuery]:
-    outputs = Outputs(spark, settings)
-    messages = settings.source.stream(spark, _pinned_start(spark, settings), settings.batch_cap)
+    outputs, source = Outputs(spark, settings), settings.source
+    if settings.strict_session_lateness and isinstance(source, MessageFolder):
+        source = replace(source, spread_over=None)
+    messages = source.stream(spark, _pinned_start(spark, settings), settings.batch_cap)
     events = ingest.normalize_events(messages).select(*EVENT.names)
     if settings.taps:
         yield outputs.tap("raw_tap", ingest.decode_messages(messages), RAW_TAP_ROWS)

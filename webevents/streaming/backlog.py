@@ -11,12 +11,13 @@ from webevents.folders import work_folder
 from webevents.operators.ingest import normalize_events
 from webevents.operators.metrics import RESULTS
 from webevents.sinks.files import PARQUET_ONLY, no_rows
+from webevents.sinks.results import ResultStore
 from webevents.sinks.versions import KeyedTable
 from webevents.sources.tables import spread_width, table_path
 from webevents.sources.topics import MessageFolder
-from webevents.streaming.app import run_streams
+from webevents.streaming.app import run_streams, start_streams
 from webevents.streaming.outputs import BatchStep, Outputs, await_streams
-from webevents.streaming.replay import by_record_time, replay
+from webevents.streaming.replay import by_record_hour, by_record_time, replay
 from webevents.streaming.settings import StreamSettings
 
 # Every state partition writes files in every batch, so a small backlog is better off with few of them.
@@ -42,6 +43,13 @@ def run_result(spark: SparkSession, settings: StreamSettings, name: str) -> Data
     return run_streams(spark, replace(settings, outputs=(name,))).read(name, RESULTS[name].schema)
 
 
+def replay_hourly(spark: SparkSession, data_dir: str, **changes) -> ResultStore:
+    """Run the application over the recorded topic with one batch per hour of record time, writing Parquet."""
+    settings = backlog_settings(spark, data_dir, files=PARQUET_ONLY, **changes)
+    replay(spark, settings, by_record_hour, lambda replayed: start_streams(spark, replayed))
+    return Outputs(spark, settings).store
+
+
 def drain(
     settings: StreamSettings, name: str, rows: DataFrame, finish: BatchStep | None = None, mode: str = "append"
 ) -> DataFrame:

@@ -99,7 +99,7 @@ class Outputs:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         interval = self.settings.trigger_interval
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        tuning = {MERGE_SESSIONS_BEFORE_SHUFFLE: not self.settings.strict_session_lateness}
+        tuning = {MERGE_SESSIONS_BEFORE_SHUFFLE: True}
         if self.settings.state_partitions:
             tuning["spark.sql.shuffle.partitions"] = self.settings.state_partitions
         with configured(self.spark, tuning):

@@ -24,7 +24,14 @@ from webevents.sources.tables import read_archive, read_messages, read_table, ta
 from webevents.sources.topics import EARLIEST, MessageFolder, StartPosition, Topic, stream_parquet
 from webevents.streaming import carts, live, replay, reports
 from webevents.streaming.app import PARSED_TAP_ROWS, RAW_TAP_ROWS, run_streams, start_streams
-from webevents.streaming.backlog import backlog_settings, drain, folder_settings, keep_current, run_result
+from webevents.streaming.backlog import (
+    backlog_settings,
+    drain,
+    folder_settings,
+    keep_current,
+    replay_hourly,
+    run_result,
+)
 from webevents.streaming.outputs import Outputs, await_streams
 from webevents.streaming.producer import produce_events
 from webevents.streaming.settings import ARCHIVE, NO_PAUSE, StreamSettings
@@ -144,16 +151,13 @@ def timed_trigger_freshness(spark: SparkSession, data_dir: str, interval: str =
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geo metrics from hourly batches: late events count while their window is open, and the archive keeps them all."""
-    settings = backlog_settings(spark, data_dir, outputs=(ARCHIVE, "geo_metrics"), files=PARQUET_ONLY)
-    _replay_hourly(spark, settings)
-    return Outputs(spark, settings).store.read("geo_metrics", GEO_METRICS)
+    return replay_hourly(spark, data_dir, outputs=(ARCHIVE, "geo_metrics")).read("geo_metrics", GEO_METRICS)
 
 
 def stream_late_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions from hourly batches: late events extend or bridge open sessions, but never change written ones."""
-    settings = backlog_settings(spark, data_dir, outputs=("sessions",), files=PARQUET_ONLY)
-    _replay_hourly(spark, replace(settings, strict_session_lateness=True))
-    return Outputs(spark, settings).store.read("sessions", SESSIONS).drop("distinct_pages")
+    store = replay_hourly(spark, data_dir, outputs=("sessions",), strict_session_lateness=True)
+    return store.read("sessions", SESSIONS).drop("distinct_pages")
 
 
 def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,10 +219,6 @@ def _tapped(settings: StreamSettings, name: str, rows: DataFrame, shown: int) ->
     return outputs.store.read(name, rows.schema)
 
 
-def _replay_hourly(spark: SparkSession, settings: StreamSettings) -> None:
-    replay.replay(spark, settings, replay.by_record_hour, lambda replayed: start_streams(spark, replayed))
-
-
 def _ran_without_input(query: StreamingQuery) -> bool:
     progress = query.lastProgress
     return progress is not None and progress.numInputRows == 0

@@ -38,10 +38,8 @@ class StreamSettings:
         clock_tolerance: If set, results use the record time of events whose clock is further ahead than this.
         state_partitions: Tasks that hold each result's state, fixed by the first start. None takes the session's
             number of shuffle partitions.
-        strict_session_lateness: By default every task merges its events into session pieces before the shuffle, so
-            a very busy user costs no more than any other. A late event then survives if the same task holds a timely
-            one of its session. Strict mode judges each event alone, at the price of sending a user's events of one
-            batch to one task.
+        strict_session_lateness: Drop a late event even if timely ones of its session arrive with it. This costs
+            state for every event of the last gap. Fixed by the first start.
     """
 
     source: Topic
