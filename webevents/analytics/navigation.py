@@ -107,7 +107,7 @@ def pages_seen_together(events: DataFrame, gap: str = SESSION_GAP, count: int =
     rows = user_events(events, gap)
     opens = (F.col("first_us") == F.col("start_us")).alias("opens_session")
     slices = materialize(session_slices(rows, gap).select(*USER_SLICE, "start_us", opens))
-    products = rows.where(on_product_page()).select(*USER_SLICE, F.col("page").alias("item"))
+    products = rows.where(on_product_page()).select(*USER_SLICE, F.col("page").alias("item")).distinct()
     held = materialize(products.join(slices, USER_SLICE).select(*USER_SESSION, "item").distinct())
     all_sessions, reach = slices.where("opens_session").count(), held.groupBy("item").count()
     lift = F.col("shared_sessions") / F.col("sessions") * all_sessions / F.col("other_sessions")

@@ -19,6 +19,9 @@ STEPS_PER_JOB = 5
 SHORTCUTS_FROM_DEPTH = 10
 MOST_SHORTCUT_ROWS = 2_000_000
 
+# Contracting twice with the same hash collapses any star; changing the hash now and then breaks up chains.
+STEPS_PER_HASH = 4
+
 
 def nodes_of(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the graph with its numbers of ``edges_out`` and ``edges_in``."""
@@ -123,11 +126,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph with its ``component``, which is the name of some member.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of itself and its
-    neighbours has the least hash. The graph shrinks by a constant factor each time, even where it is one long chain.
+    neighbours has the least hash. The number of steps is logarithmic, even where the graph is one long chain.
     """
     merges = []
     edges = materialize(_simple(edges))
-    for seed in count():
+    for step in count():
+        seed = step // STEPS_PER_HASH
         ends = edges.select(F.explode(F.array("source", "target")).alias("node"), "source", "target")
         hashed = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("source", "target")]
         favourite = F.least(*hashed)

@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webevents.functions.measures import distinct_count, event_count, purchase_count, revenue_sum
+from webevents.functions.measures import distinct_count, event_count, purchase_count, revenue_sum, sums
 from webevents.operators.ingest import identified_events
-from webevents.operators.sessions import SESSION_GAP
+from webevents.operators.sessions import SESSION_GAP, session_pages
 from webevents.operators.windows import session_windows, tumbling_windows
 from webevents.schemas import GEO_METRICS, PAGE_METRICS, SESSIONS
 
@@ -36,19 +37,17 @@ def geo_metrics(events: DataFrame, window: str = GEO_WINDOW) -> DataFrame:
     return tumbling_windows(events, "event_ts", window, ["country", "browser"], [event_count().alias("events")])
 
 
-def user_sessions(
-    events: DataFrame, gap: str = SESSION_GAP, exact: bool = False, strict_lateness: bool = False
-) -> DataFrame:
+def user_sessions(events: DataFrame, gap: str = SESSION_GAP, strict_lateness: bool = False) -> DataFrame:
     """Events, distinct pages and revenue per visit of an identified user.
 
-    Pages are estimated unless ``exact``, which needs a table. For ``strict_lateness`` see ``session_windows``.
+    Pages are counted exactly on a table and estimated on a stream. For ``strict_lateness`` see ``session_windows``.
     """
-    measures = [
-        event_count().alias("events_in_session"),
-        distinct_count("page", exact).alias("distinct_pages"),
-        revenue_sum().alias("session_revenue"),
-    ]
-    return session_windows(identified_events(events), "event_ts", gap, ["user_id"], measures, strict_lateness)
+    pages = distinct_count("page", exact=not events.isStreaming).alias("distinct_pages")
+    if events.isStreaming:
+        measures = [event_count().alias("events_in_session"), pages, revenue_sum().alias("session_revenue")]
+        return session_windows(identified_events(events), "event_ts", gap, ["user_id"], measures, strict_lateness)
+    totals = F.max("session_end").alias("session_end"), pages, *sums("events_in_session", "session_revenue")
+    return session_pages(events, gap).groupBy("user_id", "session_start").agg(*totals).select(*SESSIONS.names)
 
 
 @dataclass(frozen=True)

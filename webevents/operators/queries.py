@@ -32,7 +32,7 @@ def geo_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit in the archive, ended by 30 minutes of silence, with its exact number of pages."""
-    return metrics.user_sessions(read_archive(spark, data_dir), exact=True)
+    return metrics.user_sessions(read_archive(spark, data_dir))
 
 
 def tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:

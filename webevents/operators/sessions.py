@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from webevents.functions.measures import sums
-from webevents.functions.times import HOUR, MINUTE, micros
+from webevents.functions.measures import event_count, revenue_sum, sums
+from webevents.functions.times import HOUR, MINUTE, micros, shift_time
 from webevents.operators.ingest import identified_events
 from webevents.operators.ordering import SLICE, sliced
 
@@ -59,16 +59,32 @@ def session_slices(rows: DataFrame, gap: str, *summaries: Column, key: str = "us
     return slice_spans(rows, *summaries, key=key).withColumn("start_us", session_start(gap, key))
 
 
-def with_session(rows: DataFrame, gap: str, key: str = "user_id") -> DataFrame:
-    """Add ``start_us`` to each of the time-sliced ``rows``, whose key must not be null."""
-    return rows.join(session_slices(rows, gap, key=key).select(key, SLICE, "start_us"), [key, SLICE])
+def with_session(rows: DataFrame, slices: DataFrame, key: str = "user_id") -> DataFrame:
+    """Add ``session_start`` from ``session_slices`` to rows that have a slice and a key, which must not be null."""
+    return rows.join(slices.select(key, SLICE, F.timestamp_micros("start_us").alias("session_start")), [key, SLICE])
 
 
-def merged_start(keys: Sequence[str]) -> Column:
-    """For a row with ``session_start`` and ``session_end``, the start of its run of overlapping or touching rows."""
-    in_order = Window.partitionBy(*keys).orderBy("session_start")
+def slice_pages(rows: DataFrame, gap: str) -> DataFrame:
+    """Totals of ``user_events`` per user, slice and page, with ``first_ts`` and the ``session_end`` they imply."""
+    return rows.groupBy(*USER_SLICE, "page").agg(
+        F.min("event_ts").alias("first_ts"),
+        shift_time(F.max("event_ts"), micros(gap)).alias("session_end"),
+        event_count().alias("events_in_session"),
+        revenue_sum().alias("session_revenue"),
+    )
+
+
+def session_pages(events: DataFrame, gap: str) -> DataFrame:
+    """``slice_pages`` with their ``session_start``. Repeated events are added up before the join, so none floods it."""
+    rows = user_events(events, gap)
+    return with_session(slice_pages(rows, gap), session_slices(rows, gap))
+
+
+def merged_start(keys: Sequence[str], start: str = "session_start") -> Column:
+    """For a row that lasts from ``start`` to ``session_end``, the start of its run of overlapping or touching rows."""
+    in_order = Window.partitionBy(*keys).orderBy(start)
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(reached.isNull() | (F.col("session_start") > reached), F.col("session_start"))
+    opening = F.when(reached.isNull() | (F.col(start) > reached), F.col(start))
     return F.max(opening).over(in_order)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webevents.functions.times import micros
-from webevents.operators.sessions import time_sliced, with_session
+from webevents.operators.sessions import session_slices, time_sliced, with_session
 
 WATERMARK_DELAY = "10 seconds"
 
@@ -55,8 +55,8 @@ def session_windows(
         return found.select(*keys, *found.drop(*keys).columns)
     keyed = time_sliced(rows, time_column, gap).withColumn("session_key", F.struct(*keys))
     return (
-        with_session(keyed, gap, "session_key")
-        .groupBy(*keys, F.timestamp_micros("start_us").alias("session_start"))
+        with_session(keyed, session_slices(keyed, gap, key="session_key"), "session_key")
+        .groupBy(*keys, "session_start")
         .agg(F.timestamp_micros(F.max("time_us") + micros(gap)).alias("session_end"), *measures)
     )
 

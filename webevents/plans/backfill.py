@@ -35,7 +35,7 @@ def backfill(
     results = {
         "page_metrics": metrics.page_metrics(events, page_window, exact=True),
         "geo_metrics": metrics.geo_metrics(events, geo_window),
-        "sessions": metrics.user_sessions(events, gap, exact=True),
+        "sessions": metrics.user_sessions(events, gap),
     }
     with Versions(spark, root).adding(unique_label()) as folder:
         store = ResultStore(spark, folder, layout)

@@ -4,25 +4,19 @@ A delivery has a name, and applying one that a table already has changes nothing
 affects are rewritten; they are the only values that these jobs collect.
 """
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webevents.folders import materialize
-from webevents.functions.measures import event_count, revenue_sum, sums, traffic_totals
-from webevents.functions.times import micros, shift_time, utc_date
+from webevents.functions.measures import sums, traffic_totals
+from webevents.functions.times import utc_date
 from webevents.operators.ordering import SLICE
-from webevents.operators.sessions import (
-    SESSION_GAP,
-    USER_SESSION,
-    USER_SLICE,
-    merged_start,
-    session_slices,
-    user_events,
-)
+from webevents.operators.sessions import SESSION_GAP, merged_start, session_pages, slice_pages, user_events
 from webevents.schemas import DOUBLE, LONG, SESSIONS, TEXT, schema
-from webevents.sinks.versions import DatedTable
+from webevents.sinks.versions import DatedTable, label_of
 
 BASE = "base"
 
@@ -73,7 +67,6 @@ class SessionTable:
     """
 
     SESSION = ["user_id", "session_start"]
-    PIECE = ["user_id", "piece"]
     TOTALS = ["events_in_session", "session_revenue", "new_events"]
     PAGES_SCHEMA = schema(SESSIONS[:3], page=TEXT, events_in_session=LONG, session_revenue=DOUBLE, new_events=LONG)
 
@@ -85,93 +78,64 @@ class SessionTable:
     def create(self, events: DataFrame) -> None:
         """Store the sessions of the events so far. A table that exists stays as it is."""
         if not self.pages.names():
-            self._store_pages(self._session_pages(events).withColumn("new_events", F.lit(0).cast("long")), BASE)
+            self._store_pages(session_pages(events, self.gap).withColumn("new_events", F.lit(0)), BASE)
         self._derive_sessions()
 
     def merge(self, events: DataFrame, delivery: str) -> None:
-        """Insert a delivery's sessions, and replace the stored ones that it extends or bridges."""
+        """Insert a delivery's sessions, and replace the stored ones that it extends or bridges.
+
+        Each time slice of the delivery enters as a session of its own, filed under the start of the slice.
+        """
         self._derive_sessions()
         if self.pages.find(delivery):
             return
-        delivered = materialize(self._slice_pages(events))
+        filed = {"session_start": F.timestamp_micros(SLICE), "new_events": F.col("events_in_session")}
+        delivered = materialize(slice_pages(user_events(events, self.gap), self.gap).withColumns(filed))
         moves = materialize(self._moves(delivered))
-        dates = _dates(moves.select(F.explode(F.array(utc_date("piece"), utc_date("merged_start")))))
-        stored = self.pages.read(dates).drop("dt").withColumn("piece", F.col("session_start"))
-        merged = (
-            delivered.unionByName(stored)
-            .join(moves, self.PIECE, "left")
-            .groupBy(
-                "user_id",
-                F.coalesce("merged_start", "session_start").alias("session_start"),
-                F.coalesce("merged_end", "session_end").alias("session_end"),
-                "page",
-            )
-            .agg(*sums(*self.TOTALS))
-        )
-        self._store_pages(merged, delivery, dates)
+        dates = _dates(moves.select(F.explode(F.array(utc_date("session_start"), utc_date("merged_start")))))
+        pages = delivered.select(*self.PAGES_SCHEMA.names).union(self.pages.read(dates).drop("dt"))
+        start = F.coalesce("merged_start", "session_start")
+        self._store_pages(pages.join(moves, self.SESSION, "left").withColumn("session_start", start), delivery, dates)
         self._derive_sessions()
 
     def read(self) -> DataFrame:
         """One row per session."""
         return self.sessions.read().drop("dt")
 
-    def _session_pages(self, events: DataFrame) -> DataFrame:
-        rows = user_events(events, self.gap)
-        end = F.max("last_us").over(Window.partitionBy(*USER_SESSION)) + micros(self.gap)
-        bounds = F.timestamp_micros("start_us").alias("session_start"), F.timestamp_micros(end).alias("session_end")
-        return (
-            rows.join(session_slices(rows, self.gap).select(*USER_SLICE, *bounds), USER_SLICE)
-            .groupBy(*self.SESSION, "session_end", "page")
-            .agg(event_count().alias("events_in_session"), revenue_sum().alias("session_revenue"))
-        )
-
-    def _slice_pages(self, events: DataFrame) -> DataFrame:
-        """A delivery's totals per user, time slice and page. The start of a slice names its ``piece``."""
-        pieces = user_events(events, self.gap).withColumn("piece", F.timestamp_micros(SLICE))
-        return pieces.groupBy(*self.PIECE, "page").agg(
-            F.min("event_ts").alias("session_start"),
-            shift_time(F.max("event_ts"), micros(self.gap)).alias("session_end"),
-            event_count().alias("events_in_session"),
-            revenue_sum().alias("session_revenue"),
-            event_count().alias("new_events"),
-        )
-
     def _moves(self, delivered: DataFrame) -> DataFrame:
-        """The merged bounds of each delivered slice and of each stored session that the delivery reaches.
+        """The ``merged_start`` of each delivered slice and of each stored session that the delivery reaches.
 
         Neither slices nor stored sessions overlap among themselves, so the calendar bounds the rows of a user.
         """
-        bounds = F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
-        new = delivered.groupBy(*self.PIECE).agg(*bounds, F.lit(True).alias("is_new"))
-        stored = (
-            self.read()
-            .join(delivered.select("user_id").distinct(), "user_id", "left_semi")
-            .withColumns({"piece": F.col("session_start"), "is_new": F.lit(False)})
-        )
-        run = Window.partitionBy("user_id", "merged_start")
+        bounds = F.min("first_ts").alias("first_ts"), F.max("session_end").alias("session_end")
+        new = delivered.groupBy(*self.SESSION).agg(*bounds, F.lit(True).alias("is_new"))
+        stored = self.read().join(delivered.select("user_id").distinct(), "user_id", "left_semi")
         return (
-            new.union(stored.select(*new.columns))
-            .withColumn("merged_start", merged_start(["user_id"]))
-            .withColumns({"merged_end": F.max("session_end").over(run), "changes": F.bool_or("is_new").over(run)})
+            new.union(stored.select(*self.SESSION, "session_start", "session_end", F.lit(False)))
+            .withColumn("merged_start", merged_start(["user_id"], "first_ts"))
+            .withColumn("changes", F.bool_or("is_new").over(Window.partitionBy("user_id", "merged_start")))
             .where("changes")
-            .select(*self.PIECE, "merged_start", "merged_end")
+            .select(*self.SESSION, "merged_start")
             .distinct()
         )
 
-    def _store_pages(self, pages: DataFrame, label: str, cleared: list[date] | None = None) -> None:
-        dated = pages.withColumn("dt", utc_date("session_start")).hint("rebalance", "dt")
-        self.pages.replace_dates(dated, label, cleared or ())
+    def _store_pages(self, parts: DataFrame, label: str, cleared: Collection[date] = ()) -> None:
+        self._store(self.pages, parts.groupBy(*self.SESSION, "page").agg(*self._totals()), label, cleared)
 
     def _derive_sessions(self) -> None:
         """Bring the session table up to the newest version of the page table."""
         for version in self.pages.names()[self.sessions.next_number() :]:
             dates = self.pages.dates_of(version)
-            sessions = (
-                self.pages.read(dates)
-                .groupBy("dt", *self.SESSION, "session_end")
-                .agg(F.count("page").alias("distinct_pages"), *sums(*self.TOTALS))
-            )
-            self.sessions.replace_dates(sessions.hint("rebalance", "dt"), version.partition("_")[2], dates)
+            grouped = self.pages.read(dates).groupBy(*self.SESSION)
+            sessions = grouped.agg(F.count("page").alias("distinct_pages"), *self._totals())
+            self._store(self.sessions, sessions, label_of(version), dates)
+
+    def _totals(self) -> list[Column]:
+        return [F.max("session_end").alias("session_end"), *sums(*self.TOTALS)]
+
+    @staticmethod
+    def _store(table: DatedTable, rows: DataFrame, label: str, cleared: Collection[date]) -> None:
+        table.replace_dates(rows.withColumn("dt", utc_date("session_start")).hint("rebalance", "dt"), label, cleared)
 
 
 def _dates(column: DataFrame) -> list[date]:

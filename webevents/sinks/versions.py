@@ -35,7 +35,7 @@ class Versions:
 
     def find(self, label: str) -> str | None:
         """The folder name of the version with this label, if it has been added."""
-        return next((name for name in self.names() if name.partition("_")[2] == label), None)
+        return next((name for name in self.names() if label_of(name) == label), None)
 
     def next_number(self) -> int:
         names = self.names()
@@ -135,5 +135,10 @@ class KeyedTable(Versions):
         return history.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
 
 
+def label_of(version: str) -> str:
+    """The label in a version's folder name."""
+    return version.partition("_")[2]
+
+
 def _number(version: str) -> int:
     return int(version.removeprefix(VERSION_FOLDER).partition("_")[0])
