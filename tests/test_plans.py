@@ -103,3 +103,7 @@ def test_compaction_keeps_rows_bounds_files_and_catches_up(spark, tmp_path):
     source.append_by_date("events", events(spark, [event(DAY + 1)]), "event_ts")
     assert compaction.run(before=THIRD) == [SECOND]
     assert_same_table(compaction.read(), source.read("events", dated(EVENT)))
+
+    next(file for file in source_files if f"dt={FIRST}" in file.parts).unlink()
+    with pytest.raises(ValueError, match=f"fewer rows than the compacted copy on {FIRST}"):
+        compaction.run(before=THIRD)

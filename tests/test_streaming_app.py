@@ -38,9 +38,10 @@ def test_estimated_results_are_close_to_the_truth(spark, awkward_dir, query, def
         assert_close_estimates(query(spark, folder), sql_rows(folder, sql_definition(definition)), key, estimates)
 
 
-def test_a_late_event_counts_until_its_window_has_been_written(spark, tmp_path):
+@pytest.mark.parametrize("parse_once", [False, True])
+def test_a_late_event_counts_until_its_window_has_been_written(spark, tmp_path, parse_once):
     batches = [[payload(n) for n in batch] for batch in ([1, 30], [2], [3, 21], [45], [46], [22, 50])]
-    store = play_app(spark, settings_in(tmp_path, outputs=(ARCHIVE, "page_metrics")), *batches)
+    store = play_app(spark, settings_in(tmp_path, outputs=(ARCHIVE, "page_metrics"), parse_once=parse_once), *batches)
     for file_format in FORMATS:
         written = store.read("page_metrics", PAGE_METRICS, file_format)
         assert tuples(written, "window_start", "pageviews") == [(at(0), 2), (at(20), 3)]

@@ -1,6 +1,6 @@
 """How visitors move from page to page."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webevents.folders import materialize
@@ -8,7 +8,7 @@ from webevents.functions.measures import earliest_of_type, event_count, has_type
 from webevents.operators import graphs
 from webevents.operators.cooccurrence import top_companions
 from webevents.operators.joins import join_summary
-from webevents.operators.ordering import top_per_group, with_next
+from webevents.operators.ordering import top_per_group
 from webevents.operators.sessions import SESSION_GAP, USER_SESSION, USER_SLICE, session_slices, user_events
 from webevents.schemas import PAGE_VIEW, PURCHASE
 
@@ -19,20 +19,38 @@ VIEW_ORDER = ["time_us", "page"]
 def session_views(events: DataFrame, gap: str) -> DataFrame:
     """The distinct page views of sessions, with their ``copies`` and the session's earliest ``purchase_us``.
 
-    Events of every type hold a session together, but only page views with a page are returned.
+    ``next`` holds the time and page of the session's following view. For the last view of a slice it comes from the
+    slices' summaries. Events of every type hold a session together, but only page views with a page are returned.
     """
-    rows = user_events(events, gap)
-    slices = session_slices(rows, gap, earliest_of_type(PURCHASE).alias("purchase_us")).select(
-        *USER_SLICE, "start_us", F.min("purchase_us").over(Window.partitionBy(*USER_SESSION)).alias("purchase_us")
+    rows, view = user_events(events, gap), F.struct(*VIEW_ORDER)
+    is_view = has_type(PAGE_VIEW) & F.isnotnull("page")
+    summaries = earliest_of_type(PURCHASE).alias("purchase_us"), F.min(F.when(is_view, view)).alias("first_view")
+    session = Window.partitionBy(*USER_SESSION)
+    later_slices = session.orderBy(F.desc("first_us")).rowsBetween(Window.unboundedPreceding, -1)
+    slices = session_slices(rows, gap, *summaries).select(
+        *USER_SLICE,
+        "start_us",
+        F.min("purchase_us").over(session).alias("purchase_us"),
+        F.min("first_view").over(later_slices).alias("next"),
     )
-    views = rows.where(has_type(PAGE_VIEW) & F.isnotnull("page"))
-    return views.groupBy(*USER_SLICE, *VIEW_ORDER).agg(event_count().alias("copies")).join(slices, USER_SLICE)
+    views = rows.where(is_view).groupBy(*USER_SLICE, *VIEW_ORDER).agg(event_count().alias("copies"))
+    following = F.lead(view).over(Window.partitionBy(*USER_SLICE).orderBy(*VIEW_ORDER))
+    return views.join(slices, USER_SLICE).withColumn("next", F.coalesce(following, "next"))
+
+
+def page_trails(events: DataFrame, gap: str) -> DataFrame:
+    """``session_views`` up to the session's first purchase, if it has one."""
+
+    def on_trail(time: str) -> Column:
+        return F.isnull("purchase_us") | (F.col(time) <= F.col("purchase_us"))
+
+    views = session_views(events, gap).where(on_trail("time_us"))
+    return views.withColumn("next", F.when(on_trail("next.time_us"), F.col("next")))
 
 
 def page_moves(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """How often a view of ``from_page`` is directly followed by one of a different ``to_page`` in the same session."""
-    steps = with_next(session_views(events, gap), USER_SESSION, VIEW_ORDER)
-    moves = steps.select(F.col("page").alias("from_page"), F.col("next.page").alias("to_page"))
+    moves = session_views(events, gap).select(F.col("page").alias("from_page"), F.col("next.page").alias("to_page"))
     return moves.where(F.col("from_page") != F.col("to_page")).groupBy(*moves.columns).agg(event_count().alias("moves"))
 
 
@@ -58,8 +76,8 @@ def click_depth(moves: DataFrame, home: str = HOME_PAGE) -> DataFrame:
 
 def top_paths_to_purchase(events: DataFrame, gap: str = SESSION_GAP, length: int = 3, count: int = 100) -> DataFrame:
     """The most common last pages before a session's first purchase. Reloads count once; short paths start with null."""
-    trails = session_views(events, gap).where(F.col("time_us") <= F.col("purchase_us"))
-    run_ends = with_next(trails, USER_SESSION, VIEW_ORDER).where(~F.col("page").eqNullSafe(F.col("next.page")))
+    trails = page_trails(events, gap).where(F.isnotnull("purchase_us"))
+    run_ends = trails.where(~F.col("page").eqNullSafe(F.col("next.page")))
     last_pages = top_per_group(run_ends, USER_SESSION, [F.desc(name) for name in VIEW_ORDER], length)
     path = {f"page_{n}": F.max(F.when(F.col("place") == length + 1 - n, F.col("page"))) for n in range(1, length + 1)}
     paths = last_pages.groupBy(*USER_SESSION).agg(*(page.alias(name) for name, page in path.items()))
@@ -74,9 +92,8 @@ def purchase_chance_by_page(events: DataFrame, gap: str = SESSION_GAP, steps: in
     Trails end at their session's first purchase. ``views`` is the number of trail views behind a page's figure.
     """
     buys = F.isnotnull("purchase_us")
-    trails = session_views(events, gap).where(~buys | (F.col("time_us") <= F.col("purchase_us")))
     successors = materialize(
-        with_next(trails, USER_SESSION, VIEW_ORDER)
+        page_trails(events, gap)
         .groupBy("page", F.col("next.page").alias("next_page"))
         .agg(
             F.sum("copies").alias("views"),

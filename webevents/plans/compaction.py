@@ -16,7 +16,10 @@ FILES_PER_WRITER = 8
 
 
 class Compaction:
-    """A compacted copy, at ``target``, of the older dates of one result. The source files are only ever read."""
+    """A compacted copy, at ``target``, of the older dates of one result. The source files are only ever read.
+
+    A date that grows is compacted anew from the source, so its source files must stay while rows can still arrive.
+    """
 
     def __init__(
         self, source: ResultStore, name: str, schema: StructType, target: str, layout: FileLayout = PARQUET_ONLY
@@ -32,6 +35,8 @@ class Compaction:
         dates = [day for day in self.source.dates(self.name) if day < before]
         done = _rows_per_date(self.compacted.read(dates))
         due = {day: rows for day, rows in _rows_per_date(self._stored(dates)).items() if rows != done.get(day)}
+        if shrunk := [str(day) for day, rows in due.items() if rows < done.get(day, 0)]:
+            raise ValueError(f"the source has fewer rows than the compacted copy on {', '.join(shrunk)}")
         if due:
             rows_per_writer = self.compacted.layout.max_rows_per_file * FILES_PER_WRITER
             writers = F.map_from_arrays(F.lit(list(due)), F.lit([1 + rows // rows_per_writer for rows in due.values()]))
