@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, data_dir, sql_rows, tuples
 from webevents.analytics import queries
 from webevents.definitions import sql_definition
 from webevents.operators import graphs
-from webevents.operators.cooccurrence import top_companions
+from webevents.operators.cooccurrence import Grid, SizeClass, choose_grid, top_companions
 
 
 def breadth_first(edges: list[tuple[str, str]], origin: str) -> list[tuple]:
@@ -78,8 +78,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert sorted(members.values(), key=len) == expected
 
 
-@pytest.mark.parametrize(("small_group", "tile_rows"), [(100, 10**6), (4, 10**6), (4, 150), (0, 150)])
-def test_companions_are_exact_on_either_path(spark, small_group, tile_rows):
+@pytest.mark.parametrize("grid", [None, Grid(100, 0), Grid(4, 1), Grid(4, 3), Grid(0, 3), Grid(30, 9)])
+def test_companions_are_exact_on_any_grid(spark, grid):
     random = Random(5)
     items = ["", "a\0b", "a\0c", "～", "\U0001f45f", *(f"i{n}" for n in range(40))]
     groups = [items, *(random.sample(items, random.choice([1, 2, 2, 3, 4, 5, 25])) for _ in range(40))]
@@ -89,10 +89,19 @@ def test_companions_are_exact_on_either_path(spark, small_group, tile_rows):
         ranked = sorted((-count, other) for (one, other), count in shared.items() if one == item)
         expected += [(item, other, -count, place) for place, (count, other) in enumerate(ranked[:3], 1)]
     members = spark.createDataFrame([(n, item) for n, group in enumerate(groups) for item in group], ["basket", "item"])
-    assert_same_rows(tuples(top_companions(members, ["basket"], 3, small_group, tile_rows)), expected)
+    assert_same_rows(tuples(top_companions(members, ["basket"], 3, grid)), expected)
 
 
 def test_one_group_with_a_whole_catalogue_is_not_quadratic(spark):
     members = spark.range(30_000).selectExpr("0 AS basket", "format_string('%05d', id) AS item")
     found = top_companions(members, ["basket"], 2).groupBy("other_item").count()
     assert tuples(found) == [("00000", 29_999), ("00001", 29_999), ("00002", 2)]
+
+
+def test_many_middling_groups_are_paired_but_a_giant_never_is():
+    def groups(number: int, size: int) -> SizeClass:
+        return SizeClass(size, number * size, number * size**2)
+
+    assert choose_grid([]) == choose_grid([groups(10**9, 8)]) == Grid(32, 0)
+    assert choose_grid([groups(1000, 8), groups(10, 128)]) == Grid(32, 1)
+    assert choose_grid([groups(10**9, 8), groups(10**7, 128), groups(1, 2**20)]).small_group == 128

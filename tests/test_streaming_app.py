@@ -170,6 +170,7 @@ def test_production_settings_write_compressed_date_folders_on_rocksdb(spark, tmp
     send(spark, settings, payload(0, page="/a"), payload(0, "b", page="/b"), payload(9000))
     with configured(spark, RECOMMENDED_SETTINGS):
         store = run_streams(spark, replace(settings, start_position=at(0)))
+    assert list(Path(settings.checkpoint_folder).rglob("*.changelog"))
     for name in settings.outputs[1:]:
         assert len(list(Path(store.path(name, CSV)).glob("dt=2025-03-01/*/part-*.csv.gz"))) == 1
         assert len(list(Path(store.path(name, "parquet")).glob("dt=2025-03-01/*/part-*.snappy.parquet"))) == 1

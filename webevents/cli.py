@@ -168,6 +168,7 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
         "--by-date": "write results to date folders",
         "--taps": "print some messages and events of every batch",
         "--parse-once": "compute the results from the archive instead of the topic",
+        "--state-on-disk": "keep state in RocksDB instead of in memory",
         "--strict-session-lateness": "drop a late event even when timely ones of its session come with it",
     }.items():
         _option(parser, flag, purpose, action="store_true", default=None)

@@ -9,6 +9,7 @@ that small groups have counted too, leave the task. No other cell can be among a
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webevents.folders import materialize
-from webevents.functions.measures import event_count, total
+from webevents.functions.measures import event_count
 from webevents.operators.ordering import top_per_group
 
-LARGEST_SMALL_GROUP = 32
+# Groups up to this size are always paired; that is cheaper than a detour through Python.
+ALWAYS_SMALL = 32
 
 # The grid is made fine enough for a tile to hold about this many input rows and to add up about this many cells.
 ROWS_PER_TILE = 500_000
@@ -28,32 +30,53 @@ CELLS_PER_TILE = 100_000_000
 TILE = ["row_block", "column_block"]
 
 
-def top_companions(
-    members: DataFrame,
-    group: Sequence[str],
-    count: int,
-    small_group: int = LARGEST_SMALL_GROUP,
-    tile_rows: int = ROWS_PER_TILE,
-) -> DataFrame:
+class SizeClass(NamedTuple):
+    """The groups whose size rounds up to the power of two ``bound``: the sums of their sizes and of their squares."""
+
+    bound: int
+    members: float
+    cells: float
+
+
+class Grid(NamedTuple):
+    """Groups above ``small_group`` items go to ``blocks`` by ``blocks`` tiles. Zero blocks mean there are none."""
+
+    small_group: int
+    blocks: int
+
+
+def choose_grid(classes: Sequence[SizeClass]) -> Grid:
+    """The split that shuffles the fewest rows. A large group's member is sent to twice as many tiles as blocks."""
+    options = []
+    for limit in {ALWAYS_SMALL} | {each.bound for each in classes if each.bound > ALWAYS_SMALL}:
+        pairs = sum(each.cells for each in classes if each.bound <= limit)
+        members = sum(each.members for each in classes if each.bound > limit)
+        cells = sum(each.cells for each in classes if each.bound > limit)
+        tiles = max(pairs / ROWS_PER_TILE, cells / CELLS_PER_TILE)
+        blocks = math.ceil(max(math.sqrt(tiles), 2 * members / ROWS_PER_TILE)) if members else 0
+        options.append((pairs + 2 * blocks * members, Grid(limit, blocks)))
+    return min(options)[1]
+
+
+def top_companions(members: DataFrame, group: Sequence[str], count: int, grid: Grid | None = None) -> DataFrame:
     """For each ``item``, the ``count`` items that share the most groups with it; ties go to the least item.
 
     ``members`` holds distinct rows of the ``group`` columns and the text ``item``, none of them null, and is read
-    several times. Returns ``item``, ``other_item``, ``shared`` and ``place``.
+    several times. Returns ``item``, ``other_item``, ``shared`` and ``place``, which do not depend on ``grid``.
     """
     group, size = list(group), F.col("size").cast("double")
     sizes = members.groupBy(*group).agg(event_count().alias("size"))
     sizes = materialize(sizes.withColumn("group_no", F.monotonically_increasing_id()))
-    is_large = size > small_group
-    small_cells, large_cells, large_members = sizes.agg(
-        total(F.when(~is_large, size * size)), total(F.when(is_large, size * size)), total(F.when(is_large, size))
-    ).first()
-
-    large = sizes.where(is_large)
-    cells = _count_pairs(members.join(large, group, "left_anti"), group)
-    if large_members:
-        tiles = max(small_cells / tile_rows, large_cells / CELLS_PER_TILE)
-        blocks = math.ceil(max(math.sqrt(tiles), 2 * large_members / tile_rows))
-        cells = _add_large_groups(cells, members.join(large, group).select("group_no", "item"), blocks, count)
+    if grid is None:
+        classes = sizes.groupBy(F.pow(F.lit(2), F.ceil(F.log2(size))).cast("long")).agg(F.sum(size), F.sum(size * size))
+        grid = choose_grid([SizeClass(*row) for row in classes.collect()])
+
+    if grid.blocks:
+        large = sizes.where(size > grid.small_group)
+        counted = _count_pairs(members.join(large, group, "left_anti"), group)
+        cells = _add_large_groups(counted, members.join(large, group).select("group_no", "item"), grid.blocks, count)
+    else:
+        cells = _count_pairs(members, group)
     return top_per_group(cells, ["item"], [F.desc("shared"), "other_item"], count)
 
 

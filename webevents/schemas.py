@@ -40,7 +40,8 @@ PAYLOAD = schema(
 )
 
 # The event types that senders are meant to use.
-PAGE_VIEW, CLICK, ADD_TO_CART, PURCHASE = EVENT_TYPES = ("page_view", "click", "add_to_cart", "purchase")
+PAGE_VIEW, CLICK, ADD_TO_CART, PURCHASE = "page_view", "click", "add_to_cart", "purchase"
+EVENT_TYPES = (PAGE_VIEW, CLICK, ADD_TO_CART, PURCHASE)
 
 # What senders put into ``campaign`` when no campaign brought the visitor.
 NO_CAMPAIGN = "none"

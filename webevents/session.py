@@ -3,20 +3,27 @@
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Keeps streaming state on the executors' disks instead of in their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # Defaults for sessions that the command line opens. No result depends on them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def open_session(app_name: str = "webevents", log_level: str = "WARN") -> SparkSession:
     """A session with the recommended settings, except those that the cluster or ``spark-submit`` has chosen."""
@@ -31,18 +38,22 @@ def open_session(app_name: str = "webevents", log_level: str = "WARN") -> SparkS
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
-    """Apply SQL settings inside the block only. A stream started there keeps them for as long as it runs."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply SQL settings inside the block only. A stream started there keeps them for as long as it runs.
+
+    Threads share a session's settings, so only one at a time is let into such a block.
+    """
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, job: Callable[[str], None], names: Collection[str]) -> None:

@@ -47,13 +47,15 @@ def result_stream(events: DataFrame, name: str, settings: StreamSettings) -> Dat
     """One of the three results. Each row appears once, when the watermark has passed its end."""
     if settings.clock_tolerance:
         events = ingest.guard_clocks(events, settings.clock_tolerance)
-    events = watermark_events(events, settings.watermark_delay)
-    if name == "sessions":
-        rows = metrics.user_sessions(events, settings.session_gap, strict_lateness=settings.strict_session_lateness)
-    elif name == "page_metrics":
-        rows = metrics.page_metrics(events, settings.page_window)
+    delay = settings.watermark_delay
+    if name == "page_metrics":
+        rows = metrics.page_metrics(watermark_events(events, delay), settings.page_window)
+    elif name == "geo_metrics":
+        rows = metrics.geo_metrics(watermark_events(events, delay), settings.geo_window)
     else:
-        rows = metrics.geo_metrics(events, settings.geo_window)
+        # Anonymous events belong to no session, so they must not close one either.
+        identified = watermark_events(ingest.identified_events(events), delay)
+        rows = metrics.user_sessions(identified, settings.session_gap, settings.strict_session_lateness)
     return rows.withColumn("dt", utc_date(metrics.RESULTS[name].start)) if settings.by_date else rows
 
 

@@ -23,6 +23,9 @@ from webevents.streaming.settings import StreamSettings
 # Every state partition writes files in every batch, so a small backlog is better off with few of them.
 BACKLOG_BYTES_PER_STATE_PARTITION = 1 << 20
 
+# State takes many times the room of compressed messages, so beyond this much per partition it goes to disk.
+MOST_BACKLOG_BYTES_IN_MEMORY = 32 << 20
+
 
 def backlog_settings(spark: SparkSession, data_dir: str, **changes) -> StreamSettings:
     """``folder_settings`` for the recorded topic in a folder of tables."""
@@ -32,10 +35,10 @@ def backlog_settings(spark: SparkSession, data_dir: str, **changes) -> StreamSet
 def folder_settings(spark: SparkSession, path: str, **changes) -> StreamSettings:
     """Default settings for one bounded run over the files at ``path`` into a fresh work folder, with ``changes``."""
     source = MessageFolder(path, spread_over=spread_width(spark, path))
-    useful = math.ceil(source.size(spark) / BACKLOG_BYTES_PER_STATE_PARTITION)
-    partitions = max(1, min(useful, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    settings = StreamSettings(source, work_folder(spark, "streams"), state_partitions=partitions)
-    return replace(settings.bounded(), **changes)
+    size, most_partitions = source.size(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(1, min(math.ceil(size / BACKLOG_BYTES_PER_STATE_PARTITION), most_partitions))
+    state = {"state_partitions": partitions, "state_on_disk": size / partitions > MOST_BACKLOG_BYTES_IN_MEMORY}
+    return replace(StreamSettings(source, work_folder(spark, "streams"), **state).bounded(), **changes)
 
 
 def run_result(spark: SparkSession, settings: StreamSettings, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from webevents.folders import Folders, unique_label
-from webevents.session import configured
+from webevents.session import STATE_ON_DISK, configured
 from webevents.sinks.files import PARQUET
 from webevents.sinks.results import ResultStore
 from webevents.sinks.versions import KeyedTable
@@ -100,6 +100,8 @@ class Outputs:
         interval = self.settings.trigger_interval
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         tuning = {MERGE_SESSIONS_BEFORE_SHUFFLE: True}
+        if self.settings.state_on_disk:
+            tuning.update(STATE_ON_DISK)
         if self.settings.state_partitions:
             tuning["spark.sql.shuffle.partitions"] = self.settings.state_partitions
         with configured(self.spark, tuning):

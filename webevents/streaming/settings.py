@@ -38,6 +38,7 @@ class StreamSettings:
         clock_tolerance: If set, results use the record time of events whose clock is further ahead than this.
         state_partitions: Tasks that hold each result's state, fixed by the first start. None takes the session's
             number of shuffle partitions.
+        state_on_disk: Keep state in RocksDB, so that it need not fit in memory. Fixed by the first start.
         strict_session_lateness: Drop a late event even if timely ones of its session arrive with it. This costs
             state for every event of the last gap. Fixed by the first start.
     """
@@ -60,6 +61,7 @@ class StreamSettings:
     taps: bool = False
     clock_tolerance: str | None = None
     state_partitions: int | None = None
+    state_on_disk: bool = False
     strict_session_lateness: bool = False
 
     def __post_init__(self) -> None:
@@ -88,7 +90,7 @@ class StreamSettings:
         return replace(self, trigger_interval=None, batch_cap=None)
 
     def for_production(self) -> "StreamSettings":
-        """New messages only, longer windows, more patience with late events, date folders and compressed CSV."""
+        """New messages only, longer windows and delay, date folders, compressed CSV and state on disk."""
         return replace(
             self,
             run_id=None,
@@ -98,6 +100,7 @@ class StreamSettings:
             watermark_delay="5 minutes",
             trigger_interval="1 minute",
             by_date=True,
+            state_on_disk=True,
             files=replace(self.files, csv_compression="gzip"),
         )
 
