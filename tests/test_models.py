@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, data_dir, sql_rows, table_rows, tuples, write_table
+from tests.support import assert_same_rows, data_dir, event, sql_rows, table_rows, tuples, write_table
 from webevents.definitions import expand_sql
 from webevents.models import queries
 from webevents.models.queries import CUT
@@ -93,6 +93,13 @@ def test_segments_are_tight(spark, shop_dir):
     assert spread <= 0.35 * (points**2).to_numpy().sum()
 
 
+@pytest.mark.parametrize(("users", "segments"), [("", 0), ("a", 1), ("ab", 1), ("abb", 2)])
+def test_fewer_kinds_of_user_than_segments(spark, tmp_path, users, segments):
+    write_table(tmp_path, "event_archive", [event(0, user) for user in users])
+    found = tuples(queries.segment_users(spark, str(tmp_path)), "segment")
+    assert (len(found), len(set(found))) == (len(set(users)), segments)
+
+
 def product_history(folder: str) -> tuple[dict[str, set], set[tuple]]:
     before, after = defaultdict(set), set()
     for row in table_rows(folder, "event_archive"):

@@ -23,9 +23,9 @@ def on_product_page() -> Column:
     return F.col("page").startswith(PRODUCT_PREFIX)
 
 
-def site_section() -> Column:
+def site_section(page: str = "page") -> Column:
     """The first part of the page's path in lower case, such as ``/product``."""
-    return F.lower(F.regexp_extract("page", r"/[\w-]*", 0))
+    return F.lower(F.regexp_extract(page, r"/[\w-]*", 0))
 
 
 def hashed_user() -> Column:

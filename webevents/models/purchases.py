@@ -10,8 +10,8 @@ from webevents.models import linear
 from webevents.operators.sessions import SESSION_GAP, USER_SESSION, session_slices, user_events
 from webevents.schemas import PURCHASE
 
-OPENING_FIELDS = ["event_type", "device", "referrer", "campaign", "section"]
-FEATURES = [*OPENING_FIELDS, "buying_habit"]
+OPENING_FIELDS = ["event_type", "device", "referrer", "campaign"]
+FEATURES = [*OPENING_FIELDS, "section", "buying_habit"]
 
 # A user's share of buying sessions is taken as if they had begun with one purchase in five sessions.
 ASSUMED_PURCHASES, ASSUMED_SESSIONS = 1, 5
@@ -19,8 +19,8 @@ ASSUMED_PURCHASES, ASSUMED_SESSIONS = 1, 5
 
 def session_openings(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Each session with what is known at its first event, and with ``purchase_ts``, the time of its first purchase."""
-    rows = user_events(events, gap).withColumn("section", site_section())
-    opening = F.min(F.struct("time_us", *OPENING_FIELDS)).alias("opening")
+    rows = user_events(events, gap)
+    opening = F.min(F.struct("time_us", *OPENING_FIELDS, "page")).alias("opening")
     sessions = (
         session_slices(rows, gap, opening, earliest_of_type(PURCHASE).alias("purchase_us"))
         .groupBy(*USER_SESSION)
@@ -33,6 +33,7 @@ def session_openings(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
         F.timestamp_micros("start_us").alias("session_start"),
         F.timestamp_micros("purchase_us").alias("purchase_ts"),
         *(f"opening.{name}" for name in OPENING_FIELDS),
+        site_section("opening.page").alias("section"),
         F.round(F.log(habit), 1).alias("buying_habit"),
     )
 

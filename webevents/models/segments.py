@@ -31,7 +31,8 @@ def user_traits(events: DataFrame) -> DataFrame:
 def train(traits: DataFrame, model_path: str, segments: int = 5, seed: int = 1) -> None:
     """Run k-means on the standardised logarithms of the traits; save the scaling and the centres. Needs a user."""
     scaler = StandardScaler(inputCol="logarithms", outputCol="point", withMean=True)
-    clusters = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, tol=1e-2)
+    # The block solver fails when there are fewer distinct points than segments.
+    clusters = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, tol=1e-2, solver="row")
     Pipeline(stages=[scaler, clusters]).fit(_with_logarithms(traits)).save(model_path)
 
 
