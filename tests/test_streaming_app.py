@@ -18,6 +18,7 @@ from webevents.sinks.results import ResultStore
 from webevents.sources.topics import LATEST
 from webevents.streaming import queries
 from webevents.streaming.app import run_streams, start_streams
+from webevents.streaming.outputs import supervised
 from webevents.streaming.reports import output_totals
 from webevents.streaming.settings import ARCHIVE, NO_PAUSE
 
@@ -38,10 +39,11 @@ def test_estimated_results_are_close_to_the_truth(spark, awkward_dir, query, def
         assert_close_estimates(query(spark, folder), sql_rows(folder, sql_definition(definition)), key, estimates)
 
 
-@pytest.mark.parametrize("parse_once", [False, True])
-def test_a_late_event_counts_until_its_window_has_been_written(spark, tmp_path, parse_once):
+@pytest.mark.parametrize(("parse_once", "by_date"), [(False, False), (True, False), (True, True)])
+def test_a_late_event_counts_until_its_window_has_been_written(spark, tmp_path, parse_once, by_date):
     batches = [[payload(n) for n in batch] for batch in ([1, 30], [2], [3, 21], [45], [46], [22, 50])]
-    store = play_app(spark, settings_in(tmp_path, outputs=(ARCHIVE, "page_metrics"), parse_once=parse_once), *batches)
+    settings = settings_in(tmp_path, outputs=(ARCHIVE, "page_metrics"), parse_once=parse_once, by_date=by_date)
+    store = play_app(spark, settings, *batches)
     for file_format in FORMATS:
         written = store.read("page_metrics", PAGE_METRICS, file_format)
         assert tuples(written, "window_start", "pageviews") == [(at(0), 2), (at(20), 3)]
@@ -107,6 +109,18 @@ def test_a_restart_keeps_open_windows_and_repeats_nothing(spark, tmp_path, parse
     assert_same_rows(found, [(ARCHIVE, "parquet", 5, 5), *results])
 
 
+@pytest.mark.parametrize("by_date", [False, True])
+def test_live_results_follow_an_archive_that_starts_empty(spark, tmp_path, by_date):
+    settings = settings_in(tmp_path, outputs=(ARCHIVE, "geo_metrics"), parse_once=True, by_date=by_date)
+    Path(settings.source.path).mkdir()
+    with supervised(start_streams(spark, replace(settings, trigger_interval=NO_PAUSE))) as running:
+        send(spark, settings, payload(0), payload(65))
+        for query in running:
+            query.processAllAvailable()
+    written = ResultStore(spark, settings.output_folder).read("geo_metrics", GEO_METRICS)
+    assert tuples(written, "window_start", "events") == [(at(0), 1)]
+
+
 def test_a_failure_between_formats_stops_all_outputs_and_a_restart_repairs_it(spark, tmp_path, monkeypatch):
     append_format = ResultStore.append_format
 
@@ -171,6 +185,7 @@ def test_production_settings_write_compressed_date_folders_on_rocksdb(spark, tmp
     with configured(spark, RECOMMENDED_SETTINGS):
         store = run_streams(spark, replace(settings, start_position=at(0)))
     assert list(Path(settings.checkpoint_folder).rglob("*.changelog"))
+    assert len(list(Path(store.path(ARCHIVE, "parquet")).glob("dt=2025-03-01/part-*"))) == 1
     for name in settings.outputs[1:]:
         assert len(list(Path(store.path(name, CSV)).glob("dt=2025-03-01/*/part-*.csv.gz"))) == 1
         assert len(list(Path(store.path(name, "parquet")).glob("dt=2025-03-01/*/part-*.snappy.parquet"))) == 1

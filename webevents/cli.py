@@ -165,7 +165,7 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     for flag, purpose in {
         "--production": "start from the production settings",
         "--once": "work off the waiting messages and stop",
-        "--by-date": "write results to date folders",
+        "--by-date": "write to date folders",
         "--taps": "print some messages and events of every batch",
         "--parse-once": "compute the results from the archive instead of the topic",
         "--state-on-disk": "keep state in RocksDB instead of in memory",

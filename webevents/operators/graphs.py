@@ -39,9 +39,8 @@ def propagate(edges: DataFrame, values: DataFrame, steps: int) -> DataFrame:
     for step in range(steps):
         if step and step % STEPS_PER_JOB == 0:
             values = materialize(values)
-        flows = values.join(edges, F.col("node").eqNullSafe(F.col("source")))
         inflow = F.sum(F.col("value") * F.col("weight"))
-        values = flows.groupBy(F.col("target").alias("node")).agg(inflow.alias("value"))
+        values = _leaving(values, edges).groupBy(F.col("target").alias("node")).agg(inflow.alias("value"))
     return values
 
 
@@ -76,12 +75,13 @@ def hop_counts(edges: DataFrame, origin: str) -> DataFrame:
     a thin remainder is left, such as a long chain, shortcuts double the distance that one step covers.
     """
     edges = materialize(edges.select("source", "target"))
-    unexplored = edges.withColumn("length", F.lit(1))
-    frontier = edges.sparkSession.range(1).select(F.lit(origin).alias("node"), F.lit(0).alias("depth"))
+    nodes = materialize(nodes_of(edges).select("node"))
+    unexplored, stays = edges.withColumn("length", F.lit(1)), nodes.select("node", "node", F.lit(0))
+    frontier = nodes.where(F.col("node") == origin).withColumn("depth", F.lit(0))
     layers, depth, stride = [], 0, 1
     while True:
         levels = range(depth, depth + STEPS_PER_JOB * stride, stride)
-        reached, depth = materialize(_walk(frontier, unexplored, levels)), levels.stop
+        reached, depth = materialize(_walk(frontier, unexplored.union(stays), levels)), levels.stop
         layers.append(reached.where(F.col("depth") < depth))
         frontier = reached.where(F.col("depth") == depth)
         if frontier.isEmpty():
@@ -96,22 +96,25 @@ def hop_counts(edges: DataFrame, origin: str) -> DataFrame:
         .groupBy(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
         .agg(F.min("source").alias("via"))
     )
-    found = nodes_of(edges).join(depths, "node", "left").join(predecessors, ["node", "depth"], "left")
+    found = nodes.join(depths, "node", "left").join(predecessors, ["node", "depth"], "left")
     return found.select("node", "depth", "via")
 
 
 def _walk(frontier: DataFrame, edges: DataFrame, levels: range) -> DataFrame:
-    """The frontier and what is reached by stepping on from the nodes at each of the depths in ``levels``."""
-    stay = F.struct("node", "depth")
-    move = F.struct(F.col("target").alias("node"), (F.col("depth") + F.col("length")).alias("depth"))
+    """What is reached by stepping on from each depth in ``levels``. Edges of length zero keep a node in place."""
     reached = frontier
     for level in levels:
-        onward = reached.join(edges, (F.col("node") == F.col("source")) & (F.col("depth") == level), "left")
-        arrivals = onward.select(F.inline(F.array(stay, move))).where(F.isnotnull("node"))
-        reached = arrivals.groupBy("node").agg(F.min("depth").alias("depth"))
+        usable = (F.col("depth") == level) | (F.col("length") == 0)
+        arrivals = _leaving(reached, edges).where(usable).groupBy(F.col("target").alias("node"))
+        reached = arrivals.agg(F.min(F.col("depth") + F.col("length")).alias("depth"))
     return reached
 
 
+def _leaving(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node with its edges. A null-safe join shuffles both sides afresh, so Spark can split a hub's edges."""
+    return nodes.join(edges, F.col("node").eqNullSafe(F.col("source")))
+
+
 def _two_edge_paths(edges: DataFrame) -> float:
     return nodes_of(edges).agg(total(F.col("edges_in").cast("double") * F.col("edges_out"))).first()[0]
 

@@ -21,6 +21,11 @@ def dated(schema: StructType) -> StructType:
     return schemas.schema(schemas.schema(dt=schemas.DATE), schema)
 
 
+def date_level(rows: DataFrame) -> list[str]:
+    """The partition columns of ``rows``: a table goes to date folders exactly if it has a column ``dt``."""
+    return ["dt"] if "dt" in rows.columns else []
+
+
 def folder_date(name: str) -> date:
     return date.fromisoformat(name.removeprefix(DATE_FOLDER))
 
@@ -55,11 +60,11 @@ class ResultStore:
 
     def append_format(self, name: str, file_format: str, rows: DataFrame, batch: str) -> list[str]:
         """Add ``rows`` in one format and return the subfolders that hold the batch."""
-        date_level = ["dt"] if "dt" in rows.columns else []
+        by_date = date_level(rows)
         with self._folders.staging(f"{self.root}/{name}") as staged:
             labelled = rows.withColumn("batch", F.lit(batch))
-            write_files(labelled, staged, file_format, self.layout, [*date_level, "batch"])
-            parents = [f"{day}/" for day in self._folders.names(staged, DATE_FOLDER)] if date_level else [""]
+            write_files(labelled, staged, file_format, self.layout, [*by_date, "batch"])
+            parents = [f"{day}/" for day in self._folders.names(staged, DATE_FOLDER)] if by_date else [""]
             parts = [day + part for day in parents for part in self._folders.names(f"{staged}/{day}", "batch=")]
             for part in parts:
                 self._folders.publish(f"{staged}/{part}", f"{self.path(name, file_format)}/{part}")

@@ -69,13 +69,15 @@ def _start_each(spark: SparkSession, settings: StreamSettings) -> Iterator[Strea
         yield outputs.tap("raw_tap", ingest.decode_messages(messages), RAW_TAP_ROWS)
         yield outputs.tap("parsed_tap", ingest.preview_events(events), PARSED_TAP_ROWS)
     if ARCHIVE in settings.outputs:
+        if settings.by_date:
+            events = events.withColumn("dt", utc_date("kafka_timestamp"))
         archive = outputs.archive(ARCHIVE, events)
         yield archive
         if settings.parse_once:
             if not settings.trigger_interval:
                 # A bounded query takes only what is there when it starts.
                 archive.awaitTermination()
-            events = spark.readStream.schema(EVENT).parquet(outputs.store.path(ARCHIVE, PARQUET))
+            events = spark.readStream.schema(events.schema).parquet(outputs.store.path(ARCHIVE, PARQUET))
     for name in settings.outputs:
         if name in metrics.RESULTS:
             yield outputs.append(name, result_stream(events, name, settings))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from webevents.folders import Folders, unique_label
 from webevents.session import STATE_ON_DISK, configured
 from webevents.sinks.files import PARQUET
-from webevents.sinks.results import ResultStore
+from webevents.sinks.results import ResultStore, date_level
 from webevents.sinks.versions import KeyedTable
 from webevents.streaming.settings import StreamSettings
 
@@ -31,7 +31,7 @@ class Outputs:
     def archive(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append every row to Parquet through Spark's file sink, whose log shows readers only whole batches."""
         files = self.settings.files
-        writer = self._for_writers(rows).writeStream.format(PARQUET)
+        writer = self._for_writers(rows).writeStream.format(PARQUET).partitionBy(*date_level(rows))
         target = {"path": self.store.path(name, PARQUET), "compression": files.parquet_compression}
         return self._start(name, writer.options(**target))
 

@@ -33,7 +33,7 @@ class StreamSettings:
         parse_once: Let the results stream from the archive, so that the topic is read and parsed once and not once
             per output. They then trail it by one trigger. Fixed by the first start.
         files: Formats, sizes and compression of the files.
-        by_date: Write results to one folder per date.
+        by_date: Write one folder per date: of its start for a result row, and of its record time for an event.
         taps: Print some raw messages and parsed events of every batch.
         clock_tolerance: If set, results use the record time of events whose clock is further ahead than this.
         state_partitions: Tasks that hold each result's state, fixed by the first start. None takes the session's
