@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, assert_same_table, at, event, events, tuples
+from webevents.analytics.users import flag_automated_users
 from webevents.operators.metrics import geo_metrics, user_sessions
 from webevents.operators.ordering import Reach, Running, sliced, with_next, with_running
 from webevents.sources.tables import read_archive
@@ -60,3 +61,11 @@ def test_sliced_sessions_equal_those_of_spark(spark, awkward_dir, gap):
     native = archive.where("user_id IS NOT NULL").groupBy("user_id", F.session_window("event_ts", gap)).count()
     found = user_sessions(archive, gap).drop("distinct_pages", "session_revenue")
     assert_same_table(found, native.select("user_id", "session_window.*", "count").toDF(*found.columns))
+
+
+def test_a_fast_minute_is_found_across_a_slice_edge(spark):
+    burst = [event(570 + 2 * n, "fast") for n in range(30)]
+    just_slower = [event(570 + 2 * n, "slower") for n in range(29)] + [event(630, "slower")]
+    long_stay = [event(1800 * n, "patient") for n in range(9)]
+    found = tuples(flag_automated_users(events(spark, burst + just_slower + long_stay)))
+    assert found == [("fast", 30, 30, 58.0, True, False), ("patient", 9, 1, 14_400.0, False, True)]

@@ -39,8 +39,8 @@ def test_plans_read_few_columns_and_never_gather_rows_in_one_place(spark, capsys
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         QUERIES[name](spark, data_dir("sf0.001")).explain("formatted")
     plan = capsys.readouterr().out
-    scans = ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan))
-    assert set(re.findall(r"(\w+):", scans)) == COLUMNS_READ[name]
+    input_scans = re.findall(r"Location: .*\.parquet\]\n(?:.+\n)*?ReadSchema: struct<(.*)>", plan)
+    assert set(re.findall(r"(\w+):", ",".join(input_scans))) == COLUMNS_READ[name]
     assert not re.search("SinglePartition|Broadcast|CartesianProduct|EvalPython", plan)
 
 

@@ -17,8 +17,10 @@ def assign_anonymous_events(events: DataFrame, tolerance: str = "30 minutes") ->
 
     Ties go to the earlier event, then to the least user. Beyond ``tolerance``, or without a cookie, both are null.
     """
+    anonymous = events.where(F.isnull("user_id"))
+    cookies = materialize(anonymous.where(F.col("session_id") != "").select("session_id").distinct())
     instants = (
-        events.where(F.col("session_id") != "")
+        events.join(cookies, "session_id", "left_semi")
         .groupBy("session_id", F.unix_micros("event_ts").alias("time_us"))
         .agg(F.min("user_id").alias("user_id"), F.bool_or(F.isnull("user_id")).alias("has_anonymous"))
     )
@@ -40,7 +42,7 @@ def assign_anonymous_events(events: DataFrame, tolerance: str = "30 minutes") ->
             F.timestamp_micros(nearest["time_us"]).alias("matched_ts"),
         )
     )
-    return events.where(F.isnull("user_id")).join(matches, ["session_id", "event_ts"], "left")
+    return anonymous.join(matches, ["session_id", "event_ts"], "left")
 
 
 def link_identities(events: DataFrame) -> DataFrame:

@@ -74,19 +74,27 @@ def peak_rates(events: DataFrame) -> DataFrame:
 def flag_automated_users(
     events: DataFrame, gap: str = SESSION_GAP, fast_per_minute: int = 30, long_seconds: int = 4 * 3600
 ) -> DataFrame:
-    """Accounts that act too fast or stay too long to be one person."""
-    stays = (
+    """Accounts that act too fast or stay too long to be one person.
+
+    The slices' counts give an upper bound on each user's rate, so the exact peak is needed for few users.
+    """
+    slices_of_a_minute = Window.partitionBy("user_id").orderBy("first_us").rangeBetween(0, WIDEST_SLICE + MINUTE)
+    longest = F.max(F.col("last_us") - F.col("start_us")) / SECOND
+    suspects = materialize(
         session_slices(user_events(events, gap), gap, event_count().alias("events"))
+        .withColumn("rate_bound", F.sum("events").over(slices_of_a_minute))
         .groupBy("user_id")
-        .agg(*sums("events"), (F.max(F.col("last_us") - F.col("start_us")) / SECOND).alias("longest_session_seconds"))
+        .agg(*sums("events"), longest.alias("longest_session_seconds"), F.max("rate_bound").alias("rate_bound"))
+        .withColumn("too_long", F.col("longest_session_seconds") >= long_seconds)
+        .where(F.col("too_long") | (F.col("rate_bound") >= fast_per_minute))
     )
-    flagged = stays.join(peak_rates(events), "user_id").select(
+    flagged = suspects.join(peak_rates(events.join(suspects, "user_id", "left_semi")), "user_id").select(
         "user_id",
         "events",
         "peak_per_minute",
         "longest_session_seconds",
         (F.col("peak_per_minute") >= fast_per_minute).alias("too_fast"),
-        (F.col("longest_session_seconds") >= long_seconds).alias("too_long"),
+        "too_long",
     )
     return flagged.where(F.col("too_fast") | F.col("too_long"))
 

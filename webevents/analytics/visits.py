@@ -94,10 +94,11 @@ def tag_events_with_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataF
 
     Events of a user at the same instant share their step, so the tags are worked out once per instant.
     """
-    instants = user_events(events, gap).groupBy(*USER_SLICE, "time_us").agg(event_count().alias("events"))
+    rows = user_events(events, gap)
+    instants = rows.groupBy(*USER_SLICE, "time_us").agg(event_count().alias("events"))
     of_user = Window.partitionBy("user_id").orderBy("first_us")
     in_session = Window.partitionBy(*USER_SESSION).orderBy("first_us")
-    slices = session_slices(instants, gap, *sums("events")).select(
+    slices = session_slices(rows, gap, event_count().alias("events")).select(
         *USER_SLICE,
         "start_us",
         F.count_if(F.col("first_us") == F.col("start_us")).over(of_user).alias("session_no"),
