@@ -3,6 +3,8 @@
 A stream-stream join would pair every cart of a busy user with every one of their purchases. Here carts wait in state
 instead and are settled by an as-of lookup. A group holds the carts of one shard of users and one short period, which
 spreads a busy user over time and gives pandas many quiet users at once.
+
+The pandas functions are closures, which Spark ships by value, so executors need not have this package installed.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,15 +37,18 @@ def cart_outcomes(
     ``abandoned``. ``shards`` and ``period`` size the groups and must not change while a checkpoint is in use.
     """
     patience_us, period_us = micros(patience), micros(period)
+    steps = events.select(
+        F.when(has_type(ADD_TO_CART) | has_type(PURCHASE), F.col("user_id")).alias("user_id"),
+        F.unix_micros("event_ts").alias("time_us"),
+        has_type(PURCHASE).alias("is_purchase"),
+    )
+    steps = steps.mapInPandas(_thinner(), steps.schema).withColumn("event_ts", F.timestamp_micros("time_us"))
     time = F.unix_micros("event_ts")
-    earliest_cart = F.when(has_type(PURCHASE), time - patience_us).when(has_type(ADD_TO_CART), time)
+    earliest_cart = F.when(F.col("is_purchase"), time - patience_us).otherwise(time)
     periods = F.sequence(floor_to(earliest_cart, period_us), floor_to(time, period_us), F.lit(period_us))
-    # Other events vanish in explode(). A filter would be applied before they have advanced the watermark.
-    routed = watermark_events(events, delay).select(
-        "event_ts",
-        "user_id",
-        time.alias("time_us"),
-        has_type(PURCHASE).alias("is_purchase"),
+    # Rows without a user vanish in explode(). A filter would be applied before they have advanced the watermark.
+    routed = watermark_events(steps, delay).select(
+        "*",
         F.pmod(F.xxhash64("user_id"), F.lit(shards)).alias("shard"),
         F.explode(F.when(F.isnotnull("user_id"), periods)).alias("period_start"),
     )
@@ -58,6 +63,15 @@ def cart_outcomes(
     )
 
 
+def _thinner() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def thin(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Drop copies before the shuffle. Of the rows without a user, the watermark needs only the latest."""
+        for chunk in chunks:
+            yield chunk[chunk["user_id"].notna() | (chunk["time_us"] == chunk["time_us"].max())].drop_duplicates()
+
+    return thin
+
+
 def _settler(patience_us: int, period_us: int) -> Callable[..., Iterator[pd.DataFrame]]:
     def settle(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         period_end = int(key[1]) + period_us
