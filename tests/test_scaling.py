@@ -12,6 +12,7 @@ from webevents.catalog import all_queries
 from webevents.functions.times import shift_time
 from webevents.operators.metrics import user_sessions
 from webevents.operators.sessions import SESSION_GAP, session_slices, user_events
+from webevents.operators.skew import COPIES_PER_RUN, fold_copies, unfold_copies
 from webevents.session import configured
 
 QUERIES = all_queries()
@@ -64,3 +65,11 @@ def test_a_busy_user_is_walked_as_one_row_per_slice(busy_day):
     assert session_slices(user_events(busy_day, SESSION_GAP), SESSION_GAP).count() == 144
     assert tuples(user_sessions(busy_day)) == [("busy", ORIGIN, at(86_399.9 + 1800), 864_000, 1000, 432_000.0)]
     assert tuples(peak_rates(busy_day)) == [("busy", 600)]
+
+
+def test_a_flood_of_copies_is_unfolded_by_several_tasks(spark):
+    counts = [("a", 1), ("b", COPIES_PER_RUN), ("c", 20 * COPIES_PER_RUN + 1)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        rows = unfold_copies(spark.createDataFrame(counts, "name string, copies long"))
+        assert tuples(fold_copies(rows)) == counts
+        assert max(tuples(rows.groupBy(F.spark_partition_id()).count(), "count")) < (5 * COPIES_PER_RUN,)

@@ -7,9 +7,9 @@ from webevents.folders import materialize
 from webevents.functions.measures import event_count
 from webevents.functions.times import micros
 from webevents.operators.graphs import connected_components
-from webevents.operators.joins import join_summary
 from webevents.operators.ordering import Reach, Running, with_running
 from webevents.operators.sessions import WIDEST_SLICE
+from webevents.operators.skew import join_summary
 
 
 def assign_anonymous_events(events: DataFrame, tolerance: str = "30 minutes") -> DataFrame:

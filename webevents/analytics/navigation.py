@@ -7,9 +7,9 @@ from webevents.folders import materialize
 from webevents.functions.measures import earliest_of_type, event_count, has_type, on_product_page
 from webevents.operators import graphs
 from webevents.operators.cooccurrence import top_companions
-from webevents.operators.joins import join_summary
 from webevents.operators.ordering import top_per_group
 from webevents.operators.sessions import SESSION_GAP, USER_SESSION, USER_SLICE, session_slices, user_events
+from webevents.operators.skew import join_summary
 from webevents.schemas import PAGE_VIEW, PURCHASE
 
 HOME_PAGE = "/"

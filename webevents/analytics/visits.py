@@ -24,6 +24,7 @@ from webevents.operators.sessions import (
     slice_spans,
     user_events,
 )
+from webevents.operators.skew import fold_copies, unfold_copies
 from webevents.schemas import ADD_TO_CART, PAGE_VIEW, PURCHASE
 
 
@@ -92,10 +93,9 @@ def concurrent_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
 def tag_events_with_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Add ``session_start``, ``session_no``, ``step_no`` and ``seconds_since_previous``; null for anonymous events.
 
-    Events of a user at the same instant share their step, so the tags are worked out once per instant.
+    Events of a user at the same instant share their step.
     """
     rows = user_events(events, gap)
-    instants = rows.groupBy(*USER_SLICE, "time_us").agg(event_count().alias("events"))
     of_user = Window.partitionBy("user_id").orderBy("first_us")
     in_session = Window.partitionBy(*USER_SESSION).orderBy("first_us")
     slices = session_slices(rows, gap, event_count().alias("events")).select(
@@ -105,17 +105,17 @@ def tag_events_with_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataF
         (F.sum("events").over(in_session) - F.col("events")).alias("events_before"),
         F.lag("last_us").over(in_session).alias("before_us"),
     )
-    in_slice = Window.partitionBy(*USER_SLICE).orderBy("time_us")
-    previous = F.coalesce(F.lag("time_us").over(in_slice), "before_us")
-    tags = instants.join(slices, USER_SLICE).select(
-        "user_id",
-        F.timestamp_micros("time_us").alias("event_ts"),
+    earlier = Window.partitionBy(*USER_SLICE).orderBy("time_us").rangeBetween(Window.unboundedPreceding, -1)
+    previous = F.coalesce(F.max("time_us").over(earlier), "before_us")
+    tagged = fold_copies(rows).join(slices, USER_SLICE).select(
+        *events.columns,
         F.timestamp_micros("start_us").alias("session_start"),
         "session_no",
-        (F.col("events_before") + F.sum("events").over(in_slice) - F.col("events") + 1).alias("step_no"),
+        (F.col("events_before") + F.coalesce(F.sum("copies").over(earlier), F.lit(0)) + 1).alias("step_no"),
         ((F.col("time_us") - previous) / SECOND).alias("seconds_since_previous"),
+        "copies",
     )
-    return events.join(tags, ["user_id", "event_ts"], "left")
+    return unfold_copies(tagged).unionByName(events.where(F.isnull("user_id")), allowMissingColumns=True)
 
 
 def purchase_funnel(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:

@@ -7,8 +7,8 @@ from webevents.folders import materialize
 from webevents.functions.measures import event_count, on_product_page
 from webevents.operators.cooccurrence import top_companions
 from webevents.operators.ingest import identified_events
-from webevents.operators.joins import join_summary
 from webevents.operators.ordering import Reach, Running, top_per_group, with_running
+from webevents.operators.skew import join_summary
 
 NEIGHBOURS = 20
 
