@@ -49,7 +49,7 @@ def with_mean(rows: DataFrame, path: str) -> DataFrame:
 def _fit(estimator: Estimator, cells: DataFrame, features: Sequence[str], priors: list[float], path: str) -> None:
     """Each of ``priors`` is one more example without features, so that a model exists even when there is no data."""
     blank = cells.sparkSession.range(1).select(F.explode(F.lit(priors)).alias("label"), F.lit(1).alias("weight"))
-    cells = materialize(cells.unionByName(blank, allowMissingColumns=True).hint("rebalance"))
+    cells = materialize(cells.unionByName(blank, allowMissingColumns=True).hint("rebalance", *features))
     estimator.setRegParam(PRIOR_EXAMPLES / cells.agg(F.sum("weight")).first()[0])
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     Pipeline(stages=[hasher, estimator]).fit(cells).save(path)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webevents.folders import materialize
@@ -87,48 +87,57 @@ def _count_pairs(small: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _add_large_groups(counted: DataFrame, members: DataFrame, blocks: int, count: int) -> DataFrame:
-    def block(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(blocks))
-
-    copies = members.withColumn("across", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    copies = copies.withColumn("is_row", F.explode(F.lit([True, False])))
-    own, across = block("item"), F.col("across")
-    places = F.when(F.col("is_row"), own).otherwise(across), F.when(F.col("is_row"), across).otherwise(own)
-    tiled_members = copies.withColumns(dict(zip(TILE, places))).drop("across").groupBy(*TILE)
-    tiled_counts = counted.withColumns(dict(zip(TILE, (own, block("other_item"))))).groupBy(*TILE)
-    return tiled_members.cogroup(tiled_counts).applyInPandas(_tile_candidates(count), counted.schema)
+    """The ``counted`` cells with the large groups added in, and the best cells that only large groups give."""
+    block, other_block = (F.pmod(F.xxhash64(name), F.lit(blocks)) for name in ("item", "other_item"))
+    across = F.col("across")
+    roles = F.stack(F.lit(2), block, across, F.lit(True), across, block, F.lit(False))
+    tiled_members = members.withColumn("across", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
+    tiled_members = tiled_members.select("group_no", "item", roles.alias(*TILE, "is_row"))
+    tiled_counts = counted.withColumns(dict(zip(TILE, (block, other_block))))
+    tiles = tiled_members.groupBy(*TILE).cogroup(tiled_counts.groupBy(*TILE))
+    return tiles.applyInPandas(_tile_candidates(count), counted.schema)
 
 
 def _tile_candidates(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """The work on one tile, as closures that Spark ships by value. Items are numbered in their own order."""
+
+    def rows_by_groups(rows: pd.DataFrame) -> dict[tuple[int, ...], list[int]]:
+        groups_of, alike = defaultdict(list), defaultdict(list)
+        for group, row in sorted(zip(rows["group_no"].tolist(), rows["number"].tolist())):
+            groups_of[row].append(group)
+        for row, groups in groups_of.items():
+            alike[tuple(groups)].append(row)
+        return alike
+
+    def leaders(partners: np.ndarray, overlaps: np.ndarray) -> list[tuple[int, int]]:
+        # One more than wanted, because an item is among its own partners.
+        kept = min(count + 1, len(partners))
+        cutoff = np.sort(overlaps)[-kept]
+        best = np.concatenate([np.flatnonzero(overlaps > cutoff), np.flatnonzero(overlaps == cutoff)])[:kept]
+        return list(zip(partners[best].tolist(), overlaps[best].tolist()))
+
+    def overlaps_at(columns: np.ndarray, partners: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+        found = np.minimum(partners.searchsorted(columns), len(partners) - 1)
+        return np.where(partners[found] == columns, overlaps[found], 0)
+
     def candidates(members: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
         names = pd.Index(sorted(set(members["item"])), dtype=object)
-        members = members.assign(number=names.get_indexer(members["item"]).astype(np.int32)).sort_values("group_no")
+        members = members.assign(number=names.get_indexer(members["item"]).astype(np.int32))
         rows, columns = members[members["is_row"]], members[~members["is_row"]]
         columns_of = {group: held.to_numpy() for group, held in columns.groupby("group_no")["number"]}
-        groups_of, rows_alike = defaultdict(list), defaultdict(list)
-        for row, group in zip(rows["number"].tolist(), rows["group_no"].tolist()):
-            if group in columns_of:
-                groups_of[row].append(group)
-        for row, groups in groups_of.items():
-            rows_alike[tuple(groups)].append(row)
-
         counted_in_row = counted.groupby(names.get_indexer(counted["item"])).indices
         counted_column, shared = names.get_indexer(counted["other_item"]), counted["shared"].to_numpy(copy=True)
+
         added = []
-        for groups, alike in rows_alike.items():
+        for groups, alike in rows_by_groups(rows[rows["group_no"].isin(columns_of)]).items():
             partners, overlaps = np.unique(np.concatenate([columns_of[group] for group in groups]), return_counts=True)
-            # One more than wanted, because an item is among its own partners.
-            cutoff = np.sort(overlaps)[-min(count + 1, len(overlaps))]
-            best = np.concatenate([np.flatnonzero(overlaps > cutoff), np.flatnonzero(overlaps == cutoff)])[: count + 1]
-            leaders = list(zip(partners[best].tolist(), overlaps[best].tolist()))
+            best = leaders(partners, overlaps)
             for row in alike:
                 taken = {row}
-                if row in counted_in_row:
-                    cells = counted_in_row[row]
-                    found = np.minimum(partners.searchsorted(counted_column[cells]), len(partners) - 1)
-                    shared[cells] += overlaps[found] * (partners[found] == counted_column[cells])
+                if (cells := counted_in_row.get(row)) is not None:
+                    shared[cells] += overlaps_at(counted_column[cells], partners, overlaps)
                     taken.update(counted_column[cells].tolist())
-                added += [(row, column, overlap) for column, overlap in leaders if column not in taken]
+                added += [(row, column, overlap) for column, overlap in best if column not in taken]
 
         row, column, overlap = np.array(added, np.int64).reshape(-1, 3).T
         new = pd.DataFrame({"item": names[row], "other_item": names[column], "shared": overlap})

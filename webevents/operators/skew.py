@@ -10,7 +10,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Join ``rows`` with a ``summary`` that was just aggregated by ``key``.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a fresh aggregate does
-    not. Rebalancing it first also reveals its true size, so a small one is broadcast.
+    not. Rebalancing it first also reveals its true size, so a small one is broadcast. The summary must come out the
+    same when a lost task runs again, so it may hold no floating-point sums.
     """
     return rows.join(summary.hint("rebalance"), key)
 

@@ -93,8 +93,12 @@ class Outputs:
         return batch_labels(self.spark, self._checkpoint(name))
 
     def _for_writers(self, rows: DataFrame) -> DataFrame:
-        # A shuffle rather than coalesce(), which would squeeze parsing and state updates into the writers' tasks.
-        return rows.repartition(self.settings.files.writers) if self.settings.files.writers else rows
+        """Shuffle to the writers, since ``coalesce`` would squeeze parsing and state updates into their tasks.
+
+        Amounts have no say in where a row goes: a sum can differ in its last digits when a lost task runs again.
+        """
+        writers = self.settings.files.writers
+        return rows.repartition(writers, *(name for name, kind in rows.dtypes if kind != "double")) if writers else rows
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         interval = self.settings.trigger_interval
