@@ -9,10 +9,10 @@ from random import Random
 
 from tests.support import write_table
 
-USERS = ["busy"] * 5 + [None, None, "", "a", "A", "b", "c", "é", "é"]
+USERS = ["busy"] * 5 + [None, None, "", "a", "A", "b", "c", "\u00e9", "e\u0301"]
 COOKIES = [None, None, "", "s1", "s2", "s3"]
 TYPES = ["page_view"] * 6 + ["click", "add_to_cart", "add_to_cart", "purchase", "purchase", "Purchase", ""]
-PAGES = ["/", "/", "/find", None, "", " /", '/a,"b"\\', "/one\r\ntwo", "/～", "/\U0001f45f"]
+PAGES = ["/", "/", "/find", None, "", " /", '/a,"b"\\', "/one\r\ntwo", "/\uff5e", "/\U0001f45f"]
 PAGES += [f"/product/{n}" for n in range(14)]
 CAMPAIGNS = ["none"] * 8 + [None, "", "None", "spring", "brand"]
 
@@ -158,7 +158,7 @@ def _stored_sessions(random: Random) -> list[dict]:
             **{name: random.randint(1, 2) for name in ("run_id", "batch_id", "events_in_session", "distinct_pages")},
             "session_revenue": random.choice([0.0, 9.5]),
         }
-        for user in ["", " a ", 'b,"\n', "é"]
+        for user in ["", " a ", 'b,"\n', "\u00e9"]
         for day in (datetime(2025, 1, 31, 20, tzinfo=UTC), datetime(2025, 2, 3, 20, tzinfo=UTC))
         for start in _walk(random, day, 25, [0, 1, *LONG_STEPS])
     ]

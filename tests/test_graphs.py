@@ -81,7 +81,7 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 @pytest.mark.parametrize("grid", [None, Grid(100, 0), Grid(4, 1), Grid(4, 3), Grid(0, 3), Grid(30, 9)])
 def test_companions_are_exact_on_any_grid(spark, grid):
     random = Random(5)
-    items = ["", "a\0b", "a\0c", "～", "\U0001f45f", *(f"i{n}" for n in range(40))]
+    items = ["", "a\0b", "a\0c", "\uff5e", "\U0001f45f", *(f"i{n}" for n in range(40))]
     groups = [items, *(random.sample(items, random.choice([1, 2, 2, 3, 4, 5, 25])) for _ in range(40))]
     shared = Counter(pair for group in groups for pair in permutations(group, 2))
     expected = []

@@ -58,7 +58,7 @@ def test_a_bad_value_spoils_only_its_field(spark):
         '"revenue": "NaN"': (None, None, float("nan")),
         '"user_id": 17': ("17", None, None),
         '"user_id": false': ("false", None, None),
-        '"user_id": " \\u00e9\\n"': (" é\n", None, None),
+        '"user_id": " \\u00e9\\n"': (" \u00e9\n", None, None),
         '"User_ID": "a"': (None, None, None),
     }
     parsed = ingest.parse_events(messages(spark, [f'{{{entry}, "page": "/"}}'.encode() for entry in cases]))

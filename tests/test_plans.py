@@ -1,19 +1,24 @@
 """Maintenance jobs: what they leave alone, and what running them again does."""
 
+import shutil
 from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, at, data_files, event, events, tuples
+from tests.streams import send, settings_in
+from tests.support import assert_same_table, at, data_files, event, events, payload, table_rows, tuples
 from webevents.operators import metrics
 from webevents.plans import backfill
 from webevents.plans.compaction import Compaction
 from webevents.plans.incremental import BASE, DailyPageTable, SessionTable
+from webevents.plans.queries import compact_event_archive
 from webevents.schemas import EVENT, SESSIONS
 from webevents.sinks.files import PARQUET, FileLayout
 from webevents.sinks.results import ResultStore, dated
+from webevents.streaming.app import run_streams
+from webevents.streaming.settings import ARCHIVE
 
 DAY = 86_400
 FIRST, SECOND, THIRD = (date(2025, 3, day) for day in (1, 2, 3))
@@ -107,3 +112,21 @@ def test_compaction_keeps_rows_bounds_files_and_catches_up(spark, tmp_path):
     next(file for file in source_files if f"dt={FIRST}" in file.parts).unlink()
     with pytest.raises(ValueError, match=f"fewer rows than the compacted copy on {FIRST}"):
         compaction.run(before=THIRD)
+
+
+def test_archive_compaction_ignores_files_of_failed_batches(spark, tmp_path):
+    settings = settings_in(tmp_path, outputs=(ARCHIVE,), by_date=True)
+    send(spark, settings, payload(0), payload(1))
+    store = run_streams(spark, settings)
+    (committed,) = data_files(store.root)
+    shutil.copy(committed, committed.with_name("part-never-committed.parquet"))
+    compaction = Compaction(store, ARCHIVE, EVENT, str(tmp_path / "target"))
+    assert compaction.run(before=SECOND) == [FIRST]
+    assert tuples(compaction.read(), "event_ts") == [(at(0),), (at(1),)]
+
+
+def test_the_streamed_archive_is_compacted_up_to_its_newest_date(spark, awkward_dir):
+    recorded = Counter(row["kafka_timestamp"].date() for row in table_rows(awkward_dir, "topic_messages"))
+    older, newest = report = tuples(compact_event_archive(spark, awkward_dir))
+    assert [row[:3] for row in report] == [(day, day < max(recorded), recorded[day]) for day in sorted(recorded)]
+    assert older[3] > older[4] == 1 and newest[3] == newest[4]

@@ -23,8 +23,10 @@ FIRST, SECOND, THIRD = (date(2025, 3, day) for day in (1, 2, 3))
 
 
 def test_csv_keeps_every_text(spark, tmp_path):
+    # These garbled texts are made up for the test.
     random = Random(2)
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "\\N", "null", "﻿", "\0", "é"]
+    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'"]
+    pieces += ["a", "\\N", "null", "\ufeff", "\0", "\u00e9"]
     texts = [None, "", "x" * 100_000, *pieces, *("".join(random.choices(pieces, k=4)) for _ in range(3000))]
     header = ("a", "b", "c")
     rows = spark.createDataFrame([header, *((text, text, text) for text in texts)], header)

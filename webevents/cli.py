@@ -16,7 +16,7 @@ from webevents.plans.backfill import backfill, daily_totals
 from webevents.plans.compaction import Compaction
 from webevents.schemas import EVENT, OUTBOX_EVENT
 from webevents.session import open_session
-from webevents.sinks.files import FORMATS
+from webevents.sinks.files import FORMATS, PARQUET_ONLY
 from webevents.sinks.publish import publish_events
 from webevents.sinks.results import ResultStore
 from webevents.sources.csv_exports import import_exports, read_export_lines
@@ -25,7 +25,7 @@ from webevents.sources.topics import EARLIEST, LATEST, KafkaTopic, MessageFolder
 from webevents.streaming.app import run_streams
 from webevents.streaming.producer import produce_events
 from webevents.streaming.reports import output_totals
-from webevents.streaming.settings import OUTPUTS, StreamSettings
+from webevents.streaming.settings import ARCHIVE, OUTPUTS, StreamSettings
 
 SHOWN_ROWS = 50
 
@@ -65,9 +65,10 @@ def build_parser() -> argparse.ArgumentParser:
     _option(rebuild, "--target", "folder of the backfills", required=True)
 
     compact = command("compact", _compact)
-    compact.add_argument("result", choices=RESULTS)
+    compact.add_argument("output", choices=OUTPUTS)
     _option(compact, "--output-root", "folder of outputs written by date", "OUTPUT_PATH", required=True)
     _option(compact, "--before", "first date to leave alone", type=date.fromisoformat, required=True)
+    _option(compact, "--max-rows-per-file", "most rows in a compacted file", type=int)
     _option(compact, "--target", "folder of the compacted copy", required=True)
 
     import_csv = command("import-csv", _import_csv)
@@ -121,9 +122,10 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Copy the older dates of a result into few large files."""
-    name, source = arguments.result, ResultStore(spark, arguments.output_root)
-    dates = Compaction(source, name, RESULTS[name].schema, arguments.target).run(arguments.before)
+    """Copy the older dates of the archive or a result into few large files."""
+    name, source = arguments.output, ResultStore(spark, arguments.output_root)
+    schema, layout = EVENT if name == ARCHIVE else RESULTS[name].schema, _overridden(PARQUET_ONLY, arguments)
+    dates = Compaction(source, name, schema, arguments.target, layout).run(arguments.before)
     print(f"compacted {len(dates)} dates")
 
 

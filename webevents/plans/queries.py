@@ -1,13 +1,19 @@
 """The maintenance jobs applied to a folder of tables. Those that write do so to a fresh work folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from webevents.folders import work_folder
 from webevents.operators.ingest import normalize_events
 from webevents.plans import backfill, repair
+from webevents.plans.compaction import Compaction
 from webevents.plans.incremental import BASE, DailyPageTable, SessionTable
+from webevents.schemas import EVENT
 from webevents.sinks.files import store_table
 from webevents.sources.tables import read_archive, read_messages, read_table
+from webevents.streaming.backlog import replay_hourly
+from webevents.streaming.settings import ARCHIVE
 
 DELIVERY = "topic"
 
@@ -47,3 +53,11 @@ def merge_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     table.create(read_archive(spark, data_dir))
     table.merge(normalize_events(read_messages(spark, data_dir)), DELIVERY)
     return table.read()
+
+
+def compact_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic in hourly batches, compact all but the newest date, and return rows and files per date."""
+    store = replay_hourly(spark, data_dir, outputs=(ARCHIVE,), by_date=True)
+    compaction = Compaction(store, ARCHIVE, EVENT, work_folder(spark, "compacted-archive"))
+    compaction.run(before=max(store.dates(ARCHIVE), default=date.min))
+    return compaction.report()

@@ -15,6 +15,9 @@ from webevents.sinks.files import DEFAULT_LAYOUT, PARQUET, FileLayout, no_rows,
 
 DATE_FOLDER = "dt="
 
+# Spark's streaming file sink lists its committed files here. Reading a subfolder directly would find failed ones too.
+COMMIT_LOG = "_spark_metadata"
+
 
 def dated(schema: StructType) -> StructType:
     """``schema`` after the column ``dt``, which is stored in the names of date folders."""
@@ -90,9 +93,11 @@ class ResultStore:
         return [folder_date(folder) for folder in self._folders.names(self.path(name, file_format), DATE_FOLDER)]
 
     def read_dates(self, name: str, schema: StructType, dates: Sequence[date], file_format: str = PARQUET) -> DataFrame:
-        """The rows of some stored dates, with ``dt``. The files of other dates are not even listed."""
-        only = [f"{DATE_FOLDER}{day}" for day in dates]
-        return read_files(self.spark, self.path(name, file_format), file_format, dated(schema), only)
+        """The rows of some stored dates, with ``dt``. The files of other dates are not read."""
+        path = self.path(name, file_format)
+        if dates and self._folders.exists(f"{path}/{COMMIT_LOG}"):
+            return read_files(self.spark, path, file_format, dated(schema)).where(F.col("dt").isin(list(dates)))
+        return read_files(self.spark, path, file_format, dated(schema), [f"{DATE_FOLDER}{day}" for day in dates])
 
     def read_range(
         self, name: str, schema: StructType, first: date, last: date, file_format: str = PARQUET
