@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, assert_same_table, at, event, events
 from webevents.analytics.users import flag_automated_users
 from webevents.operators.metrics import geo_metrics, user_sessions
 from webevents.operators.ordering import Reach, Running, sliced, with_next, with_running
+from webevents.operators.windows import session_windows
 from webevents.sources.tables import read_archive
 
 
@@ -63,6 +64,12 @@ def test_sliced_sessions_equal_those_of_spark(spark, awkward_dir, gap):
     assert_same_table(found, native.select("user_id", "session_window.*", "count").toDF(*found.columns))
 
 
+def test_sessions_never_overwrite_a_column_of_the_input(spark):
+    rows = events(spark, [event(0)]).withColumn("slice", F.lit(1))
+    with pytest.raises(ValueError, match="slice"):
+        session_windows(rows, "event_ts", "1 minute", ["user_id"], [F.sum("slice")])
+
+
 def test_a_fast_minute_is_found_across_a_slice_edge(spark):
     burst = [event(570 + 2 * n, "fast") for n in range(30)]
     just_slower = [event(570 + 2 * n, "slower") for n in range(29)] + [event(630, "slower")]

@@ -111,8 +111,12 @@ def _walk(frontier: DataFrame, edges: DataFrame, levels: range) -> DataFrame:
 
 
 def _leaving(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each node with its edges. A null-safe join shuffles both sides afresh, so Spark can split a hub's edges."""
-    return nodes.join(edges, F.col("node").eqNullSafe(F.col("source")))
+    """Each node with its edges.
+
+    Hashing the nodes, which are distinct and spread evenly, saves sorting the edges in every step. A null-safe join
+    shuffles both sides afresh, so Spark can split a hub's edges.
+    """
+    return nodes.hint("shuffle_hash").join(edges, F.col("node").eqNullSafe(F.col("source")))
 
 
 def _two_edge_paths(edges: DataFrame) -> float:

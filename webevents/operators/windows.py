@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webevents.functions.times import micros
+from webevents.operators.ordering import SLICE
 from webevents.operators.sessions import session_slices, time_sliced, with_session
 
 WATERMARK_DELAY = "10 seconds"
+SESSION_WORK_COLUMNS = {SLICE, "span", "time_us", "row_key", "session_key", "session_start"}
 
 
 def watermark_events(events: DataFrame, delay: str) -> DataFrame:
@@ -47,6 +49,8 @@ def session_windows(
     place. A late row then survives if its piece holds a timely one. ``strict_lateness`` drops late rows before that,
     which makes the result independent of the partitioning but keeps a small entry per row for the length of the gap.
     """
+    if taken := SESSION_WORK_COLUMNS.intersection(rows.columns):
+        raise ValueError(f"rename the columns {sorted(taken)}, which sessions use for their own work")
     if rows.isStreaming:
         spans = rows.withColumn("span", F.session_window(time_column, gap))
         if strict_lateness:
