@@ -8,12 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # Work on text needs some tens of bytes per byte, so a batch is taken in slices of about this size.
 SLICE_BYTES = 2 << 20
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
+def map_texts(function: Callable[[pa.Array], pa.Array], result_type: DataType | str, text: Column | str) -> Column:
     """A column computed by ``function`` from arrays of whole texts of bounded total size, with nulls made empty."""
 
     def on_batch(texts: pa.Array) -> pa.Array:
