@@ -55,13 +55,18 @@ class LineSimilarity:
 
 
 def drop_similar_lines(
-    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), id_column: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: LineSimilarity = LineSimilarity(),
+    id_column: str = "doc_id",
+    text: str = "text",
+    count_column: str | None = "lines_dropped",
 ) -> DataFrame:
     """Keep only the first line, by id and position, of every connected group of similar lines in the corpus.
 
-    Returns every row with its ``text`` rewritten and the number of ``lines_dropped``. Lines end at line feeds and may
-    be of any length. Blank lines stay, but a text that loses all its other lines becomes empty. A null text stays null.
-    Rows with a null id come last. Rows equal in id and text are one document, so each gets the same result.
+    Returns every row with its ``text`` rewritten, and the number of lines it lost in ``count_column`` if one is named.
+    Lines end at line feeds and may be of any length. Blank lines stay, but a text that loses all its other lines
+    becomes empty. A null text stays null. Rows with a null id come last. Rows equal in id and text are one document, so
+    each gets the same result.
     """
     key = row_key(id_column, text)
     pieces = docs.select(key, F.split(text, "\n").alias("lines"))
@@ -77,7 +82,7 @@ def drop_similar_lines(
         survivors = linked.groupBy("root").agg(F.min("place").alias("place"))
         dropped = places.join(survivors, "place", "left_anti").select("place.*")
         dropped = lasting_table(dropped.groupBy(ROW_KEY).agg(F.collect_set("number").alias("numbers")))
-    return _rewrite(*attach(docs, key, dropped), text)
+    return _rewrite(*attach(docs, key, dropped), text, count_column)
 
 
 def band_hashes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -166,7 +171,7 @@ def _parity_bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return bits.groupBy("node").agg(F.count("*").alias("size"), *words)
 
 
-def _rewrite(docs: DataFrame, dropped: str, text: str) -> DataFrame:
+def _rewrite(docs: DataFrame, dropped: str, text: str, count_column: str | None) -> DataFrame:
     """Take the lines whose numbers are listed in the column ``dropped`` out of ``text``."""
     numbers = F.col(dropped)["numbers"]
 
@@ -174,9 +179,11 @@ def _rewrite(docs: DataFrame, dropped: str, text: str) -> DataFrame:
         kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda n: lines[n])
         return F.when(F.exists(kept, _filled), F.array_join(kept, "\n")).otherwise("")
 
-    rewritten = F.when(F.isnull(numbers), F.col(text)).otherwise(F.transform(F.array(F.split(text, "\n")), remainder)[0])
-    count = F.coalesce(F.array_size(numbers), F.lit(0)).cast("long")
-    return docs.withColumns({text: rewritten, "lines_dropped": count}).drop(dropped)
+    rewritten = F.transform(F.array(F.split(text, "\n")), remainder)[0]
+    docs = docs.withColumn(text, F.when(F.isnull(numbers), F.col(text)).otherwise(rewritten))
+    if count_column:
+        docs = docs.withColumn(count_column, F.coalesce(F.array_size(numbers), F.lit(0)).cast("long"))
+    return docs.drop(dropped)
 
 
 def _filled(line: Column) -> Column:

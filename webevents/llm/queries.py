@@ -1,19 +1,120 @@
 """The corpus operators applied to whole tables. Each function takes a session and the folder of the tables."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from webevents.llm import bpe
+from webevents.llm.decontamination import find_overlaps, flag_contaminated
 from webevents.llm.jaccard import DocumentSimilarity, similar_documents
+from webevents.llm.language import declared_language, identify_languages, train_language_model
 from webevents.llm.lines import drop_similar_lines
-from webevents.llm.steps import ROW_KEY
+from webevents.llm.main_text import main_text
+from webevents.llm.priors import host_of, section_of
+from webevents.llm.quality import describe_documents, score_quality, train_quality_model
+from webevents.llm.sharding import assign_shards
+from webevents.llm.steps import ROW_KEY, lasting_table, text_or_empty
 from webevents.llm.tables import read_corpus_table
 
+VOCABULARY_FILE = "byte_bpe_50k.json"
+SHARDS = 8
+
+
+def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
+    """The vocabulary of the queries, from ``tokenizer_dir`` or else the folder that TOKENIZER_DIR names."""
+    return bpe.Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with digests of the token ids and of the text decoded from them."""
+    encoded = bpe.encode_for_training("text", load_vocabulary(tokenizer_dir)).alias("encoded")
+    return (
+        read_corpus_table(spark, data_dir, "documents")
+        .select("doc_id", encoded)
+        .select(
+            "doc_id",
+            (F.length("encoded.tokens") / 4).cast("long").alias("n_tokens"),
+            F.sha2("encoded.tokens", 256).alias("ids_sha256"),
+            F.sha2("encoded.decoded", 256).alias("decoded_sha256"),
+        )
+    )
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in eight shards of equal bytes. In the order of the texts' hashes, copies lie together."""
+    text = text_or_empty("text")
+    docs = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("content"),
+    )
+    return assign_shards(docs, "size", ["content", "doc_id"], SHARDS, group_keys=1).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "byte_offset",
+    )
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good. Its source is its host, and its language the section of that host."""
+    described = _described_documents(spark, data_dir)
+    model = train_quality_model(described, read_corpus_table(spark, data_dir, "labels"))
+    return score_quality(described, model).drop(ROW_KEY)
+
+
+def score_page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's chance of being good, from its main text and the host and first folder of its address."""
+    model = train_quality_model(_described_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+    described = describe_documents(_articles(spark, data_dir), host_of("url"), section_of("url"), "page_id")
+    return score_quality(described, model, "page_id").drop(ROW_KEY)
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language. Its own label only trains the model; its source is its address."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return identify_languages(docs, train_language_model(docs), "source", declared_language("text")).drop(ROW_KEY)
+
+
+def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's language, from its main text, its markup and its address, by a model of the labelled documents."""
+    model = train_language_model(read_corpus_table(spark, data_dir, "documents"))
+    return identify_languages(_articles(spark, data_dir), model, "url", "declared", "page_id").drop(ROW_KEY)
+
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     return drop_similar_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a passage of the benchmark, and where the longest one lies."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return flag_contaminated(docs, find_overlaps(docs, read_corpus_table(spark, data_dir, "benchmark"))).drop("text")
+
+
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group under a Jaccard similarity of 0.85 on four-word shingles."""
     similarity = DocumentSimilarity(threshold=0.85, shingle_words=4)
     return similar_documents(read_corpus_table(spark, data_dir, "documents"), similarity).drop(ROW_KEY)
+
+
+def _described_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return describe_documents(read_corpus_table(spark, data_dir, "documents"), host="source", path="lang")
+
+
+def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = main_text("html").alias("text"), declared_language("html").alias("declared")
+    return lasting_table(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", *columns))
