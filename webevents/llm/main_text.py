@@ -9,7 +9,8 @@ layout container leaves a blank line. Link text has no length, and what the page
 comment is stripped with the markup.
 """
 
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,8 +21,8 @@ from webevents.llm.markup import Line, read_page
 # Beside the strongest stretch of text, one elsewhere on the page is kept if it has this share of its length.
 RIVAL_SHARE = 0.8
 
-# A stretch that holds the page's headline counts this many times, so that long discussions do not displace the article.
-HEADLINE_WEIGHT = 4
+# A stretch with a headline, or in an article element, counts this many times, lest a long discussion displace it.
+ARTICLE_WEIGHT = 4
 
 
 def main_text(html: Column | str, window: int = 2, surge: int = 80) -> Column:
@@ -41,24 +42,21 @@ def main_text(html: Column | str, window: int = 2, surge: int = 80) -> Column:
 
 def article_lines(lines: list[Line], window: int, surge: int) -> list[Line]:
     """The lines between surge and dive: of the strongest stretch, its rivals, and its continuations after a box."""
-    column = _spaced_out(_without_furniture(lines))
-    lengths = [max(len(line.text) - line.linked_chars, 0) if line else 0 for line in column]
+    column = _spaced_out(_without_furniture(lines), window)
+    lengths = [_length(line) if line else 0 for line in column]
     spans = surges_and_dives(lengths, [line is not None for line in column], window, surge)
-    if not spans:
-        return []
     stretches = [[line for line in column[start:stop] if line] for start, stop in spans]
-    weights = [
-        sum(lengths[start:stop]) * (HEADLINE_WEIGHT if any(line.block.tag == "h1" for line in stretch) else 1)
-        for (start, stop), stretch in zip(spans, stretches)
-    ]
-    strongest = max(weights)
-    home = max(stretches[weights.index(strongest)], key=lambda line: len(line.text)).block.nesting
-    return [
-        line
-        for stretch, weight in zip(stretches, weights)
-        if weight >= RIVAL_SHARE * strongest or any(line.block.nesting == home for line in stretch)
-        for line in stretch
-    ]
+    if not stretches:
+        return []
+    strongest = max(stretches, key=_weight)
+    least_weight, home = RIVAL_SHARE * _weight(strongest), max(strongest, key=_length).block.nesting
+    headed = {line.block.nesting[-1] for line in strongest if line.block.tag == "h1" and len(line.block.nesting) > 1}
+
+    def continues(line: Line) -> bool:
+        return line.block.nesting == home or not headed.isdisjoint(line.block.nesting[-2:])
+
+    kept = (stretch for stretch in stretches if _weight(stretch) >= least_weight or any(map(continues, stretch)))
+    return [line for stretch in kept for line in stretch]
 
 
 def surges_and_dives(lengths: list[int], filled: list[bool], window: int, surge: int) -> list[tuple[int, int]]:
@@ -76,28 +74,47 @@ def surges_and_dives(lengths: list[int], filled: list[bool], window: int, surge:
     return spans
 
 
+def _length(line: Line) -> int:
+    return max(len(line.text) - line.linked_chars, 0)
+
+
+def _weight(stretch: list[Line]) -> int:
+    marked = any(line.block.tag == "h1" or line.block.article == 2 for line in stretch)
+    return sum(map(_length, stretch)) * (ARTICLE_WEIGHT if marked else 1)
+
+
 def _without_furniture(lines: list[Line]) -> list[Line]:
-    """The lines that the page does not rule out. A mark around the article itself, such as a page-wide form, is void."""
-    headlines = [line.block for line in lines if line.block.tag == "h1"]
-    unmarked = any(not line.block.furniture for line in lines)
-    allowed = 0 if unmarked else min((block.furniture for block in headlines), default=0)
-    lines = [line for line in lines if line.block.furniture <= allowed]
-    article = max((line.block.article for line in lines if line.linked_chars < len(line.text)), default=0)
-    return [line for line in lines if line.block.article == article and not _is_menu(line)]
+    """The lines that the page does not rule out.
+
+    A mark is void if it covers a headline and more text than lies outside all marks, as a page-wide form does.
+    """
+    lengths = Counter()
+    for line in lines:
+        lengths[line.block.furniture] += _length(line)
+    void = max([0, *(line.block.furniture for line in lines if line.block.tag == "h1")], key=lengths.__getitem__)
+    lines = [line for line in lines if line.block.furniture in (0, void) and not _is_menu(line)]
+    telling = [line for line in lines if line.block.tag == "h1"] or filter(_length, lines)
+    article = max((line.block.article for line in telling), default=0)
+    return [line for line in lines if line.block.article >= article]
 
 
 def _is_menu(line: Line) -> bool:
     return line.block.tag not in ("p", "h1", "h2", "h3") and line.linked_chars > 0.6 * len(line.text)
 
 
-def _spaced_out(lines: list[Line]) -> list[Line | None]:
-    """The lines with a blank for each container left or entered. Containers that look alike count as the same."""
-    column, before = [], ()
-    for line in lines:
-        if line.block.nesting != before:
-            column += [None] * _steps_between(before, line.block.nesting)
+def _spaced_out(lines: list[Line], window: int) -> list[Line | None]:
+    """The lines with a blank for each container left or entered, and a whole window of them around an article.
+
+    Containers side by side that hold one line each are only paragraphs, and leave no blank.
+    """
+    column, lines_in = lines[:1], Counter(container for line in lines for container in line.block.nesting)
+    for before, line in pairwise(lines):
+        one, other = before.block.nesting, line.block.nesting
+        if before.block.article != line.block.article:
+            column += [None] * window
+        elif not (one[:-1] == other[:-1] and lines_in[one[-1]] == lines_in[other[-1]] == 1):
+            column += [None] * _steps_between(one, other)
         column.append(line)
-        before = line.block.nesting
     return column
 
 

@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import count
 from typing import NamedTuple
 
 # A comment, an element whose content is not markup, any other tag, or a declaration. All may be cut off by the end.
@@ -58,9 +59,9 @@ class Element(NamedTuple):
 
     tag: str = ""
     block: int = 0  # how deep the nearest block lies, this element included
-    nesting: tuple[int, ...] = (0,)  # identifies the innermost containers by their tags and classes from the root on
+    nesting: tuple[int, ...] = (0,)  # the innermost containers; those of the same class in the same place are one
     article: int = 0  # 1 inside the page's main part, 2 inside an article
-    furniture: int = 0  # how many of the elements around are marked as no part of the article
+    furniture: int = 0  # the number of the nearest element that is marked as no part of the article
     linked: bool = False
 
 
@@ -105,6 +106,7 @@ class _Reader:
     def __init__(self):
         self.page, self.stack, self.open_tags = Page(), [Element()], Counter()
         self.pieces, self.linked_chars, self.after_break = [], 0, False
+        self.numbers = count(1)
 
     def text(self, raw: str) -> None:
         inner = self.stack[-1]
@@ -158,12 +160,13 @@ class _Reader:
         if tag in BLOCKS:
             block = len(self.stack)
         if tag in CONTAINERS and article < 2:
-            nesting = (*nesting[-3:], hash((nesting[-1], tag, attributes.get("class"), attributes.get("id"))))
+            look = tag != "article" and attributes.get("class") and (tag, attributes["class"], attributes.get("id"))
+            nesting = (*nesting[-3:], hash((nesting[-1], look)) if look else next(self.numbers))
         # An article within an article is a reader's comment, and a header outside one is the site's.
         if tag in FURNITURE_TAGS or tag == "form" or tag == ("article" if article == 2 else "header"):
-            furniture += 1
+            furniture = next(self.numbers)
         elif attributes and tag not in ("html", "body", "main") and _marked_as_furniture(attributes):
-            furniture += 1
+            furniture = next(self.numbers)
         if tag == "article":
             article = 2
         elif tag == "main" or attributes.get("role") == "main":
