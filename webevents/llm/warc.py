@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from webevents.folders import unique_label
 from webevents.llm.batches import slices
 from webevents.llm.markup import Page, read_page
 
@@ -80,21 +81,22 @@ def derive_records(records: DataFrame, record: str = "record") -> DataFrame:
     an id or digests gets them computed.
     """
     derived = StructType.fromDDL(DERIVED)
-    carried = records.drop(record, *derived.names).schema
+    others = records.drop(record, *derived.names)
+    placeholder = unique_label()
+    carried = F.struct(F.lit(0).alias(placeholder), others["*"]).alias("carried")
+    sources = records.select(F.col(record).cast("binary").alias("source"), carried)
     arrow_schema = to_arrow_schema(derived)
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = iter(range(len(batch)))
-            for piece in slices(batch.column(0).fill_null(b"")):
+            for piece in slices(batch["source"].fill_null(b"")):
                 made = [(n, row) for data, n in zip(piece.to_pylist(), numbers) for row in _derivatives(data)]
-                sources = pa.array([n for n, _ in made], pa.int64())
                 rows = pa.RecordBatch.from_pylist([row for _, row in made], arrow_schema)
-                columns = [column.take(sources) for column in batch.columns[1:]] + rows.columns
-                yield pa.RecordBatch.from_arrays(columns, carried.names + derived.names)
+                yield rows.add_column(0, "carried", batch["carried"].take(pa.array([n for n, _ in made], pa.int64())))
 
-    others = ["`{}`".format(name.replace("`", "``")) for name in carried.names]
-    return records.select(F.col(record).cast("binary"), *others).mapInArrow(derive, StructType([*carried, *derived]))
+    made = sources.mapInArrow(derive, StructType([sources.schema["carried"], *derived]))
+    return made.select("carried.*", *derived.names).drop(placeholder)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
