@@ -3,7 +3,7 @@
 Equal roots mean equal texts. Where roots differ, sections with equal digests are passed over whole, and only the
 paragraphs of the others are compared, which locates the edits without either text. Nothing is shuffled.
 
-A paragraph is a line with the white space after it. A section ends before a Markdown heading, and after any paragraph
+A paragraph is a line with the blank lines after it. A section ends before a Markdown heading, and after any paragraph
 whose digest says so. Both depend on content alone, so an insertion does not move the boundaries of later sections.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from webevents.llm.batches import map_texts
 
-PARAGRAPH = re.compile(r"[^\n]*+\n(?:[^\S\n]*+\n)*+")
+PARAGRAPH = re.compile(r"[^\n]*+\n(?:[^\S\n]*+\n)*+|[^\n]+")
 HEADING = re.compile(r"#{1,6} ")
 MEAN_SECTION_PARAGRAPHS = 8
 
@@ -58,9 +58,8 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
 
 
 def _tree(text: str) -> dict:
-    # With a line feed added, the last paragraph keeps its digest when more text is appended.
     runs = [[]]
-    for paragraph in PARAGRAPH.findall(text + "\n") if text else ():
+    for paragraph in PARAGRAPH.findall(text):
         if HEADING.match(paragraph):
             runs.append([])
         digest = _digest(PARAGRAPH_MARK, paragraph.encode())
@@ -68,8 +67,6 @@ def _tree(text: str) -> dict:
         if digest[0] % MEAN_SECTION_PARAGRAPHS == 0:
             runs.append([])
     sections = [{"digest": _parent(SECTION_MARK, run), "paragraphs": run} for run in runs if run]
-    if sections:
-        sections[-1]["paragraphs"][-1]["n_chars"] -= 1
     return {"root": _parent(ROOT_MARK, sections).hex(), "sections": sections}
 
 
