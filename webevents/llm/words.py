@@ -17,7 +17,7 @@ from webevents.llm.batches import as_lists, expand_distinct, offsets_of, owners_
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # One character of a script written without spaces, or a run of anything but letters, marks and digits.
-WORD_BREAK = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\p{L}\p{M}\p{N}]+"
+WORD_BREAK = r"([\p{Han}\p{Hiragana}\p{Katakana}]\p{M}*)|[^\p{L}\p{M}\p{N}]+"
 
 
 def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -29,7 +29,7 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The runs of letters and digits, whatever their case, Unicode form or surrounding punctuation."""
 
     def split_further(chunks: pa.Array) -> pa.ListArray:
-        folded = pc.utf8_lower(pc.utf8_normalize(chunks, "NFKC"))
+        folded = pc.utf8_lower(pc.utf8_normalize(chunks, "NFKD"))
         return as_lists(*spaced_words(pc.replace_substring_regex(folded, WORD_BREAK, r" \1 ")))
 
     return expand_distinct(pc.ascii_split_whitespace(texts), split_further)
