@@ -41,8 +41,8 @@ def ids_of(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
 
-@settings(deadline=None, database=None)
-@given(strategies.lists(strategies.text() | strategies.text("ab1 'stle\n.é"), min_size=1))
+@settings(deadline=None, database=None, max_examples=500)
+@given(strategies.lists(strategies.text() | strategies.text("1  ''srle\n.é"), min_size=1))
 def test_any_text_is_encoded_as_the_library_does(vocabulary, library, texts):
     encoded = vocabulary.encode(pa.array(texts))
     assert encoded.to_pylist() == [ids_of(library, text) for text in texts]

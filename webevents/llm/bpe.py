@@ -10,7 +10,7 @@ special token becomes that token, and decoding writes it out. Nothing is shuffle
 
 import heapq
 import json
-import unicodedata
+import re
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -19,15 +19,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from webevents.llm.batches import as_lists, expand_distinct, flat_bytes, flat_lists, map_texts, offsets_of
-
-# The split pattern of byte-level tokenizers: contractions, words, numbers, other symbols and white space.
-PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+from webevents.llm.pieces import piece_starts
 
 # Longer fragments are merged one at a time with a heap, because the matrix takes time quadratic in its width.
 WIDEST_MATRIX = 48
@@ -69,8 +65,7 @@ class Vocabulary:
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces = pa.array(map(self._pieces, texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
-        return as_lists(*expand_distinct(pieces, self._encode_pieces))
+        return as_lists(*expand_distinct(self._pieces(texts), self._encode_pieces))
 
     def decode(self, id_lists: pa.ListArray) -> pa.StringArray:
         ids, offsets = flat_lists(id_lists)
@@ -78,20 +73,27 @@ class Vocabulary:
         tokens = as_lists(self.tokens.take(ids[known].astype(np.int64)), offsets_of(known)[offsets])
         return pa.array([data.decode(errors="replace") for data in pc.binary_join(tokens, b"").to_pylist()], pa.string())
 
-    def fragment_starts(self, data: np.ndarray, piece_starts: np.ndarray) -> np.ndarray:
+    def fragment_starts(self, data: np.ndarray, pieces_at: np.ndarray) -> np.ndarray:
         """The positions in ``data`` at which a piece starts or a boundary is forced."""
         starts = np.ones(len(data), bool)
         starts[1:] = ~self.joinable_bytes[data[:-1], data[1:]]
-        starts[piece_starts] = True
+        starts[pieces_at] = True
         return np.flatnonzero(starts)
 
-    def _pieces(self, text: str) -> list[str]:
-        if not any(token in text for token in self.special_ids):
-            return _split(text)
-        parts = regex.split(r"(\L<special>)", text, special=list(self.special_ids))
-        return [piece for n, part in enumerate(parts) for piece in ([part] if n % 2 else _split(part))]
-
-    def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+    def _pieces(self, texts: pa.Array) -> pa.ListArray:
+        """The pieces of each text. A special token is a piece of its own, and what lies on either side a whole text."""
+        data, offsets = flat_bytes(texts)
+        longest_first = sorted(self.special_ids, key=len, reverse=True)
+        special = re.compile("|".join(map(re.escape, longest_first)).encode() or b"(?!)")
+        spans = [found.span() for bounds in pairwise(offsets) for found in special.finditer(data, *bounds)]
+        starts = piece_starts(data, np.concatenate([offsets, *spans]))
+        for start, stop in spans:
+            starts[start + 1 : stop] = False
+        bounds = np.append(np.flatnonzero(starts), len(data))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, data))])
+        return as_lists(pieces, np.searchsorted(bounds, offsets))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(pieces)
         symbols = self.byte_ids[data]
         starts = self.fragment_starts(data, offsets[:-1])
@@ -101,7 +103,7 @@ class Vocabulary:
         for start, length in zip(starts[long], lengths[long]):
             symbols[start : start + length] = self._merge_by_heap(symbols[start : start + length].tolist())
         for token, special_id in self.special_ids.items():
-            if (n := pieces.index(token).as_py()) >= 0:
+            if (n := pieces.index(token.encode()).as_py()) >= 0:
                 symbols[offsets[n] : offsets[n + 1]] = MERGED_AWAY
                 symbols[offsets[n]] = special_id
         left = symbols != MERGED_AWAY
@@ -172,13 +174,6 @@ def encode_for_training(text: Column | str, vocabulary: Vocabulary) -> Column:
     return map_texts(both, "tokens binary, decoded string", text)
 
 
-def _split(text: str) -> list[str]:
-    """Regex engines differ on whether the newest Unicode characters are letters; for those the library decides."""
-    if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
-        return PIECE.findall(text)
-    return [text[start:stop] for _, (start, stop) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
-
-
 def _byte_alphabet() -> dict[str, int]:
     """The byte that each letter of a vocabulary stands for: visible ones for themselves, the rest from U+0100 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
