@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.streams import send, settings_in
-from tests.support import assert_same_table, at, data_files, event, events, payload, table_rows, tuples
+from tests.support import assert_same_table, at, data_files, event, events, messages, payload, table_rows, tuples
 from webevents.operators import metrics
+from webevents.operators.ingest import normalize_events
 from webevents.plans import backfill
 from webevents.plans.compaction import Compaction
 from webevents.plans.incremental import BASE, DailyPageTable, SessionTable
@@ -68,6 +69,27 @@ def test_a_late_event_bridges_sessions_across_midnight_even_after_a_stop(spark,
     ]
 
 
+def test_times_at_the_ends_of_the_calendar_are_merged_read_and_compacted(spark, tmp_path):
+    times = "0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-05:00"
+    delivery = normalize_events(messages(spark, [payload(0, event_time=time) for time in times])).select(*EVENT.names)
+    pages, sessions = DailyPageTable(spark, str(tmp_path / "pages")), SessionTable(spark, str(tmp_path / "sessions"))
+    pages.merge(delivery, BASE)
+    pages.merge(delivery, "again")
+    found = pages.read("again").selectExpr("string(dt)", "pageviews")
+    assert tuples(found) == [("+10000-01-01", 2), ("0000-12-31", 2)]
+    sessions.create(delivery)
+    sessions.merge(delivery, "again")
+    assert tuples(sessions.read(), "events_in_session", "new_events") == [(2, 1), (2, 1)]
+
+    source = ResultStore(spark, str(tmp_path / "source"), FileLayout((PARQUET,)))
+    source.append_by_date("events", delivery, "event_ts")
+    earliest, latest = source.dates("events")
+    assert source.read_range("events", EVENT, earliest, FIRST).count() == 1
+    compaction = Compaction(source, "events", EVENT, str(tmp_path / "target"))
+    assert compaction.run(before=latest + 1) == [earliest, latest]
+    assert tuples(compaction.report(), "compacted", "row_count") == [(True, 1), (True, 1)]
+
+
 def test_backfill_replaces_its_predecessor_unless_totals_disagree(spark, tmp_path, monkeypatch):
     root, rows = str(tmp_path), events(spark, [event(0), event(1, user_id=None), event(DAY)])
     with pytest.raises(FileNotFoundError):
@@ -106,6 +128,7 @@ def test_compaction_keeps_rows_bounds_files_and_catches_up(spark, tmp_path):
     ]
 
     source.append_by_date("events", events(spark, [event(DAY + 1)]), "event_ts")
+    assert_same_table(compaction.read(), source.read("events", dated(EVENT)))
     assert compaction.run(before=THIRD) == [SECOND]
     assert_same_table(compaction.read(), source.read("events", dated(EVENT)))
 

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, data_dir, data_files, event, events, sql_rows, tuples
+from webevents.folders import Folders
 from webevents.schemas import EVENT, LONG, TEXT, schema
 from webevents.sinks import queries
 from webevents.sinks.files import CSV, FORMATS, PARQUET, FileLayout, read_files, store_with_quarantine, write_files
@@ -122,11 +123,23 @@ def test_dated_table_replaces_and_clears_whole_dates(spark, tmp_path):
         table.replace_dates(table.read(), "../elsewhere")
 
 
-def test_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 3)
+def test_keyed_table_keeps_the_newest_row_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FAN_IN", 2)
     table, expected = KeyedTable(spark, str(tmp_path), schema(key=TEXT, n=LONG), ["key"]), {}
     for n, keys in enumerate([["a", "b", None], ["a"], [""], [None], ["a"]]):
         table.upsert(spark.createDataFrame([(key, n) for key in keys], table.schema), f"batch-{n}")
         expected.update(dict.fromkeys(keys, n))
         assert dict(tuples(table.read())) == expected
-    assert len(table.superseded()) == 3
+    assert len({Path(file).parent for file in table.superseded()}) == 3
+    for file in table.superseded():
+        Path(file).unlink()
+    assert dict(tuples(table.read())) == expected and table.has("batch-0") and not table.has("batch-9")
+
+
+def test_an_upsert_looks_at_few_of_the_earlier_versions(spark, tmp_path, monkeypatch):
+    table, looked_at, exists = KeyedTable(spark, str(tmp_path), schema(key=TEXT), ["key"]), [], Folders.exists
+    for number in range(3000):
+        Path(table.path(number)).mkdir()
+    monkeypatch.setattr(Folders, "exists", lambda folders, path: looked_at.append(path) or exists(folders, path))
+    table.upsert(spark.createDataFrame([("a",)], table.schema), "new")
+    assert len(looked_at) < 60 and table.root not in looked_at and table.count() == 3001

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from webevents.session import configured
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,13 +41,15 @@ class Folders:
         return sorted(name for name in found if name.startswith(prefix))
 
     def publish(self, finished: str, target: str) -> bool:
-        """Move a finished folder to ``target`` in one step. An existing target stays as it is, giving False."""
+        """Move a finished file or folder to ``target`` in one step. An existing target stays, giving False."""
         if self.exists(target):
             return False
         self.make(posixpath.dirname(target))
         if not self._system.rename(self._path(finished), self._path(target)):
             raise OSError(f"could not move {finished} to {target}")
-        return True
+        # If another job has made the target just now, the rename has gone into it and is taken back.
+        nested = f"{target}/{posixpath.basename(finished)}"
+        return not (self.exists(nested) and self._system.rename(self._path(nested), self._path(finished)))
 
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
@@ -104,3 +108,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{Folders(spark, root).temporary(root)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but partitioned and sorted by ``key``, so joins on it shuffle only their other side."""
+    spark, root = rows.sparkSession, shared_folder(rows.sparkSession)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    # An adaptive plan does not tell its checkpoint how the rows are partitioned.
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        return rows.repartition(key).sortWithinPartitions(key).checkpoint()

@@ -1,8 +1,11 @@
 """Durations, instants and UTC calendar arithmetic."""
 
 import re
+from collections.abc import Iterable
+from datetime import date
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MILLISECOND = 1000
@@ -27,6 +30,9 @@ DURATION_PART = rf"\s*(\d+)\s+({'|'.join(UNITS)})s?\s*"
 LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?"
 ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+# A date outside Spark. A valid time of year 1 or 9999 can fall on a UTC date that Python's own type cannot hold.
+Day = np.datetime64
+
 
 def micros(duration: str) -> int:
     """The length in microseconds of a duration such as ``"30 minutes"`` or ``"1 hour 15 seconds"``."""
@@ -66,9 +72,19 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(utc_day(time))
 
 
-def monday_of(date: Column) -> Column:
-    """The Monday that starts the week of ``date``."""
-    return F.trunc(date, "week")
+def day_numbers(days: Iterable[Day | date]) -> list[int]:
+    """The days as ``unix_date`` gives them."""
+    return [int(Day(day, "D").astype(int)) for day in days]
+
+
+def distinct_days(dates: DataFrame) -> list[Day]:
+    """The values of a table's only column, which holds dates."""
+    return [Day(row[0], "D") for row in dates.select(F.unix_date(dates[0])).distinct().collect()]
+
+
+def monday_of(day: Column) -> Column:
+    """The Monday that starts the week of ``day``."""
+    return F.trunc(day, "week")
 
 
 def parse_instant(text: Column) -> Column:

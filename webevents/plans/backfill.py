@@ -14,6 +14,8 @@ from webevents.sinks.files import DEFAULT_LAYOUT, FileLayout
 from webevents.sinks.results import ResultStore, dated
 from webevents.sinks.versions import Versions
 
+TOTALS = "daily_totals"
+
 
 class TotalsDisagree(RuntimeError):
     """Results that count the same events came out different."""
@@ -50,22 +52,27 @@ def backfill(
 
 def latest_backfill(spark: SparkSession, root: str, layout: FileLayout = DEFAULT_LAYOUT) -> ResultStore:
     """The results of the last backfill under ``root`` that finished."""
-    versions = Versions(spark, root).names()
-    if not versions:
+    versions = Versions(spark, root)
+    if not (count := versions.count()):
         raise FileNotFoundError(f"no backfill has finished under {root}")
-    return ResultStore(spark, f"{root}/{versions[-1]}", layout)
+    return ResultStore(spark, versions.path(count - 1), layout)
 
 
 def reconcile(store: ResultStore) -> None:
-    """Raise unless page and geo metrics count the same number of events on every date."""
-    mismatch = daily_totals(store).where(F.col("pageviews") != F.col("geo_events")).select("dt").first()
+    """Store the ``daily_totals``, and raise unless page and geo metrics count the same events on every date."""
+    _measure_totals(store).write.parquet(f"{store.root}/{TOTALS}")
+    disagreeing = daily_totals(store).where(F.col("pageviews") != F.col("geo_events"))
+    mismatch = disagreeing.select(F.col("dt").cast("string")).first()
     if mismatch:
         raise TotalsDisagree(f"page and geo metrics count different numbers of events on {mismatch.dt}")
 
 
 def daily_totals(store: ResultStore) -> DataFrame:
-    """Rows, events and revenue of each result per date, measured on the files."""
+    """Rows, events and revenue of each result of a backfill per date, as measured on its files."""
+    return store.spark.read.parquet(f"{store.root}/{TOTALS}")
+
 
+def _measure_totals(store: ResultStore) -> DataFrame:
     def read(name: str, **columns: str) -> DataFrame:
         stored = store.read(name, dated(metrics.RESULTS[name].schema), store.layout.formats[0])
         rows = stored.withColumn("one", F.lit(1))

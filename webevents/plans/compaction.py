@@ -1,19 +1,26 @@
 """Rewriting the many small files that streams leave into few large ones."""
 
+import re
+from collections import Counter
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webevents.folders import unique_label
+from webevents.folders import Folders, unique_label
 from webevents.functions.measures import event_count, sums
+from webevents.functions.times import Day, day_numbers
 from webevents.sinks.files import PARQUET_ONLY, FileLayout, with_file_details
-from webevents.sinks.results import ResultStore
+from webevents.sinks.results import DATE_FOLDER, ResultStore, folder_date
 from webevents.sinks.versions import DatedTable
 
 FILES_PER_WRITER = 8
 
+# An empty folder of this name in a compacted date tells from how many source files it was made.
+MADE_FROM = "_source-files-"
+
 
 class Compaction:
     """A compacted copy, at ``target``, of the older dates of one result. The source files are only ever read.
@@ -26,35 +33,37 @@ class Compaction:
     ):
         self.source, self.name, self.schema = source, name, schema
         self.compacted = DatedTable(source.spark, target, schema, layout)
+        self._folders = Folders(source.spark, target)
 
-    def run(self, before: date) -> list[date]:
+    def run(self, before: Day | date) -> list[Day]:
         """Compact the dates before ``before`` that are not compacted yet or have grown since, and return them.
 
         A date gets writers in proportion to its rows, and each writer leaves at most one file that is not full.
         """
-        dates = [day for day in self.source.dates(self.name) if day < before]
+        dates = [day for day in self.source.dates(self.name) if day < Day(before)]
+        source_files = self._source_files()
         done = _rows_per_date(self.compacted.read(dates))
         due = {day: rows for day, rows in _rows_per_date(self._stored(dates)).items() if rows != done.get(day)}
         if shrunk := [str(day) for day, rows in due.items() if rows < done.get(day, 0)]:
             raise ValueError(f"the source has fewer rows than the compacted copy on {', '.join(shrunk)}")
         if due:
             rows_per_writer = self.compacted.layout.max_rows_per_file * FILES_PER_WRITER
-            writers = F.map_from_arrays(F.lit(list(due)), F.lit([1 + rows // rows_per_writer for rows in due.values()]))
+            counts = [1 + rows // rows_per_writer for rows in due.values()]
+            writers = F.map_from_arrays(F.lit(day_numbers(due)), F.lit(counts))
             # A row's place in its file spreads identical rows too, and stays the same when a lost task runs again.
-            writer = F.pmod(F.xxhash64("source.file_path", "source.row_index"), writers[F.col("dt")])
+            writer = F.pmod(F.xxhash64("source.file_path", "source.row_index"), writers[F.unix_date("dt")])
             rows = self._stored(list(due))
             rows = rows.withColumn("source", rows.metadataColumn("_metadata"))
             self.compacted.replace_dates(rows.repartition("dt", writer), unique_label())
+        for day, path in self.compacted.date_paths().items():
+            if day in dates:
+                self._folders.make(f"{path}/{MADE_FROM}{source_files[day]:010d}")
         return sorted(due)
 
-    def uncompacted(self) -> DataFrame:
-        """The source's rows of the dates that have no compacted copy."""
-        done = set(self.compacted.dates())
-        return self._stored([day for day in self.source.dates(self.name) if day not in done])
-
     def read(self) -> DataFrame:
-        """The whole result as of the last run, from large files wherever there are some."""
-        return self.compacted.read().unionByName(self.uncompacted())
+        """The whole result. A date comes from large files unless the source has got more of it since."""
+        compacted, rest = self._compacted_and_rest()
+        return compacted.unionByName(rest)
 
     def report(self, *totals: str) -> DataFrame:
         """Per date: whether it is compacted, its rows, the sums of the ``totals`` columns, and its files."""
@@ -64,7 +73,8 @@ class Compaction:
             return each.agg(event_count().alias("row_count"), *sums(*totals))
 
         before = files(self._stored(self.source.dates(self.name)), False)
-        after = files(self.compacted.read(), True).union(files(self.uncompacted(), False))
+        compacted, rest = self._compacted_and_rest()
+        after = files(compacted, True).union(files(rest, False))
         return (
             after.groupBy("dt", "compacted")
             .agg(*sums("row_count", *totals), event_count().alias("files_after"))
@@ -72,9 +82,21 @@ class Compaction:
             .select("dt", "compacted", "row_count", *totals, "files_before", "files_after")
         )
 
-    def _stored(self, dates: list[date]) -> DataFrame:
+    def _compacted_and_rest(self) -> tuple[DataFrame, DataFrame]:
+        files, current = self._source_files(), []
+        for day, path in self.compacted.date_paths().items():
+            marks = self._folders.names(path, MADE_FROM)
+            if files[day] <= (int(marks[-1].removeprefix(MADE_FROM)) if marks else 0):
+                current.append(day)
+        return self.compacted.read(current), self._stored(sorted(files.keys() - current))
+
+    def _source_files(self) -> Counter[Day]:
+        files = self._stored(self.source.dates(self.name)).inputFiles()
+        return Counter(folder_date(re.findall(f"/({DATE_FOLDER}[^/]+)", file)[-1]) for file in files)
+
+    def _stored(self, dates: Sequence[Day]) -> DataFrame:
         return self.source.read_dates(self.name, self.schema, dates)
 
 
-def _rows_per_date(rows: DataFrame) -> dict[date, int]:
-    return dict(rows.groupBy("dt").count().collect())
+def _rows_per_date(rows: DataFrame) -> dict[Day, int]:
+    return {Day(day, "D"): count for day, count in rows.groupBy(F.unix_date("dt")).count().collect()}

@@ -5,18 +5,17 @@ affects are rewritten; they are the only values that these jobs collect.
 """
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webevents.folders import materialize
 from webevents.functions.measures import sums, traffic_totals
-from webevents.functions.times import utc_date
+from webevents.functions.times import Day, distinct_days, utc_date
 from webevents.operators.ordering import SLICE
 from webevents.operators.sessions import SESSION_GAP, merged_start, session_pages, slice_pages, user_events
 from webevents.schemas import DOUBLE, LONG, SESSIONS, TEXT, schema
-from webevents.sinks.versions import DatedTable, label_of
+from webevents.sinks.versions import DatedTable
 
 BASE = "base"
 
@@ -31,15 +30,15 @@ class DailyPageTable:
 
     def merge(self, events: DataFrame, delivery: str) -> None:
         """Add a delivery's events to the matching rows, and insert rows for new dates and pages."""
-        if self.table.find(delivery):
+        if self.table.has(delivery):
             return
         rows = events.groupBy(utc_date("event_ts").alias("dt"), "page").agg(*traffic_totals("pageviews"))
         rows = rows.withColumns({"inserted_by": F.lit(delivery), "updated_by": F.lit(delivery)})
-        if self.table.names():
+        if self.table.count():
             delivered = materialize(rows)
             stored = F.col("updated_by") != delivery
             rows = (
-                delivered.unionByName(self.table.read(_dates(delivered.select("dt"))))
+                delivered.unionByName(self.table.read(distinct_days(delivered.select("dt"))))
                 .groupBy("dt", "page")
                 .agg(
                     *sums("pageviews", "purchases", "revenue"),
@@ -77,7 +76,7 @@ class SessionTable:
 
     def create(self, events: DataFrame) -> None:
         """Store the sessions of the events so far. A table that exists stays as it is."""
-        if not self.pages.names():
+        if not self.pages.count():
             self._store_pages(session_pages(events, self.gap).withColumn("new_events", F.lit(0)), BASE)
         self._derive_sessions()
 
@@ -87,12 +86,12 @@ class SessionTable:
         Each time slice of the delivery enters as a session of its own, filed under the start of the slice.
         """
         self._derive_sessions()
-        if self.pages.find(delivery):
+        if self.pages.has(delivery):
             return
         filed = {"session_start": F.timestamp_micros(SLICE), "new_events": F.col("events_in_session")}
         delivered = materialize(slice_pages(user_events(events, self.gap), self.gap).withColumns(filed))
         moves = materialize(self._moves(delivered))
-        dates = _dates(moves.select(F.explode(F.array(utc_date("session_start"), utc_date("merged_start")))))
+        dates = distinct_days(moves.select(F.explode(F.array(utc_date("session_start"), utc_date("merged_start")))))
         pages = delivered.select(*self.PAGES_SCHEMA.names).union(self.pages.read(dates).drop("dt"))
         start = F.coalesce("merged_start", "session_start")
         self._store_pages(pages.join(moves, self.SESSION, "left").withColumn("session_start", start), delivery, dates)
@@ -119,24 +118,20 @@ class SessionTable:
             .distinct()
         )
 
-    def _store_pages(self, parts: DataFrame, label: str, cleared: Collection[date] = ()) -> None:
+    def _store_pages(self, parts: DataFrame, label: str, cleared: Collection[Day] = ()) -> None:
         self._store(self.pages, parts.groupBy(*self.SESSION, "page").agg(*self._totals()), label, cleared)
 
     def _derive_sessions(self) -> None:
         """Bring the session table up to the newest version of the page table."""
-        for version in self.pages.names()[self.sessions.next_number() :]:
+        for version in range(self.sessions.count(), self.pages.count()):
             dates = self.pages.dates_of(version)
             grouped = self.pages.read(dates).groupBy(*self.SESSION)
             sessions = grouped.agg(F.count("page").alias("distinct_pages"), *self._totals())
-            self._store(self.sessions, sessions, label_of(version), dates)
+            self._store(self.sessions, sessions, self.pages.label(version), dates)
 
     def _totals(self) -> list[Column]:
         return [F.max("session_end").alias("session_end"), *sums(*self.TOTALS)]
 
     @staticmethod
-    def _store(table: DatedTable, rows: DataFrame, label: str, cleared: Collection[date]) -> None:
+    def _store(table: DatedTable, rows: DataFrame, label: str, cleared: Collection[Day]) -> None:
         table.replace_dates(rows.withColumn("dt", utc_date("session_start")).hint("rebalance", "dt"), label, cleared)
-
-
-def _dates(column: DataFrame) -> list[date]:
-    return [row[0] for row in column.distinct().collect()]

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from webevents import schemas
 from webevents.folders import Folders, unique_label
-from webevents.functions.times import utc_date
+from webevents.functions.times import Day, day_numbers, utc_date
 from webevents.sinks.files import DEFAULT_LAYOUT, PARQUET, FileLayout, no_rows, read_files, write_files
 
 DATE_FOLDER = "dt="
@@ -29,8 +29,14 @@ def date_level(rows: DataFrame) -> list[str]:
     return ["dt"] if "dt" in rows.columns else []
 
 
-def folder_date(name: str) -> date:
-    return date.fromisoformat(name.removeprefix(DATE_FOLDER))
+def folder_date(name: str) -> Day:
+    return Day(name.removeprefix(DATE_FOLDER), "D")
+
+
+def date_folder(day: Day | date) -> str:
+    """The name that Spark gives a date's folder: the year has at least four digits, and a sign if it has more."""
+    year, rest = int(str(day)[:-6]), str(day)[-6:]
+    return f"{DATE_FOLDER}{year:{'04' if 0 <= year <= 9999 else '+05'}}{rest}"
 
 
 class ResultStore:
@@ -88,20 +94,21 @@ class ResultStore:
         ]
         return reduce(DataFrame.unionByName, copies)
 
-    def dates(self, name: str, file_format: str = PARQUET) -> list[date]:
-        """The dates for which a result has a folder."""
-        return [folder_date(folder) for folder in self._folders.names(self.path(name, file_format), DATE_FOLDER)]
+    def dates(self, name: str, file_format: str = PARQUET) -> list[Day]:
+        """The dates for which a result has a folder, in order."""
+        return sorted(map(folder_date, self._folders.names(self.path(name, file_format), DATE_FOLDER)))
 
-    def read_dates(self, name: str, schema: StructType, dates: Sequence[date], file_format: str = PARQUET) -> DataFrame:
+    def read_dates(self, name: str, schema: StructType, dates: Sequence[Day], file_format: str = PARQUET) -> DataFrame:
         """The rows of some stored dates, with ``dt``. The files of other dates are not read."""
         path = self.path(name, file_format)
         if dates and self._folders.exists(f"{path}/{COMMIT_LOG}"):
-            return read_files(self.spark, path, file_format, dated(schema)).where(F.col("dt").isin(list(dates)))
-        return read_files(self.spark, path, file_format, dated(schema), [f"{DATE_FOLDER}{day}" for day in dates])
+            committed = read_files(self.spark, path, file_format, dated(schema))
+            return committed.where(F.unix_date("dt").isin(day_numbers(dates)))
+        return read_files(self.spark, path, file_format, dated(schema), [date_folder(day) for day in dates])
 
     def read_range(
-        self, name: str, schema: StructType, first: date, last: date, file_format: str = PARQUET
+        self, name: str, schema: StructType, first: Day | date, last: Day | date, file_format: str = PARQUET
     ) -> DataFrame:
         """The rows from date ``first`` to ``last``, both included."""
-        dates = [day for day in self.dates(name, file_format) if first <= day <= last]
+        dates = [day for day in self.dates(name, file_format) if Day(first) <= day <= Day(last)]
         return self.read_dates(name, schema, dates, file_format)

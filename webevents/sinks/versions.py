@@ -1,14 +1,14 @@
 """Parquet tables whose rows can be replaced safely without a table format such as Delta or Iceberg.
 
-A change is written as a new folder ``version=<number>_<label>`` and takes effect with one rename. The label names
+A change is written as a new folder ``version=<number>`` and takes effect with one rename. It has a label that names
 the cause, such as a delivery or a micro-batch, so that the same change is never applied twice. One job at a time may
 write to a table. Replaced files are left for the owner's retention policy; ``superseded`` lists them.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,41 +16,72 @@ from pyspark.sql.types import StructType
 
 from webevents import schemas
 from webevents.folders import Folders
+from webevents.functions.times import Day
 from webevents.sinks.files import PARQUET, PARQUET_ONLY, FileLayout, read_files, write_files
-from webevents.sinks.results import DATE_FOLDER, dated, folder_date
+from webevents.sinks.results import DATE_FOLDER, date_folder, dated, folder_date
 
 VERSION_FOLDER = "version="
+LABEL_MARK = "_label-"
 
 
 class Versions:
-    """The numbered folders under ``root``."""
+    """The folders under ``root``, numbered from zero without gaps.
+
+    They are never listed, so that adding one costs the same however many there are. A version's own folder and its
+    label must therefore stay; only what ``superseded`` names may be removed.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self._folders = Folders(spark, root)
 
-    def names(self) -> list[str]:
-        """The versions' folder names, oldest first."""
-        return self._folders.names(self.root, VERSION_FOLDER)
+    def path(self, number: int) -> str:
+        return f"{self.root}/{version_name(number)}"
+
+    def count(self) -> int:
+        """The number of versions, found by doubling and bisection."""
+
+        def missing(number: int) -> bool:
+            return not self._folders.exists(self.path(number))
 
-    def find(self, label: str) -> str | None:
-        """The folder name of the version with this label, if it has been added."""
-        return next((name for name in self.names() if label_of(name) == label), None)
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=missing)
 
-    def next_number(self) -> int:
-        names = self.names()
-        return _number(names[-1]) + 1 if names else 0
+    def label(self, number: int) -> str:
+        return self._folders.names(self.path(number), LABEL_MARK)[0].removeprefix(LABEL_MARK)
+
+    def has(self, label: str) -> bool:
+        """Whether a version with this label has been added."""
+        tried = self._folders.names(self._attempts(label))
+        return any(self._folders.exists(f"{self.path(int(number))}/{LABEL_MARK}{label}") for number in tried)
 
     @contextmanager
     def adding(self, label: str) -> Iterator[str]:
         """A folder to fill. It becomes the newest version if the block ends without an error."""
+        number = self.count()
+        with self.draft(label) as folder:
+            yield folder
+            if not self.claim(number, folder, label):
+                raise FileExistsError(f"another job has written to {self.root} meanwhile")
+
+    @contextmanager
+    def draft(self, label: str) -> Iterator[str]:
+        """A labelled folder that is removed when the block ends, unless it has become a version by then."""
         if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
-        target = f"{self.root}/{VERSION_FOLDER}{self.next_number():010d}_{label}"
-        with self._folders.staging(self.root) as staged:
-            self._folders.make(f"{staged}/next")
-            yield f"{staged}/next"
-            self._folders.publish(f"{staged}/next", target)
+        with self._folders.staging(self.root) as folder:
+            self._folders.make(f"{folder}/{LABEL_MARK}{label}")
+            yield folder
+
+    def claim(self, number: int, draft: str, label: str) -> bool:
+        """Make ``draft`` the version of this number, unless there is one. The attempt is noted first, for ``has``."""
+        self._folders.make(f"{self._attempts(label)}/{number}")
+        return self._folders.publish(draft, self.path(number))
+
+    def _attempts(self, label: str) -> str:
+        return f"{self.root}/_attempts/{label}"
 
 
 class DatedTable(Versions):
@@ -60,26 +91,26 @@ class DatedTable(Versions):
         super().__init__(spark, root)
         self.schema, self.layout = dated(schema), layout
 
-    def dates(self) -> list[date]:
-        """All dates that any version has written."""
-        return sorted(dict(self._date_folders()))
+    def date_paths(self) -> dict[Day, str]:
+        """The current folder of every date that any version has written."""
+        return {day: f"{self.root}/{folder}" for day, folder in self._date_folders()}
 
-    def dates_of(self, version: str) -> list[date]:
+    def dates_of(self, number: int) -> list[Day]:
         """The dates that one version replaced."""
-        return [folder_date(name) for name in self._folders.names(f"{self.root}/{version}", DATE_FOLDER)]
+        return [folder_date(name) for name in self._folders.names(self.path(number), DATE_FOLDER)]
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, dates: Collection[Day] | None = None) -> DataFrame:
         """The current rows of the given dates, or of all."""
         current = dict(self._date_folders())
         only = [folder for day, folder in current.items() if dates is None or day in dates]
         return read_files(self.spark, self.root, PARQUET, self.schema, only)
 
-    def replace_dates(self, rows: DataFrame, label: str, cleared: Collection[date] = ()) -> None:
+    def replace_dates(self, rows: DataFrame, label: str, cleared: Collection[Day] = ()) -> None:
         """Make ``rows`` the whole content of their dates. Dates in ``cleared`` that get no rows become empty."""
         with self.adding(label) as folder:
             write_files(rows.select(*self.schema.names), folder, PARQUET, self.layout, ["dt"])
             for day in cleared:
-                self._folders.make(f"{folder}/{DATE_FOLDER}{day}")
+                self._folders.make(f"{folder}/{date_folder(day)}")
 
     def superseded(self) -> list[str]:
         """Folders that no reader uses any more."""
@@ -87,18 +118,19 @@ class DatedTable(Versions):
         current = dict(stored)
         return [f"{self.root}/{folder}" for day, folder in stored if current[day] != folder]
 
-    def _date_folders(self) -> list[tuple[date, str]]:
-        return [(day, f"{version}/{DATE_FOLDER}{day}") for version in self.names() for day in self.dates_of(version)]
+    def _date_folders(self) -> list[tuple[Day, str]]:
+        return [(day, f"{version_name(n)}/{date_folder(day)}") for n in range(self.count()) for day in self.dates_of(n)]
 
 
 class KeyedTable(Versions):
     """A table with one row per key, for frequent small upserts.
 
-    A version holds only the changed rows, and readers take each key's newest. Every ``SNAPSHOT_EVERY``-th version
-    holds the whole table, which bounds the number of folders that a reader merges.
+    A version holds only the changed rows, and readers take each key's newest. Every ``FAN_IN``-th version also takes in
+    the ones since the last such, and likewise for each higher power. So a changed row is rewritten, and a reader merges
+    folders, only a logarithmic number of times, and old rows are left alone for ever longer.
     """
 
-    SNAPSHOT_EVERY = 32
+    FAN_IN = 8
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, root)
@@ -106,39 +138,40 @@ class KeyedTable(Versions):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._history())
+        return self._newest(self._history(self._live(self.count())))
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, whose keys must be distinct. Null is a key like any other."""
-        if self.next_number() % self.SNAPSHOT_EVERY == 0 and self.names():
-            changed = rows.withColumn("version", F.lit(f"{self.next_number():010d}"))
-            rows = self._newest(changed.unionByName(self._history()))
+        number = self.count()
+        if taken_in := self._live(number) - self._live(number + 1):
+            rows = self._newest(rows.withColumn("version", F.lit(number)).unionByName(self._history(taken_in)))
         with self.adding(label) as folder:
             rows.write.mode("append").parquet(folder)
 
     def superseded(self) -> list[str]:
-        """Folders that no reader uses any more."""
-        live = self._live()
-        return [f"{self.root}/{name}" for name in self.names() if name not in live]
-
-    def _live(self) -> list[str]:
-        names = self.names()
-        snapshot = max((n for n, name in enumerate(names) if _number(name) % self.SNAPSHOT_EVERY == 0), default=0)
-        return names[snapshot:]
-
-    def _history(self) -> DataFrame:
-        versioned = schemas.schema(self.schema, version=schemas.TEXT)
-        return read_files(self.spark, self.root, PARQUET, versioned, self._live())
+        """Files that no reader uses any more."""
+        count = self.count()
+        folders = [self.path(number) for number in sorted(set(range(count)) - self._live(count))]
+        return [f"{folder}/{name}" for folder in folders for name in self._folders.names(folder, "part-")]
+
+    def _live(self, count: int) -> set[int]:
+        """The versions that together hold the first ``count``."""
+        live, span = set(), 1
+        while count:
+            while count % (span * self.FAN_IN) == 0:
+                span *= self.FAN_IN
+            live.add(count - 1)
+            count -= span
+        return live
+
+    def _history(self, numbers: Collection[int]) -> DataFrame:
+        versioned = schemas.schema(self.schema, version=schemas.LONG)
+        return read_files(self.spark, self.root, PARQUET, versioned, [version_name(number) for number in numbers])
 
     def _newest(self, history: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self.schema.names), "version")
         return history.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
 
 
-def label_of(version: str) -> str:
-    """The label in a version's folder name."""
-    return version.partition("_")[2]
-
-
-def _number(version: str) -> int:
-    return int(version.removeprefix(VERSION_FOLDER).partition("_")[0])
+def version_name(number: int) -> str:
+    return f"{VERSION_FOLDER}{number:010d}"
