@@ -7,12 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_table, tuples
+from webevents.schemas import LONG, MESSAGE, schema
+from webevents.session import run_together
 from webevents.sources import generator
 from webevents.sources import queries as sources
 from webevents.sources.topics import MessageFolder
 from webevents.streaming import queries as streaming
 from webevents.streaming.producer import produce_events
 
+NUMBERED = schema(MESSAGE, event_no=LONG)
+
 COUNT = 60_000
 
 
@@ -76,6 +80,14 @@ def test_a_failed_send_is_reported_and_a_restart_carries_on(spark, tmp_path, mon
         broken.setattr(MessageFolder, "send", send_only_the_first_tick)
         produce(3)
     produce(3)
-    assert tuples(topic.read(spark), "message_id") == [(0,), (1,), (2,)]
+    assert tuples(topic.read(spark, NUMBERED), "message_id", "event_no") == [(0, 0), (1, 1), (2, 2)]
     with pytest.raises(ValueError, match="another load"):
         produce(4)
+
+
+def test_two_producers_send_different_events(spark, tmp_path):
+    topic = MessageFolder(str(tmp_path / "topic"))
+    run_together(spark, lambda name: produce_events(spark, topic, str(tmp_path / name), 50, "0 seconds", 100), "ab")
+    sent = topic.read(spark, NUMBERED)
+    assert tuples(sent, "message_id") == [(n,) for n in range(200)]
+    assert tuples(sent.select("event_no", "payload").distinct(), "event_no") == [(n // 2,) for n in range(200)]

@@ -65,9 +65,10 @@ def test_sliced_sessions_equal_those_of_spark(spark, awkward_dir, gap):
 
 
 def test_sessions_never_overwrite_a_column_of_the_input(spark):
-    rows = events(spark, [event(0)]).withColumn("slice", F.lit(1))
-    with pytest.raises(ValueError, match="slice"):
-        session_windows(rows, "event_ts", "1 minute", ["user_id"], [F.sum("slice")])
+    names = ["slice", "span", "time_us", "key", "session_start"]
+    rows = events(spark, [event(0), event(1)]).withColumns(dict.fromkeys(names, F.lit(1)))
+    found = session_windows(rows, "event_ts", "1 minute", ["user_id"], [F.sum(name) for name in names])
+    assert tuples(found) == [("a", at(0), at(61), 2, 2, 2, 2, 2)]
 
 
 def test_a_fast_minute_is_found_across_a_slice_edge(spark):

@@ -18,7 +18,7 @@ from webevents.sinks.results import ResultStore
 from webevents.sources.topics import LATEST
 from webevents.streaming import queries
 from webevents.streaming.app import run_streams, start_streams
-from webevents.streaming.outputs import supervised
+from webevents.streaming.outputs import await_streams, supervised
 from webevents.streaming.reports import output_totals
 from webevents.streaming.settings import ARCHIVE, NO_PAUSE
 
@@ -50,22 +50,34 @@ def test_a_late_event_counts_until_its_window_has_been_written(spark, tmp_path,
     assert store.read(ARCHIVE, EVENT).count() == 9
 
 
-@pytest.mark.parametrize("strict", [False, True])
-def test_a_late_event_bridges_open_sessions(spark, tmp_path, strict):
-    settings = settings_in(tmp_path, outputs=("sessions",), session_gap="30 seconds", strict_session_lateness=strict)
+def test_a_late_event_bridges_open_sessions(spark, tmp_path):
+    settings = settings_in(tmp_path, outputs=("sessions",), session_gap="30 seconds")
     first = [payload(0), payload(60), payload(0, "b"), payload(500, user_id=None)]
     store = play_app(spark, settings, first, [payload(30)], [payload(1, "b")], [payload(100, "z")])
     expected = [("a", at(0), at(90), 3), ("b", at(0), at(30), 1)]
     assert tuples(store.read("sessions", SESSIONS), *SESSIONS.names[:4]) == expected
 
 
-@pytest.mark.parametrize(("strict", "start", "count"), [(False, 60, 4), (True, 60.000001, 3)])
-def test_strict_lateness_drops_a_late_event_among_timely_ones(spark, tmp_path, strict, start, count):
-    settings = settings_in(tmp_path, outputs=("sessions",), session_gap="30 seconds", strict_session_lateness=strict)
+def test_a_late_event_is_dropped_even_among_timely_ones(spark, tmp_path):
+    settings = settings_in(tmp_path, outputs=("sessions",), session_gap="30 seconds")
     mixed = [payload(60), payload(60.000001), payload(85), payload(85)]
     store = play_app(spark, settings, [payload(100, "z")], [payload(100, "z")], mixed, [payload(500, "z")])
     found = store.read("sessions", SESSIONS).where("user_id = 'a'")
-    assert tuples(found, "session_start", "session_end", "events_in_session") == [(at(start), at(115), count)]
+    assert tuples(found, "session_start", "session_end", "events_in_session") == [(at(60.000001), at(115), 3)]
+
+
+@pytest.mark.parametrize(("min_partitions", "state_on_disk"), [(None, False), (4, True)])
+def test_sessions_ignore_partitioning_and_keep_no_state_per_event(spark, tmp_path, min_partitions, state_on_disk):
+    settings = settings_in(tmp_path, outputs=("sessions",), state_on_disk=state_on_disk)
+    settings = replace(settings, source=replace(settings.source, min_partitions=min_partitions))
+    send(spark, settings, payload(10_000, "z"))
+    store = run_streams(spark, settings)
+    send(spark, settings, payload(7000), payload(8000), payload(9000), *(payload(50_000 + n, "z") for n in range(500)))
+    [query] = start_streams(spark, settings)
+    await_streams(query)
+    expected = [("a", at(9000), at(10_800), 1), ("z", at(10_000), at(11_800), 1)]
+    assert tuples(store.read("sessions", SESSIONS), *SESSIONS.names[:4]) == expected
+    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 1
 
 
 def test_hourly_sessions_match_a_plain_python_walk(spark, awkward_dir):
@@ -199,9 +211,15 @@ def test_taps_print_a_few_whole_rows(spark, tmp_path, capsys):
     assert (printed.count("r" * 300), printed.count("p" * 300)) == (10, 10 + 20)
 
 
-def test_freshness_covers_every_closed_window(spark, awkward_dir):
-    report = queries.timed_trigger_freshness(spark, awkward_dir, interval="1 second")
-    assert report.where("seconds_to_files <= -90").count() == 0
+def test_freshness_follows_the_trigger_and_covers_every_closed_window(spark, awkward_dir):
+    interval = 12
+    report = queries.timed_trigger_freshness(spark, awkward_dir, interval=f"{interval} seconds")
+    assert report.where("backlog").count() > 0
+    live = tuples(report.where("NOT backlog"), "passed_at", "written_at", "seconds_to_files")
+    assert live and all(0 < seconds < 5 * interval for _, _, seconds in live)
+    # Triggers fire at multiples of the interval. One takes the last arrival, and only the next applies its watermark.
+    passed_at, written_at, _ = live[-1]
+    assert written_at.timestamp() // interval > passed_at.timestamp() // interval
     totals = sql_rows(awkward_dir, sql_definition("run_all_streams"))
     expected = {row for row in tuples(totals, "result_name", "row_count") if row[0] != ARCHIVE}
     assert_same_rows(tuples(report.groupBy("result_name").sum("row_count")), expected)

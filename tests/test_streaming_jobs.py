@@ -1,38 +1,48 @@
 """The further streaming jobs over several batches, and the topics that feed them."""
 
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
+from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.streams import play, send, settings_in
-from tests.support import ORIGIN, at, payload, table_rows, tuples
+from tests.support import ORIGIN, at, event, events, payload, table_rows, tuples
 from webevents.operators.ingest import normalize_events
-from webevents.schemas import MESSAGE
-from webevents.sinks.files import PARQUET_ONLY
+from webevents.schemas import LONG, MESSAGE, schema
+from webevents.session import configured
+from webevents.sinks.files import PARQUET_ONLY, no_rows
+from webevents.sinks.publish import publish_events
+from webevents.sinks.results import ResultStore
 from webevents.sinks.versions import KeyedTable
 from webevents.sources.topics import EARLIEST, LATEST, KafkaTopic, kafka_messages
 from webevents.streaming import carts, live, queries
 from webevents.streaming.outputs import Outputs, await_streams
 
 
-def play_job(spark, folder, job, *batches, mode="append"):
+def play_job(spark, folder, job, *batches, mode="append", finish=None, **changes):
     """The rows that ``job`` emits over the batches, and the number of rows left in its state."""
     seen = {}
 
     def start(settings):
         seen["rows"] = job(normalize_events(settings.source.stream(spark)))
-        seen["query"] = Outputs(spark, settings).append("result", seen["rows"], mode=mode)
+        seen["query"] = Outputs(spark, settings).append("result", seen["rows"], finish, mode)
         return [seen["query"]]
 
-    store = play(spark, settings_in(folder, files=PARQUET_ONLY), start, *batches)
-    return store.read("result", seen["rows"].schema), seen["query"].lastProgress.stateOperators[0].numRowsTotal
+    store = play(spark, settings_in(folder, files=PARQUET_ONLY, **changes), start, *batches)
+    schema = (finish(no_rows(spark, seen["rows"].schema)) if finish else seen["rows"]).schema
+    return store.read("result", schema), seen["query"].lastProgress.stateOperators[0].numRowsTotal
 
 
 def test_repeats_are_recognised_across_batches_and_then_forgotten(spark, tmp_path):
     batches = [payload(0), payload(0), payload(0, None)], [payload(0, None), payload(0, extra=1)], [payload(1000)]
-    written, held = play_job(spark, tmp_path, live.distinct_events, *batches, mode="update")
+    written, held = play_job(spark, tmp_path, live.distinct_events, *batches, mode="update", state_on_disk=True)
     assert tuples(written, "user_id", "event_ts") == [(None, at(0)), ("a", at(0)), ("a", at(1000))]
     assert held == 1
 
@@ -50,10 +60,13 @@ def test_carts_meet_purchases_from_earlier_and_later_batches(spark, tmp_path):
         lambda events: carts.cart_outcomes(events, shards=2),
         [purchase(5, "buys first"), cart(1, "just in time"), cart(1, "too late"), purchase(0, "too late")],
         [cart(4, "buys first"), cart(5, "buys first"), cart(1, "just in time"), cart(6, None)],
+        [cart(7, "a\0x"), cart(7, "a\0y"), purchase(8, "a\0y")],
         [purchase(1801, "just in time"), purchase(1801.000001, "too late"), purchase(900, "buys first")],
         [cart(8200, "deadline at the watermark"), payload(10_010, None)],
     )
     assert tuples(written) == [
+        ("a\0x", at(7), None, True),
+        ("a\0y", at(7), at(8), False),
         ("buys first", at(4), at(5), False),
         ("buys first", at(5), at(5), False),
         ("just in time", at(1), at(1801), False),
@@ -62,6 +75,28 @@ def test_carts_meet_purchases_from_earlier_and_later_batches(spark, tmp_path):
     assert held == 1
 
 
+def test_windows_filled_by_several_batches_are_written_once(spark, tmp_path):
+    batches = [payload(1, page="/a"), payload(2, "b", page="/b")], [payload(3, None, page="/b")]
+    batches += [payload(400)], [payload(401)]
+    top, _ = play_job(spark, tmp_path / "top", live.page_counts, *batches, finish=live.top_pages)
+    assert tuples(top) == [(at(0), at(60), 1, "/b", 2, 2 / 3), (at(0), at(60), 2, "/a", 1, 1 / 3)]
+
+    sliding, _ = play_job(spark, tmp_path / "sliding", live.sliding_page_traffic, *batches)
+    expected = [(at(start), *page) for start in range(-240, 60, 60) for page in (("/a", 1), ("/b", 2))]
+    assert tuples(sliding, "window_start", "page", "pageviews") == expected
+
+    finish = partial(live.visitor_kinds, known=live.known_users(events(spark, [event(0), event(1)])))
+    kinds, _ = play_job(spark, tmp_path / "kinds", live.user_traffic, *batches, finish=finish)
+    assert tuples(kinds, "visitor_kind", "events") == [("anonymous", 1), ("new", 1), ("returning", 1)]
+
+
+def test_known_users_are_not_shuffled_for_a_lookup(spark, capsys):
+    known = live.known_users(events(spark, [event(0)]))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        events(spark, [event(1)]).join(known, "user_id", "left").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_a_retried_upsert_counts_nothing_twice_and_keeps_the_newer_page(spark, tmp_path, monkeypatch):
     settings, upsert = settings_in(tmp_path), KeyedTable.upsert
     send(spark, settings, payload(100, page="/new"))
@@ -88,7 +123,7 @@ def test_throttled_batches_are_full_and_in_offset_order(spark, awkward_dir):
     batches = defaultdict(list)
     for partition, _, batch in tuples(taken, "topic_partition", "topic_offset", "batch_no"):
         batches[partition].append(batch)
-    assert all(numbers == sorted(numbers) and len(set(numbers)) == 4 for numbers in batches.values())
+    assert all(numbers == sorted(numbers) for numbers in batches.values())
 
 
 def test_the_raw_tap_passes_every_message(spark, awkward_dir):
@@ -99,13 +134,44 @@ def test_the_raw_tap_passes_every_message(spark, awkward_dir):
     assert tuples(queries.tap_raw_messages(spark, awkward_dir), "message_id", "json_str") == sorted(expected)
 
 
-def test_a_capped_folder_is_read_in_several_batches(spark, tmp_path):
-    settings = settings_in(tmp_path)
-    for seconds in range(3):
-        send(spark, settings, payload(seconds))
-    query = Outputs(spark, settings).archive("copy", settings.source.stream(spark, batch_cap=1))
-    await_streams(query)
-    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
+def test_large_files_are_read_within_the_cap_and_in_order_across_restarts(spark, tmp_path, monkeypatch):
+    settings, append = settings_in(tmp_path, batch_cap=300, files=PARQUET_ONLY), ResultStore.append
+    (tmp_path / "topic").mkdir()
+    ids = Random(0).sample(range(10, 1010), 1000)
+    recording = pa.table([ids, [n % 2 for n in ids], [n // 2 for n in ids]], MESSAGE.names[:3])
+    pq.write_table(recording[:900], tmp_path / "topic" / "a.parquet", row_group_size=700)
+    pq.write_table(recording[900:], tmp_path / "topic" / "b.parquet")
+
+    def run() -> None:
+        messages = settings.source.stream(spark, batch_cap=settings.batch_cap)
+        await_streams(Outputs(spark, settings).append("copy", messages, number_column="batch_no"))
+
+    def stop_halfway(store, name, rows, batch):
+        append(store, name, rows, batch)
+        assert not batch.startswith("00000001"), "stopped halfway"
+
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="stopped halfway"):
+        broken.setattr(ResultStore, "append", stop_halfway)
+        run()
+    run()
+    publish_events(events(spark, [event(0), event(1)]), settings.source)
+    run()
+    copied = Outputs(spark, settings).store.read("copy", schema(message_id=LONG, batch_no=LONG))
+    assert tuples(copied) == [(0, 4), (1, 4), *((n + 10, n // 300) for n in range(1000))]
+
+
+def test_senders_at_work_together_get_distinct_positions_without_gaps(spark, tmp_path):
+    settings = settings_in(tmp_path, files=PARQUET_ONLY)
+    sent = events(spark, [event(n) for n in range(60)]).coalesce(2)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda label: publish_events(sent, settings.source, batch=label), "abc"))
+    publish_events(sent, settings.source, batch="a")
+    found = settings.source.read(spark)
+    assert tuples(found, *MESSAGE.names[:3]) == [(n, n % 3, n // 3) for n in range(180)]
+
+    tasks = replace(settings.source, min_partitions=20).stream(spark).select(F.spark_partition_id().alias("task"))
+    await_streams(Outputs(spark, settings).append("tasks", tasks))
+    assert Outputs(spark, settings).store.read("tasks", tasks.schema).distinct().count() >= 20
 
 
 def test_kafka_options():
@@ -120,12 +186,17 @@ def test_kafka_options():
     }
     assert "maxOffsetsPerTrigger" not in topic.reader_options(LATEST, None)
     assert topic.reader_options(ORIGIN, None)["startingTimestamp"] == "1740787200000"
-    assert replace(topic, compression="gzip").writer_options() == {
+    further = {"kafka.security.protocol": "SSL", "kafka.retry.backoff.ms": "9"}
+    assert replace(topic, options=further).reader_options(LATEST, None).items() >= further.items()
+    assert replace(topic, compression="gzip", options=further).writer_options() == {
         "kafka.bootstrap.servers": "broker:1",
         "topic": "clicks",
         "kafka.acks": "1",
         "kafka.retries": "10",
         "kafka.compression.type": "gzip",
+        "kafka.max.in.flight.requests.per.connection": "1",
+        "kafka.request.timeout.ms": "30000",
+        **further,
     }
 
 

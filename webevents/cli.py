@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
@@ -20,7 +21,7 @@ from webevents.sinks.files import FORMATS, PARQUET_ONLY
 from webevents.sinks.publish import publish_events
 from webevents.sinks.results import ResultStore
 from webevents.sources.csv_exports import import_exports, read_export_lines
-from webevents.sources.generator import DEFAULT_RATE, DEFAULT_SEED
+from webevents.sources.generator import DEFAULT_RATE
 from webevents.sources.topics import EARLIEST, LATEST, KafkaTopic, MessageFolder, StartPosition, Topic
 from webevents.streaming.app import run_streams
 from webevents.streaming.producer import produce_events
@@ -52,7 +53,8 @@ def build_parser() -> argparse.ArgumentParser:
     _add_topic_options(produce)
     _option(produce, "--rate", "events per second", "MSGS_PER_SEC", type=int, default=DEFAULT_RATE)
     _option(produce, "--count", "stop after this many events", type=int)
-    _option(produce, "--seed", "seed of the draws", type=int, default=DEFAULT_SEED)
+    _option(produce, "--seed", "seed of the draws; by default each producer has its own", type=int)
+    _option(produce, "--checkpoint", "folder that lets a restart carry on where the producer stopped")
 
     publish = command("publish", _publish)
     _add_topic_options(publish)
@@ -86,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def stream_settings(arguments: argparse.Namespace) -> StreamSettings:
     """The defaults or the production settings, overridden by the options that were given."""
-    settings = StreamSettings(_topic(arguments), arguments.output_root)
+    settings = StreamSettings(_topic(arguments), arguments.output_root, outputs=arguments.outputs or OUTPUTS)
     if arguments.production:
         settings = settings.for_production()
     settings = replace(_overridden(settings, arguments), files=_overridden(settings.files, arguments))
@@ -101,7 +103,8 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _produce(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish synthetic events at a steady rate."""
     load = {"rate": arguments.rate, "count": arguments.count, "seed": arguments.seed}
-    produce_events(spark, _topic(arguments), work_folder(spark, "producer"), wall_clock=True, **load)
+    checkpoint = arguments.checkpoint or work_folder(spark, "producer")
+    produce_events(spark, _topic(arguments), checkpoint, wall_clock=True, **load)
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -171,7 +174,6 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
         "--taps": "print some messages and events of every batch",
         "--parse-once": "compute the results from the archive instead of the topic",
         "--state-on-disk": "keep state in RocksDB instead of in memory",
-        "--strict-session-lateness": "drop a late event even when timely ones of its session come with it",
     }.items():
         _option(parser, flag, purpose, action="store_true", default=None)
 
@@ -180,11 +182,12 @@ def _add_topic_options(parser: argparse.ArgumentParser) -> None:
     _option(parser, "--folder", "use this folder of message files instead of Kafka")
     _option(parser, "--brokers", "Kafka brokers", "KAFKA_BOOTSTRAP_SERVERS")
     _option(parser, "--topic", "Kafka topic", "KAFKA_TOPIC", dest="name")
-    _option(parser, "--min-partitions", "fewest tasks that read from Kafka", type=int)
+    _option(parser, "--min-partitions", "fewest tasks that take the messages of a batch", type=int)
     _option(parser, "--fail-on-lost-offsets", "stop when offsets have expired", action="store_true", default=None)
     _option(parser, "--acknowledgement", "brokers that confirm a send: 0, 1 or all", "MSG_ACKS")
     _option(parser, "--retries", "further attempts of a failed send", type=int)
     _option(parser, "--compression", "codec of sent messages", "MSG_COMPRESSION")
+    _option(parser, "--kafka-options", "further options of the connector, as JSON", dest="options", type=json.loads)
 
 
 def _option(parser: argparse.ArgumentParser, flag: str, purpose: str, variable: str | None = None, **details) -> None:

@@ -37,15 +37,15 @@ def geo_metrics(events: DataFrame, window: str = GEO_WINDOW) -> DataFrame:
     return tumbling_windows(events, "event_ts", window, ["country", "browser"], [event_count().alias("events")])
 
 
-def user_sessions(events: DataFrame, gap: str = SESSION_GAP, strict_lateness: bool = False) -> DataFrame:
+def user_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Events, distinct pages and revenue per visit of an identified user.
 
-    Pages are counted exactly on a table and estimated on a stream. For ``strict_lateness`` see ``session_windows``.
+    Pages are counted exactly on a table and estimated on a stream.
     """
     pages = distinct_count("page", exact=not events.isStreaming).alias("distinct_pages")
     if events.isStreaming:
         measures = [event_count().alias("events_in_session"), pages, revenue_sum().alias("session_revenue")]
-        return session_windows(identified_events(events), "event_ts", gap, ["user_id"], measures, strict_lateness)
+        return session_windows(identified_events(events), "event_ts", gap, ["user_id"], measures)
     totals = F.max("session_end").alias("session_end"), pages, *sums("events_in_session", "session_revenue")
     return session_pages(events, gap).groupBy("user_id", "session_start").agg(*totals).select(*SESSIONS.names)
 

@@ -24,12 +24,25 @@ USER_SLICE = ["user_id", SLICE]
 USER_SESSION = ["user_id", "start_us"]
 
 
-def time_sliced(rows: DataFrame, time_column: str, gap: str) -> DataFrame:
-    """Add ``time_us`` and its ``slice``. Rows without a time are left out."""
+def slice_width(gap: str) -> int:
     if micros(gap) <= 0:
         raise ValueError("the session gap must be longer than zero")
+    return min(micros(gap), WIDEST_SLICE)
+
+
+def time_sliced(rows: DataFrame, time_column: str, gap: str) -> DataFrame:
+    """Add ``time_us`` and its ``slice``. Rows without a time are left out."""
     timed = rows.where(F.col(time_column).isNotNull()).withColumn("time_us", F.unix_micros(time_column))
-    return sliced(timed, "time_us", min(micros(gap), WIDEST_SLICE))
+    return sliced(timed, "time_us", slice_width(gap))
+
+
+def shared_by_slice(totals: DataFrame) -> DataFrame:
+    """An aggregate by slice, in a form that several parts of one query read from a single scan and shuffle.
+
+    Spark reuses a shuffle only if all its readers ask for the same rows and columns. These filters remove nothing, but
+    they keep the optimizer from pruning each reader's columns, and from adding a join's null check for one alone.
+    """
+    return totals.where(F.isnotnull(SLICE)).dropna("all")
 
 
 def user_events(events: DataFrame, gap: str) -> DataFrame:
@@ -59,11 +72,6 @@ def session_slices(rows: DataFrame, gap: str, *summaries: Column, key: str = "us
     return slice_spans(rows, *summaries, key=key).withColumn("start_us", session_start(gap, key))
 
 
-def with_session(rows: DataFrame, slices: DataFrame, key: str = "user_id") -> DataFrame:
-    """Add ``session_start`` from ``session_slices`` to rows that have a slice and a key, which must not be null."""
-    return rows.join(slices.select(key, SLICE, F.timestamp_micros("start_us").alias("session_start")), [key, SLICE])
-
-
 def slice_pages(rows: DataFrame, gap: str) -> DataFrame:
     """Totals of ``user_events`` per user, slice and page, with ``first_ts`` and the ``session_end`` they imply."""
     return rows.groupBy(*USER_SLICE, "page").agg(
@@ -76,8 +84,11 @@ def slice_pages(rows: DataFrame, gap: str) -> DataFrame:
 
 def session_pages(events: DataFrame, gap: str) -> DataFrame:
     """``slice_pages`` with their ``session_start``. Repeated events are added up before the join, so none floods it."""
-    rows = user_events(events, gap)
-    return with_session(slice_pages(rows, gap), session_slices(rows, gap))
+    pages = shared_by_slice(slice_pages(user_events(events, gap), gap))
+    first, last = F.unix_micros(F.min("first_ts")), F.unix_micros(F.max("session_end")) - micros(gap)
+    spans = pages.groupBy(*USER_SLICE).agg(first.alias("first_us"), last.alias("last_us"))
+    starts = spans.select(*USER_SLICE, F.timestamp_micros(session_start(gap)).alias("session_start"))
+    return pages.join(starts, USER_SLICE)
 
 
 def merged_start(keys: Sequence[str], start: str = "session_start") -> Column:

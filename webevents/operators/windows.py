@@ -4,13 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from webevents.functions.times import micros
+from webevents.folders import shared_folder, unique_label
+from webevents.functions.times import floor_to, micros, shift_time
 from webevents.operators.ordering import SLICE
-from webevents.operators.sessions import session_slices, time_sliced, with_session
+from webevents.operators.sessions import session_slices, slice_width, time_sliced
 
 WATERMARK_DELAY = "10 seconds"
-SESSION_WORK_COLUMNS = {SLICE, "span", "time_us", "row_key", "session_key", "session_start"}
+
+# Work columns of streams. Their names are part of the state's schema, so they cannot be drawn anew for each start.
+SPAN, SALT = "__webevents_span", "__webevents_salt"
 
 
 def watermark_events(events: DataFrame, delay: str) -> DataFrame:
@@ -29,54 +33,50 @@ def sliding_windows(
     rows: DataFrame, time_column: str, size: str, step: str, keys: Sequence[str], measures: Sequence[Column]
 ) -> DataFrame:
     """Like ``tumbling_windows``, but a window starts every ``step``, so that a row may count in several."""
-    return _aggregate_spans(rows, F.window(time_column, size, step).alias("span"), "window", keys, measures)
+    return _aggregate_spans(rows, F.window(time_column, size, step).alias(SPAN), "window", keys, measures)
 
 
 def session_windows(
-    rows: DataFrame,
-    time_column: str,
-    gap: str,
-    keys: Sequence[str],
-    measures: Sequence[Column],
-    strict_lateness: bool = False,
+    rows: DataFrame, time_column: str, gap: str, keys: Sequence[str], measures: Sequence[Column]
 ) -> DataFrame:
     """Aggregate each run of a key's rows that follow one another within ``gap``, the gap itself included.
 
     ``session_start`` is the first time and ``session_end`` the last time plus the gap. Null is a key like any other;
-    rows without a time are left out.
-
-    The library's streams merge rows into session pieces inside each task, so that a busy key is not shuffled to one
-    place. A late row then survives if its piece holds a timely one. ``strict_lateness`` drops late rows before that,
-    which makes the result independent of the partitioning but keeps a small entry per row for the length of the gap.
+    rows without a time are left out. On a stream a row is late, and dropped, if the watermark has reached its own time
+    plus the gap, whatever other rows come with it.
     """
-    if taken := SESSION_WORK_COLUMNS.intersection(rows.columns):
-        raise ValueError(f"rename the columns {sorted(taken)}, which sessions use for their own work")
     if rows.isStreaming:
-        spans = rows.withColumn("span", F.session_window(time_column, gap))
-        if strict_lateness:
-            spans = _without_late_spans(spans, time_column)
-        found = _aggregate_spans(spans, F.col("span"), "session", keys, measures)
+        spans = _without_late_spans(rows.withColumn(SPAN, F.session_window(time_column, gap)), time_column)
+        found = _aggregate_spans(spans, F.col(SPAN), "session", keys, measures)
         return found.select(*keys, *found.drop(*keys).columns)
-    keyed = time_sliced(rows, time_column, gap).withColumn("session_key", F.struct(*keys))
+    key, part, start = (f"{name}_{unique_label()}" for name in ("key", "slice", "start"))
+    timed = time_sliced(rows.select(F.struct(*keys), time_column).toDF("key", "time"), "time", gap)
+    starts = session_slices(timed, gap, key="key").select("key", SLICE, F.timestamp_micros("start_us"))
     return (
-        with_session(keyed, session_slices(keyed, gap, key="session_key"), "session_key")
-        .groupBy(*keys, "session_start")
-        .agg(F.timestamp_micros(F.max("time_us") + micros(gap)).alias("session_end"), *measures)
+        rows.withColumns({key: F.struct(*keys), part: floor_to(F.unix_micros(time_column), slice_width(gap))})
+        .join(starts.toDF(key, part, start), [key, part])
+        .groupBy(*keys, F.col(start).alias("session_start"))
+        .agg(shift_time(F.max(time_column), micros(gap)).alias("session_end"), *measures)
     )
 
 
 def _without_late_spans(spans: DataFrame, time_column: str) -> DataFrame:
-    """Only a stateful operator can see the watermark. One on a unique key removes nothing but the late rows.
+    """Drop the late rows, so that tasks may then merge a busy key's rows into session pieces before they shuffle them.
 
-    A lost task draws the same keys again as long as its rows come in the same order, so no shuffle may precede this.
+    Only a stateful operator sees the watermark. An outer join drops late rows like any other, but stores no row that
+    can never match and passes it on at once. So this joins with an empty stream, on a condition that no span meets.
     """
-    only_span_watermarked = spans.withMetadata(time_column, {})
-    return only_span_watermarked.withColumn("row_key", F.uuid()).dropDuplicates(["span", "row_key"])
+    spark = spans.sparkSession
+    salted = spans.withMetadata(time_column, {}).withColumn(SALT, F.spark_partition_id())
+    columns = StructType().add("span", spans.schema[SPAN].dataType).add("salt", "integer")
+    empty = spark.readStream.schema(columns).parquet(f"{shared_folder(spark)}/no-files/*")
+    never = (salted[SPAN] == empty.span) & (salted[SALT] == empty.salt) & (salted[SPAN]["end"] < salted[SPAN]["start"])
+    return salted.join(empty, never, "left").drop(empty.span, empty.salt)
 
 
 def _aggregate_spans(
     rows: DataFrame, span: Column, prefix: str, keys: Sequence[str], measures: Sequence[Column]
 ) -> DataFrame:
     grouped = rows.groupBy(span, *keys).agg(*measures)
-    bounds = [F.col(f"span.{bound}").alias(f"{prefix}_{bound}") for bound in ("start", "end")]
-    return grouped.select(*bounds, "*").drop("span")
+    bounds = [F.col(SPAN)[bound].alias(f"{prefix}_{bound}") for bound in ("start", "end")]
+    return grouped.select(*bounds, "*").drop(SPAN)

@@ -19,7 +19,7 @@ from webevents.sources.topics import MessageFolder
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox to a message folder and return each message's text, number of keys and decoded values."""
     topic = MessageFolder(work_folder(spark, "topic"))
-    publish.publish_events(read_table(spark, data_dir, "outbox_events", spread=True), topic)
+    publish.publish_events(read_table(spark, data_dir, "outbox_events"), topic)
     return parse_events(topic.read(spark)).select(
         payload_text().alias("payload_text"),
         F.array_size(F.json_object_keys(payload_text())).alias("key_count"),
@@ -31,7 +31,7 @@ def write_sized_files(spark: SparkSession, data_dir: str, writers: int | None =
     """Copy the archive with a limited number of writers, by default one per core, and describe the files in one row."""
     layout = FileLayout(writers=writers or spark.sparkContext.defaultParallelism)
     path = work_folder(spark, "sized-files")
-    write_files(read_table(spark, data_dir, "event_archive", spread=True), path, PARQUET, layout)
+    write_files(read_table(spark, data_dir, "event_archive"), path, PARQUET, layout)
     files = with_file_details(read_files(spark, path, PARQUET, EVENT)).groupBy("file").agg(*traffic_totals("rows"))
     return files.select(
         total("rows").alias("row_count"),
@@ -65,7 +65,7 @@ def write_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_compressed_csv(spark: SparkSession, data_dir: str, compression: str = "gzip") -> DataFrame:
     """Export the archive as compressed CSV and return it read back, which loses nothing."""
     path = work_folder(spark, "csv-export")
-    events = read_table(spark, data_dir, "event_archive", spread=True)
+    events = read_table(spark, data_dir, "event_archive")
     write_files(events, path, CSV, FileLayout(csv_compression=compression))
     return read_files(spark, path, CSV, EVENT)
 

@@ -9,11 +9,11 @@ from webevents.sources.tables import read_messages, read_table
 
 def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable synthetic load with as many events as the recorded topic has messages."""
-    return generator.generate_events(spark, read_messages(spark, data_dir, spread=False).count())
+    return generator.generate_events(spark, read_messages(spark, data_dir).count())
 
 
 def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the exported CSV lines and return the typed table together with the quarantined lines."""
-    lines = read_table(spark, data_dir, "export_lines", spread=True)
+    lines = read_table(spark, data_dir, "export_lines")
     imported, quarantined = csv_exports.import_exports(lines, work_folder(spark, "imported-exports"))
     return imported.unionByName(quarantined, allowMissingColumns=True)

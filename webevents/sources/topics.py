@@ -1,15 +1,19 @@
 """Message topics. A Kafka topic and a folder of message files offer the same two calls, ``stream`` and ``send``."""
 
 import posixpath
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from webevents.folders import Folders, unique_label
+from webevents.functions.times import floor_div
 from webevents.schemas import MESSAGE
+from webevents.sinks.versions import Versions
+from webevents.sources.capped import capped_stream
 
 EARLIEST, LATEST = "earliest", "latest"
 
@@ -19,10 +23,16 @@ StartPosition = str | datetime
 # A message id from Kafka holds the offset in its low bits and the partition above them.
 OFFSET_BITS = 47
 
+# A file sent to a folder is named after the number of its first message. Messages go to the partitions in turn.
+SENT_FILE, NUMBER_DIGITS, FOLDER_PARTITIONS = "messages-", 19, 3
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. The session needs Spark's Kafka connector, ``spark-sql-kafka-0-10``."""
+    """A topic on a broker. The session needs Spark's Kafka connector, ``spark-sql-kafka-0-10``.
+
+    ``options`` go to the connector unchanged and override all others, such as ``{"kafka.security.protocol": "SSL"}``.
+    """
 
     brokers: str = "kafka:9092"
     name: str = "events"
@@ -31,6 +41,7 @@ class KafkaTopic:
     acknowledgement: str = "1"
     retries: int = 10
     compression: str = "none"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def reader_options(self, start: StartPosition, batch_cap: int | None) -> dict[str, str]:
         options = {
@@ -46,7 +57,7 @@ class KafkaTopic:
             options["startingOffsets"] = start
         if batch_cap:
             options["maxOffsetsPerTrigger"] = str(batch_cap)
-        return options
+        return {**options, **self.options}
 
     def writer_options(self) -> dict[str, str]:
         return {
@@ -55,6 +66,11 @@ class KafkaTopic:
             "kafka.acks": self.acknowledgement,
             "kafka.retries": str(self.retries),
             "kafka.compression.type": self.compression,
+            # With one request in flight, a retry cannot overtake a later send.
+            "kafka.max.in.flight.requests.per.connection": "1",
+            "kafka.retry.backoff.ms": "500",
+            "kafka.request.timeout.ms": "30000",
+            **self.options,
         }
 
     def stream(self, spark: SparkSession, start: StartPosition = EARLIEST, batch_cap: int | None = None) -> DataFrame:
@@ -70,43 +86,84 @@ class KafkaTopic:
 class MessageFolder:
     """Parquet files of messages that stand in for a topic, such as a recording of one.
 
-    A batch takes whole files, so a cap on messages is applied as one on bytes, at ``stored_message_bytes`` each.
-    ``spread_over`` shuffles each batch to that many tasks, which pays only when the files are too small to be split.
+    Row groups cannot be split, so ``min_partitions`` shuffles each batch to that many tasks, or to one for each core
+    if that is more. Leave it unset unless the files are too few to occupy the cluster.
     """
 
     path: str
     compression: str = "snappy"
-    stored_message_bytes: int = 64
-    spread_over: int | None = None
+    min_partitions: int | None = None
 
     def stream(self, spark: SparkSession, start: StartPosition = EARLIEST, batch_cap: int | None = None) -> DataFrame:
-        """The messages as a stream, in the order in which their files were written."""
-        limits = {"maxBytesPerTrigger": batch_cap * self.stored_message_bytes} if batch_cap else {}
-        messages = stream_parquet(spark, self.path, MESSAGE, **limits)
+        """The messages as a stream, at most ``batch_cap`` in a batch.
+
+        A checkpoint may change its cap, but one that began with a cap must keep one, and the other way round.
+        """
+        tasks = max(self.min_partitions or 1, spark.sparkContext.defaultParallelism)
+        if batch_cap:
+            stored, source = capped_stream(spark, self.path, batch_cap, tasks), F.struct("file_name", "row_index")
+        else:
+            stored, source = stream_parquet(spark, self.path, MESSAGE), F.col("_metadata")
+        messages = _positioned(stored, source).select(*MESSAGE.names)
         if start != EARLIEST:
             messages = messages.where(F.col("kafka_timestamp") >= (datetime.now(UTC) if start == LATEST else start))
-        return messages.repartition(self.spread_over) if self.spread_over else messages
+        return messages.repartition(tasks) if self.min_partitions else messages
 
     def size(self, spark: SparkSession) -> int:
         """The bytes that the messages take."""
         return Folders(spark, self.path).size(self.path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages as a table."""
-        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+    def read(self, spark: SparkSession, schema: StructType = MESSAGE) -> DataFrame:
+        """All messages as a table. A wider ``schema`` also gives further columns that were sent with them."""
+        return _positioned(spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True), F.col("_metadata"))
 
     def send(self, messages: DataFrame, batch: str | None = None) -> None:
-        """Add all of ``messages`` or, on an error, none. Sending a ``batch`` label again adds nothing."""
-        folders = Folders(messages.sparkSession, self.path)
-        known = [name for name in MESSAGE.names if name in messages.columns]
-        with folders.staging(self.path) as staged:
-            messages.select(*known).write.parquet(f"{staged}/messages", compression=self.compression)
-            folders.publish(f"{staged}/messages", f"{self.path}/batch-{batch or unique_label()}")
+        """Add all of ``messages`` or, on an error, none. Sending a ``batch`` label again adds nothing.
+
+        Messages that bring no position get the next ones of the topic. Several senders may be at work at once.
+        """
+        spark, label = messages.sparkSession, batch or unique_label()
+        sends, folders = Versions(spark, self.path), Folders(spark, self.path)
+        if sends.has(label):
+            return
+        with sends.draft(label) as draft:
+            messages.write.parquet(f"{draft}/new", compression=self.compression)
+            files = spark.read.schema(messages.schema).parquet(f"{draft}/new").groupBy("_metadata.file_name")
+            sizes = {f"new/{name}": rows for name, rows in sorted(files.count().collect())}
+            while True:
+                number = sends.count()
+                ends = folders.names(f"{sends.path(number - 1)}/_end") if number else ["0"]
+                sizes, end = _number_files(folders, draft, sizes, first=max(map(int, ends)))
+                folders.make(f"{draft}/_end/{end}")
+                if sends.claim(number, draft, label):
+                    return
 
 
 Topic = KafkaTopic | MessageFolder
 
 
+def _number_files(folders: Folders, folder: str, sizes: dict[str, int], first: int) -> tuple[dict[str, int], int]:
+    """Rename files of these ``sizes`` so that their messages count on from ``first``; return them and their end."""
+    renamed = {}
+    for name, size in sizes.items():
+        numbered = f"{SENT_FILE}{first:0{NUMBER_DIGITS}d}-{unique_label()[:8]}.parquet"
+        folders.publish(f"{folder}/{name}", f"{folder}/{numbered}")
+        renamed[numbered], first = size, first + size
+    return renamed, first
+
+
+def _positioned(messages: DataFrame, source: Column) -> DataFrame:
+    """Fill in the positions of sent messages from the ``file_name`` and ``row_index`` of their ``source``."""
+    first = F.substring(source["file_name"], len(SENT_FILE) + 1, NUMBER_DIGITS).try_cast("long")
+    number = F.when(source["file_name"].startswith(SENT_FILE), first + source["row_index"])
+    positions = {
+        "message_id": number,
+        "topic_partition": number % FOLDER_PARTITIONS,
+        "topic_offset": floor_div(number, FOLDER_PARTITIONS),
+    }
+    return messages.withColumns({name: F.coalesce(name, value) for name, value in positions.items()})
+
+
 def kafka_messages(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows in the library's message schema."""
     partition = F.col("partition").cast("long")

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from webevents.operators.windows import watermark_events
 from webevents.schemas import EVENT
 from webevents.sinks.files import PARQUET
 from webevents.sinks.results import ResultStore
-from webevents.sources.topics import EARLIEST, LATEST, MessageFolder, StartPosition
+from webevents.sources.topics import EARLIEST, LATEST, StartPosition
 from webevents.streaming.outputs import Outputs, await_streams
 from webevents.streaming.settings import ARCHIVE, StreamSettings
 
@@ -55,15 +54,13 @@ def result_stream(events: DataFrame, name: str, settings: StreamSettings) -> Dat
     else:
         # Anonymous events belong to no session, so they must not close one either.
         identified = watermark_events(ingest.identified_events(events), delay)
-        rows = metrics.user_sessions(identified, settings.session_gap, settings.strict_session_lateness)
+        rows = metrics.user_sessions(identified, settings.session_gap)
     return rows.withColumn("dt", utc_date(metrics.RESULTS[name].start)) if settings.by_date else rows
 
 
 def _start_each(spark: SparkSession, settings: StreamSettings) -> Iterator[StreamingQuery]:
-    outputs, source = Outputs(spark, settings), settings.source
-    if settings.strict_session_lateness and isinstance(source, MessageFolder):
-        source = replace(source, spread_over=None)
-    messages = source.stream(spark, _pinned_start(spark, settings), settings.batch_cap)
+    outputs = Outputs(spark, settings)
+    messages = settings.source.stream(spark, _pinned_start(spark, settings), settings.batch_cap)
     events = ingest.normalize_events(messages).select(*EVENT.names)
     if settings.taps:
         yield outputs.tap("raw_tap", ingest.decode_messages(messages), RAW_TAP_ROWS)

@@ -1,6 +1,5 @@
 """Bounded runs of streaming jobs over a recorded topic."""
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -13,19 +12,13 @@ from webevents.operators.metrics import RESULTS
 from webevents.sinks.files import PARQUET_ONLY, no_rows
 from webevents.sinks.results import ResultStore
 from webevents.sinks.versions import KeyedTable
-from webevents.sources.tables import spread_width, table_path
+from webevents.sources.tables import table_path
 from webevents.sources.topics import MessageFolder
 from webevents.streaming.app import run_streams, start_streams
 from webevents.streaming.outputs import BatchStep, Outputs, await_streams
 from webevents.streaming.replay import by_record_hour, by_record_time, replay
 from webevents.streaming.settings import StreamSettings
 
-# Every state partition writes files in every batch, so a small backlog is better off with few of them.
-BACKLOG_BYTES_PER_STATE_PARTITION = 1 << 20
-
-# State takes many times the room of compressed messages, so beyond this much per partition it goes to disk.
-MOST_BACKLOG_BYTES_IN_MEMORY = 32 << 20
-
 
 def backlog_settings(spark: SparkSession, data_dir: str, **changes) -> StreamSettings:
     """``folder_settings`` for the recorded topic in a folder of tables."""
@@ -33,12 +26,13 @@ def backlog_settings(spark: SparkSession, data_dir: str, **changes) -> StreamSet
 
 
 def folder_settings(spark: SparkSession, path: str, **changes) -> StreamSettings:
-    """Default settings for one bounded run over the files at ``path`` into a fresh work folder, with ``changes``."""
-    source = MessageFolder(path, spread_over=spread_width(spark, path))
-    size, most_partitions = source.size(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(1, min(math.ceil(size / BACKLOG_BYTES_PER_STATE_PARTITION), most_partitions))
-    state = {"state_partitions": partitions, "state_on_disk": size / partitions > MOST_BACKLOG_BYTES_IN_MEMORY}
-    return replace(StreamSettings(source, work_folder(spark, "streams"), **state).bounded(), **changes)
+    """Default settings for one bounded run over the files at ``path`` into a fresh work folder, with ``changes``.
+
+    Every state partition writes files in every batch, so there is just one for each core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = StreamSettings(MessageFolder(path), work_folder(spark, "streams"), state_partitions=cores)
+    return replace(settings.bounded(), **changes)
 
 
 def run_result(spark: SparkSession, settings: StreamSettings, name: str) -> DataFrame:

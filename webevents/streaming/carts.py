@@ -2,11 +2,12 @@
 
 A stream-stream join would pair every cart of a busy user with every one of their purchases. Here carts wait in state
 instead and are settled by an as-of lookup. A group holds the carts of one shard of users and one short period, which
-spreads a busy user over time and gives pandas many quiet users at once.
+spreads a busy user over time and spares quiet users a call each. Only carts and purchases leave the JVM.
 
-The pandas functions are closures, which Spark ships by value, so executors need not have this package installed.
+The state function is a closure, which Spark ships by value, so executors need not have this package installed.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -19,91 +20,74 @@ from webevents.functions.times import MILLISECOND, floor_to, micros
 from webevents.operators.windows import WATERMARK_DELAY, watermark_events
 from webevents.schemas import ADD_TO_CART, PURCHASE
 
-HELD_COLUMNS = ["user_id", "time_us", "is_purchase"]
-HELD_SCHEMA = "user_id array<string>, time_us array<long>, is_purchase array<boolean>"
-SETTLED_SCHEMA = "user_id string, time_us long, waited_us double"
+HELD_SCHEMA = "cart_users array<string>, cart_times array<long>, buyers array<string>, purchase_times array<long>"
+SETTLED_SCHEMA = "user_id string, cart_us long, purchase_us long"
 
 
 def cart_outcomes(
     events: DataFrame,
-    shards: int,
     patience: str = "30 minutes",
     delay: str = WATERMARK_DELAY,
-    period: str = "10 minutes",
+    shards: int = 128,
+    period: str = "5 minutes",
 ) -> DataFrame:
     """One row per distinct cart addition, emitted once the watermark has passed its time plus ``patience``.
 
     ``purchase_ts`` is the user's earliest purchase in that span, both ends included; without one the cart is
-    ``abandoned``. ``shards`` and ``period`` size the groups and must not change while a checkpoint is in use.
+    ``abandoned``. More ``shards`` keep state rows small under more traffic, and a shorter ``period`` does so under a
+    busier user. Neither may change while a checkpoint is in use.
     """
     patience_us, period_us = micros(patience), micros(period)
-    steps = events.select(
-        F.when(has_type(ADD_TO_CART) | has_type(PURCHASE), F.col("user_id")).alias("user_id"),
-        F.unix_micros("event_ts").alias("time_us"),
-        has_type(PURCHASE).alias("is_purchase"),
-    )
-    steps = steps.mapInPandas(_thinner(), steps.schema).withColumn("event_ts", F.timestamp_micros("time_us"))
-    time = F.unix_micros("event_ts")
-    earliest_cart = F.when(F.col("is_purchase"), time - patience_us).otherwise(time)
+    time, is_purchase = F.unix_micros("event_ts"), has_type(PURCHASE)
+    earliest_cart = F.when(is_purchase, time - patience_us).otherwise(time)
     periods = F.sequence(floor_to(earliest_cart, period_us), floor_to(time, period_us), F.lit(period_us))
-    # Rows without a user vanish in explode(). A filter would be applied before they have advanced the watermark.
-    routed = watermark_events(steps, delay).select(
-        "*",
+    matters = F.isnotnull("user_id") & (has_type(ADD_TO_CART) | is_purchase)
+    # All other events vanish in explode(). A filter would be applied before they have advanced the watermark.
+    routed = watermark_events(events, delay).select(
+        "user_id",
+        "event_ts",
+        time.alias("time_us"),
+        is_purchase.alias("is_purchase"),
         F.pmod(F.xxhash64("user_id"), F.lit(shards)).alias("shard"),
-        F.explode(F.when(F.isnotnull("user_id"), periods)).alias("period_start"),
+        F.explode(F.when(matters, periods)).alias("period_start"),
     )
     settled = routed.groupBy("shard", "period_start").applyInPandasWithState(
         _settler(patience_us, period_us), SETTLED_SCHEMA, HELD_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     return settled.select(
         "user_id",
-        F.timestamp_micros("time_us").alias("cart_ts"),
-        F.timestamp_micros(F.col("time_us") + F.col("waited_us").cast("long")).alias("purchase_ts"),
-        F.isnull("waited_us").alias("abandoned"),
+        F.timestamp_micros("cart_us").alias("cart_ts"),
+        F.timestamp_micros("purchase_us").alias("purchase_ts"),
+        F.isnull("purchase_us").alias("abandoned"),
     )
 
 
-def _thinner() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def thin(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Drop copies before the shuffle. Of the rows without a user, the watermark needs only the latest."""
-        for chunk in chunks:
-            yield chunk[chunk["user_id"].notna() | (chunk["time_us"] == chunk["time_us"].max())].drop_duplicates()
-
-    return thin
-
-
 def _settler(patience_us: int, period_us: int) -> Callable[..., Iterator[pd.DataFrame]]:
-    def settle(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        period_end = int(key[1]) + period_us
-        watermark_us = state.getCurrentWatermarkMs() * MILLISECOND
-        chunks = [chunk[HELD_COLUMNS].drop_duplicates() for chunk in arrivals if len(chunk)]
-        if state.exists:
-            chunks.append(pd.DataFrame(dict(zip(HELD_COLUMNS, state.get))))
-        held = pd.concat(chunks).sort_values("time_us", ignore_index=True)
-        # Repeats add nothing, and of a user's purchases after the period only the earliest can settle a cart.
-        held = held[~held.assign(time_us=held["time_us"].clip(upper=period_end)).duplicated()]
+    def first_purchase(purchases: list[tuple[str, int]], user: str, time: int) -> int | None:
+        found = bisect_left(purchases, (user, time))
+        in_time = found < len(purchases) and purchases[found] <= (user, time + patience_us)
+        return purchases[found][1] if in_time else None
 
-        due = ~held["is_purchase"] & (held["time_us"] + patience_us < watermark_us)
-        if due.any():
-            purchases = held.loc[held["is_purchase"], ["user_id", "time_us"]]
-            # A missing match turns the column into floats, which are exact only for small numbers such as offsets.
-            matched = pd.merge_asof(
-                held.loc[due, ["user_id", "time_us"]],
-                purchases.assign(waited_us=purchases["time_us"] - period_end),
-                on="time_us",
-                by="user_id",
-                direction="forward",
-                tolerance=patience_us,
-            )
-            yield matched.assign(waited_us=matched["waited_us"] + (period_end - matched["time_us"]))
-            held = held[~due]
-
-        waiting = held.loc[~held["is_purchase"], "time_us"]
-        wake_us = (int(waiting.iloc[0]) if len(waiting) else period_end) + patience_us
-        if held.empty or wake_us < watermark_us:
+    def settle(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        period_end, watermark_us = int(key[1]) + period_us, state.getCurrentWatermarkMs() * MILLISECOND
+        held = state.get if state.exists else [()] * 4
+        carts, purchases = set(zip(*held[:2])), set(zip(*held[2:]))
+        for chunk in arrivals:
+            for user, time, bought in zip(chunk["user_id"], chunk["time_us"], chunk["is_purchase"]):
+                (purchases if bought else carts).add((user, time))
+        # Of a user's purchases after the period, only the earliest can settle a cart.
+        earliest = {(user, min(time, period_end)): (user, time) for user, time in sorted(purchases, reverse=True)}
+        purchases = sorted(earliest.values())
+
+        if due := {(user, time) for user, time in carts if time + patience_us < watermark_us}:
+            outcomes = [(*cart, first_purchase(purchases, *cart)) for cart in due]
+            yield pd.DataFrame(outcomes, columns=["user_id", "cart_us", "purchase_us"], dtype=object)
+        waiting = list(carts - due)
+        wake_us = min((time for _, time in waiting), default=period_end) + patience_us
+        if wake_us < watermark_us or not (waiting or purchases):
             state.remove()
         else:
-            state.update(tuple(held[name].tolist() for name in HELD_COLUMNS))
+            state.update(tuple([step[field] for step in steps] for steps in (waiting, purchases) for field in (0, 1)))
             state.setTimeoutTimestamp(wake_us // MILLISECOND)
 
     return settle

@@ -8,6 +8,7 @@ stream and the second on each batch of closed windows; all rows of a window clos
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webevents.folders import materialize_by
 from webevents.functions.measures import event_count, sums, traffic_totals
 from webevents.operators.ingest import guard_clocks, identified_events
 from webevents.operators.ordering import top_per_group
@@ -65,8 +66,8 @@ def user_traffic(events: DataFrame, window: str = "1 minute", delay: str = WATER
 
 
 def known_users(archive: DataFrame) -> DataFrame:
-    """The distinct users of archived events."""
-    return identified_events(archive).select("user_id").distinct()
+    """The distinct users of archived events, stored so that no batch has to shuffle them again."""
+    return materialize_by(identified_events(archive).select("user_id").distinct(), "user_id")
 
 
 def visitor_kinds(closed_traffic: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Starting and supervising streaming writers. Each has its own checkpoint and writes a retried batch only once."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,7 +14,8 @@ from webevents.session import STATE_ON_DISK, configured
 from webevents.sinks.files import PARQUET
 from webevents.sinks.results import ResultStore, date_level
 from webevents.sinks.versions import KeyedTable
-from webevents.streaming.settings import StreamSettings
+from webevents.sources.topics import MessageFolder
+from webevents.streaming.settings import NO_PAUSE, StreamSettings
 
 MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 POLL_SECONDS = 0.05
@@ -66,7 +69,7 @@ class Outputs:
         label = self._batch_labels(name)
 
         def store(changed: DataFrame, batch_id: int) -> None:
-            if table.find(label(batch_id)):
+            if table.has(label(batch_id)):
                 # The table has this batch already, but Spark saves the aggregate's state only if the batch is read.
                 changed.write.format("noop").mode("append").save()
             else:
@@ -102,6 +105,9 @@ class Outputs:
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         interval = self.settings.trigger_interval
+        # Asked for what is available now, Spark would take only one batch from a capped folder.
+        drained = not interval and self.settings.batch_cap and isinstance(self.settings.source, MessageFolder)
+        interval = NO_PAUSE if drained else interval
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         tuning = {MERGE_SESSIONS_BEFORE_SHUFFLE: True}
         if self.settings.state_on_disk:
@@ -109,7 +115,17 @@ class Outputs:
         if self.settings.state_partitions:
             tuning["spark.sql.shuffle.partitions"] = self.settings.state_partitions
         with configured(self.spark, tuning):
-            return writer.start(queryName=f"{name}_{unique_label()[:8]}", checkpointLocation=self._checkpoint(name))
+            query = writer.start(queryName=f"{name}_{unique_label()[:8]}", checkpointLocation=self._checkpoint(name))
+        if drained:
+            Thread(target=_stop_when_idle, args=(query,), daemon=True).start()
+        return query
+
+
+def _stop_when_idle(query: StreamingQuery) -> None:
+    """A failure is left to whoever awaits the query."""
+    with suppress(StreamingQueryException):
+        query.processAllAvailable()
+    query.stop()
 
 
 def batch_labels(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:

@@ -1,5 +1,6 @@
 """A load generator that publishes synthetic events from all executors."""
 
+import secrets
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from webevents.folders import Folders
 from webevents.sinks.publish import publish_events
-from webevents.sources.generator import DEFAULT_RATE, DEFAULT_SEED, generate_stream
+from webevents.sources.generator import DEFAULT_RATE, generate_stream
 from webevents.sources.topics import Topic
 from webevents.streaming.outputs import await_streams, batch_labels
 
@@ -19,28 +20,31 @@ def produce_events(
     rate: int = DEFAULT_RATE,
     tick: str = "1 second",
     count: int | None = None,
-    seed: int = DEFAULT_SEED,
+    seed: int | None = None,
     wall_clock: bool = False,
 ) -> None:
     """Publish ``rate`` events every ``tick`` until ``count`` are out, or for ever.
 
-    A restart with the same checkpoint, rate and count carries on where it stopped. A message folder keeps each event's
-    number as the message id.
+    A restart with the same checkpoint, rate and count carries on where it stopped. Without a ``seed``, each checkpoint
+    draws its own, so several producers send different events. A message folder keeps each event's ``event_no`` and
+    ``tick`` beside the message.
     """
     rate = max(rate, 1)
     load = f"{rate}-per-tick-up-to-{count}"
     if (first_load := Folders(spark, checkpoint).remember(checkpoint, "load", load)) != load:
         raise ValueError(f"{checkpoint} was started with another load, {first_load}; resuming would skip events")
-    events = generate_stream(spark, rate, seed, wall_clock).withColumnRenamed("event_no", "message_id")
+    if seed is None:
+        seed = int(Folders(spark, checkpoint).remember(checkpoint, "seed", str(secrets.randbits(31))))
+    events = generate_stream(spark, rate, seed, wall_clock)
     if count is not None:
-        events = events.where(F.col("message_id") < count)
+        events = events.where(F.col("event_no") < count)
     label, finished = batch_labels(spark, checkpoint), Event()
 
     def send(batch: DataFrame, batch_id: int) -> None:
         if count is not None and batch_id * rate >= count:
             finished.set()
         else:
-            publish_events(batch, topic, batch=label(batch_id))
+            publish_events(batch.withColumn("tick", F.lit(batch_id).cast("long")), topic, batch=label(batch_id))
 
     query = events.writeStream.foreachBatch(send).trigger(processingTime=tick).start(checkpointLocation=checkpoint)
     await_streams(query, until=finished.is_set)

@@ -7,23 +7,21 @@ checkpoint and are not returned.
 
 import math
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from webevents.folders import Folders, materialize, work_folder
+from webevents.folders import Folders, work_folder
 from webevents.operators import ingest
-from webevents.operators.metrics import RESULTS
-from webevents.schemas import EVENT, GEO_METRICS, LONG, PAYLOAD, SESSIONS, schema
+from webevents.schemas import EVENT, GEO_METRICS, LONG, MESSAGE, PAYLOAD, SESSIONS, schema
 from webevents.sinks.files import PARQUET_ONLY
 from webevents.sinks.publish import publish_events
 from webevents.sinks.versions import KeyedTable
+from webevents.sources.generator import DEFAULT_SEED
 from webevents.sources.tables import read_archive, read_messages, read_table, table_path
-from webevents.sources.topics import EARLIEST, MessageFolder, StartPosition, Topic, stream_parquet
-from webevents.streaming import carts, live, replay, reports
-from webevents.streaming.app import PARSED_TAP_ROWS, RAW_TAP_ROWS, run_streams, start_streams
+from webevents.sources.topics import EARLIEST, KafkaTopic, MessageFolder, StartPosition, Topic, stream_parquet
+from webevents.streaming import carts, live, reports
+from webevents.streaming.app import PARSED_TAP_ROWS, RAW_TAP_ROWS, run_streams
 from webevents.streaming.backlog import (
     backlog_settings,
     drain,
@@ -32,6 +30,7 @@ from webevents.streaming.backlog import (
     replay_hourly,
     run_result,
 )
+from webevents.streaming.freshness import measure_freshness
 from webevents.streaming.outputs import Outputs, await_streams
 from webevents.streaming.producer import produce_events
 from webevents.streaming.settings import ARCHIVE, NO_PAUSE, StreamSettings
@@ -75,7 +74,7 @@ def publish_then_aggregate(
 ) -> DataFrame:
     """From sender to report: publish the outbox, consume those messages, and return the exact page metrics."""
     topic = MessageFolder(work_folder(spark, "topic"))
-    publish_events(read_table(spark, data_dir, "outbox_events", spread=True), topic, record_time)
+    publish_events(read_table(spark, data_dir, "outbox_events"), topic, record_time)
     written = run_result(spark, folder_settings(spark, topic.path, source=topic), "page_metrics")
     return written.drop("unique_users", "unique_sessions")
 
@@ -99,26 +98,22 @@ def throttled_ingest(spark: SparkSession, data_dir: str, cap: int | None = None)
     """
     settings = backlog_settings(spark, data_dir, files=PARQUET_ONLY)
     cap = cap or max(StreamSettings.batch_cap, math.ceil(settings.source.read(spark).count() / 8))
-
-    def start(settings: StreamSettings) -> list[StreamingQuery]:
-        return [Outputs(spark, settings).append("messages", settings.source.stream(spark), number_column="batch_no")]
-
-    replay.replay(spark, settings, lambda messages: replay.by_offset(messages, cap), start, close_windows=False)
+    outputs = Outputs(spark, replace(settings, batch_cap=cap))
+    await_streams(outputs.append("messages", settings.source.stream(spark, batch_cap=cap), number_column="batch_no"))
     positions = schema(message_id=LONG, topic_partition=LONG, topic_offset=LONG, batch_no=LONG)
-    return Outputs(spark, settings).store.read("messages", positions)
+    return outputs.store.read("messages", positions)
 
 
 def generate_event_stream(spark: SparkSession, data_dir: str, ticks: int = 4) -> DataFrame:
     """Publish as many synthetic events as the recorded topic has messages, in ``ticks`` batches; read them back."""
-    count = read_messages(spark, data_dir, spread=False).count()
+    count = read_messages(spark, data_dir).count()
     rate = max(math.ceil(count / ticks), 1)
     root = work_folder(spark, "load")
     topic = MessageFolder(f"{root}/topic")
     Folders(spark, root).make(topic.path)
-    produce_events(spark, topic, f"{root}/checkpoint", rate, tick=NO_PAUSE, count=count)
-    tick = F.regexp_extract("_metadata.file_path", r"/batch-(\d+)-\w+/[^/]+$", 1).cast("long")
-    published = ingest.parse_events(topic.read(spark).withColumn("tick", tick))
-    return published.select(F.col("message_id").alias("event_no"), "tick", *PAYLOAD.names)
+    produce_events(spark, topic, f"{root}/checkpoint", rate, tick=NO_PAUSE, count=count, seed=DEFAULT_SEED)
+    published = topic.read(spark, schema(MESSAGE, event_no=LONG, tick=LONG))
+    return ingest.parse_events(published).select("event_no", "tick", *PAYLOAD.names)
 
 
 def subscribe_live_topic(
@@ -129,7 +124,8 @@ def subscribe_live_topic(
     Pass a ``KafkaTopic`` to subscribe to a broker. Without one, the recorded topic stands in for it.
     """
     settings = backlog_settings(spark, data_dir)
-    progress = live.partition_progress((topic or settings.source).stream(spark, start))
+    topic = topic or replace(settings.source, min_partitions=KafkaTopic.min_partitions)
+    progress = live.partition_progress(topic.stream(spark, start))
     table = KeyedTable(spark, f"{settings.output_folder}/partitions", progress.schema, ["topic_partition"])
     await_streams(Outputs(spark, settings).upsert("partitions", progress, table))
     return table.read()
@@ -138,15 +134,10 @@ def subscribe_live_topic(
 def timed_trigger_freshness(spark: SparkSession, data_dir: str, interval: str = "30 seconds") -> DataFrame:
     """Run the results on a real timed trigger and report how long after each window's end its rows were in the files.
 
-    The job is taken to start at the moment when the recording ends, so old windows show the cost of catching up and
-    the newest ones that of the watermark and the trigger. Takes up to one ``interval`` more than the work itself.
+    The recording arrives in parts while the streams run, and a window's clock starts when the arrivals pass its end.
+    Takes two to three times the ``interval``.
     """
-    settings = backlog_settings(spark, data_dir, trigger_interval=interval, outputs=tuple(RESULTS))
-    recording_end = settings.source.read(spark).agg(F.max(F.unix_micros("kafka_timestamp"))).first()[0]
-    clock_offset = timedelta(seconds=datetime.now(UTC).timestamp()) - timedelta(microseconds=recording_end or 0)
-    queries = start_streams(spark, settings)
-    await_streams(*queries, until=lambda: all(map(_ran_without_input, queries)))
-    return reports.result_freshness(Outputs(spark, settings).store, clock_offset)
+    return measure_freshness(spark, backlog_settings(spark, data_dir, trigger_interval=interval))
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,8 +147,7 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions from hourly batches: late events extend or bridge open sessions, but never change written ones."""
-    store = replay_hourly(spark, data_dir, outputs=("sessions",), strict_session_lateness=True)
-    return store.read("sessions", SESSIONS).drop("distinct_pages")
+    return replay_hourly(spark, data_dir, outputs=("sessions",)).read("sessions", SESSIONS).drop("distinct_pages")
 
 
 def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +178,7 @@ def stream_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic per closed minute, split by whether the visitor is anonymous, new, or known from the archive."""
     settings = backlog_settings(spark, data_dir)
-    known = materialize(live.known_users(read_archive(spark, data_dir)))
+    known = live.known_users(read_archive(spark, data_dir))
     traffic = live.user_traffic(_events(spark, settings))
     return drain(settings, "visitor_kinds", traffic, finish=lambda closed: live.visitor_kinds(closed, known))
 
@@ -196,7 +186,7 @@ def stream_new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cart_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart addition whose 30 minutes are over, with the purchase that followed or as abandoned."""
     settings = backlog_settings(spark, data_dir)
-    return drain(settings, "cart_outcomes", carts.cart_outcomes(_events(spark, settings), settings.state_partitions))
+    return drain(settings, "cart_outcomes", carts.cart_outcomes(_events(spark, settings)))
 
 
 def stream_campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +207,3 @@ def _tapped(settings: StreamSettings, name: str, rows: DataFrame, shown: int) ->
     outputs = Outputs(rows.sparkSession, settings)
     await_streams(outputs.tap(name, rows, shown, keep=True))
     return outputs.store.read(name, rows.schema)
-
-
-def _ran_without_input(query: StreamingQuery) -> bool:
-    progress = query.lastProgress
-    return progress is not None and progress.numInputRows == 0

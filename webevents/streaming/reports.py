@@ -1,7 +1,8 @@
 """Reports on what the streaming application has written, measured on its files."""
 
-from datetime import timedelta
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,13 @@ from webevents.sinks.results import ResultStore, dated
 from webevents.streaming.settings import ARCHIVE
 
 
+class Arrival(NamedTuple):
+    """When some messages arrived, and the latest event time that they brought each result. Both in microseconds."""
+
+    time_us: int
+    reach_us: dict[str, int | None]
+
+
 def output_totals(store: ResultStore) -> DataFrame:
     """Rows, events, revenue and the latest time of the archive and of each result in each format."""
     archive = store.read(ARCHIVE, EVENT).agg(*_totals(F.lit(1), "revenue", "event_ts"))
@@ -37,10 +45,11 @@ def daily_output_totals(store: ResultStore) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def result_freshness(store: ResultStore, clock_offset: timedelta = timedelta(0)) -> DataFrame:
-    """Per result and window or session end, how many seconds later its last row was in the files of every format.
+def result_freshness(store: ResultStore, arrivals: Sequence[Arrival]) -> DataFrame:
+    """Per result and window or session end, how long its last row took to be in the files of every format.
 
-    ``clock_offset`` is how far the present is ahead of the topic's own time, which is zero for a live topic.
+    The clock starts at ``passed_at``, when messages at or beyond that end first arrived. Ends that the first of the
+    ``arrivals`` had passed already are ``backlog``: they show the cost of catching up, not of the trigger.
     """
     parts = [
         with_file_details(store.read(name, result.schema, file_format)).select(
@@ -49,14 +58,21 @@ def result_freshness(store: ResultStore, clock_offset: timedelta = timedelta(0))
         for name, result in RESULTS.items()
         for file_format in store.layout.formats
     ]
-    waited = (F.unix_micros(F.max("written_at")) - F.unix_micros("window_end")) / SECOND
+    passing = [
+        F.when((F.col("result_name") == name) & (F.unix_micros("window_end") <= reach), arrival.time_us)
+        for arrival in arrivals
+        for name, reach in arrival.reach_us.items()
+    ]
+    passed = F.coalesce(*passing, F.lit(None).cast("long"))
     return (
         reduce(DataFrame.unionByName, parts)
         .groupBy("result_name", "window_end")
         .agg(
             (event_count() / len(store.layout.formats)).cast("long").alias("row_count"),
+            F.timestamp_micros(passed).alias("passed_at"),
             F.max("written_at").alias("written_at"),
-            (waited - clock_offset.total_seconds()).alias("seconds_to_files"),
+            ((F.unix_micros(F.max("written_at")) - passed) / SECOND).alias("seconds_to_files"),
+            passed.isin([arrival.time_us for arrival in arrivals[:1]]).alias("backlog"),
         )
     )
 

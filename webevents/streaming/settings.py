@@ -39,8 +39,6 @@ class StreamSettings:
         state_partitions: Tasks that hold each result's state, fixed by the first start. None takes the session's
             number of shuffle partitions.
         state_on_disk: Keep state in RocksDB, so that it need not fit in memory. Fixed by the first start.
-        strict_session_lateness: Drop a late event even if timely ones of its session arrive with it. This costs
-            state for every event of the last gap. Fixed by the first start.
     """
 
     source: Topic
@@ -62,7 +60,6 @@ class StreamSettings:
     clock_tolerance: str | None = None
     state_partitions: int | None = None
     state_on_disk: bool = False
-    strict_session_lateness: bool = False
 
     def __post_init__(self) -> None:
         if not self.outputs or not set(self.outputs) <= set(OUTPUTS):
@@ -90,7 +87,10 @@ class StreamSettings:
         return replace(self, trigger_interval=None, batch_cap=None)
 
     def for_production(self) -> "StreamSettings":
-        """New messages only, longer windows and delay, date folders, compressed CSV and state on disk."""
+        """New messages only, longer windows and delay, date folders, compressed CSV and state on disk.
+
+        Messages are parsed once, and batches have no cap, which would let the job fall behind without notice.
+        """
         return replace(
             self,
             run_id=None,
@@ -99,6 +99,8 @@ class StreamSettings:
             geo_window="5 minutes",
             watermark_delay="5 minutes",
             trigger_interval="1 minute",
+            batch_cap=None,
+            parse_once=ARCHIVE in self.outputs,
             by_date=True,
             state_on_disk=True,
             files=replace(self.files, csv_compression="gzip"),
