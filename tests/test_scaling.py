@@ -27,6 +27,7 @@ COLUMNS_READ = {
     "purchase_funnel": SESSION_COLUMNS | {"event_type"},
     "page_transitions": SESSION_COLUMNS | {"event_type", "page"},
     "campaign_attribution": SESSION_COLUMNS | {"event_type", "campaign", "revenue"},
+    "approx_campaign_overlap": {"user_id", "campaign"},
     "assign_anonymous_events": SESSION_COLUMNS | {"session_id", "event_type", "page"},
     "flag_automated_users": SESSION_COLUMNS,
     "active_users": SESSION_COLUMNS,
@@ -45,6 +46,15 @@ def test_plans_read_few_columns_and_never_gather_rows_in_one_place(spark, capsys
     assert not re.search("SinglePartition|Broadcast|CartesianProduct|EvalPython", plan)
 
 
+@pytest.mark.parametrize("name", ["user_sessions", "purchase_funnel", "page_transitions", "approx_campaign_overlap"])
+def test_the_archive_is_scanned_once(spark, capsys, name):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = QUERIES[name](spark, data_dir("sf0.001"))
+        result.collect()
+    result.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_a_time_range_reaches_the_scan(spark, capsys):
     QUERIES["forecast_hourly_traffic"](spark, data_dir("sf0.001")).explain("formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_ts.*LessThan\(event_ts", capsys.readouterr().out)

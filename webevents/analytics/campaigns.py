@@ -1,6 +1,6 @@
 """What campaigns earn and whom they reach."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webevents.functions.measures import has_campaign, has_type, hashed_user, purchase_count, revenue_sum, sums
@@ -15,6 +15,8 @@ FIRST_TOUCH, LAST_TOUCH = "first_touch", "last_touch"
 # A theta sketch keeps about two to this power hashes, for a standard error below 1%.
 AUDIENCE_SKETCH_BITS = 14
 
+CAMPAIGN_BLOCKS = 16
+
 
 def campaign_attribution(events: DataFrame, lookback: str = "168 hours") -> DataFrame:
     """Credit each purchase to the first and to the last campaign that its buyer met within ``lookback``.
@@ -54,17 +56,18 @@ def campaign_attribution(events: DataFrame, lookback: str = "168 hours") -> Data
 def campaign_overlap(events: DataFrame) -> DataFrame:
     """Estimated audiences, their union and their overlap for each pair of campaigns.
 
-    The events are reduced to one theta sketch per campaign; only sketches are paired, by a join on their numbers.
+    The events are reduced to one theta sketch per campaign. Campaigns are hashed into blocks, and each pair of blocks
+    is a join key of its own, so the pairs of sketches are spread over many tasks.
     """
     audiences = (
         identified_events(events)
         .where(has_campaign())
         .groupBy("campaign")
         .agg(F.theta_sketch_agg(hashed_user(), AUDIENCE_SKETCH_BITS).alias("sketch"))
-        .withColumn("number", F.row_number().over(Window.orderBy("campaign")))
     )
-    earlier = F.explode(F.sequence(F.lit(0), F.col("number") - 1))
-    seconds = audiences.select("campaign", "sketch", earlier).toDF("campaign_b", "b", "number")
+    own, every = F.pmod(F.hash("campaign"), F.lit(CAMPAIGN_BLOCKS)), F.explode(F.lit(list(range(CAMPAIGN_BLOCKS))))
+    firsts = audiences.select("*", own, every).toDF("campaign_a", "a", "block_a", "block_b")
+    seconds = audiences.select("*", every, own).toDF("campaign_b", "b", "block_a", "block_b")
     sketches = {
         "users_a": F.col("a"),
         "users_b": F.col("b"),
@@ -72,5 +75,5 @@ def campaign_overlap(events: DataFrame) -> DataFrame:
         "users_both": F.theta_intersection("a", "b"),
     }
     estimates = [F.theta_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items()]
-    pairs = audiences.toDF("campaign_a", "a", "number").join(seconds, "number")
+    pairs = firsts.join(seconds, ["block_a", "block_b"]).where(F.col("campaign_a") < F.col("campaign_b"))
     return pairs.select("campaign_a", "campaign_b", *estimates)

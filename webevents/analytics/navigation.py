@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webevents.folders import materialize
-from webevents.functions.measures import earliest_of_type, event_count, has_type, on_product_page
+from webevents.functions.measures import event_count, has_type, on_product_page
 from webevents.operators import graphs
 from webevents.operators.cooccurrence import top_companions
 from webevents.operators.ordering import top_per_group
-from webevents.operators.sessions import SESSION_GAP, USER_SESSION, USER_SLICE, session_slices, user_events
+from webevents.operators.sessions import (
+    SESSION_GAP,
+    USER_SESSION,
+    USER_SLICE,
+    session_slices,
+    shared_by_slice,
+    user_events,
+)
 from webevents.operators.skew import join_summary
 from webevents.schemas import PAGE_VIEW, PURCHASE
 
@@ -22,20 +29,23 @@ def session_views(events: DataFrame, gap: str) -> DataFrame:
     ``next`` holds the time and page of the session's following view. For the last view of a slice it comes from the
     slices' summaries. Events of every type hold a session together, but only page views with a page are returned.
     """
-    rows, view = user_events(events, gap), F.struct(*VIEW_ORDER)
-    is_view = has_type(PAGE_VIEW) & F.isnotnull("page")
-    summaries = earliest_of_type(PURCHASE).alias("purchase_us"), F.min(F.when(is_view, view)).alias("first_view")
+    viewed, bought = F.when(has_type(PAGE_VIEW), F.col("page")).alias("page"), has_type(PURCHASE).alias("bought")
+    steps = user_events(events, gap).groupBy(*USER_SLICE, "time_us", viewed, bought)
+    steps = shared_by_slice(steps.agg(event_count().alias("copies")))
+    view, is_view = F.struct(*VIEW_ORDER), F.isnotnull("page")
+    purchase = F.min(F.when(F.col("bought"), F.col("time_us"))).alias("purchase_us")
     session = Window.partitionBy(*USER_SESSION)
     later_slices = session.orderBy(F.desc("first_us")).rowsBetween(Window.unboundedPreceding, -1)
-    slices = session_slices(rows, gap, *summaries).select(
+    slices = session_slices(steps, gap, purchase, F.min(F.when(is_view, view)).alias("first_view")).select(
         *USER_SLICE,
         "start_us",
         F.min("purchase_us").over(session).alias("purchase_us"),
         F.min("first_view").over(later_slices).alias("next"),
     )
-    views = rows.where(is_view).groupBy(*USER_SLICE, *VIEW_ORDER).agg(event_count().alias("copies"))
-    following = F.lead(view).over(Window.partitionBy(*USER_SLICE).orderBy(*VIEW_ORDER))
-    return views.join(slices, USER_SLICE).withColumn("next", F.coalesce(following, "next"))
+    # The other steps are sorted aside and dropped last, because a filter before the window would reach the scan.
+    following = F.lead(view).over(Window.partitionBy(*USER_SLICE).orderBy(is_view, *VIEW_ORDER))
+    views = steps.join(slices, USER_SLICE).withColumn("next", F.coalesce(following, "next"))
+    return views.where(is_view).drop("bought")
 
 
 def page_trails(events: DataFrame, gap: str) -> DataFrame:

@@ -2,18 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from webevents.functions.measures import (
-    earliest_of_type,
-    event_count,
-    has_type,
-    purchase_count,
-    sums,
-    total,
-    traffic_totals,
-)
+from webevents.functions.measures import event_count, has_type, purchase_count, sums, total, traffic_totals
 from webevents.functions.times import DAY, MINUTE, SECOND, floor_to, micros, utc_date
 from webevents.operators.sessions import (
     SESSION_GAP,
@@ -119,20 +111,31 @@ def tag_events_with_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataF
 
 
 def purchase_funnel(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Per day, the sessions that view a page, then add to the cart, then buy. Equal times count as in order."""
-    rows = user_events(events, gap)
-    slices = session_slices(rows, gap, earliest_of_type(PAGE_VIEW).alias("view_us")).select(
-        *USER_SLICE, "start_us", F.min("view_us").over(Window.partitionBy(*USER_SESSION)).alias("view_us")
-    )
+    """Per day, the sessions that view a page, then add to the cart, then buy. Equal times count as in order.
 
-    def next_stage(slices: DataFrame, event_type: str, after: str, name: str) -> DataFrame:
-        steps = rows.where(has_type(event_type)).select(*USER_SLICE, "time_us")
-        in_order = F.min(F.when(F.col("time_us") >= F.col(after), F.col("time_us")))
-        found = slices.join(steps, USER_SLICE, "left").groupBy(*slices.columns).agg(in_order.alias(name))
-        return found.withColumn(name, F.min(name).over(Window.partitionBy(*USER_SESSION)))
+    A slice cannot know the stage at which its session enters it. So it offers its earliest cart and purchase for each
+    possible stage, and the session takes the earliest offer that is in order.
+    """
 
-    staged = next_stage(next_stage(slices, ADD_TO_CART, "view_us", "cart_us"), PURCHASE, "cart_us", "purchase_us")
-    sessions = staged.select(*USER_SESSION, "view_us", "cart_us", "purchase_us").distinct()
+    def earliest(offers: Sequence[str], since: str) -> Column:
+        return F.min(F.least(*(F.when(F.col(name) >= F.col(since), F.col(name)) for name in offers)))
+
+    stage = F.when(F.col("event_type").isin(PAGE_VIEW, ADD_TO_CART, PURCHASE), F.col("event_type"))
+    steps = user_events(events, gap).select(*USER_SLICE, "time_us", stage.alias("event_type")).distinct()
+    view, cart, purchase = (F.when(has_type(name), F.col("time_us")) for name in (PAGE_VIEW, ADD_TO_CART, PURCHASE))
+    in_slice, in_session = Window.partitionBy(*USER_SLICE), Window.partitionBy(*USER_SESSION)
+    steps = steps.withColumns({"view": F.min(view).over(in_slice), "cart": F.min(cart).over(in_slice)})
+    steps = steps.withColumn("viewed_cart", F.min(F.when(cart >= F.col("view"), cart)).over(in_slice))
+    carts, purchases = ["cart", "viewed_cart"], ["purchase", "purchase_after_cart", "purchase_after_viewed_cart"]
+    offers = [F.min(name).alias(name) for name in ("view", *carts)] + [F.min(purchase).alias("purchase")]
+    offers += [F.min(F.when(purchase >= F.col(name), purchase)).alias(f"purchase_after_{name}") for name in carts]
+    sessions = (
+        session_slices(steps, gap, *offers)
+        .withColumn("view_us", F.min("view").over(in_session))
+        .withColumn("cart_us", earliest(carts, "view_us").over(in_session))
+        .groupBy(*USER_SESSION, "view_us", "cart_us")
+        .agg(earliest(purchases, "cart_us").alias("purchase_us"))
+    )
     return sessions.groupBy(utc_date(F.timestamp_micros("start_us")).alias("dt")).agg(
         event_count().alias("sessions"),
         F.count("view_us").alias("viewed"),
