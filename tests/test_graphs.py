@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, data_dir, sql_rows, tuples
 from webevents.analytics import queries
 from webevents.definitions import sql_definition
 from webevents.operators import graphs
-from webevents.operators.cooccurrence import Grid, SizeClass, choose_grid, top_companions
+from webevents.operators.cooccurrence import tile_inputs, top_companions
 
 
 def breadth_first(edges: list[tuple[str, str]], origin: str) -> list[tuple]:
@@ -78,8 +78,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert sorted(members.values(), key=len) == expected
 
 
-@pytest.mark.parametrize("grid", [None, Grid(100, 0), Grid(4, 1), Grid(4, 3), Grid(0, 3), Grid(30, 9)])
-def test_companions_are_exact_on_any_grid(spark, grid):
+@pytest.mark.parametrize("blocks", [None, 1, 9])
+def test_companions_are_exact_with_any_number_of_blocks(spark, blocks):
     random = Random(5)
     items = ["", "a\0b", "a\0c", "\uff5e", "\U0001f45f", *(f"i{n}" for n in range(40))]
     groups = [items, *(random.sample(items, random.choice([1, 2, 2, 3, 4, 5, 25])) for _ in range(40))]
@@ -89,7 +89,7 @@ def test_companions_are_exact_on_any_grid(spark, grid):
         ranked = sorted((-count, other) for (one, other), count in shared.items() if one == item)
         expected += [(item, other, -count, place) for place, (count, other) in enumerate(ranked[:3], 1)]
     members = spark.createDataFrame([(n, item) for n, group in enumerate(groups) for item in group], ["basket", "item"])
-    assert_same_rows(tuples(top_companions(members, ["basket"], 3, grid)), expected)
+    assert_same_rows(tuples(top_companions(members, ["basket"], 3, blocks)), expected)
 
 
 def test_one_group_with_a_whole_catalogue_is_not_quadratic(spark):
@@ -98,10 +98,10 @@ def test_one_group_with_a_whole_catalogue_is_not_quadratic(spark):
     assert tuples(found) == [("00000", 29_999), ("00001", 29_999), ("00002", 2)]
 
 
-def test_many_middling_groups_are_paired_but_a_giant_never_is():
-    def groups(number: int, size: int) -> SizeClass:
-        return SizeClass(size, number * size, number * size**2)
+def test_ten_times_the_large_groups_take_ten_times_the_shuffle(spark):
+    def numbers_shuffled(groups: int) -> int:
+        members = spark.range(groups * 400).where("pmod(hash(id), 2) = 0").selectExpr("id", "1 AS wanted")
+        members = members.selectExpr("id div 400 AS basket", "id % 4 AS block", "id % 400 div 4 AS number", "wanted")
+        return tile_inputs(members, ["basket"]).selectExpr("sum(size(rows) + size(columns))").first()[0]
 
-    assert choose_grid([]) == choose_grid([groups(10**9, 8)]) == Grid(32, 0)
-    assert choose_grid([groups(1000, 8), groups(10, 128)]) == Grid(32, 1)
-    assert choose_grid([groups(10**9, 8), groups(10**7, 128), groups(1, 2**20)]).small_group == 128
+    assert numbers_shuffled(300) == pytest.approx(10 * numbers_shuffled(30), rel=0.05)

@@ -10,35 +10,31 @@ from webevents.operators.ingest import identified_events
 from webevents.operators.ordering import Reach, Running, top_per_group, with_running
 from webevents.operators.skew import join_summary
 
-NEIGHBOURS = 20
-
-# Visitors added to each page's own, so that a page with very few casts weak votes.
-SHRINKAGE = 5
-
-# Votes are whole numbers on this scale, so that their sums, and the ties among them, do not depend on row order.
-VOTE_SCALE = 10**9
-
 
 def recommend_products(events: DataFrame, count: int = 10) -> DataFrame:
     """For each user who has met a product page, ``count`` that they have not, in ``place`` order.
 
-    Each page that a user has met votes for those that its other visitors met most. The most popular pages fill the
-    remaining places, so a user gets fewer only when the catalogue has no more.
+    Pages are ranked by the visitors they share with the user's favourite, the page that the user met most often. For a
+    user who has met ``n`` pages, the best are therefore among its first ``n + count`` companions. The most popular
+    pages fill the remaining places, so a user gets fewer only when the catalogue has no more.
     """
     visits = identified_events(events).where(on_product_page())
-    met = materialize(visits.select("user_id", F.col("page").alias("item")).distinct())
+    met = materialize(visits.groupBy("user_id", F.col("page").alias("item")).agg(event_count().alias("times")))
     visitors = met.groupBy("item").agg(event_count().alias("visitors"))
-    vote = (F.col("shared") / (F.col("visitors") + SHRINKAGE) * VOTE_SCALE).cast("long").alias("vote")
-    neighbours = top_companions(met, ["user_id"], NEIGHBOURS).join(visitors, "item").select("item", "other_item", vote)
+    favourite = F.max(F.struct("times", "visitors", "item"))["item"].alias("item")
+    wanted = (event_count() + count).alias("wanted")
+    users = materialize(join_summary(met, visitors, "item").groupBy("user_id").agg(favourite, wanted))
+    companions = top_companions(met, ["user_id"], users.groupBy("item").agg(F.max("wanted").alias("wanted")))
     candidates = (
-        join_summary(met, neighbours, "item")
-        .select("user_id", F.col("other_item").alias("item"), "vote")
+        users.withColumn("place", F.explode(F.sequence(F.lit(1), "wanted")))
+        .join(companions, ["item", "place"])
+        .select("user_id", F.col("other_item").alias("item"), "place")
         .unionByName(_popular_candidates(met, count), allowMissingColumns=True)
         .groupBy("user_id", "item")
-        .agg(F.sum("vote").alias("votes"), F.min("more_popular").alias("more_popular"))
+        .agg(F.min("place").alias("closeness"), F.min("more_popular").alias("more_popular"))
         .join(met, ["user_id", "item"], "left_anti")
     )
-    order = [F.desc_nulls_last("votes"), F.asc_nulls_last("more_popular"), "item"]
+    order = [F.asc_nulls_last("closeness"), F.asc_nulls_last("more_popular"), "item"]
     return top_per_group(candidates, ["user_id"], order, count).select("user_id", "place", F.col("item").alias("page"))
 
 

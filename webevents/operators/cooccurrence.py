@@ -1,146 +1,92 @@
 """Each item's most frequent companions across groups, exactly, however large a group is.
 
-Listing the pairs of a group is quadratic, so only small groups are counted that way. For the large ones the
-item-by-item matrix is cut into a grid of tiles, and each tile gets just the memberships of its rows and its columns.
-Items that are in the same large groups have the same row, which is added up once; only its best few cells, and those
-that small groups have counted too, leave the task. No other cell can be among an item's best.
+The catalogue is cut into blocks, and so the item-by-item matrix into tiles. A group's items in one block are packed
+into an array, and each tile gets the two arrays of every group that reaches it; equal pairs of arrays travel once, with
+their number. A tile is added up by matrix products, and only the best few cells of each row leave it. Pairs of items
+are never listed, and for a given catalogue the shuffle grows in proportion to the groups.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webevents.folders import materialize
-from webevents.functions.measures import event_count
 from webevents.operators.ordering import top_per_group
 
-# Groups up to this size are always paired; that is cheaper than a detour through Python.
-ALWAYS_SMALL = 32
+# A tile of this many items a side takes eight megabytes.
+ITEMS_PER_BLOCK = 1024
+GROUPS_PER_PRODUCT = 64
 
-# The grid is made fine enough for a tile to hold about this many input rows and to add up about this many cells.
-ROWS_PER_TILE = 500_000
-CELLS_PER_TILE = 100_000_000
+TILE = ["block", "other_block"]
+CELL = "block long, other_block long, number long, other_number long, shared long"
 
-TILE = ["row_block", "column_block"]
 
-
-class SizeClass(NamedTuple):
-    """The groups whose size rounds up to the power of two ``bound``: the sums of their sizes and of their squares."""
-
-    bound: int
-    members: float
-    cells: float
-
-
-class Grid(NamedTuple):
-    """Groups above ``small_group`` items go to ``blocks`` by ``blocks`` tiles. Zero blocks mean there are none."""
-
-    small_group: int
-    blocks: int
-
-
-def choose_grid(classes: Sequence[SizeClass]) -> Grid:
-    """The split that shuffles the fewest rows. A large group's member is sent to twice as many tiles as blocks."""
-    options = []
-    for limit in {ALWAYS_SMALL} | {each.bound for each in classes if each.bound > ALWAYS_SMALL}:
-        pairs = sum(each.cells for each in classes if each.bound <= limit)
-        members = sum(each.members for each in classes if each.bound > limit)
-        cells = sum(each.cells for each in classes if each.bound > limit)
-        tiles = max(pairs / ROWS_PER_TILE, cells / CELLS_PER_TILE)
-        blocks = math.ceil(max(math.sqrt(tiles), 2 * members / ROWS_PER_TILE)) if members else 0
-        options.append((pairs + 2 * blocks * members, Grid(limit, blocks)))
-    return min(options)[1]
-
-
-def top_companions(members: DataFrame, group: Sequence[str], count: int, grid: Grid | None = None) -> DataFrame:
+def top_companions(
+    members: DataFrame, group: Sequence[str], count: int | DataFrame, blocks: int | None = None
+) -> DataFrame:
     """For each ``item``, the ``count`` items that share the most groups with it; ties go to the least item.
 
-    ``members`` holds distinct rows of the ``group`` columns and the text ``item``, none of them null, and is read
-    several times. Returns ``item``, ``other_item``, ``shared`` and ``place``, which do not depend on ``grid``.
+    ``members`` holds distinct rows of the ``group`` columns and ``item``, none of them null, and is read several times.
+    ``count`` may also be a table of ``item`` and how many companions are ``wanted`` for it. Returns ``item``,
+    ``other_item``, ``shared`` and ``place``, which do not depend on the number of ``blocks``.
     """
-    group, size = list(group), F.col("size").cast("double")
-    sizes = members.groupBy(*group).agg(event_count().alias("size"))
-    sizes = materialize(sizes.withColumn("group_no", F.monotonically_increasing_id()))
-    if grid is None:
-        classes = sizes.groupBy(F.pow(F.lit(2), F.ceil(F.log2(size))).cast("long")).agg(F.sum(size), F.sum(size * size))
-        grid = choose_grid([SizeClass(*row) for row in classes.collect()])
-
-    if grid.blocks:
-        large = sizes.where(size > grid.small_group)
-        counted = _count_pairs(members.join(large, group, "left_anti"), group)
-        cells = _add_large_groups(counted, members.join(large, group).select("group_no", "item"), grid.blocks, count)
-    else:
-        cells = _count_pairs(members, group)
-    return top_per_group(cells, ["item"], [F.desc("shared"), "other_item"], count)
-
-
-def _count_pairs(small: DataFrame, group: list[str]) -> DataFrame:
-    lists = small.groupBy(*group).agg(F.collect_list("item").alias("items"))
-    pairs = lists.withColumn("item", F.explode("items")).select("item", F.explode("items").alias("other_item"))
-    return pairs.where(F.col("item") != F.col("other_item")).groupBy(*pairs.columns).agg(event_count().alias("shared"))
-
-
-def _add_large_groups(counted: DataFrame, members: DataFrame, blocks: int, count: int) -> DataFrame:
-    """The ``counted`` cells with the large groups added in, and the best cells that only large groups give."""
-    block, other_block = (F.pmod(F.xxhash64(name), F.lit(blocks)) for name in ("item", "other_item"))
-    across = F.col("across")
-    roles = F.stack(F.lit(2), block, across, F.lit(True), across, block, F.lit(False))
-    tiled_members = members.withColumn("across", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
-    tiled_members = tiled_members.select("group_no", "item", roles.alias(*TILE, "is_row"))
-    tiled_counts = counted.withColumns(dict(zip(TILE, (block, other_block))))
-    tiles = tiled_members.groupBy(*TILE).cogroup(tiled_counts.groupBy(*TILE))
-    return tiles.applyInPandas(_tile_candidates(count), counted.schema)
-
-
-def _tile_candidates(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """The work on one tile, as closures that Spark ships by value. Items are numbered in their own order."""
-
-    def rows_by_groups(rows: pd.DataFrame) -> dict[tuple[int, ...], list[int]]:
-        groups_of, alike = defaultdict(list), defaultdict(list)
-        for group, row in sorted(zip(rows["group_no"].tolist(), rows["number"].tolist())):
-            groups_of[row].append(group)
-        for row, groups in groups_of.items():
-            alike[tuple(groups)].append(row)
-        return alike
-
-    def leaders(partners: np.ndarray, overlaps: np.ndarray) -> list[tuple[int, int]]:
-        # One more than wanted, because an item is among its own partners.
-        kept = min(count + 1, len(partners))
-        cutoff = np.sort(overlaps)[-kept]
-        best = np.concatenate([np.flatnonzero(overlaps > cutoff), np.flatnonzero(overlaps == cutoff)])[:kept]
-        return list(zip(partners[best].tolist(), overlaps[best].tolist()))
-
-    def overlaps_at(columns: np.ndarray, partners: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
-        found = np.minimum(partners.searchsorted(columns), len(partners) - 1)
-        return np.where(partners[found] == columns, overlaps[found], 0)
-
-    def candidates(members: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
-        names = pd.Index(sorted(set(members["item"])), dtype=object)
-        members = members.assign(number=names.get_indexer(members["item"]).astype(np.int32))
-        rows, columns = members[members["is_row"]], members[~members["is_row"]]
-        columns_of = {group: held.to_numpy() for group, held in columns.groupby("group_no")["number"]}
-        counted_in_row = counted.groupby(names.get_indexer(counted["item"])).indices
-        counted_column, shared = names.get_indexer(counted["other_item"]), counted["shared"].to_numpy(copy=True)
-
-        added = []
-        for groups, alike in rows_by_groups(rows[rows["group_no"].isin(columns_of)]).items():
-            partners, overlaps = np.unique(np.concatenate([columns_of[group] for group in groups]), return_counts=True)
-            best = leaders(partners, overlaps)
-            for row in alike:
-                taken = {row}
-                if (cells := counted_in_row.get(row)) is not None:
-                    shared[cells] += overlaps_at(counted_column[cells], partners, overlaps)
-                    taken.update(counted_column[cells].tolist())
-                added += [(row, column, overlap) for column, overlap in best if column not in taken]
-
-        row, column, overlap = np.array(added, np.int64).reshape(-1, 3).T
-        new = pd.DataFrame({"item": names[row], "other_item": names[column], "shared": overlap})
-        return pd.concat([counted[["item", "other_item"]].assign(shared=shared), new])
-
-    return candidates
+    items = members.select("item").distinct()
+    if blocks is None:
+        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = math.ceil(max(items.count() / ITEMS_PER_BLOCK, math.sqrt(tasks)))
+    items = items.withColumn("wanted", F.lit(count)) if isinstance(count, int) else items.join(count, "item", "left")
+    items = items.fillna(0, "wanted").withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
+    number = F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
+    items = materialize(items.withColumn("number", number))
+    side = 1 + (items.agg(F.max("number")).first()[0] or 0)
+
+    cells = tile_inputs(members.join(items, "item"), group).groupBy(*TILE).applyInArrow(_best_cells(side), CELL)
+    others = items.select("item", "block", "number").toDF("other_item", "other_block", "other_number")
+    named = cells.join(others, ["other_block", "other_number"]).join(items, ["block", "number"])
+    best = top_per_group(named, ["item"], [F.desc("shared"), "other_item"], F.col("wanted"))
+    return best.select("item", "other_item", "shared", "place")
+
+
+def tile_inputs(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """For each tile, the ``rows`` and ``columns`` that groups hold in it, and the ``count`` of such groups."""
+    held = F.sort_array(F.collect_list(F.struct("number", "wanted"))).alias("held")
+    parts = members.groupBy(*group, "block").agg(held)
+    parts = materialize(parts.select(*group, "block", "held.number", "held.wanted"))
+    columns = parts.drop("wanted").toDF(*group, "other_block", "columns")
+    both = parts.withColumnRenamed("number", "rows").join(columns, list(group))
+    return both.groupBy(*TILE, "rows", "wanted", "columns").count()
+
+
+def _best_cells(side: int) -> Callable:
+    """The work on one tile, as closures that Spark ships by value. Within a block, numbers are in item order."""
+
+    def incidence(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        numbers, places = np.unique(lists.flatten(), return_inverse=True)
+        matrix = np.zeros((len(lists), len(numbers)))
+        matrix[np.repeat(np.arange(len(lists)), lists.value_lengths()), places] = 1
+        return numbers, matrix
+
+    def best_cells(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared, wanted = np.zeros((side, side)), np.zeros(side, np.int64)
+        for batch in batches:
+            wanted[batch["rows"].flatten()] = batch["wanted"].flatten()
+            for start in range(0, len(batch), GROUPS_PER_PRODUCT):
+                groups = batch.slice(start, GROUPS_PER_PRODUCT)
+                (rows, in_rows), (columns, in_columns) = incidence(groups["rows"]), incidence(groups["columns"])
+                shared[np.ix_(rows, columns)] += in_rows.T * groups["count"].to_numpy() @ in_columns
+        if tile[0] == tile[1]:
+            np.fill_diagonal(shared, 0)
+        rows, most = np.flatnonzero(wanted), min(wanted.max(), side)
+        # One number orders the cells of a row: by count downwards, and then by column.
+        ranks = np.arange(side) - shared[rows] * side
+        best = np.sort(np.partition(ranks, most - 1)[:, :most]).astype(np.int64)
+        kept = (best < 0) & (np.arange(most) < wanted[rows, None])
+        rows, best = rows[np.nonzero(kept)[0]], best[kept]
+        values = [*(pa.repeat(block, len(best)) for block in tile), rows, best % side, -(best // side)]
+        yield pa.record_batch(values, [*TILE, "number", "other_number", "shared"])
+
+    return best_cells

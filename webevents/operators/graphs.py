@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webevents.folders import materialize
-from webevents.functions.measures import total
 
 STEPS_PER_JOB = 5
 
-# A search that is still going at this depth adds shortcuts, as long as that takes no more than this many rows.
-SHORTCUTS_FROM_DEPTH = 10
-MOST_SHORTCUT_ROWS = 2_000_000
+# Shortcuts lead through a node only if it joins at most this many pairs of edges, which keeps their number linear.
+MOST_PATHS_THROUGH = 16
 
 # Contracting twice with the same hash collapses any star; changing the hash now and then breaks up chains.
 STEPS_PER_HASH = 4
@@ -71,26 +69,25 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
 def hop_counts(edges: DataFrame, origin: str) -> DataFrame:
     """Breadth-first search: each ``node`` with its ``depth`` from ``origin`` and ``via``, its least predecessor there.
 
-    Both are null for a node that cannot be reached. Edges into reached nodes are dropped as the search goes on. Where
-    a thin remainder is left, such as a long chain, shortcuts double the distance that one step covers.
+    Both are null for a node that cannot be reached. Each job walks on from the nodes whose depth has just fallen, and
+    drops the edges that can lower none any more. It also adds shortcuts of twice the previous length through thin parts
+    of the graph, so that a chain takes a logarithmic number of jobs.
     """
     edges = materialize(edges.select("source", "target"))
     nodes = materialize(nodes_of(edges).select("node"))
-    unexplored, stays = edges.withColumn("length", F.lit(1)), nodes.select("node", "node", F.lit(0))
-    frontier = nodes.where(F.col("node") == origin).withColumn("depth", F.lit(0))
-    layers, depth, stride = [], 0, 1
-    while True:
-        levels = range(depth, depth + STEPS_PER_JOB * stride, stride)
-        reached, depth = materialize(_walk(frontier, unexplored.union(stays), levels)), levels.stop
-        layers.append(reached.where(F.col("depth") < depth))
-        frontier = reached.where(F.col("depth") == depth)
-        if frontier.isEmpty():
+    ways, stays = edges.withColumn("length", F.lit(1)), nodes.select("node", "node", F.lit(0))
+    depths = frontier = nodes.where(F.col("node") == origin).withColumn("depth", F.lit(0))
+    for job in count():
+        reached = _walk(frontier, ways.union(stays)).withColumn("known", F.lit(None))
+        merged = reached.union(depths.withColumn("known", F.col("depth"))).groupBy("node")
+        merged = materialize(merged.agg(F.min("depth").alias("depth"), F.min("known").alias("known")))
+        depths, frontier = merged.drop("known"), merged.where(~F.col("depth").eqNullSafe(F.col("known"))).drop("known")
+        if (nearest := frontier.agg(F.min("depth")).first()[0]) is None:
             break
-        unexplored = materialize(unexplored.join(reached, F.col("target") == F.col("node"), "left_anti"))
-        if depth >= SHORTCUTS_FROM_DEPTH and _two_edge_paths(unexplored) <= MOST_SHORTCUT_ROWS:
-            unexplored, stride = materialize(_with_shortcuts(unexplored)), 2 * stride
+        final = depths.where(F.col("depth") <= max(nearest, (job + 1) * STEPS_PER_JOB))
+        ways = materialize(ways.join(final, F.col("target") == F.col("node"), "left_anti"))
+        ways = materialize(ways.union(_doubled(ways.where(F.log2("length") >= job - 0.5))))
 
-    depths = reduce(DataFrame.union, layers)
     predecessors = (
         edges.join(depths, F.col("source") == F.col("node"))
         .groupBy(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
@@ -100,14 +97,12 @@ def hop_counts(edges: DataFrame, origin: str) -> DataFrame:
     return found.select("node", "depth", "via")
 
 
-def _walk(frontier: DataFrame, edges: DataFrame, levels: range) -> DataFrame:
-    """What is reached by stepping on from each depth in ``levels``. Edges of length zero keep a node in place."""
-    reached = frontier
-    for level in levels:
-        usable = (F.col("depth") == level) | (F.col("length") == 0)
-        arrivals = _leaving(reached, edges).where(usable).groupBy(F.col("target").alias("node"))
-        reached = arrivals.agg(F.min(F.col("depth") + F.col("length")).alias("depth"))
-    return reached
+def _walk(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """The least depths at which one job's steps reach nodes. Edges of length zero keep a node in place."""
+    for _ in range(STEPS_PER_JOB):
+        arrivals = _leaving(frontier, edges).groupBy(F.col("target").alias("node"))
+        frontier = arrivals.agg(F.min(F.col("depth") + F.col("length")).alias("depth"))
+    return frontier
 
 
 def _leaving(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -119,14 +114,12 @@ def _leaving(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.hint("shuffle_hash").join(edges, F.col("node").eqNullSafe(F.col("source")))
 
 
-def _two_edge_paths(edges: DataFrame) -> float:
-    return nodes_of(edges).agg(total(F.col("edges_in").cast("double") * F.col("edges_out"))).first()[0]
-
-
-def _with_shortcuts(edges: DataFrame) -> DataFrame:
-    paths = edges.toDF("source", "middle", "first").join(edges.toDF("middle", "target", "second"), "middle")
-    joined = edges.union(paths.select("source", "target", F.col("first") + F.col("second")))
-    return joined.groupBy("source", "target").agg(F.min("length").alias("length"))
+def _doubled(edges: DataFrame) -> DataFrame:
+    """A shortcut for each path of two of these ``edges`` through a thin node."""
+    thin = nodes_of(edges).where(F.col("edges_in").cast("double") * F.col("edges_out") <= MOST_PATHS_THROUGH)
+    inward = edges.toDF("source", "node", "first").join(thin, "node", "left_semi")
+    paths = inward.join(edges.toDF("node", "target", "second"), "node").where(F.col("source") != F.col("target"))
+    return paths.select("source", "target", F.col("first") + F.col("second")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

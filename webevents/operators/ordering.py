@@ -107,7 +107,9 @@ def with_running(rows: DataFrame, keys: Sequence[str], position: str, width: int
     )
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows of each key, numbered in ``place``. Spark trims each group before the shuffle."""
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: Column | int
+) -> DataFrame:
+    """The first ``count`` rows of each key, numbered in ``place``. A fixed count is applied before the shuffle too."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
