@@ -58,7 +58,7 @@ def pairs_across(members: DataFrame, may_link: Callable[[Column, Column], Column
     The largest set of a bucket is never compared with itself. The test runs inside the join, so a pair that fails it
     never becomes a row.
     """
-    member = F.struct(*members.drop("bucket", "main_root", "tile_rows", "tile_columns").columns)
+    member = F.struct(*members.drop("main_root", "tile_rows", "tile_columns").columns)
 
     def own(tiles: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(tiles))
@@ -74,6 +74,14 @@ def pairs_across(members: DataFrame, may_link: Callable[[Column, Column], Column
     return pairs.where((~F.col("both_outside") | (x["root"] < y["root"])) & may_link(x, y)).select("x", "y")
 
 
+def least_difference(one: Column, other: Column, words: int) -> Column:
+    """A lower bound on the elements that are in just one of two sets, from bitmaps in which each element flips a bit.
+
+    Shared elements flip the same bits in both, so they cancel out (Sandes, Teodoro and Melo, 2020).
+    """
+    return sum(F.bit_count(F.get(one, n).bitwiseXOR(F.get(other, n))) for n in range(words))
+
+
 def ordered_pair(one: Column | str, other: Column | str) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 

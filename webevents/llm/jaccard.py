@@ -21,15 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from webevents.llm.batches import as_lists, flat_lists, offsets_of, owners_of
-from webevents.llm.components import find, ordered_pair, pairs_across, union_find, unsettled
+from webevents.llm.components import find, least_difference, ordered_pair, pairs_across, union_find, unsettled
 from webevents.llm.steps import ROW_KEY, Store, attach, lasting_table, row_key, scratch_tables, with_group_totals
 from webevents.llm.words import shingles, spaced_words
 
 # Verifying this many shingles costs about as much as one match between two prefixes.
 SHINGLES_PER_MATCH = 8
 
+BITMAP_WORDS = 16
+
 COUNTS = "block long, range long, codes array<int>, counts array<int>"
-PROFILE = "size long, matches int, prefix_length int, shared array<long>"
+PROFILE = "size long, matches int, prefix_length int, shared array<long>, bitmap array<long>, support long"
 
 
 @dataclass(frozen=True)
@@ -169,7 +171,8 @@ def _add_up_range(sent: pa.Table) -> pa.Table:
 def _profile_block(block: pa.Table, totals: pa.Table, similarity: DocumentSimilarity, n_ranges: int) -> pa.Table:
     """Each document's ``size`` and, if it can link at all, its ``shared`` shingles from rare to common.
 
-    Its prefix for ``matches`` matches is its unshared shingles and the first ``prefix_length`` shared ones.
+    Its prefix for ``matches`` matches is its unshared shingles and the first ``prefix_length`` shared ones. Those
+    also make its ``bitmap``. ``support`` is the number of other documents that hold its rarest shingle.
     """
     hashes, owners = _block_sets(block, similarity)
     codes, offsets = flat_lists(totals["codes"])
@@ -189,13 +192,17 @@ def _profile_block(block: pa.Table, totals: pa.Table, similarity: DocumentSimila
     lengths = (n_shared - least_overlaps)[:, None] + np.arange(1, similarity.most_matches + 1)
     lengths, starts = lengths.clip(0, n_shared[:, None]), offsets[:-1, None]
     matches = choose_matches(running[starts + lengths] - running[starts], sizes, least_overlaps)
+    shared, bitmaps = hashes[useful][order].view(np.int64), np.zeros((len(block), BITMAP_WORDS), np.int64)
+    np.bitwise_xor.at(bitmaps, (owners_of(offsets), (shared >> 32) % BITMAP_WORDS), 1 << (shared >> 26 & 63))
     return pa.table(
         {
             ROW_KEY: block[ROW_KEY],
             "size": sizes,
             "matches": matches.astype(np.int32),
             "prefix_length": lengths[np.arange(len(block)), matches - 1].astype(np.int32),
-            "shared": as_lists(hashes[useful][order].view(np.int64), offsets),
+            "shared": as_lists(shared, offsets),
+            "bitmap": as_lists(bitmaps.ravel(), np.arange(len(block) + 1) * BITMAP_WORDS),
+            "support": np.where(n_shared == sizes, np.diff(running, append=running[-1])[offsets[:-1]], 0),
         }
     )
 
@@ -209,37 +216,48 @@ def _link(profiles: DataFrame, similarity: DocumentSimilarity, store: Store) ->
     sets = store(linkable.drop(ROW_KEY).join(copies, "node", "left_anti"))
 
     prefix = F.posexplode(F.slice("shared", 1, F.col("prefix_length"))).alias("place", "bucket")
-    postings = sets.select("node", "size", "matches", F.size("shared").alias("n_shared"), prefix)
-    postings = store(postings.select("bucket", "node", "size", "matches", F.expr("n_shared - place AS remaining")))
+    postings = sets.select("node", "size", "matches", "support", F.size("shared").alias("n_shared"), prefix)
+    postings = store(postings.withColumn("remaining", F.col("n_shared") - F.col("place")).drop("place"))
+    forest = union_find(_verified(store(_leader_pairs(postings, similarity)), sets, similarity), store, copies)
 
     def may_link(x: Column, y: Column) -> Column:
-        """Whether this shingle can be among the first few that the two share, and they still overlap enough."""
-        most_overlap = F.least(x["remaining"], y["remaining"]) + F.least(x["matches"], y["matches"]) - 1
-        return similarity.enough(F.least(most_overlap, x["size"], y["size"]), x["size"] + y["size"])
+        differing = least_difference(x["bitmap"], y["bitmap"], BITMAP_WORDS)
+        most_overlap = F.least(F.shiftright(x["n_shared"] + y["n_shared"] - differing, 1), x["n_shared"])
+        return _early_enough(x, y, similarity) & similarity.enough(most_overlap, x["size"] + y["size"])
 
-    with_leaders = _leader_matches(postings).where(may_link(F.col("x"), F.col("y")))
-    forest = union_find(_verified(store(_candidates(with_leaders)), sets, similarity), store, copies)
-    across = pairs_across(unsettled(postings, forest, store), may_link)
-    return union_find(_verified(store(_candidates(across)), sets, similarity), store, forest)
+    rest = unsettled(postings.drop("support"), forest, store).join(sets.select("node", "bitmap"), "node")
+    required = F.least("x.matches", "y.matches").alias("required")
+    counted = pairs_across(rest, may_link).groupBy(*ordered_pair("x.node", "y.node"), required).count()
+    candidates = store(counted.where(F.col("count") >= F.col("required")).select("a", "b"))
+    return union_find(_verified(candidates, sets, similarity), store, forest)
 
 
-def _leader_matches(postings: DataFrame) -> DataFrame:
-    """Each posting ``x`` with its shingle's leader ``y``: the document with the fewest rarer ones, so the least edited."""
-    posting = F.struct((F.col("size") - F.col("remaining")).alias("rarer"), "node", "size", "matches", "remaining")
-    leaders = postings.groupBy("bucket").agg(F.min(posting).alias("y"), F.count("*").alias("holders"))
-    led = postings.select("bucket", posting.alias("x")).join(leaders.where("holders > 1").hint("rebalance"), "bucket")
-    return led.where(F.col("x.node") != F.col("y.node"))
+def _early_enough(x: Column, y: Column, similarity: DocumentSimilarity) -> Column:
+    """Whether the shingle of two postings can be among the first few shared ones of documents that link."""
+    most_overlap = F.least(x["remaining"], y["remaining"]) + F.least(x["matches"], y["matches"]) - 1
+    return similarity.enough(F.least(most_overlap, x["n_shared"], y["n_shared"]), x["size"] + y["size"])
 
 
-def _candidates(matches: DataFrame) -> DataFrame:
-    """The pairs whose prefixes match as often as the shorter-prefixed of the two requires."""
-    required = F.least("x.matches", "y.matches").alias("required")
-    counted = matches.groupBy(*ordered_pair("x.node", "y.node"), required).count()
-    return counted.where(F.col("count") >= F.col("required")).select("a", "b")
+def _leader_pairs(postings: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
+    """Each document with the leaders of its prefix shingles.
+
+    Edits make rare shingles. So the likeliest original, which leads, has the most support or the fewest rarer ones.
+    """
+    rank = (-F.col("support")).alias("oddness"), (F.col("size") - F.col("remaining")).alias("rarer")
+    posting = F.struct(*rank, "node", "size", "matches", "n_shared", "remaining")
+    leaders = postings.groupBy("bucket").agg(F.min(posting).alias("y"), F.count("*").alias("holders"))
+    led = postings.select("bucket", posting.alias("x")).join(leaders.where("holders > 1").hint("rebalance"), "bucket")
+    x, y = F.col("x"), F.col("y")
+    led = led.where((x["node"] != y["node"]) & _early_enough(x, y, similarity))
+    return led.select(x["node"].alias("a"), y["node"].alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
-    for end in "ab":
-        pairs = pairs.join(sets.select("node", "size", "shared").toDF(end, f"size_{end}", f"shared_{end}"), end)
-    overlap = F.size(F.array_intersect("shared_a", "shared_b"))
-    return pairs.where(similarity.enough(overlap, F.col("size_a") + F.col("size_b"))).select("a", "b")
+    """The ``pairs`` that link. Whole sets are compared only if the prefixes match as often as either requires."""
+    for end, side in ("ax", "by"):
+        described = F.struct("size", "matches", "prefix_length", "shared")
+        pairs = pairs.join(sets.select("node", described).toDF(end, side), end)
+    prefixes = (F.slice(f"{side}.shared", 1, F.col(f"{side}.prefix_length")) for side in "xy")
+    promising = F.size(F.array_intersect(*prefixes)) >= F.least("x.matches", "y.matches")
+    overlap = F.when(promising, F.size(F.array_intersect("x.shared", "y.shared"))).otherwise(0)
+    return pairs.where(similarity.enough(overlap, F.col("x.size") + F.col("y.size"))).select("a", "b")
