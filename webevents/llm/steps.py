@@ -14,7 +14,7 @@ Store = Callable[[DataFrame], DataFrame]
 ROW_KEY = "row_key"
 
 # The most tasks that the rows of one group are spread over.
-SALTS = 1024
+SALTS = 256
 
 # A written table makes the shuffle files behind it useless, and a skewed join is worth splitting at any price.
 WHILE_WRITING = {
