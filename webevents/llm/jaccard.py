@@ -22,7 +22,16 @@ from pyspark.sql.types import StructType
 
 from webevents.llm.batches import as_lists, flat_lists, offsets_of, owners_of
 from webevents.llm.components import find, least_difference, ordered_pair, pairs_across, union_find, unsettled
-from webevents.llm.steps import ROW_KEY, Store, attach, lasting_table, row_key, scratch_tables, with_group_totals
+from webevents.llm.steps import (
+    ROW_KEY,
+    Store,
+    attach,
+    lasting_table,
+    row_key,
+    scratch_tables,
+    text_or_empty,
+    with_group_totals,
+)
 from webevents.llm.words import shingles, spaced_words
 
 # Verifying this many shingles costs about as much as one match between two prefixes.
@@ -30,6 +39,9 @@ SHINGLES_PER_MATCH = 8
 
 BITMAP_WORDS = 16
 
+# What a row adds to a block besides its text.
+ROW_BYTES = 32
+
 COUNTS = "block long, range long, codes array<int>, counts array<int>"
 PROFILE = "size long, matches int, prefix_length int, shared array<long>, bitmap array<long>, support long"
 
@@ -94,7 +106,7 @@ def drop_similar_documents(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The row with the least id of every component of ``similar_documents``. Of rows equal in id and text, one stays."""
+    """The row with the least id in each component of ``similar_documents``. Of repeated rows, one stays."""
     firsts = similar_documents(docs, similarity, id_column, text).where("is_first").select(ROW_KEY, "is_first")
     joined, first = attach(docs, row_key(id_column, text), firsts.distinct(), once=True)
     return joined.where(F.isnotnull(first)).drop(first)
@@ -115,8 +127,13 @@ def choose_matches(list_lengths: np.ndarray, sizes: np.ndarray, least_overlaps:
 
 def _profiles(texts: DataFrame, similarity: DocumentSimilarity, store: Store) -> DataFrame:
     """A numbered ``node`` for each row, with the columns of ``PROFILE``."""
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    row_bytes = F.octet_length(text_or_empty("text")) + ROW_BYTES
+    repeats = texts.groupBy(ROW_KEY).agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("rows"))
+    total_bytes, most_repeats = repeats.agg(F.sum("bytes"), F.max("rows")).fillna(0).first()
     n_blocks = total_bytes // similarity.block_bytes + 1
+    if most_repeats > 1:
+        # Equal rows would all go to one block. A number tells them apart, and is stored so that both passes agree.
+        texts = store(texts.withColumn("serial", F.monotonically_increasing_id()))
 
     def count(block: pa.Table) -> pa.Table:
         return _count_block(block, similarity, n_blocks)
@@ -124,7 +141,8 @@ def _profiles(texts: DataFrame, similarity: DocumentSimilarity, store: Store) ->
     def profile(block: pa.Table, totals: pa.Table) -> pa.Table:
         return _profile_block(block, totals, similarity, n_blocks)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64(ROW_KEY), F.lit(n_blocks))).groupBy("block")
+    identity = F.xxhash64(*texts.drop("text").columns)
+    blocks = texts.withColumn("block", F.pmod(identity, F.lit(n_blocks))).groupBy("block")
     totals = store(blocks.applyInArrow(count, COUNTS).groupBy("range").applyInArrow(_add_up_range, COUNTS))
     schema = StructType([texts.schema[ROW_KEY], *StructType.fromDDL(PROFILE)])
     profiles = blocks.cogroup(totals.groupBy("block")).applyInArrow(profile, schema)
@@ -210,7 +228,7 @@ def _profile_block(block: pa.Table, totals: pa.Table, similarity: DocumentSimila
 def _link(profiles: DataFrame, similarity: DocumentSimilarity, store: Store) -> DataFrame:
     """The union-find forest of all links. Of documents with equal sets, one stands for all in the join."""
     linkable = profiles.where(F.col("prefix_length") > 0)
-    whole_sets = linkable.where(F.size("shared") == F.col("size")).select("node", "size", F.xxhash64("shared").alias("set"))
+    whole_sets = linkable.where("size(shared) = size").select("node", "size", F.xxhash64("shared").alias("set"))
     copies = with_group_totals(store(whole_sets), ["size", "set"], "node", root=(F.min, F.col("node")))
     copies = store(copies.where(F.col("node") != F.col("root")).select("node", "root"))
     sets = store(linkable.drop(ROW_KEY).join(copies, "node", "left_anti"))
