@@ -19,7 +19,8 @@ PAGES = "doc_id long, text string, lang string, url string, html string"
 
 
 def test_addresses_give_hosts_and_sections(spark):
-    cases = [("https://me@WWW.A.test:80/news/1?x=/y/", "a.test", "news"), ("a.test/1", "a.test", ""), (None, None, None)]
+    cases = [("https://me@WWW.A.test:80/news/1?x=/y/", "a.test", "news")]
+    cases += [("a.test/1", "a.test", ""), (None, None, None)]
     urls = spark.createDataFrame([case[:1] for case in cases], "url string")
     assert urls.select("url", host_of("url"), section_of("url")).collect() == cases
 
@@ -85,8 +86,8 @@ def test_without_labels_no_language_is_known(spark):
 def test_quality_of_held_out_documents(spark):
     docs, labels = (read_corpus_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
     described = describe_documents(docs, "source", "lang")
-    scores = score_quality(described, train_quality_model(described, labels.where("doc_id % 2 = 0"), most_examples=1500))
-    held_out = scores.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    model = train_quality_model(described, labels.where("doc_id % 2 = 0"), most_examples=1500)
+    held_out = score_quality(described, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
     assert kept[1] >= 0.98 and kept[0] <= 0.1
 

@@ -15,7 +15,7 @@ ITEMS = "item_id long, text string"
 
 @pytest.mark.parametrize("overlap", [Overlap(), Overlap(10, 2, 5), Overlap(8, 0, 8)])
 def test_some_mask_dodges_every_set_of_substitutions(overlap):
-    placed = [{start + place for place in mask} for mask in overlap.masks() for start in range(overlap.words - mask[-1])]
+    placed = [{at + place for place in mask} for mask in overlap.masks() for at in range(overlap.words - mask[-1])]
     for faults in combinations(range(overlap.words), overlap.substitutions):
         assert any(seed.isdisjoint(faults) for seed in placed)
 

@@ -25,13 +25,14 @@ LAYOUTS = {
     f"<div class=comments>{f'<p>{NOISE}' * 30}</div>",
     "unmarked": f"<div class=a>{MENU}</div><div class=b>{NOISE}</div><div class=c>{STORY}</div>"
     f"<div class=d>{f'<div><b>Name</b><p>{NOISE}</p></div>' * 6}</div><div class=e>{NOISE}</div>",
-    "bare": f"<div>{MENU}</div><div>{NOISE}</div><div>{STORY}</div><div><h3>More</h3><p>{NOISE}</div><div>(c) Site</div>",
+    "bare": f"<div>{MENU}</div><div>{NOISE}</div><div>{STORY}</div>"
+    f"<div><h3>More</h3><p>{NOISE}</div><div>(c) Site</div>",
     "table": f"<table><tr><td>{MENU}{NOISE}<td>{STORY}<td>{NOISE}<tr><td>(c) Site</table>",
     "interrupted": f"<article><header><h1>{BLOCKS[0]}</h1></header>{PARAGRAPHS[0]}<div class=ad>{NOISE}</div>"
     f"<form><p>{NOISE}</form>{''.join(PARAGRAPHS[1:])}<article>{NOISE}</article></article>",
     "inside a form": f"<p>Skip</p><form><div class=menu>{NOISE}</div><div class=c>{STORY}</div></form>",
     "breaks": f"<div>{MENU}</div><div class=c>{'<br> <br/>'.join(BLOCKS)}</div>",
-    "a box for each block": f"<div class=b>{NOISE}</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>",
+    "boxed blocks": f"<div class=b>{NOISE}</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>",
     "teasers": f"<div class=c>{STORY}</div><div>{f'<article><h2><a href=x>Next</a></h2>{NOISE}</article>' * 3}</div>",
 }
 
@@ -51,7 +52,7 @@ def test_the_article_is_found(layout):
     ("page", "blocks"),
     [
         ("<p>a&amp;b &lt;p&gt;&#233;&#x1F600;&nbsp; \n<B>c</B>d<br>e<!-- <p>f -->", ["a&b <p>é😀 cd e"]),
-        ("<p title='1 > 0'>1 < 2 <a href=x>see</a> more<span hidden>unseen</span><p>next<scr", ["1 < 2 see more", "next"]),
+        ("<p title='1 > 0'>1 < 2 <a href=x>see</a> more<i hidden>unseen</i><p>next<scr", ["1 < 2 see more", "next"]),
         ("no markup", ["no markup"]),
         ("<p>cut<script>off", ["cut"]),
         ("<p>&#" + "9" * 5000 + ";", ["�"]),

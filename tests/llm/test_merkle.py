@@ -9,7 +9,8 @@ from webevents.llm.merkle import compare_trees, merkle_tree
 
 
 def compared(spark, pairs):
-    rows = documents(spark, pairs, "old string, new string").withColumns({"a": merkle_tree("old"), "b": merkle_tree("new")})
+    rows = documents(spark, pairs, "old string, new string")
+    rows = rows.withColumns({"a": merkle_tree("old"), "b": merkle_tree("new")})
     rows = rows.select("old", "new", F.expr("a.root = b.root AS equal"), compare_trees("a", "b").alias("difference"))
     return rows.select("old", "new", "equal", "difference.*").collect()
 

@@ -13,8 +13,9 @@ PAGE = "<title>Café</title><meta name=a content=b><p>One&amp;<a href='/x'>two</
 
 def response(body: bytes, http: str = "Content-Type: text/html", **headers: str | None) -> bytes:
     block = f"HTTP/1.1 200 OK\r\n{http}\r\n\r\n".encode() + body
-    usual = {"Type": "response", "Record_ID": "<urn:test:1>", "Date": "2025-01-01T00:00:00Z", "Target_URI": "http://a.test/"}
-    headers = usual | {"Block_Digest": digest(block), "Payload_Digest": digest(body)} | headers
+    usual = {"Type": "response", "Record_ID": "<urn:test:1>", "Date": "2025-01-01T00:00:00Z"}
+    usual |= {"Target_URI": "http://a.test/", "Block_Digest": digest(block), "Payload_Digest": digest(body)}
+    headers = usual | headers
     return build_record({f"WARC-{name.replace('_', '-')}": value for name, value in headers.items()}, block)
 
 
@@ -25,7 +26,8 @@ def block_of(record: bytes) -> bytes:
 
 
 def test_derivatives_refer_to_their_source_and_keep_its_headers(spark):
-    source = response(PAGE.encode(), "Content-Type: text/html\r\nSet-Cookie: a\r\nSet-Cookie: b,\r\n c", IP_Address="::1")
+    http = "Content-Type: text/html\r\nSet-Cookie: a\r\nSet-Cookie: b,\r\n c"
+    source = response(PAGE.encode(), http, IP_Address="::1")
     rows = derive_records(documents(spark, [(1, source)] * 2, RECORDS)).collect()
     assert rows[:2] == rows[2:]
     assert_other_columns_kept(rows)

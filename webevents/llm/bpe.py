@@ -71,7 +71,8 @@ class Vocabulary:
         ids, offsets = flat_lists(id_lists)
         known = (ids >= 0) & (ids < len(self.tokens))
         tokens = as_lists(self.tokens.take(ids[known].astype(np.int64)), offsets_of(known)[offsets])
-        return pa.array([data.decode(errors="replace") for data in pc.binary_join(tokens, b"").to_pylist()], pa.string())
+        texts = [data.decode(errors="replace") for data in pc.binary_join(tokens, b"").to_pylist()]
+        return pa.array(texts, pa.string())
 
     def fragment_starts(self, data: np.ndarray, pieces_at: np.ndarray) -> np.ndarray:
         """The positions in ``data`` at which a piece starts or a boundary is forced."""

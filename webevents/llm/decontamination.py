@@ -152,10 +152,8 @@ def _cut_excerpts(texts: pa.Array, masks: list[Mask], bloom: np.ndarray | None,
     word_offsets = offsets_of(stops - starts)
     taken = np.arange(word_offsets[-1]) + (starts - word_offsets[:-1])[owners_of(word_offsets)]
     seeds = pa.StructArray.from_arrays([seeds, places - starts[owners_of(bounds)]], ["seed", "place"])
-    excerpts = pa.StructArray.from_arrays(
-        [starts - offsets[owners[starts]], as_lists(words[taken].view(np.int64), word_offsets), as_lists(seeds, bounds)],
-        ["start", "words", "seeds"],
-    )
+    lists = as_lists(words[taken].view(np.int64), word_offsets), as_lists(seeds, bounds)
+    excerpts = pa.StructArray.from_arrays([starts - offsets[owners[starts]], *lists], ["start", "words", "seeds"])
     return as_lists(excerpts, offsets_of(np.bincount(owners[starts], minlength=len(texts))))
 
 

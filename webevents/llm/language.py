@@ -138,7 +138,7 @@ def identify_languages(
         known, best = F.size("scores") > 0, F.array_max("scores")
         language = F.when(known, languages[F.array_position("scores", best) - 1]).otherwise(UNDETERMINED)
         confidence = F.when(known, 1 / _sum_exp("scores", best)).otherwise(0.0)
-        keep = known & (confidence >= least_confidence) & language.isin(*(model.languages if wanted is None else wanted))
+        keep = known & (confidence >= least_confidence) & (wanted is None or language.isin(*wanted))
         verdicts = rows.select(F.col(ROW_KEY)["id"], language, confidence, keep, ROW_KEY)
         return lasting_table(verdicts.toDF(id_column, "language", "confidence", "keep", ROW_KEY))
 

@@ -60,7 +60,7 @@ def article_lines(lines: list[Line], window: int, surge: int) -> list[Line]:
 
 
 def surges_and_dives(lengths: list[int], filled: list[bool], window: int, surge: int) -> list[tuple[int, int]]:
-    """The ranges of lines from the foot of each surge, where a title may stand, to the window of blanks that ends it."""
+    """The ranges of lines from the foot of each surge, where a title may stand, to the blank window that ends it."""
     running = [0, *accumulate(lengths + [0] * window)]
     sums = [running[n + window] - running[n] for n in range(len(lengths) + 1)]
     surge = max(min(surge, max(sums)), 1)

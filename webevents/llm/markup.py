@@ -25,8 +25,8 @@ OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 # of the listed elements closes.
 CONTAINERS = frozenset("article aside center dialog div fieldset footer form header main menu nav section td".split())
 BLOCKS = CONTAINERS | frozenset(
-    "address blockquote body caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li ol option "
-    "p pre summary table tbody tfoot th thead tr ul".split()
+    "address blockquote body caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li ol "
+    "option p pre summary table tbody tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY = {

@@ -29,8 +29,9 @@ MEAN_SECTION_PARAGRAPHS = 8
 PARAGRAPH_MARK, SECTION_MARK, ROOT_MARK = b"\0", b"\1", b"\2"
 
 _PARAGRAPHS = pa.list_(pa.struct({"digest": pa.binary(), "n_chars": pa.int64()}))
+_SECTIONS = pa.list_(pa.struct({"digest": pa.binary(), "paragraphs": _PARAGRAPHS}))
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-TREE = pa.struct({"root": pa.string(), "sections": pa.list_(pa.struct({"digest": pa.binary(), "paragraphs": _PARAGRAPHS}))})
+TREE = pa.struct({"root": pa.string(), "sections": _SECTIONS})
 DIFFERENCE = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
 
 TREES_AT_A_TIME = 256

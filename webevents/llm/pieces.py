@@ -43,6 +43,6 @@ def _kinds(chars: np.ndarray) -> np.ndarray:
     splitter, counts = ByteLevel(add_prefix_space=False), np.bincount(chars)
     kind_of = np.zeros(len(counts), np.uint8)
     for char in np.flatnonzero(counts):
-        joined = (kind for kind, example in enumerate(EXAMPLES) if len(splitter.pre_tokenize_str(example + chr(char))) == 1)
-        kind_of[char] = next(joined, WHITE_SPACE)
+        pieces = [len(splitter.pre_tokenize_str(example + chr(char))) for example in EXAMPLES]
+        kind_of[char] = pieces.index(1) if 1 in pieces else WHITE_SPACE
     return kind_of[chars]

@@ -64,10 +64,9 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` as one folder per shard, whose files in name order run through its slots."""
-    assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(
-        path, partitionBy="shard"
-    )
+    """Write the result of ``assign_shards`` as one folder per shard, whose files run through its slots by name."""
+    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(path, partitionBy="shard")
 
 
 def _partition_starts(ranged: DataFrame) -> tuple[DataFrame, int, int]:
@@ -76,6 +75,8 @@ def _partition_starts(ranged: DataFrame) -> tuple[DataFrame, int, int]:
     totals = ranged.groupBy("part").agg(F.sum("size"), F.count("*"), F.max("size"))
     for part, part_bytes, part_rows, part_largest in sorted(totals.collect()):
         starts.append((part, bytes_before, rows_before))
-        bytes_before, rows_before, largest = bytes_before + part_bytes, rows_before + part_rows, max(largest, part_largest)
+        bytes_before += part_bytes
+        rows_before += part_rows
+        largest = max(largest, part_largest)
     schema = "part int, bytes_before long, rows_before long"
     return ranged.sparkSession.createDataFrame(starts, schema), bytes_before, largest

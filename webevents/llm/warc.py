@@ -58,7 +58,8 @@ class Message:
         head, *body = END_OF_HEADERS.split(data, maxsplit=1)
         first_line, *lines = re.split(r"\r?\n(?![ \t])", head.decode(errors="replace"))
         fields = (re.sub(r"\s*[\r\n]\s*", " ", line).partition(":") for line in lines)
-        return cls(first_line, [(name.strip(), value.strip()) for name, colon, value in fields if colon], b"".join(body))
+        headers = [(name.strip(), value.strip()) for name, colon, value in fields if colon]
+        return cls(first_line, headers, b"".join(body))
 
     def get(self, name: str) -> str | None:
         return next((value for key, value in self.headers if key.lower() == name.lower()), None)
@@ -154,11 +155,12 @@ def _derivatives(data: bytes) -> Iterator[dict]:
         "source_block_digest": source.get("WARC-Block-Digest") or digest(block),
         "source_payload_digest": source.get("WARC-Payload-Digest") or digest(payload),
     }
+    # Crawlers differ on whether the payload's digest is taken before or after chunks are joined.
+    bodies = payload, response.body
     problems = {
         "block is cut off": len(block) < length,
         "wrong block digest": _refutes(origin["source_block_digest"], block),
-        # Crawlers differ on whether the payload's digest is taken before or after chunks are joined.
-        "wrong payload digest": all(_refutes(origin["source_payload_digest"], body) for body in (payload, response.body)),
+        "wrong payload digest": all(_refutes(origin["source_payload_digest"], body) for body in bodies),
         "payload cannot be unpacked": content is None,
     }
     origin["problem"] = next((problem for problem, found in problems.items() if found), None)
@@ -175,7 +177,8 @@ def _derivatives(data: bytes) -> Iterator[dict]:
         "html": page and {"title": page.title, "metas": page.metas, "links": page.links},
     }
     sibling = conversion["record_id"] if conversion else None
-    yield _derived("metadata", "application/json", json.dumps(description, ensure_ascii=False).encode(), origin, sibling)
+    described = json.dumps(description, ensure_ascii=False).encode()
+    yield _derived("metadata", "application/json", described, origin, sibling)
     if conversion:
         yield conversion
 
