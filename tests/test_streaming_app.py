@@ -18,6 +18,8 @@ from webevents.sinks.results import ResultStore
 from webevents.sources.topics import LATEST
 from webevents.streaming import queries
 from webevents.streaming.app import run_streams, start_streams
+from webevents.streaming.backlog import backlog_settings
+from webevents.streaming.freshness import measure_freshness
 from webevents.streaming.outputs import await_streams, supervised
 from webevents.streaming.reports import output_totals
 from webevents.streaming.settings import ARCHIVE, NO_PAUSE
@@ -213,16 +215,21 @@ def test_taps_print_a_few_whole_rows(spark, tmp_path, capsys):
 
 def test_freshness_follows_the_trigger_and_covers_every_closed_window(spark, awkward_dir):
     interval = 12
-    report = queries.timed_trigger_freshness(spark, awkward_dir, interval=f"{interval} seconds")
+    settings = backlog_settings(spark, awkward_dir, trigger_interval=f"{interval} seconds", state_partitions=2)
+    report = measure_freshness(spark, settings)
     assert report.where("backlog").count() > 0
     live = tuples(report.where("NOT backlog"), "passed_at", "written_at", "seconds_to_files")
     assert live and all(0 < seconds < 5 * interval for _, _, seconds in live)
     # Triggers fire at multiples of the interval. One takes the last arrival, and only the next applies its watermark.
     passed_at, written_at, _ = live[-1]
     assert written_at.timestamp() // interval > passed_at.timestamp() // interval
-    totals = sql_rows(awkward_dir, sql_definition("run_all_streams"))
-    expected = {row for row in tuples(totals, "result_name", "row_count") if row[0] != ARCHIVE}
-    assert_same_rows(tuples(report.groupBy("result_name").sum("row_count")), expected)
+
+    # Late events are dropped depending on timing, so the rows are held against the files and only the end against SQL.
+    reported = report.groupBy("result_name").agg({"row_count": "sum", "window_end": "max"})
+    written = output_totals(ResultStore(spark, settings.output_folder))
+    assert tuples(reported, "result_name", "sum(row_count)") == tuples(written, "result_name", "row_count")[1::2]
+    ends = tuples(sql_rows(awkward_dir, sql_definition("run_all_streams")), "result_name", "last_time")
+    assert tuples(reported, "result_name", "max(window_end)") == ends[1::2]
 
 
 @pytest.mark.parametrize(
