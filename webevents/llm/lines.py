@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webevents.llm.components import find, ordered_pair, pairs_across, union_find, unsettled
+from webevents.llm.components import find, least_difference, ordered_pair, pairs_across, union_find, unsettled
 from webevents.llm.steps import ROW_KEY, Store, attach, lasting_table, row_key, scratch_tables
 
 # In UTF-16 a shingle can be cut out without walking the line.
@@ -26,7 +26,7 @@ CIRCLE = 1 << 31
 # About this many of the lowest hashes in each bin of a signature compete for its minimum.
 CONTENDERS_PER_BIN = 3
 
-BITMAP_WORDS = 16
+BITMAP_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -131,13 +131,16 @@ def _link(members: DataFrame, lines: DataFrame, similarity: LineSimilarity, stor
     forest = union_find(_verified(with_leaders, lines, similarity, store), store)
 
     rest = unsettled(followers.drop("leader"), forest, store)
-    bitmaps = store(_parity_bitmaps(lines.join(rest.select("node").distinct(), "node"), similarity))
+    buckets = rest.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    bitmaps = store(_parity_bitmaps(lines.join(buckets, "node"), similarity).join(buckets, "node"))
 
     def may_link(x: Column, y: Column) -> Column:
-        differing = sum(F.bit_count(x[f"word_{n}"].bitwiseXOR(y[f"word_{n}"])) for n in range(BITMAP_WORDS))
-        return similarity.allows(F.greatest(differing, F.abs(x["size"] - y["size"])), x["size"] + y["size"])
+        differing = least_difference(x["bitmap"], y["bitmap"], BITMAP_WORDS)
+        close = similarity.allows(F.greatest(differing, F.abs(x["size"] - y["size"])), x["size"] + y["size"])
+        # Of the buckets that two lines share, only the first reports them.
+        return close & (F.array_min(F.array_intersect(x["buckets"], y["buckets"])) >= x["bucket"])
 
-    pairs = pairs_across(rest.join(bitmaps, "node"), may_link).select(*ordered_pair("x.node", "y.node")).distinct()
+    pairs = pairs_across(rest.join(bitmaps, "node"), may_link).select(*ordered_pair("x.node", "y.node"))
     return union_find(_verified(pairs, lines, similarity, store), store, forest)
 
 
@@ -161,14 +164,11 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity, st
 
 
 def _parity_bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's number of shingles, and a bitmap in which each of them flips one bit.
-
-    Two lines differ in at least as many shingles as their bitmaps do in bits (Sandes, Teodoro and Melo, 2020).
-    """
+    """Each line's number of shingles, and its ``bitmap`` for ``least_difference``."""
     each = lines.select("node", F.explode(_shingle_set("line", similarity)).alias("shingle"))
     bits = each.selectExpr("node", f"pmod(shingle >> 6, {BITMAP_WORDS}) AS word", "1L << int(shingle & 63) AS bit")
-    words = [F.expr(f"bit_xor(if(word = {n}, bit, 0)) AS word_{n}") for n in range(BITMAP_WORDS)]
-    return bits.groupBy("node").agg(F.count("*").alias("size"), *words)
+    words = [F.expr(f"bit_xor(if(word = {n}, bit, 0))") for n in range(BITMAP_WORDS)]
+    return bits.groupBy("node").agg(F.count("*").alias("size"), F.array(*words).alias("bitmap"))
 
 
 def _rewrite(docs: DataFrame, dropped: str, text: str, count_column: str | None) -> DataFrame:

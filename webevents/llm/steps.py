@@ -16,10 +16,12 @@ ROW_KEY = "row_key"
 # The most tasks that the rows of one group are spread over.
 SALTS = 256
 
-# A written table makes the shuffle files behind it useless, and a skewed join is worth splitting at any price.
 WHILE_WRITING = {
+    # A written table makes the shuffle files behind it useless.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+    # The JVM never compiles a longer method, so a long join condition must be generated in parts.
+    "spark.sql.codegen.hugeMethodLimit": 8000,
 }
 
 
@@ -77,7 +79,7 @@ def with_group_totals(
     """
     salt = F.pmod(F.xxhash64(spread_by), F.lit(SALTS))
     salted = rows.withColumns({"_group": F.struct(*keys), "_salt": salt})
-    parts = salted.groupBy("_group", "_salt").agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
-    group = Window.partitionBy("_group")
+    partial_totals = [merge(value).alias(name) for name, (merge, value) in totals.items()]
+    parts, group = salted.groupBy("_group", "_salt").agg(*partial_totals), Window.partitionBy("_group")
     whole = parts.withColumns({name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()})
     return salted.join(whole, ["_group", "_salt"]).drop("_group", "_salt")
