@@ -46,7 +46,9 @@ def session_windows(
     plus the gap, whatever other rows come with it.
     """
     if rows.isStreaming:
-        spans = _without_late_spans(rows.withColumn(SPAN, F.session_window(time_column, gap)), time_column)
+        spans = rows.withColumn(SPAN, F.session_window(time_column, gap))
+        if "spark.watermarkDelayMs" in rows.schema[time_column].metadata:
+            spans = _without_late_spans(spans, time_column)
         found = _aggregate_spans(spans, F.col(SPAN), "session", keys, measures)
         return found.select(*keys, *found.drop(*keys).columns)
     key, part, start = (f"{name}_{unique_label()}" for name in ("key", "slice", "start"))
