@@ -49,7 +49,10 @@ class Folders:
             raise OSError(f"could not move {finished} to {target}")
         # If another job has made the target just now, the rename has gone into it and is taken back.
         nested = f"{target}/{posixpath.basename(finished)}"
-        return not (self.exists(nested) and self._system.rename(self._path(nested), self._path(finished)))
+        if self.is_file(target) or not self.exists(nested):
+            return True
+        self._system.rename(self._path(nested), self._path(finished))
+        return False
 
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
