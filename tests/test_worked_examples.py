@@ -2,10 +2,21 @@
 
 from datetime import date
 
-from tests.support import assert_same_rows, event, events, tuples
-from webevents.analytics import campaigns, navigation, visits
+from pyspark.sql import DataFrame
 
-FIRST = date(2025, 3, 1)
+from tests.streams import settings_in
+from tests.support import assert_same_rows, at, event, events, frame, message_rows, messages, payload, tuples
+from webevents.analytics import campaigns, navigation, traffic, users, visits
+from webevents.operators.ingest import normalize_events
+from webevents.plans.repair import rollup_page_metrics
+from webevents.quality import lateness, results
+from webevents.quality.messages import validate_messages
+from webevents.schemas import GEO_METRICS, MESSAGE, PAGE_METRICS
+from webevents.streaming.app import start_streams
+from webevents.streaming.outputs import Outputs
+from webevents.streaming.replay import by_record_hour, replay
+
+FIRST, DAY = date(2025, 3, 1), 86_400
 
 
 def test_the_funnel_takes_stages_in_order_within_and_across_slices(spark):
@@ -44,3 +55,72 @@ def test_a_purchase_is_credited_to_touches_within_the_lookback(spark):
         [("first_touch", "early", 1, 5.0), ("last_touch", "late", 1, 5.0)]
         + [(rule, None, 1, 2.0) for rule in ("first_touch", "last_touch")],
     )
+
+
+def test_a_view_lasts_until_the_next_one_or_the_last_event(spark):
+    rows = [*[event(0, page="/a")] * 2, event(0, page="/b"), event(5, "a", "click"), event(700, page="/a")]
+    rows += [event(710, "a", "click"), event(9000, page="/a"), event(9000, page="/c")]
+    expected = [("/a", 3, 2, 710.0, 10.0), ("/b", 1, 1, 700.0, 700.0), ("/c", 1, 0, 0.0, None)]
+    assert tuples(navigation.time_on_page(events(spark, rows))) == expected
+
+
+def test_cohorts_start_on_mondays(spark):
+    rows = [event(0), event(2 * DAY - 1), event(9 * DAY), event(0, "b"), event(2 * DAY, "c"), event(0, None)]
+    expected = [(date(2025, 2, 24), 0, 2, 2, 1.0), (date(2025, 2, 24), 2, 2, 1, 0.5), (date(2025, 3, 3), 0, 1, 1, 1.0)]
+    assert tuples(users.retention_cohorts(events(spark, rows))) == expected
+
+
+def test_a_spike_is_more_than_four_times_the_rate_of_the_hour_before(spark):
+    rows = [event(0)] * 30 + [event(3600)] * 10 + [event(3900)] * 10 + [event(20_000)] * 9
+    expected = [(at(0), None, 30, 0, None), (at(3900), None, 10, 10, 12.0)]
+    assert tuples(traffic.traffic_spikes(events(spark, rows))) == expected
+
+
+def test_a_message_gets_the_first_verdict_that_applies(spark, tmp_path):
+    cases = {
+        "no_payload": b"",
+        "not_an_object": b"[]",
+        "bad_time": payload(0, event_time="noon", event_type="scroll"),
+        "unknown_type": payload(0, event_type="Click"),
+        "no_page": payload(0, page="", revenue=1.0),
+        "bad_revenue": payload(0, page="/", event_type="purchase", revenue=0.0, latency_ms=-1),
+        "bad_latency": payload(0, page="/", latency_ms=-1),
+        "ok": payload(0, None, page="/"),
+    }
+    accepted, quarantined = validate_messages(messages(spark, cases.values()), str(tmp_path / "checked"))
+    assert tuples(accepted, "message_id") == [(7,)]
+    assert tuples(quarantined, "message_id", "verdict") == list(enumerate(cases))[:-1]
+
+
+def test_a_rollup_adds_counts_but_takes_the_peak_of_visitors(spark):
+    windows = [(0, 2, 2), (20, 5, 1), (3600, 5, 4)]
+    rows = [(at(start), at(start + 20), "/", views, visitors, 1, 1, 0.5) for start, views, visitors in windows]
+    assert tuples(rollup_page_metrics(spark.createDataFrame(rows, PAGE_METRICS))) == [
+        ("day", at(0), "/", 3, 12, 3, 1.5, 5, at(20), 4),
+        ("hour", at(0), "/", 2, 7, 2, 1.0, 5, at(20), 2),
+        ("hour", at(3600), "/", 1, 5, 1, 0.5, 5, at(3600), 4),
+    ]
+
+
+def late_arrivals(spark) -> DataFrame:
+    """Three hourly batches. The first sets the watermark to 90, which has closed two windows when the third arrives."""
+    hours_and_times = [(0, 100), (1, 5), (2, 10), (2, 89), (2, 90), (2, 7200)]
+    rows = message_rows(payload(time, revenue=1.0) for _, time in hours_and_times)
+    recorded = [{**row, "kafka_timestamp": at(3600 * hour)} for row, (hour, _) in zip(rows, hours_and_times)]
+    return frame(spark, MESSAGE, recorded)
+
+
+def test_the_predicted_drops_are_those_of_the_stream(spark, tmp_path):
+    recording, settings = late_arrivals(spark), settings_in(tmp_path, outputs=("geo_metrics",))
+    predicted = lateness.watermark_progress(normalize_events(recording))
+    assert tuples(predicted, "batch_hour", "behind", "dropped") == [(at(0), 0, 0), (at(3600), 1, 0), (at(7200), 2, 2)]
+    settings.source.send(recording)
+    replay(spark, settings, by_record_hour, lambda replayed: start_streams(spark, replayed))
+    written = Outputs(spark, settings).store.read("geo_metrics", GEO_METRICS)
+    missed = results.missed_events(written, normalize_events(recording))
+    assert tuples(missed) == [(at(0), at(30), 2, 1, 1), (at(60), at(90), 1, 0, 1)]
+
+
+def test_a_longer_delay_loses_fewer_events(spark):
+    found = lateness.watermark_delay_sweep(normalize_events(late_arrivals(spark)), [0, 80, 81])
+    assert tuples(found) == [(0, 6, 4, 0, 4.0), (80, 6, 2, 0, 2.0), (81, 6, 0, 0, 0.0)]

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from webevents.folders import materialize
 from webevents.functions.measures import event_count, has_type, on_product_page
+from webevents.functions.times import SECOND
 from webevents.operators import graphs
 from webevents.operators.cooccurrence import top_companions
-from webevents.operators.ordering import top_per_group
+from webevents.operators.ordering import Reach, Running, top_per_group, with_running
 from webevents.operators.sessions import (
     SESSION_GAP,
     USER_SESSION,
@@ -72,6 +73,34 @@ def page_transitions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     return join_summary(moves, leaving, "from_page").select(*moves.columns, share.alias("share"))
 
 
+def time_on_page(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Per page, its distinct views, and the total and the lower median of the time spent on them.
+
+    A view lasts until the session's next strictly later view, or else its last event. One that nothing follows is not
+    among the ``timed_views``.
+    """
+    viewed = F.when(has_type(PAGE_VIEW), F.col("page")).alias("page")
+    steps = shared_by_slice(user_events(events, gap).select(*USER_SLICE, "time_us", viewed).distinct())
+    next_view, session = F.min(F.when(F.isnotnull("page"), F.col("time_us"))), Window.partitionBy(*USER_SESSION)
+    later_slices = session.orderBy(F.desc("first_us")).rowsBetween(Window.unboundedPreceding, -1)
+    after_slice = F.coalesce(F.min("view_us").over(later_slices), F.max("last_us").over(session)).alias("until_us")
+    slices = session_slices(steps, gap, next_view.alias("view_us")).select(*USER_SLICE, after_slice)
+    later = Window.partitionBy(*USER_SLICE).orderBy(F.desc("time_us")).rangeBetween(Window.unboundedPreceding, -1)
+    stay = F.coalesce(next_view.over(later), "until_us") - F.col("time_us")
+    stays = steps.join(slices, USER_SLICE).withColumn("stay_us", stay).where(F.isnotnull("page"))
+
+    timed = F.when(F.col("stay_us") > 0, F.col("count")).otherwise(0)
+    counts = {"up_to": Running.sum(timed, Reach.UP_TO), "timed": Running.sum(timed, Reach.WHOLE)}
+    ranked = with_running(materialize(stays.groupBy("page", "stay_us").count()), ["page"], "stay_us", SECOND, **counts)
+    seconds, upper_half = F.col("stay_us") / SECOND, (timed > 0) & (2 * F.col("up_to") >= F.col("timed"))
+    return ranked.groupBy("page").agg(
+        F.sum("count").alias("views"),
+        F.sum(timed).alias("timed_views"),
+        F.sum(seconds * F.col("count")).alias("total_seconds"),
+        F.min(F.when(upper_half, seconds)).alias("median_seconds"),
+    )
+
+
 def rank_pages(transitions: DataFrame, steps: int = 20) -> DataFrame:
     """Each page's importance as its weighted PageRank in the navigation graph. Scores sum to one."""
     edges = transitions.select("from_page", "to_page", "share").toDF("source", "target", "weight")

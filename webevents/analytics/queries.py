@@ -34,6 +34,11 @@ def landing_and_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.landing_and_exit_pages(read_archive(spark, data_dir))
 
 
+def time_on_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long visitors stay on each page."""
+    return navigation.time_on_page(read_archive(spark, data_dir))
+
+
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The navigation graph: how often visitors move from one page to another."""
     return navigation.page_transitions(read_archive(spark, data_dir))
