@@ -61,7 +61,7 @@ def test_odd_records(spark):
         (response(b"text", plain, Block_Digest=digest(b"")), "wrong block digest", "text"),
         (response(b"text", plain, Payload_Digest=digest(b"")), "wrong payload digest", "text"),
         (response(b"cut off", plain)[:-8], "block is cut off", "cut"),
-        (response(b"long " * 10**6, plain), None, "long " * 10**6),
+        (response(b"long " * 10**6, plain + " " * 10**6), None, "long " * 10**6),
     ]
     records = [*enumerate(case[0] for case in cases), (-1, response(b"", Type="request"))]
     found = defaultdict(dict)

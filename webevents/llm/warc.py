@@ -57,7 +57,7 @@ class Message:
     def parse(cls, data: bytes) -> "Message":
         head, *body = END_OF_HEADERS.split(data, maxsplit=1)
         first_line, *lines = re.split(r"\r?\n(?![ \t])", head.decode(errors="replace"))
-        fields = (re.sub(r"\s*[\r\n]\s*", " ", line).partition(":") for line in lines)
+        fields = (re.sub(r"[\r\n]\s*", " ", line).partition(":") for line in lines)
         headers = [(name.strip(), value.strip()) for name, colon, value in fields if colon]
         return cls(first_line, headers, b"".join(body))
 
@@ -79,7 +79,7 @@ def derive_records(records: DataFrame, record: str = "record") -> DataFrame:
     Returns the other input columns and those of ``DERIVED``. Records of other types give no row. ``problem`` reports a
     wrong digest, a cut-off block or a payload that cannot be unpacked; such a response is still converted as far as
     possible. A row that is null, empty or no WARC record gives one row that holds only the problem. A response without
-    an id or digests gets them computed.
+    an id or digests gets them computed; a missing address or date stays missing.
     """
     derived = StructType.fromDDL(DERIVED)
     others = records.drop(record, *derived.names)
