@@ -18,9 +18,9 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result_type: DataType |
     """A column computed by ``function`` from arrays of whole texts of bounded total size, with nulls made empty."""
 
     def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(piece) for piece in slices(texts.fill_null(""))])
+        return pa.concat_arrays([function(piece) for piece in slices(texts)])
 
-    return F.arrow_udf(on_batch, result_type)(text)
+    return F.arrow_udf(on_batch, result_type)(F.coalesce(text, F.lit("")))
 
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:

@@ -44,9 +44,10 @@ CLOSED_BY = {
 FURNITURE_TAGS = frozenset("aside audio button dialog footer label menu nav object select svg template video".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright disclaimer footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share sidebar signup social sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments "
+    "consent cookie cookies copyright disclaimer footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 # Class names that describe a layout or a topic, such as "has-sidebar", and so mark nothing.
 DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:\S*?[-_])?(?:has|with|without|no|tag|category)[-_]\S*")
