@@ -124,14 +124,14 @@ class MessageFolder:
         """
         spark, label = messages.sparkSession, batch or unique_label()
         sends, folders = Versions(spark, self.path), Folders(spark, self.path)
-        if sends.has(label):
-            return
         with sends.draft(label) as draft:
             messages.write.parquet(f"{draft}/new", compression=self.compression)
             files = spark.read.schema(messages.schema).parquet(f"{draft}/new").groupBy("_metadata.file_name")
             sizes = {f"new/{name}": rows for name, rows in sorted(files.count().collect())}
             while True:
                 number = sends.count()
+                if sends.has(label):
+                    return
                 ends = folders.names(f"{sends.path(number - 1)}/_end") if number else ["0"]
                 sizes, end = _number_files(folders, draft, sizes, first=max(map(int, ends)))
                 folders.make(f"{draft}/_end/{end}")

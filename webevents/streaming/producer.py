@@ -5,13 +5,17 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from webevents.folders import Folders
+from webevents.schemas import LONG, MESSAGE, schema
 from webevents.sinks.publish import publish_events
 from webevents.sources.generator import DEFAULT_RATE, generate_stream
-from webevents.sources.topics import Topic
+from webevents.sources.topics import MessageFolder, Topic
 from webevents.streaming.outputs import await_streams, batch_labels
 
+POSITION = ["topic_partition", "topic_offset"]
+
 
 def produce_events(
     spark: SparkSession,
@@ -22,12 +26,14 @@ def produce_events(
     count: int | None = None,
     seed: int | None = None,
     wall_clock: bool = False,
+    producer_no: int = 0,
+    stop_after: int | None = None,
 ) -> None:
-    """Publish ``rate`` events every ``tick`` until ``count`` are out, or for ever.
+    """Publish ``rate`` events every ``tick`` until ``count`` are out or ``stop_after`` ticks are, or for ever.
 
     A restart with the same checkpoint, rate and count carries on where it stopped. Without a ``seed``, each checkpoint
-    draws its own, so several producers send different events. A message folder keeps each event's ``event_no`` and
-    ``tick`` beside the message.
+    draws its own, so several producers send different events. A message folder keeps each event's ``producer_no``,
+    ``event_no`` and ``tick`` beside the message, and a producer's offsets rise with its event numbers.
     """
     rate = max(rate, 1)
     load = f"{rate}-per-tick-up-to-{count}"
@@ -43,8 +49,17 @@ def produce_events(
     def send(batch: DataFrame, batch_id: int) -> None:
         if count is not None and batch_id * rate >= count:
             finished.set()
-        else:
-            publish_events(batch.withColumn("tick", F.lit(batch_id).cast("long")), topic, batch=label(batch_id))
+            return
+        sender = {"producer_no": F.lit(producer_no), "tick": F.lit(batch_id).cast("long")}
+        publish_events(batch.orderBy("event_no").withColumns(sender), topic, batch=label(batch_id))
+        if batch_id + 1 == stop_after:
+            finished.set()
 
     query = events.writeStream.foreachBatch(send).trigger(processingTime=tick).start(checkpointLocation=checkpoint)
     await_streams(query, until=finished.is_set)
+
+
+def acknowledgements(spark: SparkSession, topic: MessageFolder) -> DataFrame:
+    """The position that a message folder has given to each event of each producer."""
+    sent = topic.read(spark, schema(MESSAGE, producer_no=IntegerType(), event_no=LONG))
+    return sent.where(F.isnotnull("event_no")).select("producer_no", "event_no", *POSITION)
