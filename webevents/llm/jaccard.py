@@ -8,6 +8,9 @@ Frequencies are exact and cover the corpus. Documents are dealt into blocks of b
 shingles and sends the counts, packed by hash range, to be added up; it gets back those of the shingles that occur more
 than once. So a shingle that is in every document costs one number per block, and a document with too few shared
 shingles to link with anything takes no further part. Shingles are compared by their 64-bit hashes.
+
+Each prefix shingle is a bucket in the sense of ``components``: its holders meet their leader first, and then only those
+that are still in another component.
 """
 
 from dataclasses import dataclass
@@ -189,8 +192,8 @@ def _add_up_range(sent: pa.Table) -> pa.Table:
 def _profile_block(block: pa.Table, totals: pa.Table, similarity: DocumentSimilarity, n_ranges: int) -> pa.Table:
     """Each document's ``size`` and, if it can link at all, its ``shared`` shingles from rare to common.
 
-    Its prefix for ``matches`` matches is its unshared shingles and the first ``prefix_length`` shared ones. Those
-    also make its ``bitmap``. ``support`` is the number of other documents that hold its rarest shingle.
+    Its prefix for ``matches`` matches is its unshared shingles and the first ``prefix_length`` shared ones. The
+    ``bitmap`` covers all shared ones. ``support`` is the number of other documents that hold its rarest shingle.
     """
     hashes, owners = _block_sets(block, similarity)
     codes, offsets = flat_lists(totals["codes"])
