@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents
+from tests.llm.support import documents, edited, prose
 from webevents.llm.merkle import compare_trees, merkle_tree
 
 
@@ -45,6 +45,24 @@ def test_an_edit_in_a_long_text_is_located(spark):
     assert (row.removed, row.added) == ([(850_000, 850_017)], [(850_000, 850_009)])
 
 
+def test_edits_are_located_within_one_long_paragraph(spark):
+    draw = random.Random(1)
+    old = ". ".join(prose(draw, draw.randint(2, 12)) for _ in range(5000))
+    [row] = compared(spark, [(old, edited(draw, old, 5))])
+    assert len(row.removed) == len(row.added) == 5
+    assert all(end - start < 300 for start, end in row.removed + row.added)
+    assert without(row.old, row.removed) == without(row.new, row.added)
+
+
+def test_likeness_follows_the_intact_share_of_a_paragraph(spark):
+    draw = random.Random(2)
+    texts = prose(draw, 400), prose(draw, 400, letters="天地玄黄宇宙😀").replace(" ", "")
+    pairs = [(text, text[:kept] + text[kept:][::-1]) for text in texts for kept in (0, 400, 1000, 1600)]
+    for row, kept in zip(compared(spark, pairs), (0, 400, 1000, 1600) * 2, strict=True):
+        assert abs(row.likeness - kept / len(row.old)) < 0.04
+        assert without(row.old, row.removed) == without(row.new, row.added)
+
+
 def test_an_empty_table_and_a_null_tree(spark):
     assert compared(spark, []) == []
     trees = documents(spark, [(1, "a")]).withColumn("tree", merkle_tree("text"))

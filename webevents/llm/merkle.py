@@ -5,19 +5,24 @@ paragraphs of the others are compared, which locates the edits without either te
 
 A paragraph is a line with the blank lines after it. A section ends before a Markdown heading, and after any paragraph
 whose digest says so. Both depend on content alone, so an insertion does not move the boundaries of later sections.
+
+A whole text may be one paragraph. So each paragraph also keeps a 64-bit checksum of each of its phrases, which narrows
+an edit down within the paragraphs that differ. The checksums have no part in the root.
 """
 
 import hashlib
 import re
+import struct
 from bisect import bisect_left
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh3_64_intdigest
 
 from webevents.llm.batches import map_texts
 
@@ -25,10 +30,14 @@ PARAGRAPH = re.compile(r"[^\n]*+\n(?:[^\S\n]*+\n)*+|[^\n]+")
 HEADING = re.compile(r"#{1,6} ")
 MEAN_SECTION_PARAGRAPHS = 8
 
+# A phrase ends at the first punctuation after its 16th character, or else after its 64th.
+PHRASE = re.compile(r".{1,16}+[^.,;:!?。，]{0,48}+[.,;:!?。，\s]*+", re.DOTALL)
+PHRASE_LAYOUT = "<QI"
+
 # Each level is hashed behind its own first byte, so that no text can pose as the digests of a lower level.
 PARAGRAPH_MARK, SECTION_MARK, ROOT_MARK = b"\0", b"\1", b"\2"
 
-_PARAGRAPHS = pa.list_(pa.struct({"digest": pa.binary(), "n_chars": pa.int64()}))
+_PARAGRAPHS = pa.list_(pa.struct({"digest": pa.binary(), "n_chars": pa.int64(), "phrases": pa.binary()}))
 _SECTIONS = pa.list_(pa.struct({"digest": pa.binary(), "paragraphs": _PARAGRAPHS}))
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 TREE = pa.struct({"root": pa.string(), "sections": _SECTIONS})
@@ -36,6 +45,10 @@ DIFFERENCE = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _S
 
 TREES_AT_A_TIME = 256
 
+# A digest, the code points that it covers and, unless the node is a phrase, what lies below it.
+Node = tuple
+Span = tuple[int, int]
+
 
 def merkle_tree(text: Column | str) -> Column:
     """The tree of the whole ``text``, whose ``root`` is its fingerprint. A null text has the tree of an empty one."""
@@ -47,7 +60,7 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
 
     ``removed`` and ``added`` are half-open ranges of code points in the old and the new text. What lies outside them is
     the same in both, and a moved paragraph counts as removed and added. ``likeness`` is the share of both texts that is
-    not edited: 1 for equal texts only, and 0 if they have no paragraph in common.
+    not edited: 1 for equal texts only, and 0 if they have no phrase in common.
     """
 
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
@@ -64,13 +77,18 @@ def _tree(text: str) -> dict:
         if HEADING.match(paragraph):
             runs.append([])
         digest = _digest(PARAGRAPH_MARK, paragraph.encode())
-        runs[-1].append({"digest": digest, "n_chars": len(paragraph)})
+        runs[-1].append({"digest": digest, "n_chars": len(paragraph), "phrases": _pack_phrases(paragraph)})
         if digest[0] % MEAN_SECTION_PARAGRAPHS == 0:
             runs.append([])
     sections = [{"digest": _parent(SECTION_MARK, run), "paragraphs": run} for run in runs if run]
     return {"root": _parent(ROOT_MARK, sections).hex(), "sections": sections}
 
 
+def _pack_phrases(paragraph: str) -> bytes:
+    phrases = PHRASE.findall(paragraph)
+    return b"".join([struct.pack(PHRASE_LAYOUT, xxh3_64_intdigest(phrase.encode()), len(phrase)) for phrase in phrases])
+
+
 def _digest(mark: bytes, data: bytes) -> bytes:
     return hashlib.sha256(mark + data).digest()
 
@@ -82,22 +100,43 @@ def _parent(mark: bytes, children: list[dict]) -> bytes:
 def _difference(old: dict, new: dict) -> dict:
     if old["root"] == new["root"]:
         return {"likeness": 1.0, "removed": [], "added": []}
-    sides = old["sections"], new["sections"]
-    paragraphs = [[paragraph for section in side for paragraph in section["paragraphs"]] for side in sides]
-    firsts = [[0, *accumulate(len(section["paragraphs"]) for section in side)] for side in sides]
-    offsets = [[0, *accumulate(paragraph["n_chars"] for paragraph in side)] for side in paragraphs]
-    edits = [], []
-    for section_gaps in _gaps(*sides):
-        branches = [range(first[gap.start], first[gap.stop]) for first, gap in zip(firsts, section_gaps)]
-        for gaps in _gaps(*(side[branch.start : branch.stop] for side, branch in zip(paragraphs, branches))):
-            for spans, offset, branch, gap in zip(edits, offsets, branches, gaps):
-                if gap:
-                    spans.append({"start": offset[branch.start + gap.start], "end": offset[branch.start + gap.stop]})
-    edited = sum(span["end"] - span["start"] for spans in edits for span in spans)
-    return {"likeness": 1 - edited / (offsets[0][-1] + offsets[1][-1]), "removed": edits[0], "added": edits[1]}
-
-
-def _gaps(old: list[dict], new: list[dict]) -> Iterator[tuple[range, range]]:
+    sides = _sections(old), _sections(new)
+    edits = list(_edits(sides, (0, 0), (_paragraphs, _phrases)))
+    removed, added = ([edit[side] for edit in edits if edit[side][0] < edit[side][1]] for side in (0, 1))
+    edited, total = sum(end - start for start, end in removed + added), sum(node[1] for side in sides for node in side)
+    return {"likeness": 1 - edited / total, "removed": removed, "added": added}
+
+
+def _sections(tree: dict) -> list[Node]:
+    return [
+        (section["digest"], sum(paragraph["n_chars"] for paragraph in section["paragraphs"]), section["paragraphs"])
+        for section in tree["sections"]
+    ]
+
+
+def _paragraphs(sections: list[Node]) -> list[Node]:
+    return [(child["digest"], child["n_chars"], child["phrases"]) for _, _, children in sections for child in children]
+
+
+def _phrases(paragraphs: list[Node]) -> list[Node]:
+    return list(struct.iter_unpack(PHRASE_LAYOUT, b"".join(packed for _, _, packed in paragraphs)))
+
+
+def _edits(
+    sides: Sequence[list[Node]], starts: Sequence[int], levels: Sequence[Callable[[list[Node]], list[Node]]]
+) -> Iterator[list[Span]]:
+    """The old and new span of each edit between two runs of nodes. Only differing branches open the next ``levels``."""
+    offsets = [list(accumulate([node[1] for node in side], initial=start)) for side, start in zip(sides, starts)]
+    for gaps in _gaps(*sides):
+        spans = [(offset[gap.start], offset[gap.stop]) for offset, gap in zip(offsets, gaps)]
+        if levels and all(gaps):
+            branches = [levels[0](side[gap.start : gap.stop]) for side, gap in zip(sides, gaps)]
+            yield from _edits(branches, [start for start, _ in spans], levels[1:])
+        else:
+            yield spans
+
+
+def _gaps(old: list[Node], new: list[Node]) -> Iterator[tuple[range, range]]:
     """The ranges of nodes on both sides that lie between those which match, in order."""
     after_old = after_new = 0
     for at_old, at_new in [*_matches(old, new), (len(old), len(new))]:
@@ -106,14 +145,14 @@ def _gaps(old: list[dict], new: list[dict]) -> Iterator[tuple[range, range]]:
         after_old, after_new = at_old + 1, at_new + 1
 
 
-def _matches(old: list[dict], new: list[dict]) -> list[tuple[int, int]]:
+def _matches(old: list[Node], new: list[Node]) -> list[tuple[int, int]]:
     """Pair equal digests in their order of occurrence, and keep the longest chain of pairs that do not cross."""
     waiting = defaultdict(deque)
     for at_new, node in enumerate(new):
-        waiting[node["digest"]].append(at_new)
+        waiting[node[0]].append(at_new)
     ends, chains = [], [None]
     for at_old, node in enumerate(old):
-        if places := waiting.get(node["digest"]):
+        if places := waiting.get(node[0]):
             at_new = places.popleft()
             length = bisect_left(ends, at_new)
             ends[length : length + 1] = [at_new]
