@@ -23,6 +23,10 @@ class Folders:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_local(self) -> bool:
+        """Whether this is the operating system's own file system, which includes mounted shares."""
+        return self._system.getUri().getScheme() == "file"
+
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 

@@ -20,6 +20,11 @@ from webevents.streaming.settings import NO_PAUSE, StreamSettings
 MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 POLL_SECONDS = 0.05
 
+# On local and mounted disks, Spark's default way to rename a checkpoint file starts several processes. A plain rename
+# is atomic there and starts none.
+FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 # A last step for the rows of one micro-batch. It may do what a stream cannot, such as ranking.
 BatchStep = Callable[[DataFrame], DataFrame]
 
@@ -110,6 +115,8 @@ class Outputs:
         interval = NO_PAUSE if drained else interval
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         tuning = {MERGE_SESSIONS_BEFORE_SHUFFLE: True}
+        if Folders(self.spark, self._checkpoint(name)).is_local():
+            tuning[FILE_MANAGER] = self.spark.conf.get(FILE_MANAGER, PLAIN_RENAMES)
         if self.settings.state_on_disk:
             tuning.update(STATE_ON_DISK)
         if self.settings.state_partitions:
