@@ -5,6 +5,7 @@ Columns that a step does not use, such as a message's position, pass through it.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from webevents.functions.times import format_instant, micros, parse_instant, shift_time
 from webevents.schemas import PAGE_VIEW, PAYLOAD, TIME
@@ -23,10 +24,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return messages.select("message_id", readable.alias("json_str"), "kafka_timestamp")
 
 
-def parse_events(messages: DataFrame) -> DataFrame:
-    """Add the twelve payload fields. A bad value nulls its field, a bad message all twelve; no row is lost."""
+def parse_events(messages: DataFrame, fields: StructType = PAYLOAD) -> DataFrame:
+    """Add the payload's ``fields``. A bad value nulls its field, a bad message all of them; no row is lost."""
     # Filters are not pushed through inline(), where each would parse the JSON once more.
-    return messages.select("*", F.inline_outer(F.array(F.from_json(payload_text(), PAYLOAD))))
+    return messages.select("*", F.inline_outer(F.array(F.from_json(payload_text(), fields))))
 
 
 def parse_event_time(events: DataFrame) -> DataFrame:
@@ -44,10 +45,10 @@ def default_event_type(events: DataFrame) -> DataFrame:
     return events.fillna({"event_type": PAGE_VIEW})
 
 
-def normalize_events(messages: DataFrame) -> DataFrame:
+def normalize_events(messages: DataFrame, fields: StructType = PAYLOAD) -> DataFrame:
     """One event per message, with a type and a time: the input of the archive and of every result."""
     return (
-        messages.transform(parse_events)
+        messages.transform(parse_events, fields)
         .transform(parse_event_time)
         .transform(resolve_event_time)
         .transform(default_event_type)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from webevents.folders import Folders, work_folder
 from webevents.operators import ingest
 from webevents.schemas import EVENT, GEO_METRICS, LONG, MESSAGE, PAYLOAD, SESSIONS, schema
-from webevents.sinks.files import PARQUET_ONLY
+from webevents.sinks.files import PARQUET_ONLY, store_table
 from webevents.sinks.publish import publish_events
 from webevents.sinks.versions import KeyedTable
 from webevents.sources.generator import DEFAULT_SEED
@@ -33,6 +33,7 @@ from webevents.streaming.backlog import (
 from webevents.streaming.freshness import measure_freshness
 from webevents.streaming.outputs import Outputs, await_streams
 from webevents.streaming.producer import produce_events
+from webevents.streaming.recovery import open_sessions
 from webevents.streaming.settings import ARCHIVE, NO_PAUSE, StreamSettings
 
 
@@ -69,6 +70,14 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_result(spark, backlog_settings(spark, data_dir), "sessions")
 
 
+def recover_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits still in progress when the session stream stops, taken from its checkpoint and stored apart."""
+    settings = backlog_settings(spark, data_dir, outputs=("sessions",))
+    run_streams(spark, settings)
+    recovered = open_sessions(spark, f"{settings.checkpoint_folder}/sessions")
+    return store_table(recovered, f"{settings.output_folder}/open_sessions")
+
+
 def publish_then_aggregate(
     spark: SparkSession, data_dir: str, record_time: datetime = datetime(2025, 3, 11, 5, tzinfo=UTC)
 ) -> DataFrame:
