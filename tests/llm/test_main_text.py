@@ -17,6 +17,7 @@ BLOCKS = ["A title", prose(DRAW, 60), "Short.", prose(DRAW, 40), "End."]
 NOISE = prose(DRAW, 25)
 MENU = "<ul>" + "<li><a href='/x'>Some other page</a>" * 9 + "</ul>"
 PARAGRAPHS = [f"<p>{block}</p>" for block in BLOCKS[1:]]
+LINKS = "<p><a href='/'>Previous page</a> | <a href='/x'>Next page</a></p>"
 STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(PARAGRAPHS)
 
 LAYOUTS = {
@@ -34,6 +35,13 @@ LAYOUTS = {
     "breaks": f"<div>{MENU}</div><div class=c>{'<br> <br/>'.join(BLOCKS)}</div>",
     "boxed blocks": f"<div class=b>{NOISE}</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>",
     "teasers": f"<div class=c>{STORY}</div><div>{f'<article><h2><a href=x>Next</a></h2>{NOISE}</article>' * 3}</div>",
+    "header in main": f"<header>{NOISE}</header><main><header><h1>{BLOCKS[0]}</h1></header>{''.join(PARAGRAPHS)}",
+    "header of a post": f"<header>{NOISE}</header><div><header class=entry-header><h1>{BLOCKS[0]}</h1></header>"
+    f"<div class=c>{''.join(PARAGRAPHS)}</div></div>",
+    "long discussion": f"<div class=c>{STORY}</div><div class=d>{f'<div class=e><b>Name</b><p>{NOISE}</div>' * 14}",
+    "plug-ins": f"<div class=c>{STORY}<ins class=adsbygoogle>Buy</ins><ol class=commentlist><li>{NOISE}</ol></div>",
+    "named layout": f"<div class=content-sidebar-wrap><div>{STORY.replace('h1', 'h2')}</div><p class=sidebar>{NOISE}",
+    "paragraphs of links": LINKS + STORY + LINKS,
 }
 
 
@@ -64,6 +72,10 @@ def test_markup_is_stripped(page, blocks):
     assert extract(page) == blocks
 
 
+def test_links_within_the_article_stay():
+    assert extract(f"<p>{NOISE}</p>{LINKS}<p>{NOISE}</p>{LINKS}") == [NOISE, "Previous page | Next page", NOISE]
+
+
 def test_text_is_kept_from_the_foot_of_a_surge_to_its_dive():
     lengths = [9, 0, 0, 5, 90, 0, 3, 0, 0, 20, 0, 0, 50, 50]
     assert surges_and_dives(lengths, [n > 0 for n in lengths], window=2, surge=80) == [(2, 7), (11, 14)]

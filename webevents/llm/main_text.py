@@ -18,12 +18,16 @@ from pyspark.sql import Column
 from webevents.llm.batches import map_texts
 from webevents.llm.markup import Line, read_page
 
-# Beside the strongest stretch of text, one elsewhere on the page is kept if it has this share of its length.
+# Beside the strongest stretch of text, one elsewhere on the page is kept if it has this share of its length. Where the
+# strongest is marked as an article, its rival must be too.
 RIVAL_SHARE = 0.8
 
 # A stretch with a headline, or in an article element, counts this many times, lest a long discussion displace it.
 ARTICLE_WEIGHT = 4
 
+# A line with more than this share of link text leads elsewhere.
+LINK_SHARE = 0.6
+
 
 def main_text(html: Column | str, window: int = 2, surge: int = 80) -> Column:
     """The article of the whole page ``html``, with its blocks in page order and two line feeds between them.
@@ -50,13 +54,17 @@ def article_lines(lines: list[Line], window: int, surge: int) -> list[Line]:
         return []
     strongest = max(stretches, key=_weight)
     least_weight, home = RIVAL_SHARE * _weight(strongest), max(strongest, key=_length).block.nesting
+    marked = _is_marked(strongest)
     headed = {line.block.nesting[-1] for line in strongest if line.block.tag == "h1" and len(line.block.nesting) > 1}
 
     def continues(line: Line) -> bool:
         return line.block.nesting == home or not headed.isdisjoint(line.block.nesting[-2:])
 
-    kept = (stretch for stretch in stretches if _weight(stretch) >= least_weight or any(map(continues, stretch)))
-    return [line for stretch in kept for line in stretch]
+    def rivals(stretch: list[Line]) -> bool:
+        return _weight(stretch) >= least_weight and (_is_marked(stretch) or not marked)
+
+    kept = (stretch for stretch in stretches if rivals(stretch) or any(map(continues, stretch)))
+    return _without_outer_links([line for stretch in kept for line in stretch])
 
 
 def surges_and_dives(lengths: list[int], filled: list[bool], window: int, surge: int) -> list[tuple[int, int]]:
@@ -78,9 +86,12 @@ def _length(line: Line) -> int:
     return max(len(line.text) - line.linked_chars, 0)
 
 
+def _is_marked(stretch: list[Line]) -> bool:
+    return any(line.block.tag == "h1" or line.block.article == 2 for line in stretch)
+
+
 def _weight(stretch: list[Line]) -> int:
-    marked = any(line.block.tag == "h1" or line.block.article == 2 for line in stretch)
-    return sum(map(_length, stretch)) * (ARTICLE_WEIGHT if marked else 1)
+    return sum(map(_length, stretch)) * (ARTICLE_WEIGHT if _is_marked(stretch) else 1)
 
 
 def _without_furniture(lines: list[Line]) -> list[Line]:
@@ -99,7 +110,17 @@ def _without_furniture(lines: list[Line]) -> list[Line]:
 
 
 def _is_menu(line: Line) -> bool:
-    return line.block.tag not in ("p", "h1", "h2", "h3") and line.linked_chars > 0.6 * len(line.text)
+    return line.block.tag not in ("p", "h1", "h2", "h3") and line.linked_chars > LINK_SHARE * len(line.text)
+
+
+def _without_outer_links(lines: list[Line]) -> list[Line]:
+    """A paragraph of links is a menu if it lies before or after all text, and outside any article element."""
+
+    def is_text(line: Line) -> bool:
+        return line.block.tag != "p" or line.block.article == 2 or line.linked_chars <= LINK_SHARE * len(line.text)
+
+    texts = [n for n, line in enumerate(lines) if is_text(line)]
+    return lines[texts[0] : texts[-1] + 1] if texts else []
 
 
 def _spaced_out(lines: list[Line], window: int) -> list[Line | None]:

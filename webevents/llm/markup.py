@@ -44,13 +44,15 @@ CLOSED_BY = {
 FURNITURE_TAGS = frozenset("aside audio button dialog footer label menu nav object select svg template video".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disclaimer footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "ad adbox ads adsbygoogle adsense adslot advert adverts advertisement advertising alert aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer disqus footer gdpr masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words in a class or id that make a header the article's own.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # Class names that describe a layout or a topic, such as "has-sidebar", and so mark nothing.
-DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:\S*?[-_])?(?:has|with|without|no|tag|category)[-_]\S*")
+DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:\S*?[-_])?(?:(?:has|with|without|no|tag|category)[-_]|content-sidebar)\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -160,11 +162,12 @@ class _Reader:
         _, block, nesting, article, furniture, linked = self.stack[-1]
         if tag in BLOCKS:
             block = len(self.stack)
-        if tag in CONTAINERS and article < 2:
+        own_header = tag == "header" and (article > 0 or not ARTICLE_WORDS.isdisjoint(_name_words(attributes)))
+        if tag in CONTAINERS and article < 2 and not own_header:
             look = tag != "article" and attributes.get("class") and (tag, attributes["class"], attributes.get("id"))
             nesting = (*nesting[-3:], hash((nesting[-1], look)) if look else next(self.numbers))
-        # An article within an article is a reader's comment, and a header outside one is the site's.
-        if tag in FURNITURE_TAGS or tag == "form" or tag == ("article" if article == 2 else "header"):
+        reader_comment, site_header = tag == "article" and article == 2, tag == "header" and not own_header
+        if tag in FURNITURE_TAGS or tag == "form" or reader_comment or site_header:
             furniture = next(self.numbers)
         elif attributes and tag not in ("html", "body", "main") and _marked_as_furniture(attributes):
             furniture = next(self.numbers)
@@ -175,10 +178,14 @@ class _Reader:
         return Element(tag, block, nesting, article, furniture, linked or (tag == "a" and "href" in attributes))
 
 
-def _marked_as_furniture(attributes: dict[str, str]) -> bool:
+def _name_words(attributes: dict[str, str]) -> list[str]:
     names = DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    return [word.lower() for word in NAME_WORD.findall(names)]
+
+
+def _marked_as_furniture(attributes: dict[str, str]) -> bool:
     return bool(
-        not FURNITURE_WORDS.isdisjoint(map(str.lower, NAME_WORD.findall(names)))
+        not FURNITURE_WORDS.isdisjoint(_name_words(attributes))
         or attributes.get("role") in FURNITURE_ROLES
         or "hidden" in attributes
         or UNSEEN_STYLE.search(attributes.get("style", ""))
