@@ -73,6 +73,21 @@ def test_bands_find_pairs_just_above_the_threshold(spark):
     assert shared.select("pair").distinct().count() >= 0.985 * 2000
 
 
+@pytest.mark.parametrize("phrase_words", [2, 20])
+def test_bands_find_long_repetitive_lines_edited_at_their_start(spark, phrase_words):
+    # Spam made up for the test: one phrase over and over, and the same behind a few stray characters.
+    draw, rows = random.Random(4), []
+    while len(rows) < 1000:
+        phrase = prose(draw, phrase_words) + " "
+        line = phrase * (4000 // len(phrase))
+        other = "".join(draw.choices("0123456789", k=1 + len(phrase) // 10)) + line
+        if jaccard_at_least(85)(shingles(line), shingles(other)):
+            rows += [(len(rows), line), (len(rows) + 1, other)]
+    signatures = band_hashes(spark.createDataFrame(rows, "node long, line string"), LineSimilarity())
+    buckets = {row.node: set(row.buckets) for row in signatures.collect()}
+    assert sum(bool(buckets[n] & buckets[n + 1]) for n in range(0, 1000, 2)) >= 0.995 * 500
+
+
 def test_bad_settings_are_refused():
     with pytest.raises(ValueError):
         LineSimilarity(threshold=0)

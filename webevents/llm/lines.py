@@ -10,6 +10,7 @@ Where its text is not needed, a line is its 64-bit hash, called ``node``.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,9 @@ from webevents.llm.steps import ROW_KEY, Store, attach, lasting_table, row_key,
 # In UTF-16 a shingle can be cut out without walking the line.
 ENCODING, CHAR_BYTES = "UTF-16BE", 2
 
-# Shingle hashes are points on a circle of this length.
+# Shingle hashes are points on a circle of this length. Multiplying by an odd number permutes them.
 CIRCLE = 1 << 31
 
-# About this many of the lowest hashes in each bin of a signature compete for its minimum.
-CONTENDERS_PER_BIN = 3
-
 BITMAP_WORDS = 32
 
 
@@ -88,27 +86,26 @@ def drop_similar_lines(
 def band_hashes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct ``node`` with its number of ``copies`` and its ``buckets``, one per band of its MinHash signature.
 
-    One-permutation hashing (Li, Owen and Zhang, 2012): every shingle of the ``line`` is hashed once, onto a circle
-    divided into bins, and the signature holds the first hash at or after the start of each bin. A hash deep inside a
-    crowded bin is unlikely to be first, and is spared the aggregation. A band takes bins from all around the circle,
-    because neighbouring bins of a short line often hold the same shingle.
+    Every shingle of the ``line`` is hashed once, and the signature holds the least of all these hashes under each of
+    several permutations. So it depends only on the set of shingles, however long or repetitive the line is.
     """
-    bins = similarity.bands * similarity.band_size
+    size = similarity.bands * similarity.band_size
     chars = lines.select("node", F.encode("line", ENCODING).alias("chars"))
-    depth = F.lit(CIRCLE * bins * CONTENDERS_PER_BIN * CHAR_BYTES) / F.length("chars")
-    starts = chars.withColumn("depth", depth.cast("long")).withColumn("start", F.explode(_starts("chars", similarity)))
+    starts = chars.withColumn("start", F.explode(_starts("chars", similarity)))
     points = starts.withColumn("point", _shingle("chars", F.col("start"), similarity).bitwiseAND(CIRCLE - 1))
-    # The first shingle always competes, so that a long line of few distinct shingles has a signature too.
-    contenders = points.where(f"(point * {bins}) & {CIRCLE - 1} < depth OR start = 1")
-    minima = [F.expr(f"min((point - {n * CIRCLE // bins}) & {CIRCLE - 1}) AS bin_{n}") for n in range(bins)]
-    signatures = contenders.groupBy("node").agg(F.count_if(F.col("start") == 1).alias("copies"), *minima)
+    minima = [F.expr(f"min((point * {_multiplier(n)}) & {CIRCLE - 1}) AS least_{n}") for n in range(size)]
+    signatures = points.groupBy("node").agg(F.count_if(F.col("start") == 1).alias("copies"), *minima)
     bands = [
-        F.xxhash64(F.lit(band), *(f"bin_{n}" for n in range(band, bins, similarity.bands)))
+        F.xxhash64(F.lit(band), *(f"least_{n}" for n in range(band, size, similarity.bands)))
         for band in range(similarity.bands)
     ]
     return signatures.select("node", "copies", F.array(*bands).alias("buckets"))
 
 
+def _multiplier(permutation: int) -> int:
+    return int.from_bytes(sha256(str(permutation).encode()).digest()) % CIRCLE | 1
+
+
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
     """``bucket`` and ``node`` for the buckets that hold more than one line, with the ``count`` of those lines."""
     members = signatures.select(F.explode("buckets").alias("bucket"), "node")
