@@ -59,15 +59,19 @@ def test_an_empty_table_stays_empty(spark):
     assert drop_similar_lines(documents(spark, [])).collect() == []
 
 
-def test_bands_find_pairs_just_above_the_threshold(spark):
+@pytest.mark.parametrize(
+    "similarity, chars_per_edit",
+    [(LineSimilarity(), 95), (LineSimilarity(shingle_chars=12, bands=7, band_size=3), 170)],
+)
+def test_bands_find_pairs_just_above_the_threshold(spark, similarity, chars_per_edit):
     draw, rows = random.Random(3), []
     while len(rows) < 4000:
         line = prose(draw, draw.randint(25, 250))
-        other = edited(draw, line, 1 + len(line) // 170)
-        sets = shingles(line), shingles(other)
+        other = edited(draw, line, 1 + len(line) // chars_per_edit)
+        sets = shingles(line, similarity.shingle_chars), shingles(other, similarity.shingle_chars)
         if jaccard_at_least(80)(*sets) and not jaccard_at_least(83)(*sets):
             rows += [(len(rows), line), (len(rows) + 1, other)]
-    signatures = band_hashes(spark.createDataFrame(rows, "node long, line string"), LineSimilarity())
+    signatures = band_hashes(spark.createDataFrame(rows, "node long, line string"), similarity)
     buckets = signatures.select(F.expr("node div 2").alias("pair"), F.explode("buckets").alias("bucket"))
     shared = buckets.groupBy("pair", "bucket").count().where("count = 2")
     assert shared.select("pair").distinct().count() >= 0.985 * 2000
@@ -88,6 +92,20 @@ def test_bands_find_long_repetitive_lines_edited_at_their_start(spark, phrase_wo
     assert sum(bool(buckets[n] & buckets[n + 1]) for n in range(0, 1000, 2)) >= 0.995 * 500
 
 
+def test_lines_with_the_same_shingles_get_the_same_buckets(spark):
+    repeated = (prose(random.Random(5), 4) + " ") * 50
+    rows = [(n, repeated[n : 100 + 18 * n]) for n in range(40)]
+    signatures = band_hashes(spark.createDataFrame(rows, "node long, line string"), LineSimilarity())
+    assert tuples(signatures.groupBy("buckets", "copies").count(), "copies", "count") == [(1, 40)]
+
+
+def test_a_short_line_links_after_a_word_in_its_middle_is_changed(spark):
+    # The sentence is made up for the test.
+    line = "Every parcel leaves our warehouse within three working days and can be tracked from your account."
+    docs = documents(spark, [(1, line), (2, line.replace("three", "seven"))])
+    assert tuples(drop_similar_lines(docs), "doc_id", "text") == [(1, line), (2, "")]
+
+
 def test_bad_settings_are_refused():
     with pytest.raises(ValueError):
         LineSimilarity(threshold=0)

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from webevents.llm.components import find, least_difference, ordered_pair, pairs_across, union_find, unsettled
 from webevents.llm.steps import ROW_KEY, Store, attach, lasting_table, row_key, scratch_tables
+from webevents.session import configured
 
 # In UTF-16 a shingle can be cut out without walking the line.
 ENCODING, CHAR_BYTES = "UTF-16BE", 2
 
-# Shingle hashes are points on a circle of this length. Multiplying by an odd number permutes them.
-CIRCLE = 1 << 31
+# Shingles enter a signature so many at a time, as updating it costs more than comparing them. No result depends on it.
+SHINGLES_PER_ROW = 16
 
 BITMAP_WORDS = 32
 
@@ -31,16 +32,16 @@ BITMAP_WORDS = 32
 class LineSimilarity:
     """Lines link when their sets of ``shingle_chars``-character shingles have at least this Jaccard ``threshold``.
 
-    A pair of similarity s is found with a chance of about ``1 - (1 - s ** band_size) ** bands``: by default 99.3% at
-    the threshold and 99.99% at 0.9. The default shingle spans about two words; shorter ones make unrelated lines more
-    alike and so call for larger bands. A line shorter than a shingle links only with its exact copies. Characters
-    beyond the Basic Multilingual Plane count as two.
+    A pair of similarity s is found with a chance of about ``1 - (1 - s ** band_size) ** bands``: by default 99.4% at
+    the threshold and 99.99% at 0.9. The default shingle spans about one word, so that a short line still links after a
+    word is changed. Short shingles also make unrelated lines more alike and so call for large bands. A line shorter
+    than a shingle links only with its exact copies. Characters beyond the Basic Multilingual Plane count as two.
     """
 
     threshold: float = 0.8
-    shingle_chars: int = 12
-    bands: int = 7
-    band_size: int = 3
+    shingle_chars: int = 5
+    bands: int = 13
+    band_size: int = 5
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.band_size) < 1:
@@ -91,10 +92,19 @@ def band_hashes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     size = similarity.bands * similarity.band_size
     chars = lines.select("node", F.encode("line", ENCODING).alias("chars"))
-    starts = chars.withColumn("start", F.explode(_starts("chars", similarity)))
-    points = starts.withColumn("point", _shingle("chars", F.col("start"), similarity).bitwiseAND(CIRCLE - 1))
-    minima = [F.expr(f"min((point * {_multiplier(n)}) & {CIRCLE - 1}) AS least_{n}") for n in range(size)]
-    signatures = points.groupBy("node").agg(F.count_if(F.col("start") == 1).alias("copies"), *minima)
+    starts = chars.withColumn("start", F.explode(_starts("chars", similarity, SHINGLES_PER_ROW)))
+    # A line's last row is filled up with its last shingle, which changes no minimum.
+    last = _last_start("chars", similarity)
+    hashes = {
+        f"hash_{n}": _shingle("chars", F.least(F.col("start") + n * CHAR_BYTES, last), similarity)
+        for n in range(SHINGLES_PER_ROW)
+    }
+    permuted = [", ".join(f"{name} * {_multiplier(n)}L" for name in hashes) for n in range(size)]
+    copies = F.count_if(F.col("start") == 1).alias("copies")
+    # The products are meant to wrap around.
+    with configured(lines.sparkSession, {"spark.sql.ansi.enabled": False}):
+        minima = [F.expr(f"min(least({products})) AS least_{n}") for n, products in enumerate(permuted)]
+        signatures = starts.withColumns(hashes).groupBy("node").agg(copies, *minima)
     bands = [
         F.xxhash64(F.lit(band), *(f"least_{n}" for n in range(band, size, similarity.bands)))
         for band in range(similarity.bands)
@@ -103,7 +113,8 @@ def band_hashes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _multiplier(permutation: int) -> int:
-    return int.from_bytes(sha256(str(permutation).encode()).digest()) % CIRCLE | 1
+    """An odd number, so that multiplying by it permutes the 64-bit hashes."""
+    return int.from_bytes(sha256(str(permutation).encode()).digest()[:8]) >> 1 | 1
 
 
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
@@ -187,9 +198,12 @@ def _filled(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _starts(chars: Column | str, similarity: LineSimilarity) -> Column:
-    last = F.greatest(F.length(chars) - similarity.shingle_chars * CHAR_BYTES + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(CHAR_BYTES))
+def _starts(chars: Column | str, similarity: LineSimilarity, step: int = 1) -> Column:
+    return F.sequence(F.lit(1), _last_start(chars, similarity), F.lit(step * CHAR_BYTES))
+
+
+def _last_start(chars: Column | str, similarity: LineSimilarity) -> Column:
+    return F.greatest(F.length(chars) - similarity.shingle_chars * CHAR_BYTES + 1, F.lit(1))
 
 
 def _shingle(chars: Column | str, start: Column, similarity: LineSimilarity) -> Column:
