@@ -10,6 +10,7 @@ from tests.support import ORIGIN, at, data_dir, tuples
 from webevents.analytics.users import peak_rates
 from webevents.catalog import all_queries
 from webevents.functions.times import shift_time
+from webevents.models.recommendations import recommend_products
 from webevents.operators.metrics import user_sessions
 from webevents.operators.sessions import SESSION_GAP, session_slices, user_events
 from webevents.operators.skew import COPIES_PER_RUN, fold_copies, unfold_copies
@@ -60,6 +61,13 @@ def test_a_time_range_reaches_the_scan(spark, capsys):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_ts.*LessThan\(event_ts", capsys.readouterr().out)
 
 
+def test_suggestions_broadcast_no_table_that_looks_small_in_its_files(spark, capsys):
+    visits = spark.range(300).selectExpr("string(id % 50) AS user_id", "concat('/product/', id % 31) AS page")
+    recommend_products(visits).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 @pytest.fixture
 def busy_day(spark) -> DataFrame:
     """One user with ten events a second for a whole day."""

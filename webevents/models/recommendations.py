@@ -1,4 +1,8 @@
-"""Suggesting product pages by item-based collaborative filtering."""
+"""Suggesting product pages by item-based collaborative filtering.
+
+Every join names its strategy. Spark takes an exploded table to be as small as the files that it came from, and would
+otherwise gather the candidates of all users on one machine in order to broadcast them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +27,16 @@ def recommend_products(events: DataFrame, count: int = 10) -> DataFrame:
     visitors = met.groupBy("item").agg(event_count().alias("visitors"))
     favourite = F.max(F.struct("times", "visitors", "item"))["item"].alias("item")
     wanted = (event_count() + count).alias("wanted")
-    users = materialize(join_summary(met, visitors, "item").groupBy("user_id").agg(favourite, wanted))
+    users = materialize(join_summary(met.hint("merge"), visitors, "item").groupBy("user_id").agg(favourite, wanted))
     companions = top_companions(met, ["user_id"], users.groupBy("item").agg(F.max("wanted").alias("wanted")))
     candidates = (
         users.withColumn("place", F.explode(F.sequence(F.lit(1), "wanted")))
-        .join(companions, ["item", "place"])
+        .join(companions.hint("merge"), ["item", "place"])
         .select("user_id", F.col("other_item").alias("item"), "place")
         .unionByName(_popular_candidates(met, count), allowMissingColumns=True)
         .groupBy("user_id", "item")
         .agg(F.min("place").alias("closeness"), F.min("more_popular").alias("more_popular"))
-        .join(met, ["user_id", "item"], "left_anti")
+        .join(met.hint("merge"), ["user_id", "item"], "left_anti")
     )
     order = [F.asc_nulls_last("closeness"), F.asc_nulls_last("more_popular"), "item"]
     return top_per_group(candidates, ["user_id"], order, count).select("user_id", "place", F.col("item").alias("page"))
@@ -43,7 +47,8 @@ def _popular_candidates(met: DataFrame, count: int) -> DataFrame:
     # A hash in the low bits orders pages with equally many visitors and spreads the long tail over many slices.
     position = (F.hash("item") - F.shiftleft(event_count(), 32)).alias("position")
     ahead = Running.sum(F.lit(1), Reach.BEFORE)
-    ranked = with_running(met.groupBy("item").agg(position), [], "position", 1 << 24, more_popular=ahead)
+    positions = met.groupBy("item").agg(position).hint("merge")
+    ranked = with_running(positions, [], "position", 1 << 24, more_popular=ahead)
     wanted = met.groupBy("user_id").agg(F.sequence(F.lit(0), event_count() + (count - 1)).alias("ranks"))
     wanted = wanted.select("user_id", F.explode("ranks").alias("more_popular"))
-    return wanted.join(ranked, "more_popular").select("user_id", "item", "more_popular")
+    return wanted.join(ranked.hint("merge"), "more_popular").select("user_id", "item", "more_popular")

@@ -38,12 +38,17 @@ def top_companions(
     if blocks is None:
         tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocks = math.ceil(max(items.count() / ITEMS_PER_BLOCK, math.sqrt(tasks)))
-    items = items.withColumn("wanted", F.lit(count)) if isinstance(count, int) else items.join(count, "item", "left")
+    if isinstance(count, int):
+        items = items.withColumn("wanted", F.lit(count))
+    else:
+        items = items.join(count.hint("merge"), "item", "left")
     items = items.fillna(0, "wanted").withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
     number = F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
     items = materialize(items.withColumn("number", number))
     side = 1 + (items.agg(F.max("number")).first()[0] or 0)
 
+    # These tables are many times larger in memory than in their files, so none is left to be broadcast.
+    items = items.hint("shuffle_hash")
     cells = tile_inputs(members.join(items, "item"), group).groupBy(*TILE).applyInArrow(_best_cells(side), CELL)
     others = items.select("item", "block", "number").toDF("other_item", "other_block", "other_number")
     named = cells.join(others, ["other_block", "other_number"]).join(items, ["block", "number"])
@@ -57,7 +62,8 @@ def tile_inputs(members: DataFrame, group: Sequence[str]) -> DataFrame:
     parts = members.groupBy(*group, "block").agg(held)
     parts = materialize(parts.select(*group, "block", "held.number", "held.wanted"))
     columns = parts.drop("wanted").toDF(*group, "other_block", "columns")
-    both = parts.withColumnRenamed("number", "rows").join(columns, list(group))
+    rows = parts.where(F.array_max("wanted") > 0).withColumnRenamed("number", "rows")
+    both = rows.join(columns.hint("merge"), list(group))
     return both.groupBy(*TILE, "rows", "wanted", "columns").count()
 
 
