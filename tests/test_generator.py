@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_table, tuples
 from webevents.schemas import LONG, MESSAGE, schema
-from webevents.session import run_together
+from webevents.session import configured, run_together
 from webevents.sources import generator
 from webevents.sources import queries as sources
 from webevents.sources.topics import MessageFolder
@@ -91,3 +91,25 @@ def test_two_producers_send_different_events(spark, tmp_path):
     sent = topic.read(spark, NUMBERED)
     assert tuples(sent, "message_id") == [(n,) for n in range(200)]
     assert tuples(sent.select("event_no", "payload").distinct(), "event_no") == [(n // 2,) for n in range(200)]
+
+
+def test_events_from_several_tasks_are_sent_in_order_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    topic, send = MessageFolder(str(tmp_path / "topic")), MessageFolder.send
+
+    def explain_and_send(folder, messages, batch):
+        messages.explain()
+        send(folder, messages, batch)
+
+    monkeypatch.setattr(MessageFolder, "send", explain_and_send)
+    produce_events(spark, topic, str(tmp_path / "checkpoint"), rate=20_003, tick="0 seconds", count=30_000)
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "Exchange" not in plans
+    assert tuples(topic.read(spark, NUMBERED), "message_id", "event_no") == [(n, n) for n in range(30_000)]
+
+
+@pytest.mark.parametrize(("files", "shuffled_to"), [(1, 3), (3, None)])
+def test_a_backlog_is_shuffled_only_if_its_files_give_too_few_tasks(spark, tmp_path, files, shuffled_to):
+    topic = MessageFolder(str(tmp_path / "topic"), min_partitions=3)
+    topic.send(spark.range(30, numPartitions=files).selectExpr("binary(string(id)) AS payload"))
+    with configured(spark, {"spark.sql.files.minPartitionNum": 3}):
+        assert topic.for_backlog(spark).min_partitions == shuffled_to

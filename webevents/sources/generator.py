@@ -1,12 +1,13 @@
 """Synthetic events for load tests. An event depends only on its number and the seed."""
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webevents.functions.draws import Draws
-from webevents.functions.times import MILLISECOND, format_instant, shift_time
+from webevents.functions.times import MILLISECOND, floor_div, format_instant, shift_time
 from webevents.schemas import PAYLOAD, PURCHASE
 
 DEFAULT_SEED = 1
@@ -14,6 +15,9 @@ DEFAULT_RATE = 5
 FIRST_EVENT_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 EVENT_SPACING = 200 * MILLISECOND
 
+# A batch of a stream takes one more core for every so many events, so that a slow sender writes few files.
+EVENTS_PER_TASK = 10_000
+
 # The share of each event type, in percent.
 TYPE_WEIGHTS = {"page_view": 75, "click": 15, "add_to_cart": 7, "purchase": 3}
 
@@ -45,11 +49,14 @@ def generate_stream(
 ) -> DataFrame:
     """The events of ``generate_events`` as an endless stream with ``rate`` of them, at least one, in each batch.
 
-    With ``wall_clock`` an event's time is that of its batch, as from a live sender.
+    A batch is in order of ``event_no``, within its tasks and from one task to the next. With ``wall_clock`` an event's
+    time is that of its batch, as from a live sender.
     """
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", max(rate, 1)).load()
+    rate = max(rate, 1)
+    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(rate / EVENTS_PER_TASK))
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=rate, numPartitions=tasks)
     time = F.current_timestamp() if wall_clock else _numbered_time()
-    return draw_events(ticks.select(F.col("value").alias("event_no")), seed, time)
+    return draw_events(ticks.select(_in_runs(F.col("value"), rate, tasks).alias("event_no")), seed, time)
 
 
 def draw_events(numbers: DataFrame, seed: int, time: Column) -> DataFrame:
@@ -73,5 +80,12 @@ def draw_events(numbers: DataFrame, seed: int, time: Column) -> DataFrame:
     return numbers.select("event_no", *(fields[name].alias(name) for name in PAYLOAD.names))
 
 
+def _in_runs(number: Column, rate: int, tasks: int) -> Column:
+    """Renumber each batch of ``rate`` numbers, dealt to ``tasks`` in turn, so that a task has consecutive ones."""
+    place = number % rate
+    task, (share, rest) = place % tasks, divmod(rate, tasks)
+    return number - place + task * share + F.least(task, F.lit(rest)) + floor_div(place, tasks)
+
+
 def _numbered_time() -> Column:
     return shift_time(F.lit(FIRST_EVENT_TIME), F.col("event_no") * EVENT_SPACING)

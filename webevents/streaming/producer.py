@@ -51,7 +51,7 @@ def produce_events(
             finished.set()
             return
         sender = {"producer_no": F.lit(producer_no), "tick": F.lit(batch_id).cast("long")}
-        publish_events(batch.orderBy("event_no").withColumns(sender), topic, batch=label(batch_id))
+        publish_events(batch.withColumns(sender), topic, batch=label(batch_id))
         if batch_id + 1 == stop_after:
             finished.set()
 
