@@ -167,8 +167,8 @@ def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event stream without repeated sends."""
-    settings = backlog_settings(spark, data_dir)
+    """The event stream without repeated sends. Its state holds every event of the backlog, so it is kept on disk."""
+    settings = backlog_settings(spark, data_dir, state_on_disk=True, state_changelog=False)
     return drain(settings, "distinct_events", live.distinct_events(_events(spark, settings)), mode="update")
 
 
