@@ -39,3 +39,9 @@ def test_distinct_events_are_spread_over_state_on_disk(spark, tmp_path, users):
     found = queries.stream_distinct_events(spark, str(tmp_path))
     assert tuples(found, "user_id", "event_ts") == [(user, at(second)) for user in users for second in (0, 7200)]
     assert state_partitions(tmp_path, "distinct_events", ".zip") == len(users)
+
+
+def test_open_sessions_are_recovered_from_every_state_partition(spark, tmp_path, users):
+    found = queries.recover_open_sessions(spark, str(tmp_path))
+    assert tuples(found, "user_id", "session_start", "events_in_session") == [(user, at(7200), 1) for user in users]
+    assert state_partitions(tmp_path, "sessions") == len(users)
