@@ -45,3 +45,10 @@ def test_open_sessions_are_recovered_from_every_state_partition(spark, tmp_path,
     found = queries.recover_open_sessions(spark, str(tmp_path))
     assert tuples(found, "user_id", "session_start", "events_in_session") == [(user, at(7200), 1) for user in users]
     assert state_partitions(tmp_path, "sessions") == len(users)
+
+
+def test_all_results_are_spread_over_state_on_disk(spark, tmp_path, users):
+    results = ("geo_metrics", "page_metrics", "sessions")
+    totals = tuples(queries.run_all_streams(spark, str(tmp_path)), "result_name", "events")
+    assert totals == [("events_raw", 3 * len(users)), *((name, 2 * len(users)) for name in sorted(2 * results))]
+    assert [state_partitions(tmp_path, name, ".zip") for name in results] == [len(users)] * 3

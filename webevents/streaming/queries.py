@@ -39,7 +39,8 @@ from webevents.streaming.settings import ARCHIVE, NO_PAUSE, StreamSettings
 
 def run_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole application and return one row of totals for each output and file format."""
-    return reports.output_totals(run_streams(spark, backlog_settings(spark, data_dir, parse_once=True)))
+    settings = backlog_settings(spark, data_dir, parse_once=True, state_on_disk=True, state_changelog=False)
+    return reports.output_totals(run_streams(spark, settings))
 
 
 def run_production_settings(
