@@ -52,3 +52,9 @@ def test_all_results_are_spread_over_state_on_disk(spark, tmp_path, users):
     totals = tuples(queries.run_all_streams(spark, str(tmp_path)), "result_name", "events")
     assert totals == [("events_raw", 3 * len(users)), *((name, 2 * len(users)) for name in sorted(2 * results))]
     assert [state_partitions(tmp_path, name, ".zip") for name in results] == [len(users)] * 3
+
+
+def test_sessions_are_spread_over_more_partitions_than_cores(spark, tmp_path, users):
+    found = queries.stream_sessions(spark, str(tmp_path))
+    assert tuples(found, "user_id", "session_start", "events_in_session") == [(user, at(0), 2) for user in users]
+    assert state_partitions(tmp_path, "sessions") == len(users)
