@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import assert_other_columns_kept, components, documents, edited, jaccard_at_least, prose
 from tests.support import in_order, tuples
 from webevents.llm import components as graph
-from webevents.llm.lines import LineSimilarity, band_hashes, drop_similar_lines
+from webevents.llm.lines import LineSimilarity, _parity_bitmaps, _shingle_set, band_hashes, drop_similar_lines
 
 
 def shingles(line, width=LineSimilarity.shingle_chars):
@@ -106,6 +106,21 @@ def test_a_short_line_links_after_a_word_in_its_middle_is_changed(spark):
     assert tuples(drop_similar_lines(docs), "doc_id", "text") == [(1, line), (2, "")]
 
 
+def test_bitmaps_are_exact_and_take_no_row_per_shingle(spark, capsys):
+    texts = ["ab", "=" * 500, *(prose(random.Random(6), words) for words in (3, 60, 3000))]
+    lines = spark.createDataFrame(list(enumerate(texts)), "node long, line string")
+    bitmaps = _parity_bitmaps(lines, LineSimilarity())
+    bitmaps.explain()
+    assert "Generate" not in capsys.readouterr().out
+    hashes = dict(lines.select("node", _shingle_set("line", LineSimilarity())).collect())
+    found = {row.node: (row.size, [word % 2**64 for word in row.bitmap]) for row in bitmaps.collect()}
+    for node, text in enumerate(texts):
+        words = [0] * 32
+        for shingle in hashes[node]:
+            words[shingle // 64 % 32] ^= 1 << shingle % 64
+        assert found[node] == (len(shingles(text)), words)
+
+
 def test_bad_settings_are_refused():
     with pytest.raises(ValueError):
         LineSimilarity(threshold=0)
