@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import assert_other_columns_kept, components, documents, edited, jaccard_at_least, prose
 from tests.support import in_order, tuples
 from webevents.llm import components as graph
+from webevents.llm import lines as dedup
 from webevents.llm.lines import LineSimilarity, _parity_bitmaps, _shingle_set, band_hashes, drop_similar_lines
 
 
@@ -121,6 +122,43 @@ def test_bitmaps_are_exact_and_take_no_row_per_shingle(spark, capsys):
         assert found[node] == (len(shingles(text)), words)
 
 
+def test_lines_that_share_only_a_phrase_are_not_compared_by_text(spark, monkeypatch):
+    draw, compared, link = random.Random(7), [], dedup._link
+    phrase = prose(draw, 4)
+    texts = [f"{phrase} {prose(draw, 40)}" for _ in range(30)]
+    copy = edited(draw, texts[0], 1)
+
+    def watched_link(members, lines, *others):
+        compared.extend(row.line for row in lines.collect())
+        return link(members, lines, *others)
+
+    monkeypatch.setattr(dedup, "_link", watched_link)
+    found = drop_similar_lines(documents(spark, enumerate([*texts, copy])), LineSimilarity(bands=65, band_size=1))
+    assert tuples(found, "doc_id", "text") == list(enumerate([*texts, ""]))
+    assert sorted(compared) == sorted([texts[0], copy])
+
+
+def test_digests_keep_pairs_at_the_threshold_and_all_of_a_large_bucket(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "SMALL_BUCKET", 2)
+    draw, buckets = random.Random(8), []
+    while len(buckets) < 500:
+        line = prose(draw, draw.randint(10, 100))
+        other = edited(draw, line, 1 + len(line) // 95)
+        sets = shingles(line), shingles(other)
+        if jaccard_at_least(80)(*sets) and not jaccard_at_least(82)(*sets):
+            buckets.append([line, other])
+    buckets += [[prose(draw, 30) for _ in range(strangers)] for strangers in (3, 2)]
+    rows = [(n, 3 * n + m, len(texts), text) for n, texts in enumerate(buckets) for m, text in enumerate(texts)]
+    members = spark.createDataFrame(rows, "bucket long, node long, count long, line string")
+    signatures = band_hashes(members, LineSimilarity()).localCheckpoint()
+    kept = dedup._without_strangers(members, signatures, LineSimilarity())
+    assert tuples(kept, "bucket", "node") == [row[:2] for row in rows[:-2]]
+
+
+def test_the_leeway_of_signatures_follows_the_threshold():
+    assert [LineSimilarity(threshold).most_differing_minima() for threshold in (0.3, 0.8, 1)] == [65, 47, 0]
+
+
 def test_bad_settings_are_refused():
     with pytest.raises(ValueError):
         LineSimilarity(threshold=0)
