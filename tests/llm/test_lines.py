@@ -155,6 +155,58 @@ def test_digests_keep_pairs_at_the_threshold_and_all_of_a_large_bucket(spark, mo
     assert tuples(kept, "bucket", "node") == [row[:2] for row in rows[:-2]]
 
 
+def test_copies_are_merged_before_they_are_signed(spark, capsys):
+    texts = [prose(random.Random(9), words) for words in (1, 10, 200)]
+    lines = spark.createDataFrame(list(enumerate(texts)) * 20, "node long, line string")
+    signatures = band_hashes(lines, LineSimilarity())
+    signatures.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+    hashes = dict(lines.select("node", _shingle_set("line", LineSimilarity())).collect())
+    minima = [
+        (node, [min((shingle * dedup._multiplier(n) + 2**63) % 2**64 - 2**63 for shingle in own) for n in range(65)])
+        for node, own in hashes.items()
+    ]
+    bands = [F.xxhash64(F.lit(band), *(F.get("minima", n) for n in range(band, 65, 13))) for band in range(13)]
+    expected = spark.createDataFrame(minima, "node long, minima array<long>").select("node", F.array(*bands)).collect()
+    assert {row.node: (row.copies, row.buckets) for row in signatures.collect()} == {
+        node: (20, buckets) for node, buckets in expected
+    }
+
+
+def test_buckets_with_the_same_lines_count_as_one(spark):
+    rows = [(1, [10, 11, 12, 13]), (2, [10, 11, 12, 14]), (4, [15, 16, 12, 14]), (8, [17, 18, 19, 20])]
+    members = dedup._shared_buckets(spark.createDataFrame(rows, "node long, buckets array<long>"))
+    buckets = {10: [1, 2], 12: [1, 2, 4], 14: [2, 4]}
+    assert tuples(members, "bucket", "node", "count") == [
+        (bucket, node, len(nodes)) for bucket, nodes in buckets.items() for node in nodes
+    ]
+
+
+def test_unrelated_groups_of_near_copies_in_one_bucket_are_not_compared_by_text(spark, monkeypatch):
+    draw, compared, mapped, verified = random.Random(10), [], [], dedup._verified
+    phrase = prose(draw, 4)
+    texts = [f"{phrase} {prose(draw, 40)}" for _ in range(10)]
+
+    def watched_verified(pairs, lines, *others):
+        text_of = dict(lines.collect())
+        compared.extend(sorted([text_of[pair.a], text_of[pair.b]]) for pair in pairs.collect())
+        return verified(pairs, lines, *others)
+
+    def watched_bitmaps(lines, similarity):
+        mapped.extend(lines.collect())
+        return _parity_bitmaps(lines, similarity)
+
+    monkeypatch.setattr(dedup, "_verified", watched_verified)
+    monkeypatch.setattr(dedup, "_parity_bitmaps", watched_bitmaps)
+    docs = documents(spark, enumerate(f"{text}\n{text}!" for text in texts))
+    found = drop_similar_lines(docs, LineSimilarity(bands=65, band_size=1))
+    assert tuples(found, "doc_id", "text") == list(enumerate(texts))
+    assert sorted(compared) == sorted([text, f"{text}!"] for text in texts)
+    assert mapped == []
+
+
 def test_the_leeway_of_signatures_follows_the_threshold():
     assert [LineSimilarity(threshold).most_differing_minima() for threshold in (0.3, 0.8, 1)] == [65, 47, 0]
 
