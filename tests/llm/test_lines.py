@@ -1,7 +1,9 @@
 """Line de-duplication against a comparison of all pairs."""
 
 import random
+import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tests.support import in_order, tuples
 from webevents.llm import components as graph
 from webevents.llm import lines as dedup
 from webevents.llm.lines import LineSimilarity, _parity_bitmaps, _shingle_set, band_hashes, drop_similar_lines
+from webevents.session import configured
 
 
 def shingles(line, width=LineSimilarity.shingle_chars):
@@ -175,6 +178,42 @@ def test_copies_are_merged_before_they_are_signed(spark, capsys):
     }
 
 
+def test_a_tournament_of_any_size_finds_the_least(spark):
+    draw, sizes = random.Random(11), [*range(1, 10), 32]
+    values = [-(2**63), 2**63 - 1, -1, 0, *(draw.randrange(-(2**63), 2**63) for _ in range(30))]
+    rows, names = [draw.choices(values, k=32) for _ in range(300)], [f"value_{n}" for n in range(32)]
+    found = spark.createDataFrame(rows, names).selectExpr(*(dedup._tournament(names[:size]) for size in sizes))
+    assert [list(row) for row in found.collect()] == [[min(row[:size]) for size in sizes] for row in rows]
+
+
+def test_minima_are_found_two_at_a_time_in_methods_short_enough_to_compile(spark, capsys):
+    lines = spark.createDataFrame([(1, prose(random.Random(12), 20))], "node long, line string")
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        band_hashes(lines, LineSimilarity()).explain("codegen")
+    code = capsys.readouterr().out
+    product = r"\(~?\w+#\d+L \* \d+\)"
+    assert {len(re.findall(product, chain)) for chain in re.findall(rf"least\((?:{product}(?:, )?)+\)", code)} == {2}
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", code)]
+    assert 0 < min(sizes) and max(sizes) <= 8000
+
+
+def test_signatures_are_stored_without_dictionaries_and_the_settings_are_put_back(spark, monkeypatch):
+    with_dictionary, shared_buckets = set(), dedup._shared_buckets
+
+    def watched_buckets(signatures):
+        for file in map(pq.read_metadata, signatures.inputFiles()):
+            for group in map(file.row_group, range(file.num_row_groups)):
+                with_dictionary.update(group.column(n).has_dictionary_page for n in range(group.num_columns))
+        return shared_buckets(signatures)
+
+    monkeypatch.setattr(dedup, "_shared_buckets", watched_buckets)
+    draw, settings = random.Random(13), spark.conf.getAll
+    rows = [(n, prose(draw, 20)) for n in range(200)]
+    assert tuples(drop_similar_lines(documents(spark, rows)), "doc_id", "text") == rows
+    assert with_dictionary == {False}
+    assert spark.conf.getAll == settings
+
+
 def test_buckets_with_the_same_lines_count_as_one(spark):
     rows = [(1, [10, 11, 12, 13]), (2, [10, 11, 12, 14]), (4, [15, 16, 12, 14]), (8, [17, 18, 19, 20])]
     members = dedup._shared_buckets(spark.createDataFrame(rows, "node long, buckets array<long>"))
