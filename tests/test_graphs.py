@@ -6,10 +6,10 @@ from random import Random
 
 import pytest
 
-from tests.support import assert_same_rows, data_dir, sql_rows, tuples
-from webevents.analytics import queries
+from tests.support import assert_same_rows, data_dir, event, events, sql_rows, tuples
+from webevents.analytics import navigation, queries
 from webevents.definitions import sql_definition
-from webevents.operators import graphs
+from webevents.operators import cooccurrence, graphs
 from webevents.operators.cooccurrence import tile_inputs, top_companions
 
 
@@ -92,6 +92,41 @@ def test_companions_are_exact_with_any_number_of_blocks(spark, blocks):
     assert_same_rows(tuples(top_companions(members, ["basket"], 3, blocks)), expected)
 
 
+@pytest.mark.parametrize("count_per_item", [False, True])
+def test_only_items_of_large_groups_reach_the_tiles_and_every_pair_counts_once(spark, monkeypatch, count_per_item):
+    random = Random(7)
+    items = ["", "\uff5e", "\U0001f45f", *(f"i{n}" for n in range(150))]
+    crawled = random.sample(items, 60)
+    groups = [crawled, crawled[:40], *(random.sample(items, random.randint(1, 9)) for _ in range(400))]
+    wanted = {item: random.randint(0, 30) for item in items[:-5]} if count_per_item else dict.fromkeys(items, 4)
+    shared = Counter(pair for group in groups for pair in permutations(group, 2))
+    expected = []
+    for item, most in wanted.items():
+        ranked = sorted((-count, other) for (one, other), count in shared.items() if one == item)
+        expected += [(item, other, -count, place) for place, (count, other) in enumerate(ranked[:most], 1)]
+
+    tiled = []
+
+    def recorded_inputs(members, group):
+        tiled.append(members.select("block", "number").distinct().count())
+        return tile_inputs(members, group)
+
+    monkeypatch.setattr(cooccurrence, "tile_inputs", recorded_inputs)
+    members = spark.createDataFrame([(n, item) for n, group in enumerate(groups) for item in group], ["basket", "item"])
+    count = spark.createDataFrame(list(wanted.items()), ["item", "wanted"]) if count_per_item else 4
+    assert_same_rows(tuples(top_companions(members, ["basket"], count)), expected)
+    assert tiled == [len(crawled)]
+
+
+def test_pages_seen_together_ignores_nulls_and_repeats_but_counts_every_session(spark):
+    first, second = "/product/", "/product/2"
+    rows = [event(n, user, page=page) for user in ("a", "", None) for n, page in enumerate([first, second, None, ""])]
+    lonely = [event(9000, "a", page=first), event(0, "b", page=None)]
+    found = navigation.pages_seen_together(events(spark, 2 * rows + lonely))
+    assert_same_rows(tuples(found), [(first, 1, second, 2, 4 / 3), (second, 1, first, 2, 4 / 3)])
+    assert navigation.pages_seen_together(events(spark, lonely)).isEmpty()
+
+
 def test_one_group_with_a_whole_catalogue_is_not_quadratic(spark):
     members = spark.range(30_000).selectExpr("0 AS basket", "format_string('%05d', id) AS item")
     found = top_companions(members, ["basket"], 2).groupBy("other_item").count()

pages_seen_together: tile only the pages of large sessions

Symptom: Ten times the events took 22 times the CPU and 16 times the shuffle.
Evidence: top_companions built dense tiles for the square of the whole catalogue and copied even short sessions to them; the tile stage was the slowest, with 13 s of Python CPU on 2 million events.
Fix: Count the pairs of small groups with a plain join on ordered item ids, each pair once, and keep the tiles for the items of large groups. Results are unchanged, also for recommend_products.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1188 -> 529 s, shuffle 3.65 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.67 GB, longest task 47 -> 5 s, peak JVM execution memory of a task 638 -> 252 MB; at 6 GB of input CPU 11584 -> 1922 s, shuffle 30.02 -> 9.49 GB, spill 4.99 -> 0.05 GB, read 4.28 -> 4.53 GB, longest task 90 -> 16 s, peak JVM execution memory of a task 1913 -> 1141 MB; with hot keys, at 1 GB of input CPU 4210 -> 3710 s, shuffle 17.91 -> 9.48 GB, spill 0.19 -> 0.00 GB, read 0.71 -> 0.87 GB, longest task 162 -> 165 s, peak JVM execution memory of a task 1086 -> 940 MB.

@@ -1,9 +1,12 @@
 """Each item's most frequent companions across groups, exactly, however large a group is.
 
-The catalogue is cut into blocks, and so the item-by-item matrix into tiles. A group's items in one block are packed
-into an array, and each tile gets the two arrays of every group that reaches it; equal pairs of arrays travel once, with
-their number. A tile is added up by matrix products, and only the best few cells of each row leave it. Pairs of items
-are never listed, and for a given catalogue the shuffle grows in proportion to the groups.
+Most groups are small, and a join counts their pairs at a cost in proportion to the groups. The pairs of a large group
+are too many to list, so the items that occur in large groups are cut into blocks, and their item-by-item matrix into
+tiles. A group's items in one block are packed into an array, and each tile gets the two arrays of every group that
+reaches it; equal pairs of arrays travel once, with their number. A tile is added up by matrix products, and only the
+best few cells of each row leave it.
+
+Every pair is counted in one place: in a tile if both items are tiled, and otherwise by the join.
 """
 
 import math
@@ -11,7 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webevents.folders import materialize
@@ -21,6 +24,9 @@ from webevents.operators.ordering import top_per_group
 ITEMS_PER_BLOCK = 1024
 GROUPS_PER_PRODUCT = 64
 
+# With fewer items of a group in each block, tiles take and return about as many rows as the group has pairs.
+ITEMS_WORTH_PACKING = 8
+
 TILE = ["block", "other_block"]
 CELL = "block long, other_block long, number long, other_number long, shared long"
 
@@ -30,30 +36,67 @@ def top_companions(
 ) -> DataFrame:
     """For each ``item``, the ``count`` items that share the most groups with it; ties go to the least item.
 
-    ``members`` holds distinct rows of the ``group`` columns and ``item``, none of them null, and is read several times.
-    ``count`` may also be a table of ``item`` and how many companions are ``wanted`` for it. Returns ``item``,
-    ``other_item``, ``shared`` and ``place``, which do not depend on the number of ``blocks``.
+    ``members`` holds distinct rows of the ``group`` columns and ``item``, none of them null. ``count`` may also be a
+    table of ``item`` and how many companions are ``wanted`` for it. Returns ``item``, ``other_item``, ``shared`` and
+    ``place``, which do not depend on the number of ``blocks``.
     """
-    items = members.select("item").distinct()
-    if blocks is None:
-        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = math.ceil(max(items.count() / ITEMS_PER_BLOCK, math.sqrt(tasks)))
+    size = F.count("*").over(Window.partitionBy(*group)).alias("group_size")
+    members = materialize(members.select(*group, "item", size).where(F.col("group_size") > 1))
+    items = _catalogue(members, count)
+    small_size = min(ITEMS_WORTH_PACKING * (blocks or _block_count(items)), ITEMS_PER_BLOCK)
+    items = _with_blocks(items, F.col("largest_group") > small_size, blocks)
+    last_number, most_wanted = (value or 0 for value in items.agg(F.max("number"), F.max("wanted")).first())
+
+    # These tables are many times larger in memory than in their files, so none is left to be broadcast.
+    items = items.hint("shuffle_hash")
+    members = materialize(members.join(items, "item").drop("item"))
+    listed = _listed_pairs(members.where(F.col("group_size") <= small_size), group)
+    pairs = listed.unionByName(_tiled_pairs(members, group, items, last_number + 1))
+    best = top_per_group(pairs, ["item_id"], [F.desc("shared"), "other_id"], most_wanted)
+    best = best.join(items, "item_id").where(F.col("place") <= F.col("wanted"))
+    others = items.select("item", "item_id").toDF("other_item", "other_id")
+    return best.join(others, "other_id").select("item", "other_item", "shared", "place")
+
+
+def _catalogue(members: DataFrame, count: int | DataFrame) -> DataFrame:
+    """Each item with its ``largest_group``, the companions ``wanted`` and an ``item_id`` that sorts as the items do."""
+    items = members.groupBy("item").agg(F.max("group_size").alias("largest_group"))
     if isinstance(count, int):
         items = items.withColumn("wanted", F.lit(count))
     else:
         items = items.join(count.hint("merge"), "item", "left")
-    items = items.fillna(0, "wanted").withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
-    number = F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
-    items = materialize(items.withColumn("number", number))
-    side = 1 + (items.agg(F.max("number")).first()[0] or 0)
+    return materialize(items.fillna(0, "wanted").orderBy("item").withColumn("item_id", F.monotonically_increasing_id()))
 
-    # These tables are many times larger in memory than in their files, so none is left to be broadcast.
-    items = items.hint("shuffle_hash")
-    cells = tile_inputs(members.join(items, "item"), group).groupBy(*TILE).applyInArrow(_best_cells(side), CELL)
-    others = items.select("item", "block", "number").toDF("other_item", "other_block", "other_number")
+
+def _block_count(items: DataFrame) -> int:
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return math.ceil(max(items.count() / ITEMS_PER_BLOCK, math.sqrt(tasks)))
+
+
+def _with_blocks(items: DataFrame, tiled: Column, blocks: int | None) -> DataFrame:
+    """Add the ``block`` of each ``tiled`` item and its ``number`` there. Both are null for the other items."""
+    block = F.pmod(F.xxhash64("item"), F.lit(blocks or _block_count(items.where(tiled))))
+    number = F.row_number().over(Window.partitionBy("block").orderBy("item_id")) - 1
+    placed = items.where(tiled).withColumn("block", block).withColumn("number", number)
+    return materialize(placed.unionByName(items.where(~tiled), allowMissingColumns=True).drop("largest_group"))
+
+
+def _listed_pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The groups ``shared`` by two items that are not both tiled. A pair is counted once and returned both ways."""
+    held = members.select(*group, "item_id", F.isnotnull("block").alias("tiled"))
+    pairs = held.alias("one").join(held.alias("other").hint("merge"), list(group))
+    pairs = pairs.where("one.item_id < other.item_id AND NOT (one.tiled AND other.tiled)")
+    counts = pairs.groupBy("one.item_id", F.col("other.item_id").alias("other_id")).agg(F.count("*").alias("shared"))
+    return counts.selectExpr("stack(2, item_id, other_id, other_id, item_id) AS (item_id, other_id)", "shared")
+
+
+def _tiled_pairs(members: DataFrame, group: Sequence[str], items: DataFrame, side: int) -> DataFrame:
+    """The groups ``shared`` by each tiled item and its best companions in every block."""
+    inputs = tile_inputs(members.where(F.isnotnull("block")), group)
+    cells = inputs.groupBy(*TILE).applyInArrow(_best_cells(side), CELL)
+    others = items.select("item_id", "block", "number").toDF("other_id", "other_block", "other_number")
     named = cells.join(others, ["other_block", "other_number"]).join(items, ["block", "number"])
-    best = top_per_group(named, ["item"], [F.desc("shared"), "other_item"], F.col("wanted"))
-    return best.select("item", "other_item", "shared", "place")
+    return named.select("item_id", "other_id", "shared")
 
 
 def tile_inputs(members: DataFrame, group: Sequence[str]) -> DataFrame:
