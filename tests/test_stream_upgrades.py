@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tests.streams import send, settings_in
-from tests.support import ORIGIN, assert_close_estimates, at, data_files, messages, payload, sql_rows, tuples
+from tests.support import ORIGIN, assert_close_estimates, at, data_files, frame, messages, payload, sql_rows, tuples
 from webevents.definitions import sql_definition
-from webevents.schemas import EVENT, GEO_METRICS, SESSIONS, TEXT, schema
+from webevents.operators.ingest import normalize_events
+from webevents.schemas import EVENT, GEO_METRICS, MESSAGE, SESSIONS, TEXT, schema
+from webevents.sinks.results import ResultStore
+from webevents.streaming import evolution
 from webevents.streaming.app import run_streams
 from webevents.streaming.evolution import EventSchema, read_versioned_archive, start_versioned_archive
 from webevents.streaming.outputs import FILE_MANAGER, await_streams
@@ -86,6 +89,61 @@ def test_a_wider_schema_archives_each_message_once_and_rewrites_nothing(spark, t
     assert old_files.items() <= data_files(settings.output_folder).items()
 
 
+def record(spark, settings, ids: list[int], day: int) -> None:
+    """Send a message without a payload for each of ``ids``, recorded ``day`` days after the origin."""
+    rows = [{"message_id": number, "kafka_timestamp": at(day * 86_400)} for number in ids]
+    settings.source.send(frame(spark, MESSAGE, rows).coalesce(1))
+
+
+def test_an_upgrade_over_a_whole_folder_parses_only_new_messages_and_keeps_no_batch(spark, tmp_path, monkeypatch):
+    def counted(rows, fields):
+        return normalize_events(rows.observe("parsed", F.count("*").alias("rows")), fields)
+
+    def parsed_by(known: EventSchema) -> int:
+        await_streams(query := start_versioned_archive(spark, settings, known))
+        return sum(progress.observedMetrics["parsed"].rows for progress in query.recentProgress)
+
+    settings = settings_in(tmp_path)
+    monkeypatch.setattr(evolution, "normalize_events", counted)
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    record(spark, settings, [1, 1, 3], day=0)
+    assert parsed_by(EventSchema()) == 3
+    record(spark, settings, [2], day=0)
+    record(spark, settings, [4], day=1)
+    assert parsed_by(WIDER) == 2
+
+
+@pytest.mark.parametrize("batch_cap", [None, 100])
+def test_an_upgrade_keeps_repeated_ids_and_writes_nothing_without_new_messages(spark, tmp_path, batch_cap):
+    settings = settings_in(tmp_path, batch_cap=batch_cap)
+    record(spark, settings, [1, 1], day=0)
+    await_streams(start_versioned_archive(spark, settings, EventSchema()))
+    record(spark, settings, [1, 2, 2], day=0)
+    await_streams(start_versioned_archive(spark, settings, WIDER))
+    files = data_files(settings.output_folder)
+    await_streams(start_versioned_archive(spark, settings, replace(WIDER, version=3)))
+    assert data_files(settings.output_folder) == files
+    found = tuples(read_versioned_archive(spark, settings, WIDER), "message_id", "schema_version", "user_id")
+    assert found == [(1, 1, None), (1, 1, None), (2, 2, None), (2, 2, None)]
+
+
+def test_a_resumed_start_looks_up_only_the_dates_of_its_batch(spark, tmp_path, monkeypatch):
+    settings = settings_in(tmp_path)
+    for day in range(2):
+        record(spark, settings, [day], day)
+    await_streams(start_versioned_archive(spark, settings, WIDER))
+    record(spark, settings, [2], day=1)
+    looked_up, read_dates = [], ResultStore.read_dates
+
+    def recorded(store, name, columns, dates):
+        looked_up.extend(map(str, dates))
+        return read_dates(store, name, columns, dates)
+
+    monkeypatch.setattr(ResultStore, "read_dates", recorded)
+    await_streams(start_versioned_archive(spark, settings, WIDER))
+    assert looked_up == ["2025-03-02"]
+
+
 def test_an_added_field_may_not_take_a_name_in_use():
     with pytest.raises(ValueError, match="page"):
         replace(WIDER, added=schema(Page=TEXT))

evolve_event_schema: archive a backlog in one pass

Symptom: A schema upgrade parsed every archived message again, and each start cached its batch and scanned it three times.
Evidence: For 1 million messages, 1,617,565 were parsed in the two slowest of 22 stages, and the plans held 6 scans of a cached batch.
Fix: A first start writes straight through. An upgrade that takes a whole message folder at once drops archived ids before parsing, in partitions that follow the stored bytes. Other starts still look up the dates of each batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 761 -> 553 s, shuffle 1.15 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 2.19 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3465 -> 2128 s, shuffle 7.00 -> 5.37 GB, spill 1.20 -> 0.00 GB, read 45.39 -> 13.10 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 793 -> 557 s, shuffle 1.15 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 2.19 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -3,6 +3,10 @@
 Each version of the schema streams under a checkpoint of its own, so it may meet messages that an earlier one has
 archived. Those are told by their ids. Files lie in folders by record date, so a batch looks up only its own dates, and
 nothing once the stream has passed the dates that were there when it started. No file is ever rewritten.
+
+Finding a batch's dates means keeping the batch and reading it again. Two kinds of start do without that: the first,
+which has nothing to look up, and one that takes a whole message folder at once. The latter meets every date anyway, so
+it drops the archived messages as it reads them, before they are parsed.
 """
 
 from dataclasses import dataclass, field, replace
@@ -12,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructType
 
-from webevents.functions.times import distinct_days, utc_date
+from webevents.folders import Folders
+from webevents.functions.times import Day, distinct_days, utc_date
 from webevents.operators.ingest import normalize_events
 from webevents.schemas import EVENT, LONG, MESSAGE, PAYLOAD, schema
 from webevents.sinks.files import PARQUET
 from webevents.sinks.results import ResultStore
+from webevents.sources.topics import MessageFolder
 from webevents.streaming.outputs import Outputs
 from webevents.streaming.settings import StreamSettings
 
@@ -24,6 +30,8 @@ VERSIONED_ARCHIVE = "events_versioned"
 
 FIRST_COLUMNS = schema(schema(message_id=LONG), EVENT, schema_version=IntegerType())
 
+STORED_BYTES_PER_TASK = 16 << 20
+
 
 @dataclass(frozen=True)
 class EventSchema:
@@ -45,17 +53,29 @@ def start_versioned_archive(spark: SparkSession, settings: StreamSettings, known
     """Archive every message of the topic that no other version has archived. The previous one must have stopped."""
     store = _store(spark, settings)
     earlier_dates = set(store.dates(VERSIONED_ARCHIVE))
+    own_checkpoint = replace(settings, checkpoint_root=f"{settings.checkpoint_folder}/schema-{known.version}")
+    outputs = Outputs(spark, own_checkpoint, store)
+
+    def archived_ids(dates: set[Day]) -> DataFrame:
+        archived = store.read_dates(VERSIONED_ARCHIVE, FIRST_COLUMNS, sorted(dates))
+        return archived.where(F.col("schema_version") != known.version).select("message_id")
 
     def not_yet_archived(batch: DataFrame) -> DataFrame:
-        dates = sorted(earlier_dates.intersection(distinct_days(batch.select("dt"))))
-        archived = store.read_dates(VERSIONED_ARCHIVE, FIRST_COLUMNS, dates)
-        return batch.join(archived.where(F.col("schema_version") != known.version), "message_id", "left_anti")
+        dates = earlier_dates.intersection(distinct_days(batch.select("dt")))
+        return batch.join(archived_ids(dates), "message_id", "left_anti")
 
     messages = settings.source.stream(spark, batch_cap=settings.batch_cap)
-    events = normalize_events(messages, schema(PAYLOAD, known.added)).withColumn("schema_version", F.lit(known.version))
-    rows = events.select(*known.columns.names, utc_date("kafka_timestamp").alias("dt"))
-    own_checkpoint = replace(settings, checkpoint_root=f"{settings.checkpoint_folder}/schema-{known.version}")
-    return Outputs(spark, own_checkpoint, store).append(VERSIONED_ARCHIVE, rows, finish=not_yet_archived)
+    if not earlier_dates:
+        return outputs.append(VERSIONED_ARCHIVE, _archive_rows(messages, known))
+    if not _takes_whole_folder_at_once(spark, own_checkpoint):
+        return outputs.append(VERSIONED_ARCHIVE, _archive_rows(messages, known), finish=not_yet_archived)
+
+    # A task holds only its bounded share of the archived ids, and the messages pass by without being sorted.
+    stored_bytes = settings.source.size(spark) + Folders(spark, store.root).size(store.path(VERSIONED_ARCHIVE, PARQUET))
+    tasks = max(spark.sparkContext.defaultParallelism, stored_bytes // STORED_BYTES_PER_TASK)
+    ids = archived_ids(earlier_dates).repartition(tasks, "message_id").hint("shuffle_hash")
+    fresh = messages.repartition(tasks, "message_id").join(ids, "message_id", "left_anti")
+    return outputs.append(VERSIONED_ARCHIVE, _archive_rows(fresh, known))
 
 
 def read_versioned_archive(spark: SparkSession, settings: StreamSettings, known: EventSchema) -> DataFrame:
@@ -63,5 +83,17 @@ def read_versioned_archive(spark: SparkSession, settings: StreamSettings, known:
     return _store(spark, settings).read(VERSIONED_ARCHIVE, known.columns)
 
 
+def _archive_rows(messages: DataFrame, known: EventSchema) -> DataFrame:
+    events = normalize_events(messages, schema(PAYLOAD, known.added)).withColumn("schema_version", F.lit(known.version))
+    return events.select(*known.columns.names, utc_date("kafka_timestamp").alias("dt"))
+
+
+def _takes_whole_folder_at_once(spark: SparkSession, settings: StreamSettings) -> bool:
+    """A broker's topic does not count, as it may retain far fewer dates than the archive has."""
+    if not isinstance(settings.source, MessageFolder) or settings.batch_cap or settings.trigger_interval:
+        return False
+    return not Folders(spark, settings.checkpoint_folder).exists(settings.checkpoint_folder)
+
+
 def _store(spark: SparkSession, settings: StreamSettings) -> ResultStore:
     return ResultStore(spark, settings.output_folder, replace(settings.files, formats=(PARQUET,)))
