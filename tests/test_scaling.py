@@ -6,15 +6,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import ORIGIN, at, data_dir, tuples
+from tests.support import ORIGIN, assert_same_table, at, data_dir, tuples
 from webevents.analytics.users import peak_rates
 from webevents.catalog import all_queries
 from webevents.functions.times import shift_time
 from webevents.models.recommendations import recommend_products
-from webevents.operators.metrics import user_sessions
+from webevents.operators.metrics import page_metrics, user_sessions
 from webevents.operators.sessions import SESSION_GAP, session_slices, user_events
-from webevents.operators.skew import COPIES_PER_RUN, fold_copies, unfold_copies
+from webevents.operators.skew import COPIES_PER_RUN, fold_copies, uncrowded, unfold_copies
+from webevents.plans.backfill import backfill
 from webevents.session import configured
+from webevents.sinks.results import ResultStore
+from webevents.sources.tables import read_archive
 
 QUERIES = all_queries()
 SESSION_COLUMNS = {"user_id", "event_ts"}
@@ -91,3 +94,44 @@ def test_a_flood_of_copies_is_unfolded_by_several_tasks(spark):
         rows = unfold_copies(spark.createDataFrame(counts, "name string, copies long"))
         assert tuples(fold_copies(rows)) == counts
         assert max(tuples(rows.groupBy(F.spark_partition_id()).count(), "count")) < (5 * COPIES_PER_RUN,)
+
+
+def test_only_a_flooded_key_and_few_others_count_as_crowded(spark):
+    rows = spark.range(9000).selectExpr("id", "if(id < 3000, NULL, id) AS flooded")
+    by_flooded, by_id = uncrowded(rows, ["flooded"], ["id"])
+    assert rows.where(by_flooded).where("flooded IS NULL").isEmpty()
+    assert 3000 <= rows.where(~by_flooded).count() < 3500
+    assert rows.where(by_id).count() == 9000
+
+
+def test_a_backfill_shuffles_events_once_by_window_and_once_by_slice(spark, tmp_path, monkeypatch, capsys):
+    plans, append_by_date = {}, ResultStore.append_by_date
+
+    def recorded(store, name, rows, time_column):
+        plans[name] = rows
+        append_by_date(store, name, rows, time_column)
+
+    def shuffles(name: str) -> list[list[str]]:
+        plans[name].collect()
+        plans[name].explain()
+        plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"- Exchange hashpartitioning\((.*?)\)", plan)]
+
+    monkeypatch.setattr(ResultStore, "append_by_date", recorded)
+    texts = (f"string(id % 7) AS {name}" for name in ("session_id", "event_type", "page", "country", "browser"))
+    rows = spark.range(3000).selectExpr(
+        "timestamp_seconds(10 * id) AS event_ts", "string(id % 50) AS user_id", "double(id) AS revenue", *texts
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        backfill(rows, str(tmp_path))
+        assert shuffles("page_metrics") == [["window_start", "page"]]
+        # One takes the events to their slices, and the other the start of each slice's session.
+        assert [keys for keys in shuffles("sessions") if "slice" in keys] == [["user_id", "slice"]] * 2
+
+
+@pytest.mark.parametrize("folder, gathered_share", [("awkward_dir", 1), ("awkward_dir", 0.5), ("empty_dir", 1)])
+def test_gathering_changes_no_result_with_nulls_repeats_or_no_rows(spark, request, folder, gathered_share):
+    archive = read_archive(spark, request.getfixturevalue(folder))
+    rows, gather = archive.union(archive), F.pmod(F.hash("page"), F.lit(10)) < 10 * gathered_share
+    assert_same_table(*(page_metrics(rows, "7 minutes", exact=True, gather=some) for some in (gather, None)))
+    assert_same_table(user_sessions(rows, gather=gather), user_sessions(rows))

backfill_results: send events straight to their groups

Symptom: A backfill of a 64 MB archive wrote 418 MB of shuffle and read 459 MB.
Evidence: The two exact visitor counts turned 2 million events into 4.1 million rows and shuffled them twice (198 MB); sessions took three shuffles to bring a user's slices together (103 MB).
Fix: Shuffle events once by window and page, and once by user and slice, and count there. A scan of the key columns first finds crowded groups, which still combine their rows before they shuffle.
Effect: at 1 GB of input CPU 756 -> 733 s, shuffle 4.43 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.90 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 3016 -> 2256 s, shuffle 26.96 -> 12.71 GB, spill 4.58 -> 0.00 GB, read 4.22 -> 5.28 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 778 -> 684 s, shuffle 4.29 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.87 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 671 -> 235 MB.

@@ -1,35 +1,50 @@
 """The three core results. Each takes normalised events, as a table or as a watermarked stream."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from webevents.functions.measures import distinct_count, event_count, purchase_count, revenue_sum, sums
 from webevents.operators.ingest import identified_events
 from webevents.operators.sessions import SESSION_GAP, session_pages
-from webevents.operators.windows import session_windows, tumbling_windows
+from webevents.operators.windows import gathered_windows, session_windows, tumbling_windows
 from webevents.schemas import GEO_METRICS, PAGE_METRICS, SESSIONS
 
 PAGE_WINDOW = "20 seconds"
 GEO_WINDOW = "30 seconds"
 
 
-def page_metrics(events: DataFrame, window: str = PAGE_WINDOW, exact: bool = False) -> DataFrame:
+def page_metrics(
+    events: DataFrame, window: str = PAGE_WINDOW, exact: bool = False, gather: Column | None = None
+) -> DataFrame:
     """Traffic, visitors, purchases and revenue per window and page.
 
     ``pageviews`` counts events of every type. ``unique_sessions`` counts the senders' session ids, which are
     unrelated to the sessions computed here. Visitors are estimated unless ``exact``, which needs a table.
+
+    On a table, ``gather`` may pick the groups that fit one task, which are then counted exactly in a single shuffle.
+    It must depend on nothing but the window and page, and never be null; see ``skew.uncrowded``.
     """
-    measures = [
+    measures = _page_measures(partial(distinct_count, exact=exact))
+    if gather is None:
+        return tumbling_windows(events, "event_ts", window, ["page"], measures)
+    visitors = ["user_id", "session_id"]
+    small = gathered_windows(events.where(gather), "event_ts", window, ["page"], _page_measures(F.count), once=visitors)
+    return small.union(tumbling_windows(events.where(~gather), "event_ts", window, ["page"], measures))
+
+
+def _page_measures(count_visitors: Callable[[str], Column]) -> list[Column]:
+    return [
         event_count().alias("pageviews"),
-        distinct_count("user_id", exact).alias("unique_users"),
-        distinct_count("session_id", exact).alias("unique_sessions"),
+        count_visitors("user_id").alias("unique_users"),
+        count_visitors("session_id").alias("unique_sessions"),
         purchase_count().alias("purchases"),
         revenue_sum().alias("revenue"),
     ]
-    return tumbling_windows(events, "event_ts", window, ["page"], measures)
 
 
 def geo_metrics(events: DataFrame, window: str = GEO_WINDOW) -> DataFrame:
@@ -37,17 +52,18 @@ def geo_metrics(events: DataFrame, window: str = GEO_WINDOW) -> DataFrame:
     return tumbling_windows(events, "event_ts", window, ["country", "browser"], [event_count().alias("events")])
 
 
-def user_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+def user_sessions(events: DataFrame, gap: str = SESSION_GAP, gather: Column | None = None) -> DataFrame:
     """Events, distinct pages and revenue per visit of an identified user.
 
-    Pages are counted exactly on a table and estimated on a stream.
+    Pages are counted exactly on a table and estimated on a stream. On a table, ``gather`` may pick the time slices of
+    users that fit one task, which then take fewer shuffles. It must never be null; see ``skew.uncrowded``.
     """
     pages = distinct_count("page", exact=not events.isStreaming).alias("distinct_pages")
     if events.isStreaming:
         measures = [event_count().alias("events_in_session"), pages, revenue_sum().alias("session_revenue")]
         return session_windows(identified_events(events), "event_ts", gap, ["user_id"], measures)
     totals = F.max("session_end").alias("session_end"), pages, *sums("events_in_session", "session_revenue")
-    return session_pages(events, gap).groupBy("user_id", "session_start").agg(*totals).select(*SESSIONS.names)
+    return session_pages(events, gap, gather).groupBy("user_id", "session_start").agg(*totals).select(*SESSIONS.names)
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from webevents.functions.measures import event_count, revenue_sum, sums
 from webevents.functions.times import HOUR, MINUTE, micros, shift_time
 from webevents.operators.ingest import identified_events
 from webevents.operators.ordering import SLICE, sliced
+from webevents.operators.skew import gathered
 
 SESSION_GAP = "30 minutes"
 WIDEST_SLICE = 10 * MINUTE
@@ -82,9 +83,18 @@ def slice_pages(rows: DataFrame, gap: str) -> DataFrame:
     )
 
 
-def session_pages(events: DataFrame, gap: str) -> DataFrame:
-    """``slice_pages`` with their ``session_start``. Repeated events are added up before the join, so none floods it."""
-    pages = shared_by_slice(slice_pages(user_events(events, gap), gap))
+def session_pages(events: DataFrame, gap: str, gather: Column | None = None) -> DataFrame:
+    """``slice_pages`` with their ``session_start``. Repeated events are added up before the join, so none floods it.
+
+    Events that meet ``gather`` are first shuffled by user and slice, which serves the totals, spans and join alike.
+    """
+    rows = user_events(events, gap)
+    if gather is None:
+        pages = slice_pages(rows, gap)
+    else:
+        crowded = gathered(slice_pages(rows.where(~gather), gap), USER_SLICE)
+        pages = slice_pages(gathered(rows.where(gather), USER_SLICE), gap).union(crowded)
+    pages = shared_by_slice(pages)
     first, last = F.unix_micros(F.min("first_ts")), F.unix_micros(F.max("session_end")) - micros(gap)
     spans = pages.groupBy(*USER_SLICE).agg(first.alias("first_us"), last.alias("last_us"))
     starts = spans.select(*USER_SLICE, F.timestamp_micros(session_start(gap)).alias("session_start"))

@@ -1,10 +1,33 @@
 """Steps that stay parallel when one key, or one repeated row, makes up a large part of a table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COPIES_PER_RUN = 10_000
 
+# An ordinary bucket of keys then holds far less than a task's share of the rows, so that a crowded one stands out.
+BUCKETS_PER_TASK = 4
+
+
+def uncrowded(rows: DataFrame, *keys: Sequence[Column | str]) -> list[Column]:
+    """For each list of ``keys``, a condition on them that holds only for groups within one task's share of the rows.
+
+    One scan of the key columns counts the rows by hash bucket, and only the numbers of crowded buckets are collected.
+    """
+    tasks = _shuffle_tasks(rows)
+    buckets = [F.pmod(F.xxhash64(*key), F.lit(BUCKETS_PER_TASK * tasks)) for key in keys]
+    loads = rows.select(F.posexplode(F.array(*buckets)).alias("key", "bucket")).groupBy("key", "bucket").count()
+    loads = loads.withColumn("share", F.sum("count").over(Window.partitionBy("key")) / tasks)
+    crowded = loads.where(F.col("count") > F.col("share")).collect()
+    return [~bucket.isin([row.bucket for row in crowded if row.key == n]) for n, bucket in enumerate(buckets)]
+
+
+def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` shuffled by ``keys``, so that further steps by these keys need no shuffle. No key may be crowded."""
+    return rows.repartition(_shuffle_tasks(rows), *keys)
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Join ``rows`` with a ``summary`` that was just aggregated by ``key``.
@@ -27,3 +50,7 @@ def unfold_copies(rows: DataFrame) -> DataFrame:
     length = F.least(F.col("copies") - F.col("done"), F.lit(COPIES_PER_RUN)).cast("int")
     runs = rows.withColumn("done", done).withColumn("copies", length).drop("done").hint("rebalance")
     return runs.withColumn("copies", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).drop("copies")
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

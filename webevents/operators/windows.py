@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +10,7 @@ from webevents.folders import shared_folder, unique_label
 from webevents.functions.times import floor_to, micros, shift_time
 from webevents.operators.ordering import SLICE
 from webevents.operators.sessions import session_slices, slice_width, time_sliced
+from webevents.operators.skew import gathered
 
 WATERMARK_DELAY = "10 seconds"
 
@@ -29,6 +30,21 @@ def tumbling_windows(
     return sliding_windows(rows, time_column, size, size, keys, measures)
 
 
+def gathered_windows(
+    rows: DataFrame, time_column: str, size: str, keys: Sequence[str], measures: Sequence[Column], once: Sequence[str]
+) -> DataFrame:
+    """``tumbling_windows`` in a single shuffle, for a table in which no window and key is crowded.
+
+    In the columns named in ``once``, repeats of a value within a window and key become null. A plain count of such a
+    column is thus its distinct count, for which Spark would shuffle a further copy of the rows twice.
+    """
+    group = ["window_start", *keys]
+    rows = gathered(rows.withColumn("window_start", F.window(time_column, size)["start"]), group)
+    firsts = {name: F.nullif(F.col(name), F.lag(name).over(Window.partitionBy(*group).orderBy(name))) for name in once}
+    totals = rows.withColumns(firsts).groupBy(*group).agg(*measures)
+    return totals.select("window_start", F.window("window_start", size)["end"].alias("window_end"), *totals.columns[1:])
+
+
 def sliding_windows(
     rows: DataFrame, time_column: str, size: str, step: str, keys: Sequence[str], measures: Sequence[Column]
 ) -> DataFrame:

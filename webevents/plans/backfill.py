@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from webevents.folders import unique_label
 from webevents.functions.measures import total
+from webevents.functions.times import floor_time
 from webevents.operators import metrics
-from webevents.operators.sessions import SESSION_GAP
+from webevents.operators.sessions import SESSION_GAP, slice_width
+from webevents.operators.skew import uncrowded
 from webevents.session import run_together
 from webevents.sinks.files import DEFAULT_LAYOUT, FileLayout
 from webevents.sinks.results import ResultStore, dated
@@ -34,10 +36,14 @@ def backfill(
     The three replace their predecessors together, and only after their totals have been reconciled.
     """
     spark = events.sparkSession
+    # Few events share a short window and a page or user, so combining before a shuffle pays only in crowded groups.
+    small_windows, small_slices = uncrowded(
+        events, [F.window("event_ts", page_window), "page"], [floor_time("event_ts", slice_width(gap)), "user_id"]
+    )
     results = {
-        "page_metrics": metrics.page_metrics(events, page_window, exact=True),
+        "page_metrics": metrics.page_metrics(events, page_window, exact=True, gather=small_windows),
         "geo_metrics": metrics.geo_metrics(events, geo_window),
-        "sessions": metrics.user_sessions(events, gap),
+        "sessions": metrics.user_sessions(events, gap, gather=small_slices),
     }
     with Versions(spark, root).adding(unique_label()) as folder:
         store = ResultStore(spark, folder, layout)
